@@ -11,6 +11,7 @@ from tickstrata.operators.ingest import repair_ticks, require_fields, stamp_inge
 from tickstrata.operators.serve import flatten_window
 from tickstrata.sources.storage import Folder
 from tickstrata.sources.tables import AppendTable, Commit, Partitioning, VersionedTable, by_date
+from tickstrata.streaming.gold import mergeable_gold
 
 REBUILT_SILVER = schemas.schema(schemas.SILVER, event_date=schemas.DATE, copies=schemas.LONG)
 
@@ -56,11 +57,6 @@ def rebuild_silver(bronze: DataFrame, target: Folder) -> VersionedTable:
     return silver
 
 
-def mergeable_gold(folder: Folder) -> VersionedTable:
-    """A gold table partitioned by date, so that a merge rewrites only the days that it changes."""
-    return VersionedTable(folder, schemas.MERGED_GOLD, by_date("window_start"))
-
-
 def adopt_gold(gold: DataFrame, target: Folder, origin: str) -> VersionedTable:
     """Copy another deployment's gold into a mergeable table, labelling its windows ``origin``."""
     table = mergeable_gold(target)

@@ -13,9 +13,9 @@ TOTALS = ("tick_count", "price_sum", "total_volume")
 ZOOM_MINUTES = (1, 5, 15, 60, 1440)
 
 
-def window_stats(ticks: DataFrame, size: timedelta = MINUTE) -> DataFrame:
+def window_stats(ticks: DataFrame, size: timedelta = MINUTE, keys: Sequence[str] = ("topic",)) -> DataFrame:
     """The plain mean price and the total volume per tumbling ``window``, on a batch or a stream."""
-    return ticks.groupBy("topic", F.window("event_time", interval_text(size))).agg(
+    return ticks.groupBy(*keys, F.window("event_time", interval_text(size))).agg(
         F.avg("price").alias("avg_price"), F.sum("volume").alias("total_volume")
     )
 

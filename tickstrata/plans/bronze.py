@@ -12,7 +12,7 @@ from tickstrata.schemas import ADDRESS, TICK
 from tickstrata.sources.datasets import input_path, read_input
 from tickstrata.sources.messages import FileSource, message_folder
 from tickstrata.sources.storage import work_folder
-from tickstrata.streaming.bronze import offsets_read, resume_after, start_bronze
+from tickstrata.streaming.bronze import offsets_read
 from tickstrata.streaming.medallion import Medallion
 from tickstrata.streaming.replay import Replay, time_slices
 
@@ -20,9 +20,11 @@ _FIELDS = ("ts_text", "price", "volume")
 _ADDRESSED_TICK = (*ADDRESS.names, *_FIELDS, "event_time")
 
 
-def _deployment(spark: SparkSession, data_dir: str, label: str, **settings) -> Medallion:
+def _ingested(spark: SparkSession, data_dir: str, label: str, **settings: object) -> Medallion:
     source = FileSource(input_path(data_dir, "tick_messages"))
-    return Medallion(work_folder(spark, label), source, drain=True, **settings)
+    deployment = Medallion(work_folder(spark, label), source, drain=True, **settings)
+    deployment.run(["bronze"])
+    return deployment
 
 
 def parse_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,35 +41,28 @@ def event_time_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all messages into bronze, and read the table back."""
-    deployment = _deployment(spark, data_dir, "bronze_ingest")
-    deployment.run(["bronze"])
+    deployment = _ingested(spark, data_dir, "bronze_ingest")
     return deployment.bronze.read().select(*TICK.names)
 
 
 def bronze_deadletter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all messages, and read back those that were quarantined, with the reason."""
-    deployment = _deployment(spark, data_dir, "bronze_deadletter", keep_dead_letters=True)
-    deployment.run(["bronze"])
+    deployment = _ingested(spark, data_dir, "bronze_deadletter", keep_dead_letters=True)
     size = F.length("payload").cast("long").alias("payload_bytes")
     return deployment.dead_letters.read().select(*ADDRESS.names, "broker_ts", "reason", size)
 
 
 def deadletter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all messages, repair the dead letters, and read the recovered ticks from bronze."""
-    deployment = _deployment(spark, data_dir, "deadletter_replay", keep_dead_letters=True)
-    deployment.run(["bronze"])
+    deployment = _ingested(spark, data_dir, "deadletter_replay", keep_dead_letters=True)
     repair.replay_dead_letters(deployment.dead_letters, deployment.bronze)
     return repair.recovered_ticks(deployment.bronze).select(*_ADDRESSED_TICK)
 
 
-def bronze_resume_offsets(
-    spark: SparkSession, data_dir: str, consumer_group: str = "bronze-job"
-) -> DataFrame:
+def bronze_resume_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over from a stopped reader: ingest only what it had not yet committed."""
-    deployment = _deployment(spark, data_dir, "bronze_resume_offsets")
-    options, commits = deployment.options("bronze"), read_input(spark, data_dir, "offset_commits")
-    unread = resume_after(deployment.source.stream(spark), options, commits, consumer_group)
-    start_bronze(unread, options, deployment.bronze).awaitTermination()
+    commits = input_path(data_dir, "offset_commits")
+    deployment = _ingested(spark, data_dir, "bronze_resume_offsets", resume_from=commits)
     return deployment.bronze.read().select(*_ADDRESSED_TICK)
 
 
@@ -80,10 +75,9 @@ def bronze_capped_catch_up(
     """
     messages, work = read_messages(spark, data_dir), work_folder(spark, "bronze_capped_catch_up")
     source = FileSource.capped(messages, work / "backlog", max_per_batch or messages.count() // 3 + 1)
-    deployment = Medallion(work, source, drain=True)
-    options = deployment.options("bronze")
-    start_bronze(source.stream(spark), options, deployment.bronze, count_offsets=True).awaitTermination()
-    return offsets_read(options)
+    deployment = Medallion(work, source, drain=True, count_offsets=True)
+    deployment.run(["bronze"])
+    return offsets_read(deployment.options("bronze"))
 
 
 def bronze_compaction(

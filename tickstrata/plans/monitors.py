@@ -5,69 +5,45 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tickstrata.operators.clean import first_arrivals, valid_ticks
-from tickstrata.operators.quotes import PRICE_ALERT
 from tickstrata.plans.inputs import read_bronze, read_windows
-from tickstrata.sources.storage import Folder, work_folder
-from tickstrata.sources.tables import AppendTable
-from tickstrata.streaming import monitors
+from tickstrata.sources.storage import work_folder
+from tickstrata.streaming.monitors import VIEWS
 from tickstrata.streaming.replay import Replay, time_slices
 
 
-def _replay_bronze(data_dir: str, work: Folder) -> Replay:
-    bronze = read_bronze(work.spark, data_dir)
-    return Replay(bronze, time_slices(bronze, "ingest_ts"), work)
-
-
-def _replay_clean_ticks(data_dir: str, work: Folder) -> Replay:
-    bronze = read_bronze(work.spark, data_dir)
-    ticks = first_arrivals(valid_ticks(bronze, finite_only=True)).drop("ts_text")
-    return Replay(ticks, time_slices(bronze, "ingest_ts"), work)
+def _replayed_view(spark: SparkSession, data_dir: str, name: str, **settings: object) -> DataFrame:
+    view, bronze, work = VIEWS[name], read_bronze(spark, data_dir), work_folder(spark, name)
+    rows = bronze if view.layer == "bronze" else first_arrivals(valid_ticks(bronze, finite_only=True))
+    table = view.table(work / name)
+    Replay(rows, time_slices(bronze, "ingest_ts"), work).run(partial(view.start, table=table, **settings))
+    return table.read()
 
 
 def stream_dedupe_instants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tick once, even where producers spell its instant in different ways."""
-    work = work_folder(spark, "stream_dedupe_instants")
-    table = monitors.instant_table(work / "ticks")
-    _replay_bronze(data_dir, work).run(partial(monitors.start_instant_dedupe, table=table))
-    return table.read()
+    return _replayed_view(spark, data_dir, "instants")
 
 
 def stream_sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute price and volume statistics that advance every minute."""
-    work = work_folder(spark, "stream_sliding_stats")
-    table = monitors.sliding_table(work / "windows")
-    _replay_clean_ticks(data_dir, work).run(partial(monitors.start_sliding_stats, table=table))
-    return table.read().drop("price_sum")
+    return _replayed_view(spark, data_dir, "sliding").drop("price_sum")
 
 
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions of continuous trading, separated by more than a minute of silence."""
-    work = work_folder(spark, "stream_activity_sessions")
-    table = monitors.session_table(work / "sessions")
-    _replay_clean_ticks(data_dir, work).run(partial(monitors.start_sessions, table=table))
-    return table.read().drop("price_sum")
+    return _replayed_view(spark, data_dir, "sessions").drop("price_sum")
 
 
 def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's current price."""
-    work = work_folder(spark, "stream_latest_price")
-    table = monitors.latest_price_table(work / "prices")
-    _replay_bronze(data_dir, work).run(partial(monitors.start_latest_prices, table=table))
-    return table.read()
+    return _replayed_view(spark, data_dir, "latest")
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every jump of more than one percent in a topic's current price."""
-    work = work_folder(spark, "stream_price_alerts")
-    table = AppendTable(work / "alerts", PRICE_ALERT)
-    _replay_bronze(data_dir, work).run(partial(monitors.start_price_alerts, table=table))
-    return table.read()
+    return _replayed_view(spark, data_dir, "alerts")
 
 
 def stream_range_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes in which live ticks leave their topic's price range in stored gold."""
-    work = work_folder(spark, "stream_range_breakouts")
-    table, gold = monitors.breakout_table(work / "breakouts"), read_windows(spark, data_dir)
-    job = partial(monitors.start_range_breakouts, table=table, gold=gold)
-    _replay_clean_ticks(data_dir, work).run(job)
-    return table.read()
+    return _replayed_view(spark, data_dir, "breakouts", gold=read_windows(spark, data_dir))

@@ -3,13 +3,16 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickstrata.functions.times import MINUTE
+from tickstrata.functions.times import MINUTE, floor_time, shift
 from tickstrata.operators.aggregate import upsert_windows, window_stats
 from tickstrata.operators.clean import ALLOWED_LATENESS, bound_lateness
 from tickstrata.operators.serve import flatten_window
-from tickstrata.sources.tables import AppendTable, Commit, VersionedTable
+from tickstrata.schemas import MERGED_GOLD
+from tickstrata.sources.storage import Folder
+from tickstrata.sources.tables import AppendTable, Commit, VersionedTable, by_date
 from tickstrata.streaming.runner import StreamOptions, once_per_commit, start_appends, start_batches
 
 
@@ -25,6 +28,11 @@ def start_gold_snapshots(
     return start_batches(window_stats(silver, size), write, options, "complete")
 
 
+def mergeable_gold(folder: Folder) -> VersionedTable:
+    """A gold table partitioned by date, so that a merge rewrites only the days that it changes."""
+    return VersionedTable(folder, MERGED_GOLD, by_date("window_start"))
+
+
 def start_gold_upserts(
     silver: DataFrame,
     options: StreamOptions,
@@ -56,7 +64,16 @@ def start_closed_windows(
 ) -> StreamingQuery:
     """Append each window once, when the watermark closes it, and drop its state.
 
-    The watermark is Spark's: shared by all topics and starting at 1970. Keep future-dated ticks out
-    of the input, or they close every window early.
+    The watermark is Spark's, which all topics share. Keep future-dated ticks out of the input, or
+    they close every window early.
     """
-    return start_appends(window_stats(bound_lateness(silver, delay), size), gold, options)
+    # Spark's watermark starts at 1970, so older ticks wait under that time with their own start.
+    clocked = silver.withColumns(
+        {
+            "start": floor_time("event_time", size),
+            "event_time": F.greatest("event_time", F.timestamp_micros(F.lit(0))),
+        }
+    )
+    closed = window_stats(bound_lateness(clocked, delay), size, ["topic", "start"])
+    window = F.struct("start", shift("start", size).alias("end"))
+    return start_appends(closed.withColumn("window", window), gold, options)

@@ -15,26 +15,40 @@ from tickstrata import schemas
 from tickstrata.functions.times import MINUTE
 from tickstrata.operators.clean import ALLOWED_LATENESS
 from tickstrata.operators.ingest import TRIGGER_INTERVAL, broker_batch
+from tickstrata.operators.serve import flatten_window
 from tickstrata.sources.delta import DeltaTable
 from tickstrata.sources.kafka import KafkaSource
 from tickstrata.sources.messages import FileSource
 from tickstrata.sources.storage import Folder
-from tickstrata.sources.tables import AppendTable, Commit, VersionedTable
-from tickstrata.streaming.bronze import start_bronze
-from tickstrata.streaming.gold import start_gold_snapshots
+from tickstrata.sources.tables import AppendTable, Commit, VersionedTable, by_date
+from tickstrata.streaming import bronze, gold, silver
 from tickstrata.streaming.runner import StreamOptions
-from tickstrata.streaming.silver import start_silver
 
 LAYERS = ("bronze", "silver", "gold")
+TABLE_FORMATS = ("parquet", "delta")
+WATERMARKS = ("topic", "shared", "guarded")
+GOLD_MODES = ("snapshot", "upsert", "closed")
 
 
 @dataclass(frozen=True)
 class Medallion:
     """One deployment: where its tables and checkpoints live, and how its jobs behave.
 
-    Each layer is stored in ``<base>/<layer>`` and checkpointed in ``<base>/_checkpoints/<layer>``,
-    unless ``checkpoints`` names another folder. ``broker_clock`` stamps ticks with the broker's
-    time rather than the processing time, so that a replay decides lateness as the live run did.
+    Attributes:
+        base: Holds each layer's table in a folder of the layer's name.
+        source: The messages that bronze reads.
+        checkpoints: Holds one checkpoint per layer; ``<base>/_checkpoints`` by default.
+        drain, interval, state_partitions, after_write: See ``StreamOptions``.
+        broker_clock: Stamp ticks with the broker's time instead of the processing time, so that a
+            replay decides lateness as the live run did.
+        keep_dead_letters: Keep rejected messages in ``dead_letters``.
+        count_offsets, fail_on_data_loss: See ``start_bronze``.
+        resume_from: A Parquet log of commits; bronze first starts where ``consumer_group`` stopped.
+        watermark: 'topic' gives each topic its own, 'shared' is Spark's built-in one, and 'guarded'
+            is a shared one that sends future-dated ticks to ``future_ticks``.
+        keep_late_ticks: Keep what a watermark per topic drops in ``late_ticks``.
+        gold_mode: 'snapshot' replaces gold, 'upsert' merges the changed windows, and 'closed'
+            appends the finished ones.
     """
 
     base: Folder
@@ -44,40 +58,73 @@ class Medallion:
     drain: bool = False
     interval: timedelta = TRIGGER_INTERVAL
     state_partitions: int | None = None
+    after_write: Callable[[Commit], None] | None = None
+
     broker_clock: bool = False
     keep_dead_letters: bool = False
+    count_offsets: bool = False
+    fail_on_data_loss: bool = False
+    resume_from: str | None = None
+    consumer_group: str = "bronze-job"
+
+    watermark: str = "topic"
     delay: timedelta = ALLOWED_LATENESS
     finite_only: bool = False
+    keep_late_ticks: bool = False
+
+    gold_mode: str = "snapshot"
     window: timedelta = MINUTE
-    after_write: Callable[[Commit], None] | None = None
+
+    def __post_init__(self) -> None:
+        _require_choice("table format", self.table_format, TABLE_FORMATS)
+        _require_choice("watermark", self.watermark, WATERMARKS)
+        _require_choice("gold mode", self.gold_mode, GOLD_MODES)
+        if self.keep_late_ticks and self.watermark != "topic":
+            raise ValueError("Late ticks can only be kept under a watermark per topic")
+        if self.table_format == "delta" and (self.keep_late_ticks or self.gold_mode == "upsert"):
+            raise ValueError("Late ticks and upserts are only supported on Parquet tables")
 
     @property
     def bronze(self) -> AppendTable:
-        return self._table(AppendTable, "bronze", schemas.ADDRESSED_BRONZE)
+        return self._table("bronze", schemas.ADDRESSED_BRONZE)
 
     @property
     def dead_letters(self) -> AppendTable:
-        return self._table(AppendTable, "bronze_deadletter", schemas.DEAD_LETTER)
+        return self._table("bronze_deadletter", schemas.DEAD_LETTER)
 
     @property
     def silver(self) -> AppendTable:
-        return self._table(AppendTable, "silver", schemas.SILVER)
+        if self.keep_late_ticks:
+            return AppendTable(self.base / "silver", schemas.SILVER, by_date("event_time"))
+        return self._table("silver", schemas.SILVER)
 
     @property
-    def gold(self) -> VersionedTable:
-        return self._table(VersionedTable, "gold", schemas.GOLD)
-
-    def options(self, layer: str) -> StreamOptions:
-        """How one layer's job runs, with a checkpoint of its own."""
-        checkpoint = (self.checkpoints or self.base / "_checkpoints") / layer
-        return StreamOptions(
-            checkpoint, self.drain, self.interval, self.state_partitions, self.after_write
-        )
+    def late_ticks(self) -> AppendTable:
+        return AppendTable(self.base / "silver_late", silver.LATE_TICK, by_date("event_time"))
+
+    @property
+    def future_ticks(self) -> AppendTable:
+        return self._table("silver_future", schemas.BRONZE)
+
+    @property
+    def silver_runs(self) -> AppendTable:
+        return self._table("silver_runs", silver.RUN_REPORT)
+
+    @property
+    def gold(self) -> VersionedTable | AppendTable:
+        if self.gold_mode == "upsert":
+            return gold.mergeable_gold(self.base / "gold")
+        kind = AppendTable if self.gold_mode == "closed" else VersionedTable
+        return self._table("gold", schemas.GOLD, kind)
+
+    def options(self, job: str) -> StreamOptions:
+        """How a job runs in this deployment, with a checkpoint of its own."""
+        checkpoint = (self.checkpoints or self.base / "_checkpoints") / job
+        return StreamOptions(checkpoint, self.drain, self.interval, self.state_partitions, self.after_write)
 
     def start(self, layer: str) -> StreamingQuery:
         """Start one layer's job. Missing tables are created empty, so any order will do."""
-        if layer not in LAYERS:
-            raise ValueError(f"Unknown layer {layer!r}; choose from {', '.join(LAYERS)}")
+        _require_choice("layer", layer, LAYERS)
         for table in (self.bronze, self.silver, self.gold):
             table.create()
         jobs = {"bronze": self._start_bronze, "silver": self._start_silver, "gold": self._start_gold}
@@ -89,37 +136,60 @@ class Medallion:
             for layer in sorted(layers, key=LAYERS.index):
                 self.start(layer).awaitTermination()
             return
-        running = []
+        streams, running = self.base.spark.streams, []
         try:
-            self.base.spark.streams.resetTerminated()
+            streams.resetTerminated()
             running.extend(self.start(layer) for layer in layers)
-            self.base.spark.streams.awaitAnyTermination()
+            streams.awaitAnyTermination()
         finally:
             for query in running:
                 query.stop()
 
-    def _table(self, parquet_kind: type, name: str, columns: T.StructType):
-        kind = {"parquet": parquet_kind, "delta": DeltaTable}[self.table_format]
+    def _table(self, name: str, columns: T.StructType, parquet_kind: type = AppendTable):
+        kind = DeltaTable if self.table_format == "delta" else parquet_kind
         return kind(self.base / name, columns)
 
     def _start_bronze(self, options: StreamOptions) -> StreamingQuery:
         if self.source is None:
             raise ValueError("The bronze layer needs a message source")
-        return start_bronze(
-            self.source.stream(self.base.spark),
+        spark = self.base.spark
+        messages = self.source.stream(spark)
+        if self.resume_from:
+            commits = spark.read.schema(schemas.OFFSET_COMMIT).parquet(self.resume_from)
+            messages = bronze.resume_after(messages, options, commits, self.consumer_group)
+        return bronze.start_bronze(
+            messages,
             options,
             self.bronze,
             ingest_time=broker_batch() if self.broker_clock else None,
             dead_letters=self.dead_letters if self.keep_dead_letters else None,
+            count_offsets=self.count_offsets,
+            fail_on_data_loss=self.fail_on_data_loss,
         )
 
     def _start_silver(self, options: StreamOptions) -> StreamingQuery:
-        return start_silver(
-            self.bronze.stream(), options, self.silver, delay=self.delay, finite_only=self.finite_only
-        )
+        job = (self.bronze.stream(), options, self.silver)
+        rules = {"delay": self.delay, "finite_only": self.finite_only}
+        if self.watermark == "shared":
+            return silver.start_shared_silver(*job, **rules)
+        if self.watermark == "guarded":
+            side_tables = {"quarantine": self.future_ticks, "reports": self.silver_runs}
+            return silver.start_guarded_silver(*job, **rules, **side_tables)
+        late_ticks = self.late_ticks if self.keep_late_ticks else None
+        return silver.start_silver(*job, **rules, late_ticks=late_ticks)
 
     def _start_gold(self, options: StreamOptions) -> StreamingQuery:
-        return start_gold_snapshots(self.silver.stream(), options, self.gold, size=self.window)
+        job = (self.silver.stream(), options, self.gold)
+        if self.gold_mode == "upsert":
+            return gold.start_gold_upserts(*job, size=self.window)
+        if self.gold_mode == "closed":
+            return gold.start_closed_windows(*job, size=self.window, delay=self.delay)
+        return gold.start_gold_snapshots(*job, size=self.window)
+
+
+def _require_choice(setting: str, value: str, choices: Sequence[str]) -> None:
+    if value not in choices:
+        raise ValueError(f"Unknown {setting} {value!r}; choose from {', '.join(choices)}")
 
 
 def drain_and_crash(deployment: Medallion) -> None:
@@ -139,15 +209,14 @@ def drain_and_crash(deployment: Medallion) -> None:
 
 def layer_counts(deployment: Medallion) -> DataFrame:
     """Per topic and stored layer, the number of rows and the span of time that they cover."""
-    times = {"bronze": "event_time", "silver": "event_time", "gold": "window.start"}
-    layers = (
-        getattr(deployment, layer)
-        .read()
-        .select("topic", F.lit(layer).alias("layer"), F.col(time).alias("time"))
-        for layer, time in times.items()
-    )
+    timed = {
+        "bronze": deployment.bronze.read().select("topic", "event_time"),
+        "silver": deployment.silver.read().select("topic", "event_time"),
+        "gold": flatten_window(deployment.gold.read()).select("topic", "window_start"),
+    }
+    layers = (rows.toDF("topic", "time").withColumn("layer", F.lit(name)) for name, rows in timed.items())
     return (
-        reduce(DataFrame.union, layers)
+        reduce(lambda upper, lower: upper.union(lower), layers)
         .groupBy("topic", "layer")
         .agg(
             F.count("*").alias("row_count"),

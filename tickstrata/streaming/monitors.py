@@ -6,6 +6,7 @@ summarise each batch and merge it into the few partitions of the result table th
 
 from collections.abc import Callable
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -160,6 +161,11 @@ def _session_dates_near(pieces: DataFrame, table: VersionedTable, gap: timedelta
     return reached | (table.partitions_of(table.read(later).filter(covers)) if later else set())
 
 
+def alert_table(folder: Folder) -> AppendTable:
+    """The table that ``start_price_alerts`` fills."""
+    return AppendTable(folder, quotes.PRICE_ALERT)
+
+
 def start_price_alerts(
     bronze: DataFrame, options: StreamOptions, table: AppendTable, *, move: float = quotes.ALERT_MOVE
 ) -> StreamingQuery:
@@ -177,3 +183,21 @@ def start_price_alerts(
         held.replace(quotes.current_quotes(ticks), commit)
 
     return start_batches(credible_ticks(bronze).select(*quotes.QUOTE.names), write, options)
+
+
+class View(NamedTuple):
+    """A live view: the layer that it reads, its result table, and its job."""
+
+    layer: str
+    table: Callable[[Folder], AppendTable | VersionedTable]
+    start: Callable[..., StreamingQuery]
+
+
+VIEWS = {
+    "instants": View("bronze", instant_table, start_instant_dedupe),
+    "latest": View("bronze", latest_price_table, start_latest_prices),
+    "alerts": View("bronze", alert_table, start_price_alerts),
+    "sliding": View("silver", sliding_table, start_sliding_stats),
+    "sessions": View("silver", session_table, start_sessions),
+    "breakouts": View("silver", breakout_table, start_range_breakouts),
+}

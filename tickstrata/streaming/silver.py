@@ -119,6 +119,7 @@ def start_guarded_silver(
     reports: AppendTable,
     delay: timedelta = clean.ALLOWED_LATENESS,
     lead: timedelta = clean.ALLOWED_LEAD,
+    finite_only: bool = False,
 ) -> StreamingQuery:
     """Silver with one watermark for all topics, protected from ticks dated in the future.
 
@@ -155,4 +156,4 @@ def start_guarded_silver(
         known = on_time.select(*TICK.names).union(seen)
         recent.replace(clean.dedupe(with_watermark_of(known, known).filter(~late)), commit)
 
-    return start_batches(clean.valid_ticks(bronze), write, options)
+    return start_batches(clean.valid_ticks(bronze, finite_only), write, options)
