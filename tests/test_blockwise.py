@@ -82,7 +82,7 @@ def test_spans_merge_across_days(spark, dice):
             merged.append((first, last, 1))
     columns = schema(topic=STRING, first_time=TIMESTAMP, last_time=TIMESTAMP, pieces=LONG)
     pieces = frame(spark, [("a", at(first), at(last), 1) for first, last in spans], columns)
-    found = merge_spans(pieces, ["topic"], timedelta(hours=1), ["pieces"])
+    found = merge_spans(pieces, timedelta(hours=1), ["pieces"])
     assert_same_rows(found, [("a", at(first), at(last), count) for first, last, count in merged])
 
 

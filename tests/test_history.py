@@ -24,7 +24,7 @@ from tickstrata.session import configured
 from tickstrata.sources.csv_files import FetchedFiles, LineFiles
 from tickstrata.sources.datasets import input_path, read_history
 from tickstrata.sources.landing import folder_manifest, land_downloads, land_lines
-from tickstrata.sources.messages import message_folder
+from tickstrata.sources.messages import MessageFolder
 from tickstrata.sources.tables import AppendTable, VersionedTable
 
 HEADER = "time,close,volume"
@@ -111,7 +111,7 @@ def test_backfill_reports_what_it_sent_and_skipped(spark, folder, caplog):
     manifest = land_lines(files, lines, folder / "files", lines_per_file=10)
     landed = sorted(Path(folder.path, "files").glob("0_*.csv.gz"))
     assert [gzip.decompress(path.read_bytes()).decode().split("\n")[0] for path in landed] == [HEADER] * 3
-    outbox = message_folder(folder / "messages")
+    outbox = MessageFolder(folder / "messages")
     outcome = backfill.backfill(LineFiles(folder / "files"), manifest, outbox, folder / "quarantine")
     assert outcome.sent == outbox.read().count() == 25
     assert rows_of(outcome.rejected_files.select("file_id", "missing")) == [(1, "price,volume")]
@@ -132,7 +132,7 @@ def test_a_plain_folder_is_read_with_preferred_names(spark, folder, tmp_path, re
 
 def test_a_replay_in_slices_loses_nothing_to_the_watermark(spark, folder, awkward_dir):
     ticks = history.history_ticks(*read_history(spark, awkward_dir))
-    outbox = message_folder(folder, slice_no=schemas.LONG)
+    outbox = MessageFolder(folder, slice_no=schemas.LONG)
     assert backfill.publish_slices(ticks, outbox, slice_rows=7) == ticks.count()
     consumed = judge_messages(outbox.read()).withColumn("ingest_ts", F.timestamp_seconds("slice_no"))
     assert clean.watermarked_ticks(consumed).filter(clean.is_late()).isEmpty()
@@ -142,14 +142,14 @@ def test_a_replay_in_slices_loses_nothing_to_the_watermark(spark, folder, awkwar
 def test_loading_history_again_changes_nothing(spark, folder):
     delivered = deliveries(spark, candles(1, 0), candles(1, 0), candles(4, 0), "a,b\n1,2")
     for _ in range(2):
-        gold = loads.load_history(*delivered, folder)
+        gold = loads.load_history(loads.delivered_ticks(*delivered, folder / "rejected"), folder)
         assert rows_of(window_bounds(gold.read())) == [("a", at(0), at(1), 2.5, 2)]
 
 
 def test_merging_history_again_inserts_nothing(spark, folder):
     silver = AppendTable(folder, schemas.SILVER)
     for text in (candles(1, 0, 0, 1), candles("1.0", 0, 1, 2), candles(1, 2)):
-        loads.merge_into_silver(*deliveries(spark, text), silver)
+        loads.merge_into_silver(history.history_ticks(*deliveries(spark, text)), silver)
     assert_same_rows(silver.read().select("event_time"), [(at(minute),) for minute in range(3)])
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrameWriter
 from tests.support import at, frame, rows_of
 from tickstrata.schemas import BINARY, LONG, MESSAGE, STRING, TIMESTAMP, schema
 from tickstrata.sources.kafka import PLAIN_LOGIN_MODULE, KafkaSink, KafkaSource, Security, as_messages
-from tickstrata.sources.tables import Commit
 
 
 def test_a_reader_starts_at_the_beginning_and_tolerates_loss():
@@ -62,7 +61,7 @@ def test_records_become_messages(spark):
 def test_a_writer_sends_unkeyed_records_with_the_default_settings(spark, monkeypatch):
     sent = []
     monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: sent.append((writer._df, options)))
-    KafkaSink("broker:9092").append(frame(spark, [("x", 1, 2, at(), b"k", b"{}")], MESSAGE), Commit("job"))
+    assert KafkaSink("broker:9092").send(frame(spark, [("x", 1, 2, at(), b"k", b"{}")], MESSAGE)) == 1
     ((records, options),) = sent
     assert (records.columns, rows_of(records)) == (["topic", "value"], [("x", b"{}")])
     assert options == {

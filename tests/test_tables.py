@@ -65,7 +65,7 @@ def test_insert_missing_adds_each_key_once(spark, folder):
     table.insert_missing(ticks(spark, 1, 1, DAY), TICK.names, Commit("job", 0))
     table.insert_missing(ticks(spark, 1, 2), TICK.names, Commit("job", 1))
     assert_same_rows(table.read(), map(tick, (1, 2, DAY)))
-    assert rows_of(table.read_near(ticks(spark, DAY + 5))) == [tick(DAY)]
+    assert rows_of(table.read_partitions(table.partitions_of(ticks(spark, DAY + 5)))) == [tick(DAY)]
 
 
 def test_merge_rewrites_only_the_partitions_it_touches(spark, folder):

@@ -21,6 +21,7 @@ from tickstrata.jobs.compaction import TARGET_FILE_BYTES, CompactedTicks
 from tickstrata.operators import quality, serve
 from tickstrata.operators.aggregate import window_stats
 from tickstrata.operators.clean import valid_ticks
+from tickstrata.operators.ingest import require_fields, with_event_time
 from tickstrata.plans import bronze, gold, history, models, monitors, silver, ticks, windows
 from tickstrata.schemas import PREFERRED_NAMES
 from tickstrata.session import build_session
@@ -28,9 +29,8 @@ from tickstrata.sources.csv_files import FetchedFiles, LineFiles
 from tickstrata.sources.datasets import read_gold, read_history
 from tickstrata.sources.kafka import KafkaSink, KafkaSource, Security
 from tickstrata.sources.landing import folder_manifest
-from tickstrata.sources.messages import FileSource, message_folder
+from tickstrata.sources.messages import FileSource, MessageFolder
 from tickstrata.sources.storage import Folder, azure_key_settings
-from tickstrata.sources.tables import AppendTable
 from tickstrata.streaming.medallion import GOLD_MODES, LAYERS, TABLE_FORMATS, WATERMARKS, Medallion
 from tickstrata.streaming.monitors import VIEWS
 
@@ -80,11 +80,7 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 def backfill_files(spark: SparkSession, args: Namespace) -> None:
     """Publish the rows of a folder of CSV history files as tick messages."""
-    folder = Folder(spark, args.files)
-    preferred = {name: getattr(args, name) for name in PREFERRED_NAMES.names}
-    files = FetchedFiles(folder) if args.fetched else LineFiles(folder)
-    manifest = folder_manifest(folder, args.topic, **preferred)
-    outcome = backfill.backfill(files, manifest, _sink(spark, args), Folder(spark, args.quarantine))
+    outcome = backfill.backfill(*_csv_files(spark, args), _sink(spark, args), Folder(spark, args.quarantine))
     print(f"Sent {outcome.sent} messages and skipped {outcome.rejected_files.count()} files")
 
 
@@ -96,7 +92,8 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def load_history(spark: SparkSession, args: Namespace) -> None:
     """Build bronze, silver and gold from delivered history alone, in a base folder of their own."""
-    loads.load_history(*read_history(spark, args.data_dir), Folder(spark, args.target))
+    target = Folder(spark, args.target)
+    loads.load_history(_history_ticks(spark, args, target / "rejected_files"), target)
 
 
 def load_candles(spark: SparkSession, args: Namespace) -> None:
@@ -106,7 +103,8 @@ def load_candles(spark: SparkSession, args: Namespace) -> None:
 
 def merge_history(spark: SparkSession, args: Namespace) -> None:
     """Insert the history ticks that a deployment's silver lacks; its gold job picks them up."""
-    loads.merge_into_silver(*read_history(spark, args.data_dir), _deployment(spark, args).silver)
+    deployment = _deployment(spark, args)
+    loads.merge_into_silver(_history_ticks(spark, args, deployment.base / "rejected_files"), deployment.silver)
 
 
 def fill_gold(spark: SparkSession, args: Namespace) -> None:
@@ -160,10 +158,26 @@ def _deployment(spark: SparkSession, args: Namespace, **overrides: object) -> Me
     return Medallion(**settings | folders | overrides)
 
 
-def _sink(spark: SparkSession, args: Namespace) -> KafkaSink | AppendTable:
+def _csv_files(spark: SparkSession, args: Namespace) -> tuple[LineFiles | FetchedFiles, DataFrame]:
+    if args.topic is None:
+        raise SystemExit("--files needs --topic")
+    folder = Folder(spark, args.files)
+    preferred = {name: getattr(args, name) for name in PREFERRED_NAMES.names}
+    reader = FetchedFiles if args.fetched else LineFiles
+    return reader(folder), folder_manifest(folder, args.topic, **preferred)
+
+
+def _history_ticks(spark: SparkSession, args: Namespace, quarantine: Folder) -> DataFrame:
+    if args.data_dir:
+        return loads.delivered_ticks(*read_history(spark, args.data_dir), quarantine)
+    rows, _ = backfill.read_history_folder(*_csv_files(spark, args), quarantine)
+    return require_fields(with_event_time(rows))
+
+
+def _sink(spark: SparkSession, args: Namespace) -> KafkaSink | MessageFolder:
     if args.servers:
         return KafkaSink(args.servers, Security.from_environment(os.environ))
-    return message_folder(Folder(spark, args.messages))
+    return MessageFolder(Folder(spark, args.messages))
 
 
 def _emit(result: DataFrame, args: Namespace) -> None:
@@ -228,6 +242,21 @@ def _data_options(parser: ArgumentParser) -> None:
     parser.add_argument("--data-dir", required=True, help="folder of the input tables")
 
 
+def _csv_options(parser: ArgumentParser) -> None:
+    add = parser.add_argument_group("CSV files").add_argument
+    add("--topic", help="the instrument that the files describe")
+    add("--fetched", action="store_true", help="allow quoted line breaks and damaged files")
+    for name in PREFERRED_NAMES.names:
+        add(f"--{name.replace('_', '-')}", help="header name to try before the aliases")
+
+
+def _history_options(parser: ArgumentParser) -> None:
+    origin = parser.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--data-dir", help="folder of the input tables")
+    origin.add_argument("--files", help="folder of CSV files, plain or gzip")
+    _csv_options(parser)
+
+
 def _target_options(parser: ArgumentParser) -> None:
     parser.add_argument("--target", required=True, help="folder to keep the result in")
 
@@ -252,17 +281,13 @@ def build_parser() -> ArgumentParser:
     add = command("watch", watch, _table_options, _job_options)
     add("view", choices=VIEWS)
     add("--ranges-from", help="gold table for the breakouts' ranges (default: the deployment's)")
-    add = command("backfill", backfill_files, _sink_options)
+    add = command("backfill", backfill_files, _sink_options, _csv_options)
     add("--files", required=True, help="folder of CSV files, plain or gzip")
-    add("--topic", required=True)
     add("--quarantine", required=True, help="folder for the list of unusable files")
-    add("--fetched", action="store_true", help="allow quoted line breaks and damaged files")
-    for name in PREFERRED_NAMES.names:
-        add(f"--{name.replace('_', '-')}", help="header name to try before the aliases")
     command("publish", publish, _table_options, _sink_options)
-    command("load-history", load_history, _data_options, _target_options)
+    command("load-history", load_history, _history_options, _target_options)
     command("load-candles", load_candles, _data_options, _target_options)
-    command("merge-history", merge_history, _data_options, _table_options)
+    command("merge-history", merge_history, _history_options, _table_options)
     add = command("fill-gold", fill_gold, _data_options, _target_options)
     add("--gold", required=True, help="gold table to copy")
     command("replay-dead-letters", replay_dead_letters, _table_options)

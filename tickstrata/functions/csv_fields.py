@@ -28,9 +28,3 @@ def csv_number(field: Column) -> Column:
     """Read a decimal, NaN or infinity. A bare cast would also take ``1d``, ``inf`` or ``0x1p3``."""
     numeric = matches(field, rf" *+(?:{DECIMAL}|NaN|[+-]?Infinity) *+")
     return F.when(numeric, field.try_cast("double"))
-
-
-def last_position(names: Column, wanted: Column | str) -> Column:
-    """The position, from 1, of the last name equal to ``wanted``; null if there is none."""
-    from_end = F.array_position(F.reverse(names), wanted)
-    return F.when(from_end > 0, F.size(names) + 1 - from_end).cast("int")

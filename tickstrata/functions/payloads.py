@@ -32,11 +32,17 @@ def is_usual_payload(text: Column) -> Column:
     return matches(text, _USUAL_PAYLOAD)
 
 
-def usual_tick(text: Column) -> dict[str, Column]:
-    """Cut the fields out of a usual payload, which is far cheaper than starting a JSON parser."""
-    stamp = F.ltrim(F.substr(F.substring_index(text, ",", 1), F.lit(len('{"timestamp":') + 1)))
+def _usual_values(text: Column) -> list[Column]:
+    """Cut a usual payload's three values out as written, which is far cheaper than a JSON parser."""
+    stamp = F.substr(F.substring_index(text, ",", 1), F.lit(len('{"timestamp":') + 1))
     price = F.substring_index(F.substring_index(text, ",", 2), ":", -1)
     volume = F.substring_index(F.substring_index(text, ":", -1), "}", 1)
+    return [F.ltrim(value) for value in (stamp, price, volume)]
+
+
+def usual_tick(text: Column) -> dict[str, Column]:
+    """The tick in a usual payload."""
+    stamp, price, volume = _usual_values(text)
     return {
         "ts_text": F.replace(stamp, F.lit('"')),
         "price": price.try_cast("double"),
@@ -44,6 +50,17 @@ def usual_tick(text: Column) -> dict[str, Column]:
     }
 
 
+def usual_members(text: Column) -> Column:
+    """What ``members`` would list for a usual payload."""
+
+    def member(name: str, value: Column) -> Column:
+        as_string, as_number = F.concat(F.lit(":"), F.replace(value, F.lit('"'))), F.concat(value, F.lit(":"))
+        token = F.when(value.startswith('"'), as_string).otherwise(as_number)
+        return F.struct(F.lit(name).alias("name"), token.alias("token"))
+
+    return F.array(*map(member, TICK_FIELDS, _usual_values(text)))
+
+
 def read_tick_tokens(text: Column) -> Column:
     """Parse any payload's tick fields, the last of a repeated name; see ``sole_object``."""
     fields = ", ".join(f"`:{name}`: string" for name in TICK_FIELDS)

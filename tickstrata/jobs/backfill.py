@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstrata.operators import history
@@ -12,8 +12,9 @@ from tickstrata.operators.shaping import join_lookup
 from tickstrata.schemas import PREFERRED_NAMES
 from tickstrata.sources.csv_files import FetchedFiles, LineFiles
 from tickstrata.sources.kafka import KafkaSink
+from tickstrata.sources.messages import MessageFolder
 from tickstrata.sources.storage import Folder, materialize
-from tickstrata.sources.tables import AppendTable, Commit, VersionedTable
+from tickstrata.sources.tables import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -64,12 +65,9 @@ def read_history_folder(
     return ticks.select(*described, "ts_text", "price", "volume"), report_rejected(rejected, quarantine)
 
 
-def publish_ticks(ticks: DataFrame, sink: KafkaSink | AppendTable) -> int:
+def publish_ticks(ticks: DataFrame, sink: KafkaSink | MessageFolder) -> int:
     """Send each tick as one unkeyed JSON message, and return how many were sent."""
-    tally = Observation()
-    messages = encode_ticks(ticks).observe(tally, F.count("*").alias("sent"))
-    sink.append(messages, Commit.fresh("publish"))
-    sent = tally.get.get("sent", 0)
+    sent = sink.send(encode_ticks(ticks))
     log.info("Sent %d messages", sent)
     return sent
 
@@ -77,7 +75,7 @@ def publish_ticks(ticks: DataFrame, sink: KafkaSink | AppendTable) -> int:
 def backfill(
     files: LineFiles | FetchedFiles,
     manifest: DataFrame,
-    sink: KafkaSink | AppendTable,
+    sink: KafkaSink | MessageFolder,
     quarantine: Folder,
 ) -> Backfill:
     """Publish every history row that has a numeric price and volume.
@@ -90,7 +88,7 @@ def backfill(
 
 
 def publish_slices(
-    ticks: DataFrame, outbox: AppendTable, slice_rows: int = history.REPLAY_SLICE_ROWS
+    ticks: DataFrame, outbox: MessageFolder, slice_rows: int = history.REPLAY_SLICE_ROWS
 ) -> int:
     """Store history ticks as messages with a ``slice_no``, to be consumed in that order.
 

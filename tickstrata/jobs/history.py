@@ -26,28 +26,33 @@ CANDLE = schema(
 )
 
 
-def load_history(files: DataFrame, lines: DataFrame, base: Folder) -> VersionedTable:
-    """Build bronze, silver and gold under ``base`` from history alone, and return gold.
+def delivered_ticks(files: DataFrame, lines: DataFrame, quarantine: Folder) -> DataFrame:
+    """The ticks of all mapped files. The other files are listed in ``quarantine`` and left out."""
+    unmappable = history.file_layouts(files, lines).filter(~history.is_mapped())
+    report_rejected(unmappable.select("file_id", "file_name", "missing"), quarantine)
+    return history.history_ticks(files, lines)
+
 
-    Each run replaces the three tables, so ``base`` must not be that of the streaming jobs. Files
-    whose header lacks a tick column are listed in ``unmappable_files`` and left out.
+def load_history(ticks: DataFrame, base: Folder) -> VersionedTable:
+    """Build bronze, silver and gold under ``base`` from history ticks alone, and return gold.
+
+    Each run replaces the three tables, so ``base`` must not be that of the streaming jobs.
     """
-    unmappable = history.file_layouts(files, lines).filter(~history.is_mapped())
-    report_rejected(unmappable.select("file_id", "file_name", "missing"), base / "unmappable_files")
+    if AppendTable(base / "bronze", schemas.BRONZE).commits():
+        raise ValueError(f"{base.path} belongs to streaming jobs; merge history into their silver instead")
     bronze = VersionedTable(base / "bronze", schemas.BRONZE)
     silver = VersionedTable(base / "silver", schemas.SILVER)
     gold = VersionedTable(base / "gold", schemas.GOLD)
-    bronze.replace(stamp_ingest(history.history_ticks(files, lines)))
+    bronze.replace(stamp_ingest(ticks))
     silver.replace(first_arrivals(valid_ticks(bronze.read())))
     gold.replace(window_stats(silver.read()))
     return gold
 
 
-def merge_into_silver(files: DataFrame, lines: DataFrame, silver: AppendTable) -> None:
+def merge_into_silver(ticks: DataFrame, silver: AppendTable) -> None:
     """Insert the valid history ticks that ``silver`` doesn't hold yet, whatever their age."""
-    ticks = stamp_ingest(valid_ticks(history.history_ticks(files, lines)))
-    ticks = ticks.withColumn("origin", F.lit("history")).select(*silver.columns.names)
-    silver.insert_missing(ticks, schemas.TICK.names, Commit.fresh("history"))
+    candidates = stamp_ingest(valid_ticks(ticks)).withColumn("origin", F.lit("history"))
+    silver.insert_missing(candidates.select(*silver.columns.names), schemas.TICK.names, Commit.fresh("history"))
 
 
 def fill_gold(files: DataFrame, lines: DataFrame, gold: VersionedTable) -> None:

@@ -41,8 +41,8 @@ def market_regimes(series: DataFrame, regimes: int = 4, seed: int = 0) -> DataFr
         (F.col(measure) - mean) / (deviation or 1.0) for measure, (mean, deviation) in zip(MEASURES, scales)
     )
     points = hours.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=regimes, seed=seed, maxIter=100, tol=5e-3).fit(points)
-    levels = [centre[0] for centre in model.clusterCenters()]
-    calm_first = sorted(range(len(levels)), key=levels.__getitem__)
+    clustered = KMeans(k=regimes, seed=seed, maxIter=100, tol=5e-3).fit(points).transform(points)
+    levels = clustered.groupBy("prediction").agg(F.avg("volatility").alias("level")).collect()
+    calm_first = [cluster.prediction for cluster in sorted(levels, key=lambda cluster: cluster.level)]
     regime = F.array_position(F.lit(calm_first), F.col("prediction")) - 1
-    return model.transform(points).select(*hours.columns, regime.cast("int").alias("regime"))
+    return clustered.select(*hours.columns, regime.cast("int").alias("regime"))

@@ -1,6 +1,6 @@
 """Reports on the broker itself: reader positions, lost offsets, load, and what producers send."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstrata.functions.numbers import sum_where
@@ -59,8 +59,8 @@ def offset_account(ranges: DataFrame) -> DataFrame:
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """For every reader group and partition, the messages still unread and whether any expired.
 
-    The groups' positions cut a partition into segments. Messages are counted once per segment and
-    the segments are then added up per group, so more readers don't mean more passes over messages.
+    The groups' positions cut a partition into segments. Messages are counted once per segment, and
+    a reader's lag is the running total of the segments from the partition's end back to its position.
     """
     positions = committed_positions(commits)
     cuts = positions.groupBy(*PARTITION.names).agg(F.collect_set("next_offset").alias("cuts"))
@@ -74,19 +74,34 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
             F.min("msg_offset").alias("first_offset"),
         )
     )
-    groups = commits.agg(F.collect_set("consumer_group")).scalar()
     key = ["consumer_group", *PARTITION.names]
-    unread = F.isnull("next_offset") | (F.col("first_offset") >= F.col("next_offset"))
+    readers = _for_each_group(messages.select(*PARTITION.names).distinct(), commits).join(positions, key, "left")
+    partition = Window.partitionBy(*PARTITION.names)
+    from_end = partition.orderBy(F.coalesce("first_offset", "next_offset").desc_nulls_last())
+    expired = F.col("next_offset") < F.min("first_offset").over(partition)
     return (
-        segments.withColumn("groups", groups)
-        .withColumn("consumer_group", F.explode("groups"))
-        .join(positions, key, "left")
-        .groupBy(*key, "next_offset")
-        .agg(
-            sum_where(unread, "messages").alias("unread"),
-            F.min(F.when(unread, F.col("oldest"))).alias("oldest_unread"),
-            F.coalesce(F.col("next_offset") < F.min("first_offset"), F.lit(False)).alias("expired"),
+        readers.unionByName(segments, allowMissingColumns=True)
+        .select(
+            *key,
+            "next_offset",
+            F.coalesce(F.sum("messages").over(from_end), F.lit(0)).alias("unread"),
+            F.min("oldest").over(from_end).alias("oldest_unread"),
+            F.coalesce(expired, F.lit(False)).alias("expired"),
         )
+        .filter(F.isnotnull("consumer_group"))
+    )
+
+
+def _for_each_group(partitions: DataFrame, commits: DataFrame, page_size: int = 1000) -> DataFrame:
+    """One row per partition and reader group. The names travel in pages, however many there are."""
+    groups = commits.select("consumer_group").distinct()
+    pages = groups.count() // page_size + 1
+    names = groups.groupBy(F.pmod(F.hash("consumer_group"), F.lit(pages)).alias("page")).agg(
+        F.collect_list("consumer_group").alias("names")
+    )
+    paged = partitions.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(pages - 1))))
+    return join_lookup(paged, names, ["page"], PARTITION.names).select(
+        *PARTITION.names, F.explode("names").alias("consumer_group")
     )
 
 

@@ -9,9 +9,11 @@ from tickstrata.functions.numbers import is_sound_price, is_sound_volume
 from tickstrata.functions.times import HOUR, MINUTE, interval_text, shift, slot
 from tickstrata.operators.ordered import running_max, with_preceding
 from tickstrata.schemas import TICK
+from tickstrata.sources.storage import materialize
 
 ALLOWED_LATENESS = 10 * MINUTE
 ALLOWED_LEAD = 5 * MINUTE
+ARRIVAL_KEY = ["topic", "ingest_ts"]
 
 
 def is_valid(finite_only: bool = False) -> Column:
@@ -66,21 +68,38 @@ def first_arrivals(rows: DataFrame, *extras: Column) -> DataFrame:
     return rows.groupBy(*TICK.names).agg(F.min("ingest_ts").alias("ingest_ts"), *extras)
 
 
-def arrival_watermarks(valid: DataFrame, delay: timedelta = ALLOWED_LATENESS) -> DataFrame:
-    """The ``watermark_ts`` that each topic's rows met at each ``ingest_ts``.
+def binding_watermarks(valid: DataFrame, delay: timedelta = ALLOWED_LATENESS) -> DataFrame:
+    """The ``watermark_ts`` of each topic's newest ``ingest_ts``, and of those that hold a late row.
 
-    It is the greatest event time among the topic's earlier arrivals, less ``delay``. Rows are first
-    reduced to one per arrival, so the ordered part of the work does not grow with the tick rate.
+    A watermark is the greatest event time among the topic's earlier arrivals, less ``delay``. Rows
+    are first reduced to one per arrival, so the ordered work doesn't grow with the tick rate. Most
+    arrivals are wholly on time and are left out, which keeps the result small.
     """
-    arrivals = valid.groupBy("topic", "ingest_ts").agg(F.max("event_time").alias("newest"))
+    arrivals = valid.groupBy(*ARRIVAL_KEY).agg(
+        F.min("event_time").alias("oldest"), F.max("event_time").alias("newest")
+    )
     marked = with_preceding(
-        arrivals, ["topic"], slot("ingest_ts", HOUR), ["ingest_ts"], seen=running_max("newest")
+        arrivals,
+        ["topic"],
+        slot("ingest_ts", HOUR),
+        ["ingest_ts"],
+        overall={"last_arrival": running_max("ingest_ts")},
+        # Naming both columns lets the block summaries reuse the arrivals' shuffle.
+        seen=running_max(F.greatest("oldest", "newest")),
+    )
+    return (
+        marked.withColumn("watermark_ts", shift("seen", -delay))
+        .filter((F.col("oldest") <= F.col("watermark_ts")) | (F.col("ingest_ts") == F.col("last_arrival")))
+        .select(*ARRIVAL_KEY, "watermark_ts")
     )
-    return marked.select("topic", "ingest_ts", shift("seen", -delay).alias("watermark_ts"))
 
 
 def watermarked_ticks(bronze: DataFrame, delay: timedelta = ALLOWED_LATENESS) -> DataFrame:
-    """The distinct valid ticks, each with its first ``ingest_ts`` and the watermark it met then."""
+    """The distinct valid ticks with their first ``ingest_ts``, ready for ``is_late``.
+
+    The watermarks are stored first. Spark then knows their size, and spares the ticks a second
+    shuffle whenever they are small enough to broadcast.
+    """
     valid = valid_ticks(bronze)
-    watermarks = arrival_watermarks(valid, delay)
-    return first_arrivals(valid).join(watermarks, ["topic", "ingest_ts"], "left")
+    watermarks = materialize(binding_watermarks(valid, delay), "watermarks")
+    return first_arrivals(valid).join(watermarks, ARRIVAL_KEY, "left")

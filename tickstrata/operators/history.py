@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstrata.functions.csv_fields import csv_number, last_position, raw_fields, unquote
+from tickstrata.functions.csv_fields import csv_number, raw_fields, unquote
 from tickstrata.functions.numbers import floor_quotient, is_finite, is_sound_price, is_sound_volume
 from tickstrata.functions.text import ascii_lower
 from tickstrata.functions.times import HOUR, MINUTE, floor_time, slot
@@ -14,6 +14,8 @@ from tickstrata.operators.clean import valid_ticks
 from tickstrata.operators.ingest import require_fields, with_event_time
 from tickstrata.operators.ordered import running_max, with_preceding, with_seq_no
 from tickstrata.operators.shaping import computed_once, join_lookup
+from tickstrata.schemas import TICK
+from tickstrata.sources.storage import materialize
 
 # For each tick field, the header names that may hold it, best first and in any case.
 ALIASES = {
@@ -41,18 +43,25 @@ def map_columns(files: DataFrame) -> DataFrame:
     A column goes by the file's preferred name, matched exactly, or else by the first alias that
     matches in any case. Among several matching names the last wins.
     """
-    header, folded = F.col("header"), F.col("folded_header")
     indexes = {
-        f"{prefix}_index": F.coalesce(
-            last_position(header, F.coalesce(F.col(f"{field}_col"), F.lit(field))),
-            *(last_position(folded, alias) for alias in ALIASES[field]),
-        )
+        f"{prefix}_index": _last_column(F.coalesce(f"{field}_col", F.lit(field)), ALIASES[field])
         for field, prefix in _PREFIXES.items()
     }
-    names = {f"{p}_name": F.try_element_at(header, F.col(f"{p}_index")) for p in _PREFIXES.values()}
+    searchable = files.withColumn("_backwards", F.reverse("header")).withColumn(
+        "_folded", F.transform("_backwards", ascii_lower)
+    )
+    names = {f"{p}_name": F.try_element_at("header", f"{p}_index") for p in _PREFIXES.values()}
     absent = (F.when(F.isnull(f"{prefix}_index"), field) for field, prefix in _PREFIXES.items())
-    located = computed_once(files.withColumn("folded_header", F.transform(header, ascii_lower)), **indexes)
-    return located.withColumns({**names, "missing": F.concat_ws(",", *absent)})
+    return computed_once(searchable, **indexes).withColumns({**names, "missing": F.concat_ws(",", *absent)})
+
+
+def _last_column(exact_name: Column | None, aliases: Sequence[str]) -> Column:
+    """The position, from 1, of the last header name to match the first candidate that matches any."""
+    searches = [F.array_position("_folded", alias) for alias in aliases]
+    if exact_name is not None:
+        searches.insert(0, F.array_position("_backwards", exact_name))
+    from_end = F.coalesce(*(F.when(found > 0, found) for found in searches))
+    return (F.size("header") + 1 - from_end).cast("int")
 
 
 def is_mapped() -> Column:
@@ -73,13 +82,14 @@ def coerce_ticks(records: DataFrame, numbers: Sequence[str] = (), quoted: bool =
 
     Each has its position in a ``*_index`` column. Absent fields and non-numbers give null.
     """
-
-    def field(name: str) -> Column:
-        raw = F.try_element_at("fields", F.col(f"{name}_index"))
-        return unquote(raw) if quoted else raw
-
-    values = {name: csv_number(field(name)) for name in ("price", "volume", *numbers)}
-    return computed_once(records, ts_text=field("time"), **values)
+    numbers = ("price", "volume", *numbers)
+    # One projection per step keeps the generated code small enough for the JVM to compile.
+    picked = {f"_{name}": F.try_element_at("fields", f"{name}_index") for name in ("time", *numbers)}
+    texts = records.withColumns(picked)
+    if quoted:
+        texts = texts.withColumns({name: unquote(F.col(name)) for name in picked})
+    values = {name: csv_number(F.col(f"_{name}")) for name in numbers}
+    return computed_once(texts, ts_text=F.col("_time"), **values).drop(*picked)
 
 
 def is_publishable() -> Column:
@@ -88,7 +98,7 @@ def is_publishable() -> Column:
 
 
 def _read_lines(layouts: DataFrame, lines: DataFrame, numbers: Sequence[str] = ()) -> DataFrame:
-    extra = {f"{name}_index": last_position(F.col("folded_header"), name) for name in numbers}
+    extra = {f"{name}_index": _last_column(None, [name]) for name in numbers}
     layouts = layouts.withColumns({"header_size": F.size("header"), **extra})
     data = lines.filter((F.col("line_no") > 0) & (F.col("line_text") != ""))
     joined = join_lookup(data, layouts, ["file_id"], ["line_no"], ways=8)
@@ -131,7 +141,8 @@ def backfill_counts(files: DataFrame, lines: DataFrame) -> DataFrame:
 def replay_slices(ticks: DataFrame, slice_rows: int = REPLAY_SLICE_ROWS) -> DataFrame:
     """Number each topic's history ticks in time order, and cut them into slices of equal size."""
     order = ["event_time", "file_id", "line_no"]
-    numbered = with_seq_no(ticks, ["topic"], slot("event_time", HOUR), order)
+    parsed = materialize(ticks.select("file_id", "line_no", *TICK.names), "history_ticks")
+    numbered = with_seq_no(parsed, ["topic"], slot("event_time", HOUR), order)
     return numbered.withColumn("slice_no", floor_quotient(F.col("seq_no") - 1, slice_rows))
 
 
@@ -197,7 +208,7 @@ def broken_rules(files: DataFrame, lines: DataFrame) -> DataFrame:
         "file_id", "line_no", "line_text", time, broken.alias("rules")
     )
     ordered = with_preceding(
-        records,
+        materialize(records, "checked_lines"),
         ["file_id"],
         floor_quotient(F.col("line_no"), _LINES_PER_BLOCK),
         ["line_no"],

@@ -76,9 +76,13 @@ def stamp_ingest(ticks: DataFrame, at: Column | None = None) -> DataFrame:
 
 def with_members(messages: DataFrame) -> DataFrame:
     """Add ``members``, the payload's top-level names and tokens; null unless it is one object."""
-    parsed = messages.withColumn("_parsed", payloads.read_all_tokens(decode_payload()))
-    found = payloads.members(payloads.sole_object(F.col("_parsed")))
-    return computed_once(parsed, members=found).drop("_parsed")
+    text, usual = decode_payload(), F.col("_usual")
+    parsed = messages.withColumn("_usual", payloads.is_usual_payload(text)).withColumn(
+        "_parsed", F.when(~usual, payloads.read_all_tokens(text))
+    )
+    general = payloads.members(payloads.sole_object(F.col("_parsed")))
+    found = F.when(usual, payloads.usual_members(text)).otherwise(general)
+    return computed_once(parsed, members=found).drop("_usual", "_parsed")
 
 
 def repair_ticks(dead_letters: DataFrame) -> DataFrame:

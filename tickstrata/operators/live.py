@@ -62,7 +62,7 @@ def session_pieces(ticks: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 
 def merge_sessions(pieces: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Combine pieces and whole sessions into sessions that more than ``gap`` of silence separates."""
-    return merge_spans(pieces, ["topic"], gap, TOTALS).select("*", mean_price())
+    return merge_spans(pieces, gap, TOTALS).select("*", mean_price())
 
 
 def latest_prices(ticks: DataFrame) -> DataFrame:

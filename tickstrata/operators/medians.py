@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 
 from tickstrata.functions.numbers import quotient
 
-_BANDS_PER_LOG_UNIT = 1000
 
-
-def lower_medians(counts: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+def lower_medians(counts: DataFrame, key: Sequence[str], value: str, band_width: float = 0.001) -> DataFrame:
     """Per key, the ``median`` at ascending position ceil(n / 2), and n as ``size``.
 
     Each row of ``counts`` stands for ``count`` occurrences of a value of zero or more. Values are
-    first totalled in bands a thousandth wide; only the band that holds the median is then sorted.
+    first totalled in bands of a relative ``band_width``; only the band with the median is then sorted.
     """
-    band = F.coalesce(F.floor(F.log(value) * _BANDS_PER_LOG_UNIT), F.lit(-(2**62)))
+    band = F.coalesce(F.floor(F.log(value) / band_width), F.lit(-(2**62)))
     banded = counts.select(*key, value, "count", band.alias("band"))
     group = Window.partitionBy(*key)
     below = F.sum("count").over(group.orderBy("band")) - F.col("count")

@@ -6,6 +6,8 @@ overlap from one block to the next. Blocks depend on the data alone, so retried
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -50,7 +52,8 @@ def with_preceding(
     """Add aggregates over all earlier rows with the same key, the row itself excluded.
 
     Those in ``overall`` cover all of the key's rows instead. ``block`` must never decrease along
-    ``order``. A task sees either one block's rows or one summary row per block.
+    ``order``, and neither it nor the key may be null. A task sees either one block's rows or one
+    summary row per block.
     """
     block_key = [*key, "_block"]
     blocks = Window.partitionBy(*key).orderBy("_block")
@@ -58,7 +61,8 @@ def with_preceding(
     all_blocks = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     in_block = Window.partitionBy(*block_key).orderBy(*order)
     earlier_rows = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    blocked = rows.withColumn("_block", block)
+    # The join would add this filter to one side only, and the sides could then not share a shuffle.
+    blocked = rows.withColumn("_block", block).filter(reduce(and_, map(F.isnotnull, block_key)))
     carried = blocked.groupBy(*block_key).agg(
         *(t.fold(t.fold(t.value)).over(earlier_blocks).alias(f"_{n}") for n, t in totals.items()),
         *(t.fold(t.fold(t.value)).over(all_blocks).alias(n) for n, t in (overall or {}).items()),

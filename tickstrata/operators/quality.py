@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstrata.functions.numbers import is_finite, sum_where
+from tickstrata.functions.numbers import is_finite
 from tickstrata.functions.times import HOUR, MINUTE, micros, micros_between, shift, slot, utc_date
 from tickstrata.operators import clean
 from tickstrata.operators.aggregate import WINDOW_KEY, summed
@@ -32,15 +32,13 @@ def reconcile_layers(messages: DataFrame, delay: timedelta = clean.ALLOWED_LATEN
         "topic", "fate", *(F.when(F.isnull("fate"), F.col(name)).alias(name) for name in values)
     )
     parsed = materialize(parsed, "parsed_messages")
-    watermarks = clean.arrival_watermarks(parsed.filter(F.isnull("fate")), delay)
+    watermarks = materialize(clean.binding_watermarks(parsed.filter(F.isnull("fate")), delay), "watermarks")
     fates = ("rejected", "invalid", "late", "on_time")
     final_fate = F.coalesce("fate", F.when(clean.is_late(), "late").otherwise("on_time"))
     return (
-        parsed.groupBy(*parsed.columns)
-        .count()
-        .join(watermarks, ["topic", "ingest_ts"], "left")
+        parsed.join(watermarks, clean.ARRIVAL_KEY, "left")
         .groupBy(*TICK.names)
-        .agg(*(sum_where(final_fate == name, "count").alias(name) for name in fates))
+        .agg(*(F.count_if(final_fate == name).alias(name) for name in fates))
         .groupBy("topic", slot("event_time", MINUTE))
         .agg(*summed(fates), F.count_if(F.col("on_time") > 0).alias("kept"))
         .groupBy("topic")
@@ -56,7 +54,8 @@ def reconcile_layers(messages: DataFrame, delay: timedelta = clean.ALLOWED_LATEN
 
 def watermark_losses(bronze: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
     """The ticks and windows that each watermark delay, in minutes, would cost each topic."""
-    behind = micros_between("event_time", "watermark_ts")
+    shortest = min(delays) * MINUTE
+    behind = micros_between("event_time", shift("watermark_ts", shortest))
     lost = {d: F.count_if(behind >= micros(d * MINUTE)).alias(f"lost_{d}") for d in delays}
     outcomes = (
         F.struct(
@@ -68,7 +67,7 @@ def watermark_losses(bronze: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS
         for delay in lost
     )
     return (
-        clean.watermarked_ticks(bronze, timedelta(0))
+        clean.watermarked_ticks(bronze, shortest)
         .groupBy("topic", slot("event_time", MINUTE))
         .agg(F.count("*").alias("ticks"), *lost.values())
         .groupBy("topic")
@@ -141,7 +140,7 @@ def stale_runs(series: DataFrame, min_minutes: int = 5) -> DataFrame:
         "total_volume",
     )
     long_enough = F.col("run_minutes") >= min_minutes
-    runs = merge_spans(minutes, ["topic", "price"], MINUTE, ["run_minutes", "total_volume"], long_enough)
+    runs = merge_spans(minutes, MINUTE, ["run_minutes", "total_volume"], alike=["price"], keep=long_enough)
     return runs.select(
         "topic",
         F.col("first_time").alias("run_start"),
@@ -152,27 +151,31 @@ def stale_runs(series: DataFrame, min_minutes: int = 5) -> DataFrame:
     )
 
 
-def price_outliers(ticks: DataFrame, factor: float = 10.0, min_ticks: int = 10) -> DataFrame:
-    """The ticks more than ``factor`` median absolute deviations from their hour's median price."""
+def price_outliers(bronze: DataFrame, factor: float = 10.0, min_ticks: int = 10) -> DataFrame:
+    """The clean ticks more than ``factor`` median absolute deviations from their hour's median price.
+
+    Both medians are exact, and are taken from the count of ticks at each price.
+    """
     hour = ["topic", "hour"]
-    hourly = ticks.withColumn("hour", slot("event_time", HOUR))
-    prices = materialize(hourly.groupBy(*hour, "price").count(), "hourly_prices")
+    rows = clean.valid_ticks(bronze, finite_only=True).select(*TICK.names, slot("event_time", HOUR).alias("hour"))
+    prices = materialize(rows.distinct().groupBy(*hour, "price").count(), "hourly_prices")
     centres = (
         lower_medians(prices, hour, "price")
         .filter(F.col("size") >= min_ticks)
         .select(*hour, F.col("median").alias("median_price"))
     )
     deviation = F.abs(F.col("price") - F.col("median_price"))
-    deviations = join_lookup(prices, centres, hour, ["price"]).withColumn("deviation", deviation)
+    centred = join_lookup(prices, materialize(centres, "hourly_medians"), hour, ["price"])
     limits = (
-        lower_medians(deviations, [*hour, "median_price"], "deviation")
+        lower_medians(centred.withColumn("deviation", deviation), [*hour, "median_price"], "deviation", 0.5)
         .filter(F.col("median") > 0)
         .select(*hour, "median_price", F.col("median").alias("mad"))
     )
     return (
-        join_lookup(hourly, limits, hour, TICK.names)
+        join_lookup(rows, materialize(limits, "hourly_limits"), hour, ["event_time", "price"])
         .filter(deviation > factor * F.col("mad"))
         .select(*TICK.names, "median_price", "mad")
+        .distinct()
     )
 
 

@@ -11,37 +11,35 @@ from tickstrata.functions.times import DAY, shift, slot
 
 def merge_spans(
     spans: DataFrame,
-    key: Sequence[str],
     gap: timedelta,
     totals: Sequence[str],
+    alike: Sequence[str] = (),
     keep: Column | None = None,
 ) -> DataFrame:
-    """Merge a key's spans, ``first_time`` to ``last_time``, that lie at most ``gap`` apart.
+    """Merge a topic's spans, ``first_time`` to ``last_time``, that lie at most ``gap`` apart.
 
-    ``totals`` are added up, and only merged spans that meet ``keep`` are returned. Spans are merged
-    within each day first. Just those that come near midnight, at most two a day, then meet in one
-    task per key, so a merged span may be arbitrarily long.
+    Spans merge only if they agree in the ``alike`` columns. ``totals`` are added up, and only merged
+    spans that meet ``keep`` are returned. Spans are merged within each day first. Just those that
+    come near midnight then meet in one task per topic, so a merged span may be arbitrarily long.
     """
     day, home = F.col("_day"), slot("first_time", DAY)
     keep = F.lit(True) if keep is None else keep
     # A long span takes part in every day that it covers, but brings its totals only to the first.
     by_day = spans.withColumn("_day", F.explode(F.sequence(home, slot("last_time", DAY))))
     by_day = by_day.withColumns({name: F.when(day == home, F.col(name)) for name in totals})
-    settled = (slot(shift("first_time", -gap - timedelta.resolution), DAY) == day) & (
-        slot(shift("last_time", gap), DAY) == day
-    )
-    within_days = _merge_within(by_day, [*key, "_day"], gap, totals).filter(~settled | keep)
+    settled = (slot(shift("first_time", -gap), DAY) == day) & (slot(shift("last_time", gap), DAY) == day)
+    within_days = _merge_by_day(by_day, gap, totals, alike).filter(~settled | keep)
     regrouped = within_days.withColumn("_day", F.when(settled, day))
-    return _merge_within(regrouped, [*key, "_day"], gap, totals).filter(keep).drop("_day")
+    return _merge_by_day(regrouped, gap, totals, alike).filter(keep).drop("_day")
 
 
-def _merge_within(
-    spans: DataFrame, group: Sequence[str], gap: timedelta, totals: Sequence[str]
-) -> DataFrame:
+def _merge_by_day(spans: DataFrame, gap: timedelta, totals: Sequence[str], alike: Sequence[str]) -> DataFrame:
+    group = ["topic", "_day", *alike]
     in_order = Window.partitionBy(*group).orderBy("first_time")
     reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("_opens", F.col("first_time") > shift(reached, gap))
+        spans.repartition("topic", "_day")
+        .withColumn("_opens", F.col("first_time") > shift(reached, gap))
         .withColumn("_span", F.count_if("_opens").over(in_order))
         .groupBy(*group, "_span")
         .agg(

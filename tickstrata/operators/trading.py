@@ -10,16 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstrata.functions.numbers import floor_quotient, quotient, sum_where
-from tickstrata.functions.times import (
-    DAY,
-    HOUR,
-    MINUTE,
-    micros,
-    shift,
-    slot,
-    slot_start,
-    utc_date,
-)
+from tickstrata.functions.times import DAY, HOUR, MINUTE, micros, slot, slot_start, utc_date
 from tickstrata.operators.aggregate import WINDOW_KEY, window_start
 from tickstrata.operators.ordered import previous_row, running_max, running_sum, with_preceding
 from tickstrata.sources.storage import materialize
@@ -105,15 +96,16 @@ def volume_bars(ticks: DataFrame, bars: int = BARS_PER_DAY) -> DataFrame:
     """Cut each topic's day into ``bars`` of about equal volume, without splitting a tick.
 
     Volumes are taken as decimals with six places, so a bar's edge never depends on summation order.
+    Ticks whose volume is then zero are left out.
     """
     day, order = ["topic", "trade_date"], ["event_time", "price", "volume"]
-    sized = ticks.select(
+    sized = ticks.filter(F.col("volume") >= 0.5e-6).select(
         "topic",
         utc_date("event_time").alias("trade_date"),
         "event_time",
         "price",
         F.col("volume").cast("decimal(36, 6)").alias("volume"),
-    ).filter(F.col("volume") > 0)
+    )
     placed = with_preceding(
         sized,
         day,
@@ -122,13 +114,16 @@ def volume_bars(ticks: DataFrame, bars: int = BARS_PER_DAY) -> DataFrame:
         overall={"day_volume": running_sum("volume")},
         before=running_sum("volume"),
     )
-    bar_no = quotient(F.col("before") * bars, F.col("day_volume")).cast("int")
-    first, last = (pick(F.struct("event_time", "price")) for pick in (F.min, F.max))
-    return placed.groupBy(*day, bar_no.alias("bar_no")).agg(
-        first["event_time"].alias("first_time"),
-        last["event_time"].alias("last_time"),
-        first["price"].alias("open_price"),
-        last["price"].alias("close_price"),
+    before, total = F.col("before"), F.col("day_volume")
+    estimate = before.cast("double") * bars / total.cast("double")
+    # Dividing decimals is slow, and only needed where a tick starts right at a bar's edge.
+    at_edge = F.abs(estimate - F.rint(estimate)) < 1e-6
+    bar_no = F.when(at_edge, quotient(before * bars, total)).otherwise(F.floor(estimate))
+    return placed.groupBy(*day, bar_no.cast("int").alias("bar_no")).agg(
+        F.min("event_time").alias("first_time"),
+        F.max("event_time").alias("last_time"),
+        F.min_by("price", before).alias("open_price"),
+        F.max_by("price", before).alias("close_price"),
         F.count("*").alias("tick_count"),
         F.sum("volume").cast("double").alias("total_volume"),
     )
@@ -203,49 +198,3 @@ def order_flow(ticks: DataFrame, size: timedelta = 5 * MINUTE) -> DataFrame:
         opening_volume(opening.isNull()).alias("unsigned_volume"),
         F.try_divide(bought, bought + sold).alias("buy_share"),
     )
-
-
-def busiest_topic(ticks: DataFrame) -> str | None:
-    """The topic with the most ticks, the first by name on ties; none without ticks."""
-    top = ticks.groupBy("topic").count().orderBy(F.desc("count"), "topic").first()
-    return top and top.topic
-
-
-def join_asof(ticks: DataFrame, quotes: DataFrame, lifetime: timedelta = QUOTE_LIFETIME) -> DataFrame:
-    """Add the ``quote_time`` and ``quote_price`` in force at each tick, from one price series.
-
-    ``quotes`` has one ``price`` per ``event_time``. The match is made once per distinct instant and
-    minute by minute, with each minute's last quote copied into the minutes that it can still serve.
-    """
-    minute = slot("event_time", MINUTE).alias("minute")
-    own = quotes.select(minute, "event_time", F.struct("event_time", "price").alias("quote"))
-    served = F.sequence(F.col("minute") + 1, F.col("minute") + 1 + lifetime // MINUTE)
-    carried = (
-        own.groupBy("minute")
-        .agg(F.max("quote").alias("quote"))
-        .select(F.explode(served).alias("minute"), "quote.event_time", "quote")
-    )
-    asked = ticks.select("event_time").distinct().select(minute, "event_time")
-    in_minute = Window.partitionBy("minute").orderBy("event_time", F.isnull("quote"))
-    answers = (
-        own.union(carried)
-        .unionByName(asked, allowMissingColumns=True)
-        .withColumn("found", F.last("quote", True).over(in_minute))
-        .filter(F.isnull("quote") & (F.col("event_time") <= shift("found.event_time", lifetime)))
-        .select(
-            "event_time",
-            F.col("found.event_time").alias("quote_time"),
-            F.col("found.price").alias("quote_price"),
-        )
-    )
-    return ticks.join(answers, "event_time", "left").select(*ticks.columns, "quote_time", "quote_price")
-
-
-def relative_to_benchmark(ticks: DataFrame, benchmark: str | None) -> DataFrame:
-    """Express the ticks of all other topics in units of the benchmark's latest price."""
-    is_benchmark = F.col("topic") == F.lit(benchmark).cast("string")
-    return (
-        join_asof(ticks.filter(~is_benchmark), instant_prices(ticks.filter(is_benchmark)))
-        .withColumnsRenamed({"quote_time": "benchmark_time", "quote_price": "benchmark_price"})
-        .withColumn("relative_price", F.col("price") / F.col("benchmark_price"))
-    )

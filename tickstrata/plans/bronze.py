@@ -10,7 +10,7 @@ from tickstrata.operators import broker, ingest
 from tickstrata.plans.inputs import read_bronze, read_clean_ticks, read_messages
 from tickstrata.schemas import ADDRESS, TICK
 from tickstrata.sources.datasets import input_path, read_input
-from tickstrata.sources.messages import FileSource, message_folder
+from tickstrata.sources.messages import FileSource, MessageFolder
 from tickstrata.sources.storage import work_folder
 from tickstrata.streaming.bronze import offsets_read
 from tickstrata.streaming.medallion import Medallion
@@ -59,6 +59,20 @@ def deadletter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.recovered_ticks(deployment.bronze).select(*_ADDRESSED_TICK)
 
 
+def deadletter_unrepaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and reason, the dead letters that no repair recovers: what producers must fix."""
+    deployment = _ingested(spark, data_dir, "deadletter_unrepaired", keep_dead_letters=True)
+    return (
+        repair.still_quarantined(deployment.dead_letters)
+        .groupBy("topic", "reason")
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("broker_ts").alias("first_seen"),
+            F.max("broker_ts").alias("last_seen"),
+        )
+    )
+
+
 def bronze_resume_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over from a stopped reader: ingest only what it had not yet committed."""
     commits = input_path(data_dir, "offset_commits")
@@ -102,7 +116,7 @@ def bronze_compaction(
 
 def publish_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the clean ticks to a message folder, and parse the stored messages again."""
-    outbox = message_folder(work_folder(spark, "publish_ticks"))
+    outbox = MessageFolder(work_folder(spark, "publish_ticks"))
     backfill.publish_ticks(read_clean_ticks(spark, data_dir), outbox)
     text = ingest.decode_payload().alias("payload")
     return ingest.parse_ticks(outbox.read()).select("topic", *_FIELDS, text)

@@ -57,6 +57,11 @@ repaired AS (
 SELECT *, {REPAIRED_EVENT_TIME} AS event_time
 FROM repaired WHERE price IS NOT NULL AND volume IS NOT NULL AND event_time IS NOT NULL"""
 
+DEADLETTER_UNREPAIRED = f"""
+SELECT topic, reason, count(*) AS messages, min(broker_ts) AS first_seen, max(broker_ts) AS last_seen
+FROM ({BRONZE_DEADLETTER}) ANTI JOIN ({DEADLETTER_REPLAY}) USING (topic, partition_no, msg_offset)
+GROUP BY ALL"""
+
 BRONZE_RESUME_OFFSETS = f"""
 WITH {PARSED_MESSAGES}, {_POSITIONS}
 SELECT topic, partition_no, msg_offset, ts_text, price, volume, event_time

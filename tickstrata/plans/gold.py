@@ -102,3 +102,13 @@ def dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_latest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's ten newest gold windows, oldest first."""
     return serve.latest(read_gold(spark, input_path(data_dir, "gold_windows")))
+
+
+def dashboard_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the points of the price chart, in time order."""
+    return serve.price_series(read_gold(spark, input_path(data_dir, "gold_windows")))
+
+
+def dashboard_volume_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the bars of the volume chart, in time order."""
+    return serve.volume_series(read_gold(spark, input_path(data_dir, "gold_windows")))

@@ -87,3 +87,7 @@ newest AS (
 SELECT topic, window_start, row_number() OVER (PARTITION BY topic ORDER BY window_start) AS seq_no,
     avg_price, total_volume
 FROM newest ORDER BY topic, window_start"""
+
+DASHBOARD_PRICE_SERIES = f"WITH {_STORED} SELECT topic, window_start, avg_price FROM stored ORDER BY ALL"
+
+DASHBOARD_VOLUME_SERIES = f"WITH {_STORED} SELECT topic, window_start, total_volume FROM stored ORDER BY ALL"

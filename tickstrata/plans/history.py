@@ -14,7 +14,7 @@ from tickstrata.schemas import LONG
 from tickstrata.sources.csv_files import FetchedFiles, LineFiles
 from tickstrata.sources.datasets import read_history, read_input
 from tickstrata.sources.landing import land_downloads, land_lines
-from tickstrata.sources.messages import message_folder
+from tickstrata.sources.messages import MessageFolder
 from tickstrata.sources.storage import work_folder
 from tickstrata.streaming.replay import time_slices
 
@@ -29,19 +29,29 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the deliveries as CSV files, publish their rows, and parse the messages again."""
     work = work_folder(spark, "history_backfill")
     manifest = land_lines(*read_history(spark, data_dir), work / "files")
-    outbox = message_folder(work / "messages", file_id=LONG)
+    outbox = MessageFolder(work / "messages", file_id=LONG)
     backfill.backfill(LineFiles(work / "files"), manifest, outbox, work / "rejected_files")
     return parse_ticks(outbox.read()).select("file_id", "topic", "ts_text", "price", "volume")
 
 
+def _read_downloads(spark: SparkSession, data_dir: str, label: str) -> tuple[DataFrame, DataFrame]:
+    work = work_folder(spark, label)
+    manifest = land_downloads(read_input(spark, data_dir, "history_downloads"), work / "files")
+    return backfill.read_history_folder(FetchedFiles(work / "files"), manifest, work / "rejected_files")
+
+
 def history_read_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the fetched files, quarantine the unusable ones, and read the rows of the others."""
-    work = work_folder(spark, "history_read_downloads")
-    manifest = land_downloads(read_input(spark, data_dir, "history_downloads"), work / "files")
-    ticks, _ = backfill.read_history_folder(FetchedFiles(work / "files"), manifest, work / "rejected_files")
+    ticks, _ = _read_downloads(spark, data_dir, "history_read_downloads")
     return ticks.select("download_id", "topic", "ts_text", "price", "volume")
 
 
+def history_rejected_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetched files that were quarantined as empty, damaged or unmappable, to be fetched again."""
+    _, rejected = _read_downloads(spark, data_dir, "history_rejected_downloads")
+    return rejected.select("download_id", "topic", "file_name", "reason", "missing")
+
+
 def backfill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each file sends in a backfill, and how many it skips."""
     return history.backfill_counts(*read_history(spark, data_dir))
@@ -50,7 +60,7 @@ def backfill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_time_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish history in time-ordered slices, and parse the messages again."""
     origin, place = ("file_id", "line_no"), ("seq_no", "slice_no")
-    outbox = message_folder(work_folder(spark, "replay_time_slices"), **dict.fromkeys(origin + place, LONG))
+    outbox = MessageFolder(work_folder(spark, "replay_time_slices"), **dict.fromkeys(origin + place, LONG))
     backfill.publish_slices(history.history_ticks(*read_history(spark, data_dir)), outbox)
     ticks = with_event_time(parse_ticks(outbox.read()))
     return ticks.select(*origin, "topic", "event_time", "price", "volume", *place)
@@ -58,8 +68,9 @@ def replay_time_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all history through bronze and silver in batch, and read gold back."""
-    gold = loads.load_history(*read_history(spark, data_dir), work_folder(spark, "history_to_gold"))
-    return window_bounds(gold.read())
+    base = work_folder(spark, "history_to_gold")
+    ticks = loads.delivered_ticks(*read_history(spark, data_dir), base / "rejected_files")
+    return window_bounds(loads.load_history(ticks, base).read())
 
 
 def gold_fill_from_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,15 @@ def _column_index(preferred: str, *aliases: str) -> str:
     return f"coalesce({', '.join(f'max(place) FILTER ({test})' for test in tests)})::INTEGER"
 
 
+def _with_lateness(rows: str, arrival: str) -> str:
+    return f"""
+    SELECT *, coalesce(event_time <= newest - INTERVAL 10 MINUTE, false) AS late
+    FROM {rows} JOIN (
+        SELECT topic, {arrival}, max(max(event_time)) OVER (PARTITION BY topic ORDER BY {arrival}
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+        FROM {rows} GROUP BY topic, {arrival}) USING (topic, {arrival})"""
+
+
 REPAIRED_EVENT_TIME = rf"""coalesce({_event_time("ts_text")}, CASE
     WHEN regexp_full_match(ts_text, '0*[1-9]\d{{14,16}}') THEN make_timestamptz(ts_text::BIGINT) END)"""
 
@@ -59,11 +68,10 @@ parsed AS MATERIALIZED (
     FROM fields)"""
 
 STREAMED_LAYERS = f"""{PARSED_MESSAGES},
-arrived AS (
-    SELECT *, coalesce(event_time + INTERVAL 10 MINUTE <= max(event_time) OVER (
-        PARTITION BY topic ORDER BY floor(epoch_us(broker_ts) / 1e7)
-        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS late
+valid AS (
+    SELECT *, time_bucket(INTERVAL 10 SECOND, broker_ts) AS batch
     FROM parsed WHERE accepted AND price > 0 AND volume >= 0),
+arrived AS ({_with_lateness("valid", "batch")}),
 silver AS (SELECT DISTINCT topic, ts_text, price, volume, event_time FROM arrived WHERE NOT late)"""
 
 SILVER_TICKS = """
@@ -81,12 +89,7 @@ credible AS (
         AND event_time <= ingest_ts + INTERVAL 5 MINUTE)"""
 
 WATERMARKED_TICKS = f"""{SILVER_TICKS},
-marked AS (
-    SELECT *, max(event_time) OVER (
-            PARTITION BY topic ORDER BY epoch_us(ingest_ts)
-            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest,
-        coalesce(event_time <= newest - INTERVAL 10 MINUTE, false) AS late
-    FROM silver)"""
+marked AS ({_with_lateness("silver", "ingest_ts")})"""
 
 SILVER_MINUTES = """
 SELECT topic, date_trunc('minute', event_time) AS window_start,

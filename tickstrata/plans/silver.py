@@ -10,13 +10,15 @@ from tickstrata.jobs.history import merge_into_silver
 from tickstrata.jobs.repair import rebuild_silver
 from tickstrata.operators import quality
 from tickstrata.operators.clean import silver_ticks
+from tickstrata.operators.history import history_ticks
 from tickstrata.plans.inputs import read_bronze, read_messages
-from tickstrata.schemas import BRONZE, SILVER, STRING, TICK, schema
+from tickstrata.schemas import SILVER, STRING, TICK, schema
 from tickstrata.sources.datasets import input_path, read_history
 from tickstrata.sources.storage import work_folder
 from tickstrata.sources.tables import AppendTable, Commit, by_date
+from tickstrata.streaming.medallion import Medallion
 from tickstrata.streaming.replay import Replay, time_slices
-from tickstrata.streaming.silver import LATE_TICK, RUN_REPORT, start_guarded_silver, start_silver
+from tickstrata.streaming.silver import LATE_TICK, start_guarded_silver, start_shared_silver, start_silver
 
 
 def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,18 +39,35 @@ def silver_late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.read()
 
 
-def silver_future_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the guarded silver job once for each day of arrivals, and read silver back."""
-    work = work_folder(spark, "silver_future_guard")
-    silver = AppendTable(work / "silver", SILVER)
+def silver_shared_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run silver on Spark's built-in watermark once for each day of arrivals, and read it back.
+
+    Set beside ``silver_future_guard``, it shows what one future-dated tick costs all topics.
+    """
+    work = work_folder(spark, "silver_shared_watermark")
+    silver = AppendTable(work / "silver", TICK)
+    replay = Replay(read_bronze(spark, data_dir), slot("ingest_ts", DAY), work)
+    replay.run(partial(start_shared_silver, silver=silver))
+    return silver.read()
+
+
+def _guarded_by_day(spark: SparkSession, data_dir: str, label: str) -> Medallion:
+    tables = Medallion(work_folder(spark, label))
     job = partial(
-        start_guarded_silver,
-        silver=silver,
-        quarantine=AppendTable(work / "future_ticks", BRONZE),
-        reports=AppendTable(work / "run_reports", RUN_REPORT),
+        start_guarded_silver, silver=tables.silver, quarantine=tables.future_ticks, reports=tables.silver_runs
     )
-    Replay(read_bronze(spark, data_dir), slot("ingest_ts", DAY), work).run(job)
-    return silver.read().select(*TICK.names)
+    Replay(read_bronze(spark, data_dir), slot("ingest_ts", DAY), tables.base).run(job)
+    return tables
+
+
+def silver_future_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the guarded silver job once for each day of arrivals, and read silver back."""
+    return _guarded_by_day(spark, data_dir, "silver_future_guard").silver.read().select(*TICK.names)
+
+
+def silver_guard_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each daily run's watermark, and how many rows it quarantined or dropped as late."""
+    return _guarded_by_day(spark, data_dir, "silver_guard_runs").silver_runs.read()
 
 
 def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +81,7 @@ def silver_merge_history(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = AppendTable(work_folder(spark, "silver_merge_history"), schema(TICK, origin=STRING))
     live = silver_ticks(read_bronze(spark, data_dir))
     silver.append(live.withColumn("origin", F.lit("live")), Commit("live"))
-    merge_into_silver(*read_history(spark, data_dir), silver)
+    merge_into_silver(history_ticks(*read_history(spark, data_dir)), silver)
     return silver.read()
 
 

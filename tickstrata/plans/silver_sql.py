@@ -19,14 +19,34 @@ SELECT topic, ts_text, price, volume, event_time, ingest_ts,
     epoch_us(watermark_ts) - epoch_us(event_time) AS behind_us
 FROM marked WHERE late"""
 
-SILVER_FUTURE_GUARD = """
-WITH admitted AS (
-    SELECT *, max(event_time) OVER (ORDER BY ingest_ts::DATE
-        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING) AS newest
-    FROM bronze_ticks
-    WHERE price > 0 AND volume >= 0 AND event_time <= ingest_ts + INTERVAL 5 MINUTE)
-SELECT DISTINCT topic, ts_text, price, volume, event_time
-FROM admitted WHERE coalesce(event_time > newest - INTERVAL 10 MINUTE, true)"""
+_DAILY_RUNS = """
+dated AS (
+    SELECT *, ingest_ts::DATE AS run_date, price > 0 AND volume >= 0 AS valid,
+        event_time > ingest_ts + INTERVAL 5 MINUTE AS future
+    FROM bronze_ticks),
+runs AS (
+    SELECT run_date, row_number() OVER (ORDER BY run_date) - 1 AS batch_no,
+        max(max(event_time) FILTER (valid AND NOT future)) OVER earlier - INTERVAL 10 MINUTE AS guarded,
+        max(max(event_time) FILTER (valid)) OVER earlier - INTERVAL 10 MINUTE AS unguarded
+    FROM dated GROUP BY run_date
+    WINDOW earlier AS (ORDER BY run_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))"""
+
+SILVER_FUTURE_GUARD = f"""
+WITH {_DAILY_RUNS}
+SELECT DISTINCT topic, ts_text, price, volume, event_time FROM dated JOIN runs USING (run_date)
+WHERE valid AND NOT future AND coalesce(event_time > guarded, true)"""
+
+SILVER_SHARED_WATERMARK = f"""
+WITH {_DAILY_RUNS}
+SELECT DISTINCT topic, ts_text, price, volume, event_time FROM dated JOIN runs USING (run_date)
+WHERE valid AND event_time > greatest(to_timestamp(0), date_trunc('millisecond', unguarded))"""
+
+SILVER_GUARD_RUNS = f"""
+WITH {_DAILY_RUNS}
+SELECT batch_no, guarded AS watermark_ts, count(*) FILTER (valid) AS valid_rows,
+    count(*) FILTER (valid AND future) AS future_rows,
+    count(*) FILTER (valid AND NOT future AND event_time <= guarded) AS late_rows
+FROM dated JOIN runs USING (run_date) GROUP BY ALL"""
 
 SILVER_REBUILD = f"""
 WITH {CLEAN_TICKS}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickstrata.operators import quality, sketches, trading
+from tickstrata.operators import benchmark, quality, sketches, trading
 from tickstrata.plans.inputs import read_bronze, read_clean_ticks
 from tickstrata.sources.storage import work_folder
 from tickstrata.sources.tables import VersionedTable
@@ -40,13 +40,13 @@ def order_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asof_benchmark_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tick's price in units of the busiest instrument at that moment."""
-    ticks = read_clean_ticks(spark, data_dir)
-    return trading.relative_to_benchmark(ticks, trading.busiest_topic(ticks))
+    bronze = read_bronze(spark, data_dir)
+    return benchmark.relative_prices(bronze, benchmark.busiest_topic(bronze))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad prints that pass silver's checks but would distort a mean."""
-    return quality.price_outliers(read_clean_ticks(spark, data_dir))
+    return quality.price_outliers(read_bronze(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

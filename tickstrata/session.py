@@ -45,10 +45,15 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for several writes. Lineage stays, so blocks of a lost executor are recomputed."""
+def cached(rows: DataFrame, measured: bool = False) -> Iterator[DataFrame]:
+    """Keep rows for several writes. Lineage stays, so blocks of a lost executor are recomputed.
+
+    ``measured`` computes them at once, so that joins against them are planned on their true size.
+    """
     rows.persist()
     try:
+        if measured:
+            rows.write.save(format="noop", mode="append")
         yield rows
     finally:
         rows.unpersist()

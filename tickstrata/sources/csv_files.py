@@ -25,6 +25,14 @@ ship_with_tasks(__name__)
 
 _UNPACKING_ERRORS = (EOFError, gzip.BadGzipFile, zlib.error)
 _RECORDS_PER_BATCH = 10_000
+_BYTES_PER_TASK = 16 * 2**20
+_HEADERS = "stored_name string, header array<string>, damaged boolean"
+
+
+def _packed(scan: DataFrame, folder: Folder) -> DataFrame:
+    """Spark budgets 4 MB for opening a file, which would give small deliveries far too many tasks."""
+    cores = folder.spark.sparkContext.defaultParallelism
+    return scan.coalesce(max(4 * cores, folder.size() // _BYTES_PER_TASK))
 
 
 class LineFiles:
@@ -37,20 +45,22 @@ class LineFiles:
     quoted = True
 
     def __init__(self, folder: Folder):
-        self._lines = folder.spark.read.text(folder.path).select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("stored_name"),
+        # Spark reports names in URI form, in which a plus sign stands for itself.
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        lines = folder.spark.read.text(folder.path).select(
+            name.alias("stored_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.make_valid_utf8("value").alias("line"),
         )
+        self._lines = _packed(lines, folder)
 
     def headers(self) -> DataFrame:
-        first_line = F.min_by("line", "read_order").alias("line")
+        header = split_header(F.min_by("line", "read_order"))
         return (
             self._lines.filter(F.col("split_start") == 0)
             .withColumn("read_order", F.monotonically_increasing_id())
             .groupBy("stored_name")
-            .agg(first_line)
-            .select("stored_name", split_header(F.col("line")).alias("header"), F.lit(False).alias("damaged"))
+            .agg(header.alias("header"), F.lit(False).alias("damaged"))
         )
 
     def records(self) -> DataFrame:
@@ -58,7 +68,7 @@ class LineFiles:
 
 
 class FetchedFiles:
-    """Files as they came off the network, of up to 2 GB each, one task per file.
+    """Files as they came off the network, of up to 2 GB each, each read whole by one task.
 
     Quoted fields may span lines, and a gzip file that doesn't unpack to its end is marked as damaged
     instead of failing the job. Neither can be done on a part of a file.
@@ -67,12 +77,13 @@ class FetchedFiles:
     quoted = False
 
     def __init__(self, folder: Folder):
-        self._files = folder.spark.read.load(folder.path, "binaryFile").select(
+        files = folder.spark.read.load(folder.path, "binaryFile").select(
             F.substring_index("path", "/", -1).alias("stored_name"), "content"
         )
+        self._files = _packed(files, folder)
 
     def headers(self) -> DataFrame:
-        return self._files.mapInArrow(_inspect, "stored_name string, header array<string>, damaged boolean")
+        return self._files.mapInArrow(_inspect, _HEADERS)
 
     def records(self) -> DataFrame:
         return self._files.mapInArrow(_parse, "stored_name string, fields array<string>")

@@ -10,8 +10,6 @@ from dataclasses import dataclass, field, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstrata.sources.tables import Commit
-
 PLAIN_LOGIN_MODULE = "org.apache.kafka.common.security.plain.PlainLoginModule"
 # Event Hubs takes a connection string as the password of this fixed user.
 EVENT_HUBS_USER = "$ConnectionString"
@@ -124,7 +122,7 @@ class KafkaSink:
             **self.security.options(),
         }
 
-    def append(self, messages: DataFrame, commit: Commit) -> None:
-        """Send messages. A broker has no use for the commit that a message folder records."""
-        records = messages.select("topic", F.col("payload").alias("value"))
-        records.write.save(format="kafka", **self.options())
+    def send(self, messages: DataFrame) -> int:
+        """Send messages, and return how many there were."""
+        messages.select("topic", F.col("payload").alias("value")).write.save(format="kafka", **self.options())
+        return messages.count()

@@ -6,14 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickstrata.schemas import BINARY, MESSAGE, STRING, schema
+from tickstrata.schemas import BINARY, MESSAGE, STRING, TIMESTAMP, schema
 from tickstrata.sources.storage import Folder
-from tickstrata.sources.tables import AppendTable
+from tickstrata.sources.tables import AppendTable, Commit
 
 
-def message_folder(folder: Folder, **provenance: T.DataType) -> AppendTable:
+class MessageFolder(AppendTable):
     """A table to publish messages to, with optional columns that say where each came from."""
-    return AppendTable(folder, schema(topic=STRING, payload=BINARY, **provenance))
+
+    def __init__(self, folder: Folder, **provenance: T.DataType):
+        super().__init__(folder, schema(topic=STRING, broker_ts=TIMESTAMP, payload=BINARY, **provenance))
+
+    def send(self, messages: DataFrame) -> int:
+        """Store messages with their time of arrival, all or none, and return how many there were."""
+        commit = Commit.fresh("publish")
+        self.append(messages.withColumn("broker_ts", F.current_timestamp()), commit)
+        return self.read([commit]).count()
 
 
 @dataclass(frozen=True)

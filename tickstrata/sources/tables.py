@@ -118,24 +118,24 @@ class AppendTable(_ParquetTable):
 
     def append(self, rows: DataFrame, commit: Commit) -> None:
         """Add rows, unless this commit already did."""
+        if (self.folder / "_spark_metadata").exists():
+            raise ValueError(f"{self.folder.path} belongs to a file sink, whose readers would miss these rows")
         if not self.has(commit):
             with self._publishing(rows, f"commit={commit}"):
                 pass
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str], commit: Commit) -> None:
         """Add one row for each key that the table lacks, reading only the partitions concerned."""
-        stored = self.read_near(rows).select(*key)
+        stored = self.read_partitions(self.partitions_of(rows)) if self.partitioning else self.read()
         self.append(rows.dropDuplicates(list(key)).join(stored, list(key), "left_anti"), commit)
 
     def read(self, commits: Collection[Commit] | None = None) -> DataFrame:
         """All rows, or those of the given commits."""
         return self._scan(commits).select(*self.columns.names)
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a partition with any of ``rows``."""
-        if not (self.partitioning and self.folder.exists()):
-            return self.read()
-        wanted = F.col(self.partitioning.name).cast("string").isin(*self.partitions_of(rows))
+    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        """The rows of the partitions that ``partitions_of`` named."""
+        wanted = F.col(self.partitioning.name).cast("string").isin(*partitions)
         return self._scan().filter(wanted).select(*self.columns.names)
 
     def stream(self) -> DataFrame:

@@ -94,7 +94,7 @@ class Medallion:
 
     @property
     def silver(self) -> AppendTable:
-        if self.keep_late_ticks:
+        if self.keep_late_ticks or self.late_ticks.folder.exists():
             return AppendTable(self.base / "silver", schemas.SILVER, by_date("event_time"))
         return self._table("silver", schemas.SILVER)
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickstrata.session import configured
 from tickstrata.sources.storage import Folder, OwnFolder
 from tickstrata.sources.tables import AppendTable, Commit
 from tickstrata.streaming.runner import StreamOptions
@@ -31,7 +32,10 @@ class Replay:
         copy = OwnFolder(work, "replay")
         self._work = work
         self._held = copy / "held"
-        self._held.write_parquet(rows.withColumn("slice", slice_no), "slice")
+        # The copy is read once, so it is written without sorting by slice or building dictionaries.
+        with configured(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": 5}):
+            plain = {"parquet.enable.dictionary": False, "parquet.block.size": 16 * 2**20}
+            self._held.write_parquet(rows.withColumn("slice", slice_no), "slice", **plain)
         copy.remove_on_exit()
         self.feed = AppendTable(copy / "feed", rows.schema)
         self.feed.create()

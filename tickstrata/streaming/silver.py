@@ -1,9 +1,8 @@
 """The silver jobs: append each valid tick once, and drop those behind the watermark."""
 
-import logging
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,8 +14,6 @@ from tickstrata.session import cached
 from tickstrata.sources.tables import AppendTable, Commit
 from tickstrata.streaming.runner import StreamOptions, start_appends, start_batches
 
-log = logging.getLogger(__name__)
-
 LATE_TICK = schema(SILVER, watermark_ts=TIMESTAMP, behind_us=LONG)
 RUN_REPORT = schema(
     batch_no=LONG, watermark_ts=TIMESTAMP, valid_rows=LONG, future_rows=LONG, late_rows=LONG
@@ -42,56 +39,53 @@ def start_silver(
     which makes the table independent of batching. The only state is the ticks still ahead of their
     watermark. It is a table rather than per-topic state, so a busy topic is spread over all tasks.
 
-    With ``late_ticks``, each tick that never came on time is kept there. Partition both tables by
-    event date then, because a late row is looked up in them.
+    With ``late_ticks``, each tick that never came on time is kept there. Both tables must then
+    be partitioned by event date, because a late row is looked up in them.
     """
     recent = options.carried("recent_ticks", _RECENT_TICK)
-    is_new, is_late = F.col("is_new"), clean.is_late()
+    late = clean.is_late()
 
     def write(batch: DataFrame, commit: Commit) -> None:
         if recent.has(commit):
             return
-        with cached(_judge_batch(batch, recent.read(), delay)) as ticks:
-            silver.append(ticks.filter(is_new & ~is_late), commit)
+        state = recent.read()
+        rows = batch.union(state.select(*SILVER.names))
+        with cached(_watermarks(rows, state, delay), measured=True) as watermarks:
+            judged = batch.join(watermarks, clean.ARRIVAL_KEY, "left")
+            on_time = clean.first_arrivals(judged.filter(~late))
+            silver.append(on_time.join(state, TICK.names, "left_anti"), commit)
             if late_ticks:
-                _capture_late(ticks.filter(is_new & is_late), silver, late_ticks, commit)
-            recent.replace(_still_open(ticks), commit)
+                _capture_late(judged.filter(late), silver, late_ticks, commit)
+            recent.replace(_still_open(rows, watermarks), commit)
 
     valid = clean.valid_ticks(bronze, finite_only).select(*SILVER.names)
     return start_batches(valid, write, options)
 
 
-def _judge_batch(batch: DataFrame, recent: DataFrame, delay: timedelta) -> DataFrame:
-    """The distinct ticks of a batch and of the state, with ``watermark_ts`` and ``is_new``."""
-    rows = batch.withColumn("is_new", F.lit(True)).unionByName(
-        recent.select(*SILVER.names, F.lit(False).alias("is_new"))
-    )
+def _watermarks(rows: DataFrame, state: DataFrame, delay: timedelta) -> DataFrame:
     # A row stamped out of order must not slip under the point up to which ticks are forgotten.
-    floor = recent.select(
+    floor = state.select(
         "topic",
         F.timestamp_micros(F.lit(_BEFORE_ANY_ARRIVAL)).alias("ingest_ts"),
         shift("forgotten_to", delay).alias("event_time"),
     )
-    watermarks = clean.arrival_watermarks(rows.select(*floor.columns).union(floor), delay)
-    ticks = clean.first_arrivals(rows, F.min("is_new").alias("is_new"))
-    return ticks.join(watermarks, ["topic", "ingest_ts"], "left")
+    return clean.binding_watermarks(rows.select(*floor.columns).union(floor), delay)
 
 
-def _still_open(ticks: DataFrame) -> DataFrame:
+def _still_open(rows: DataFrame, watermarks: DataFrame) -> DataFrame:
     """The ticks that a later row could still repeat without being late."""
-    reached = ticks.groupBy("topic").agg(F.max("watermark_ts").alias("forgotten_to"))
-    return join_lookup(ticks, reached, ["topic"], TICK.names, "left").filter(
-        F.isnull("forgotten_to") | (F.col("event_time") > F.col("forgotten_to"))
-    )
+    reached = watermarks.groupBy("topic").agg(F.max("watermark_ts").alias("watermark_ts"))
+    with_reach = join_lookup(rows, reached, ["topic"], ["event_time", "ingest_ts"], "left")
+    return clean.first_arrivals(with_reach.filter(~clean.is_late()), F.max("watermark_ts").alias("forgotten_to"))
 
 
-def _capture_late(
-    late: DataFrame, silver: AppendTable, late_ticks: AppendTable, commit: Commit
-) -> None:
-    never_on_time = late.join(silver.read_near(late), TICK.names, "left_anti")
-    unseen = never_on_time.join(late_ticks.read_near(late), TICK.names, "left_anti")
-    behind = micros_between("event_time", "watermark_ts")
-    late_ticks.append(unseen.withColumn("behind_us", behind), commit)
+def _capture_late(rows: DataFrame, silver: AppendTable, late_ticks: AppendTable, commit: Commit) -> None:
+    """Store the late rows' ticks, except those that came on time before or are stored already."""
+    dates = silver.partitions_of(rows)
+    unseen = clean.first_arrivals(rows, F.min("watermark_ts").alias("watermark_ts"))
+    for table in (silver, late_ticks):
+        unseen = unseen.join(table.read_partitions(dates), TICK.names, "left_anti")
+    late_ticks.append(unseen.withColumn("behind_us", micros_between("event_time", "watermark_ts")), commit)
 
 
 def start_shared_silver(
@@ -130,30 +124,26 @@ def start_guarded_silver(
     recent = options.carried("recent_ticks", TICK)
     future, late = clean.is_future_dated(lead), clean.is_late()
 
-    def with_watermark_of(rows: DataFrame, admitted: DataFrame) -> DataFrame:
+    def watermark_after(admitted: DataFrame) -> Column:
         newest = admitted.agg(F.unix_micros(F.max("event_time"))).first()[0]
-        watermark = shift(F.timestamp_micros(F.lit(newest).cast("long")), -delay)
-        return rows.withColumn("watermark_ts", watermark)
+        return shift(F.timestamp_micros(F.lit(newest).cast("long")), -delay).alias("watermark_ts")
 
     def write(batch: DataFrame, commit: Commit) -> None:
         if recent.has(commit):
             return
         seen = recent.read()
-        rows = with_watermark_of(batch, seen)
+        watermark = watermark_after(seen)
+        rows = batch.select("*", watermark)
         on_time = rows.filter(~future & ~late)
         quarantine.append(rows.filter(future), commit)
         silver.append(clean.first_arrivals(on_time).join(seen, TICK.names, "left_anti"), commit)
-        report = rows.agg(
-            F.lit(commit.number).cast("long").alias("batch_no"),
-            F.max("watermark_ts").alias("watermark_ts"),
+        counts = rows.agg(
             F.count("*").alias("valid_rows"),
             F.count_if(future).alias("future_rows"),
             F.count_if(~future & late).alias("late_rows"),
         )
-        reports.append(report, commit)
-        if log.isEnabledFor(logging.INFO):
-            log.info("Silver run: %s", reports.read([commit]).first().asDict())
+        reports.append(counts.select("*", watermark, F.lit(commit.number).cast("long").alias("batch_no")), commit)
         known = on_time.select(*TICK.names).union(seen)
-        recent.replace(clean.dedupe(with_watermark_of(known, known).filter(~late)), commit)
+        recent.replace(clean.dedupe(known.select("*", watermark_after(known)).filter(~late)), commit)
 
     return start_batches(clean.valid_ticks(bronze, finite_only), write, options)
