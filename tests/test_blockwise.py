@@ -9,9 +9,11 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, at, frame, rows_of, tick
 from tickstrata.functions.numbers import floor_quotient
 from tickstrata.operators import ordered, smoothing
+from tickstrata.operators.benchmark import busiest_topic
+from tickstrata.operators.bursts import Pieces
 from tickstrata.operators.cusum import cusum_events
 from tickstrata.operators.medians import lower_medians
 from tickstrata.operators.peers import correlated_peers
@@ -19,7 +21,7 @@ from tickstrata.operators.shaping import join_lookup
 from tickstrata.operators.spans import merge_spans
 from tickstrata.plans.inputs import read_sound_windows
 from tickstrata.plans.windows_sql import CORRELATED_PEERS, CUSUM_EVENTS
-from tickstrata.schemas import DOUBLE, LONG, SERIES, STRING, TIMESTAMP, schema
+from tickstrata.schemas import BRONZE, DOUBLE, LONG, SERIES, STRING, TIMESTAMP, schema
 from tickstrata.session import configured
 
 STEPS = schema(topic=STRING, step=LONG, value=DOUBLE)
@@ -106,6 +108,19 @@ def test_a_hot_key_is_spread_when_its_lookup_is_not_broadcast(spark):
     assert sum(sizes) == 29_500 and max(sizes) < 10_000
 
 
+def test_pieces_follow_the_order_and_split_a_crowded_minute(spark):
+    rows = spark.range(900_000).withColumn("minute", F.greatest("id", F.lit(600_000)))
+    pieces = Pieces(rows, ["minute", "id"]).assign(rows).groupBy("piece").agg(F.min("id"), F.count("*"))
+    _, starts, sizes = zip(*sorted(rows_of(pieces)))
+    assert (*starts, 900_000) == (0, *itertools.accumulate(sizes))
+    assert max(sizes) <= 900_000 / spark.sparkContext.defaultParallelism
+
+
+def test_the_busiest_topic_is_counted_without_its_repeats(spark):
+    rows = [tick(0, topic="echo")] * 9 + [tick(minute, topic=topic) for topic in "bB" for minute in (0, 1)]
+    assert busiest_topic(frame(spark, rows, BRONZE)) == "B"
+
+
 def test_cusum_in_small_blocks(spark, sample_dir):
     found = cusum_events(read_sound_windows(spark, sample_dir), block=timedelta(days=2))
     assert_matches_sql(found, CUSUM_EVENTS, sample_dir)

@@ -11,15 +11,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NAN, assert_same_rows, at, frame, rows_of
+from tests.support import NAN, assert_same_rows, at, frame, rows_of, write_data_dir
 from tickstrata import schemas
 from tickstrata.jobs import backfill
 from tickstrata.jobs import history as loads
 from tickstrata.jobs.repair import adopt_gold
 from tickstrata.operators import clean, history
 from tickstrata.operators.aggregate import window_bounds
-from tickstrata.operators.ingest import judge_messages, parse_ticks
-from tickstrata.plans.history import history_read_downloads
+from tickstrata.operators.ingest import screen_messages, parse_ticks
+from tickstrata.plans.history import history_read_downloads, history_rejected_downloads
 from tickstrata.session import configured
 from tickstrata.sources.csv_files import FetchedFiles, LineFiles
 from tickstrata.sources.datasets import input_path, read_history
@@ -81,6 +81,17 @@ def test_downloads_agree_with_python(spark, sample_dir):
     assert_same_rows(history_read_downloads(spark, sample_dir), wanted, tolerance=0)
 
 
+def test_every_download_gives_rows_or_is_rejected(spark, tmp_path):
+    contents = (candles(1, 0).encode(), b"time,close\n0,1", None)
+    downloads = [(number, "a", "x.csv", None, content) for number, content in enumerate(contents)]
+    data_dir = write_data_dir(tmp_path, history_downloads=downloads)
+    assert rows_of(history_read_downloads(spark, data_dir)) == [(0, "a", "2024-01-01 00:00", 1, 1)]
+    assert_same_rows(
+        history_rejected_downloads(spark, data_dir),
+        [(1, "a", "x.csv", "unmappable", "volume"), (2, "a", "x.csv", "empty", "timestamp,price,volume")],
+    )
+
+
 def test_bad_downloads_are_quarantined_with_a_reason(spark, folder):
     good = b'close,volume,time\r\n1,NaN,"two\nlines, \xff"\r\n\r\n2,3\r\n4,5,""\r\nx,1,t\r\n6,7,"open'
     packed = gzip.compress(candles(1, *range(5000)).encode())
@@ -116,6 +127,9 @@ def test_backfill_reports_what_it_sent_and_skipped(spark, folder, caplog):
     assert outcome.sent == outbox.read().count() == 25
     assert rows_of(outcome.rejected_files.select("file_id", "missing")) == [(1, "price,volume")]
     assert "price,volume" in caplog.text
+    with pytest.raises(backfill.UnusableFileError, match="not found: price,volume"):
+        backfill.backfill(LineFiles(folder / "files"), manifest, outbox, folder / "quarantine", strict=True)
+    assert outbox.read().count() == 25
 
 
 @pytest.mark.parametrize("reader", [LineFiles, FetchedFiles])
@@ -134,7 +148,7 @@ def test_a_replay_in_slices_loses_nothing_to_the_watermark(spark, folder, awkwar
     ticks = history.history_ticks(*read_history(spark, awkward_dir))
     outbox = MessageFolder(folder, slice_no=schemas.LONG)
     assert backfill.publish_slices(ticks, outbox, slice_rows=7) == ticks.count()
-    consumed = judge_messages(outbox.read()).withColumn("ingest_ts", F.timestamp_seconds("slice_no"))
+    consumed = screen_messages(outbox.read()).withColumn("ingest_ts", F.timestamp_seconds("slice_no"))
     assert clean.watermarked_ticks(consumed).filter(clean.is_late()).isEmpty()
     assert not parse_ticks(outbox.read()).filter(F.col("slice_no") > 10).isEmpty()
 

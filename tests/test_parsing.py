@@ -94,7 +94,7 @@ def test_reasons_apply_in_order(spark):
         '{"price": 1, "volume": 1}': "bad_time",
         f"\n {good}\r\n": None,
     }
-    found = rows_of(ingest.judge_messages(messages(spark, cases)).select("reason"))
+    found = rows_of(ingest.screen_messages(messages(spark, cases)).select("reason"))
     assert dict(zip(cases, (reason for (reason,) in found))) == cases
 
 

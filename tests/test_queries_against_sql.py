@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import assert_matches_sql
 from tickstrata.cli import QUERIES
+from tickstrata.operators import bursts
 from tickstrata.plans import bronze_sql, gold_sql, history_sql, monitors_sql, silver_sql, ticks_sql, windows_sql
 
 STATEMENTS = {
@@ -12,6 +13,13 @@ STATEMENTS = {
     for name in QUERIES
     if hasattr(module, name.upper())
 }
+SPLIT_ON_BURSTS = (
+    "time_weighted_price",
+    "volume_bars",
+    "order_flow_imbalance",
+    "asof_benchmark_price",
+    "replay_time_slices",
+)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -24,6 +32,12 @@ def test_on_ties_boundaries_and_faults(spark, awkward_dir, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
 
 
+@pytest.mark.parametrize("name", SPLIT_ON_BURSTS)
+def test_with_windows_split_as_in_a_burst(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(bursts, "piece_count", lambda _: 512)
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

@@ -4,15 +4,19 @@ import gzip
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, rows_of, run_sql, tick
 from tickstrata.cli import main
 from tickstrata.jobs.repair import publish_daily_changes
 from tickstrata.operators import serve
 from tickstrata.operators.aggregate import gold_as_of, window_stats
+from tickstrata.operators.ingest import screen_messages
 from tickstrata.plans import gold, history_sql
 from tickstrata.schemas import BRONZE
 from tickstrata.sources.datasets import read_gold
+from tickstrata.sources.messages import MessageFolder
+from tickstrata.sources.storage import Folder
 
 
 @pytest.mark.parametrize("query", [gold.dashboard_series, gold.dashboard_latest_windows])
@@ -40,6 +44,11 @@ def test_a_window_struct_is_served_by_its_start(spark, folder):
     assert rows_of(serve.volume_series(series)) == [("a", at(1), 1), ("a", at(7), 2)]
 
 
+def test_a_single_feed_needs_no_topic(spark, folder):
+    (folder / "gold").write_parquet(window_stats(frame(spark, [tick(1), tick(1, 3, topic="b")], BRONZE), keys=()))
+    assert rows_of(serve.latest(read_gold(spark, (folder / "gold").path))) == [("", at(1), 1, 2, 2)]
+
+
 def test_gold_can_be_read_as_of_an_earlier_date(spark, folder):
     bronze = frame(spark, [tick(0), tick(0, arrives=1440), tick(0, 5, arrives=2880)], BRONZE)
     changes = publish_daily_changes(bronze, folder).read()
@@ -85,6 +94,16 @@ def test_json_lines_can_be_streamed(tmp_path, run):
     assert "42.5" in run("serve price --gold ~/lake/gold")[1]
 
 
+def test_a_paced_replay_keeps_ticks_that_are_hours_apart(spark, tmp_path, run):
+    (tmp_path / "csv").mkdir()
+    lines = ["time,close,volume", *(f"{hour * 3600},1,1" for hour in (4, 0, 3, 1, 2))]
+    (tmp_path / "csv" / "a.csv").write_text("\n".join(lines))
+    assert run("replay --files ~/csv --topic a --messages ~/inbox --slice-rows 2 --pause 0s")[1] == "Sent 5 messages\n"
+    sent = screen_messages(MessageFolder(Folder(spark, f"{tmp_path}/inbox")).read())
+    steps = sent.groupBy("broker_ts").agg(F.sort_array(F.collect_list(F.unix_seconds("event_time") / 3600)))
+    assert [hours for _, hours in sorted(rows_of(steps))] == [[0, 1], [2, 3], [4]]
+
+
 def test_history_commands(spark, tmp_path, run, awkward_dir):
     run(f"load-history --data-dir {awkward_dir} --target ~/past")
     wanted = run_sql(history_sql.HISTORY_TO_GOLD, awkward_dir).drop_columns("window_end")

@@ -21,16 +21,17 @@ from tickstrata.jobs.compaction import TARGET_FILE_BYTES, CompactedTicks
 from tickstrata.operators import quality, serve
 from tickstrata.operators.aggregate import window_stats
 from tickstrata.operators.clean import valid_ticks
-from tickstrata.operators.ingest import require_fields, with_event_time
+from tickstrata.operators.history import REPLAY_SLICE_ROWS
+from tickstrata.operators.ingest import TRIGGER_INTERVAL, require_fields, with_event_time
 from tickstrata.plans import bronze, gold, history, models, monitors, silver, ticks, windows
-from tickstrata.schemas import PREFERRED_NAMES
+from tickstrata.schemas import LONG, PREFERRED_NAMES
 from tickstrata.session import build_session
 from tickstrata.sources.csv_files import FetchedFiles, LineFiles
 from tickstrata.sources.datasets import read_gold, read_history
 from tickstrata.sources.kafka import KafkaSink, KafkaSource, Security
 from tickstrata.sources.landing import folder_manifest
 from tickstrata.sources.messages import FileSource, MessageFolder
-from tickstrata.sources.storage import Folder, azure_key_settings
+from tickstrata.sources.storage import Folder, azure_key_settings, work_folder
 from tickstrata.streaming.medallion import GOLD_MODES, LAYERS, TABLE_FORMATS, WATERMARKS, Medallion
 from tickstrata.streaming.monitors import VIEWS
 
@@ -52,6 +53,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     """Run any or all of the bronze, silver and gold jobs."""
     source = None
     if args.servers:
+        if not args.topics:
+            raise SystemExit("--servers needs --topics")
         source = KafkaSource(
             args.servers,
             args.topics,
@@ -80,10 +83,19 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 def backfill_files(spark: SparkSession, args: Namespace) -> None:
     """Publish the rows of a folder of CSV history files as tick messages."""
-    outcome = backfill.backfill(*_csv_files(spark, args), _sink(spark, args), Folder(spark, args.quarantine))
+    files, manifest = _csv_files(spark, args)
+    outcome = backfill.backfill(files, manifest, _sink(spark, args), Folder(spark, args.quarantine), args.strict)
     print(f"Sent {outcome.sent} messages and skipped {outcome.rejected_files.count()} files")
 
 
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Publish history in time order at a set pace, so that a running silver job loses none of it."""
+    work = work_folder(spark, "replay")
+    outbox = MessageFolder(work / "slices", slice_no=LONG)
+    backfill.publish_slices(_history_ticks(spark, args, work / "rejected_files"), outbox, args.slice_rows)
+    print(f"Sent {backfill.relay_slices(outbox, _sink(spark, args), args.pause)} messages")
+
+
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish a deployment's finite silver ticks as messages, to feed another environment."""
     clean = valid_ticks(_deployment(spark, args).silver.read(), finite_only=True)
@@ -284,6 +296,10 @@ def build_parser() -> ArgumentParser:
     add = command("backfill", backfill_files, _sink_options, _csv_options)
     add("--files", required=True, help="folder of CSV files, plain or gzip")
     add("--quarantine", required=True, help="folder for the list of unusable files")
+    add("--strict", action="store_true", help="send nothing if any file is unusable")
+    add = command("replay", replay, _history_options, _sink_options)
+    add("--slice-rows", type=int, default=REPLAY_SLICE_ROWS, help="ticks per topic in one step")
+    add("--pause", type=duration, default=TRIGGER_INTERVAL, help="time between steps (default: 10s)")
     command("publish", publish, _table_options, _sink_options)
     command("load-history", load_history, _history_options, _target_options)
     command("load-candles", load_candles, _data_options, _target_options)

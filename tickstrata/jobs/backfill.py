@@ -1,13 +1,15 @@
 """Backfill: read a folder of CSV history files and publish their rows as tick messages."""
 
 import logging
+import time
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstrata.operators import history
-from tickstrata.operators.ingest import encode_ticks
+from tickstrata.operators.ingest import TRIGGER_INTERVAL, encode_ticks
 from tickstrata.operators.shaping import join_lookup
 from tickstrata.schemas import PREFERRED_NAMES
 from tickstrata.sources.csv_files import FetchedFiles, LineFiles
@@ -18,9 +20,15 @@ from tickstrata.sources.tables import VersionedTable
 
 log = logging.getLogger(__name__)
 
+Sink = KafkaSink | MessageFolder
+
 _FILES_NAMED_IN_LOG = 5
 
 
+class UnusableFileError(ValueError):
+    """A strict backfill met a file that is empty, damaged or without a tick column."""
+
+
 class Backfill(NamedTuple):
     """The outcome of a backfill: the messages sent, and one row per file that was set aside."""
 
@@ -65,7 +73,7 @@ def read_history_folder(
     return ticks.select(*described, "ts_text", "price", "volume"), report_rejected(rejected, quarantine)
 
 
-def publish_ticks(ticks: DataFrame, sink: KafkaSink | MessageFolder) -> int:
+def publish_ticks(ticks: DataFrame, sink: Sink) -> int:
     """Send each tick as one unkeyed JSON message, and return how many were sent."""
     sent = sink.send(encode_ticks(ticks))
     log.info("Sent %d messages", sent)
@@ -73,26 +81,35 @@ def publish_ticks(ticks: DataFrame, sink: KafkaSink | MessageFolder) -> int:
 
 
 def backfill(
-    files: LineFiles | FetchedFiles,
-    manifest: DataFrame,
-    sink: KafkaSink | MessageFolder,
-    quarantine: Folder,
+    files: LineFiles | FetchedFiles, manifest: DataFrame, sink: Sink, quarantine: Folder, strict: bool = False
 ) -> Backfill:
     """Publish every history row that has a numeric price and volume.
 
-    Rows are sent in parallel and so out of order. A live silver job would drop most of them as late:
-    to fill the layers use ``jobs.history.load_history``, or ``publish_slices`` for a paced replay.
+    With ``strict``, one unusable file fails the job before anything is sent. Rows are sent in
+    parallel and so out of order, and a running silver job would drop many as late: use
+    ``publish_slices`` with ``relay_slices`` for that, or ``jobs.history`` to fill the layers directly.
     """
     ticks, rejected = read_history_folder(files, manifest, quarantine)
+    if strict and (file := rejected.first()):
+        raise UnusableFileError(f"{file.stored_name} is {file.reason}; columns not found: {file.missing}")
     return Backfill(publish_ticks(ticks, sink), rejected)
 
 
-def publish_slices(
-    ticks: DataFrame, outbox: MessageFolder, slice_rows: int = history.REPLAY_SLICE_ROWS
-) -> int:
+def publish_slices(ticks: DataFrame, outbox: MessageFolder, slice_rows: int = history.REPLAY_SLICE_ROWS) -> int:
     """Store history ticks as messages with a ``slice_no``, to be consumed in that order.
 
     Files hold consecutive slices, so a consumer's filter on ``slice_no`` skips all the others.
     """
     slices = history.replay_slices(ticks, slice_rows)
     return publish_ticks(slices.orderBy("slice_no", "topic", "seq_no"), outbox)
+
+
+def relay_slices(outbox: MessageFolder, sink: Sink, pause: timedelta = TRIGGER_INTERVAL) -> int:
+    """Send stored slices on one after another, all topics in step, and return the messages sent."""
+    messages, sent = outbox.read(), 0
+    slices = messages.agg(F.max("slice_no") + 1).first()[0] or 0
+    for number in range(slices):
+        time.sleep(pause.total_seconds() if number else 0)
+        sent += sink.send(messages.filter(F.col("slice_no") == number))
+        log.info("Sent slice %d of %d, %d messages so far", number + 1, slices, sent)
+    return sent

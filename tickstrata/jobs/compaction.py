@@ -1,5 +1,7 @@
 """Compaction of the many small files that streaming appends leave in a tick table."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tickstrata.session import configured
 from tickstrata.sources.storage import Folder
 from tickstrata.sources.tables import AppendTable, Commit, VersionedTable, by_date
 
-TARGET_FILE_BYTES = 256 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
 
 _COVERED = "_covered_commits"
 
@@ -18,6 +20,14 @@ class CompactionError(RuntimeError):
     """The rewritten files differ from the originals, so readers were not switched over."""
 
 
+class _Contents(NamedTuple):
+    """The compacted copy if there is one, the commits that it covers, and those that came after."""
+
+    copies: list[Folder]
+    covered: set[Commit]
+    newer: set[Commit]
+
+
 class CompactedTicks:
     """A tick table as batch readers want it: large files by event date, plus the newest commits.
 
@@ -34,34 +44,35 @@ class CompactedTicks:
 
     def read(self) -> DataFrame:
         """All of the table's rows, with ``event_date``."""
-        return self._current()[0]
+        return self._rows(self._contents())
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
         """Rewrite all rows, verify that they are unchanged, and only then switch readers over."""
-        rows, commits, stored_bytes = self._current()
+        contents = self._contents()
+        rows = self._rows(contents)
         expected = _fingerprint(rows)
 
         def verify_and_label(staged: Folder) -> None:
-            rewritten = staged.spark.read.schema(rows.schema).parquet(staged.path)
-            if (found := _fingerprint(rewritten)) != expected:
+            if (found := _fingerprint(self._copy.load([staged.path]))) != expected:
                 raise CompactionError(f"Expected {expected} in {staged.path}, but found {found}")
-            (staged / _COVERED).write_text("\n".join(sorted(map(str, commits))))
+            (staged / _COVERED).write_text("\n".join(sorted(map(str, contents.covered | contents.newer))))
 
-        rows_per_file = max(1, target_file_bytes * expected.row_count // max(1, stored_bytes))
+        folders = [*contents.copies, *map(self.table.commit_folder, contents.newer)]
+        stored_bytes = max(1, sum(folder.size() for folder in folders))
+        rows_per_file = max(1, target_file_bytes * expected.row_count // stored_bytes)
         # Shuffle blocks take roughly twice the space of the same rows in Parquet.
         task_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": 2 * target_file_bytes}
         with configured(rows.sparkSession, task_size):
             self._copy.replace(rows, check=verify_and_label, maxRecordsPerFile=rows_per_file)
 
-    def _current(self) -> tuple[DataFrame, set[Commit], int]:
-        """The rows, the commits that they come from, and the bytes of the files that hold them."""
-        paths = self._copy.current_paths()
-        copies = [Folder(self.table.spark, path) for path in paths]
+    def _contents(self) -> _Contents:
+        copies = [Folder(self.table.spark, path) for path in self._copy.current_paths()]
         covered = {Commit.parse(name) for copy in copies for name in (copy / _COVERED).read_text().split()}
-        newer = set(self.table.commits()) - covered
-        rows = self.table.read(newer).withColumn("event_date", utc_date("event_time"))
-        folders = [*copies, *map(self.table.commit_folder, newer)]
-        return rows.union(self._copy.load(paths)), covered | newer, sum(f.size() for f in folders)
+        return _Contents(copies, covered, set(self.table.commits()) - covered)
+
+    def _rows(self, contents: _Contents) -> DataFrame:
+        newer = self.table.read(contents.newer).withColumn("event_date", utc_date("event_time"))
+        return newer.union(self._copy.load([copy.path for copy in contents.copies]))
 
 
 def _fingerprint(rows: DataFrame) -> Row:

@@ -1,7 +1,7 @@
 """Prices relative to a benchmark instrument, through an as-of join.
 
 The usual as-of join sorts both sides by time within a key. Here every tick asks the same series, so
-there is no key to split on: the work is split by minute instead.
+there is no key to split on: the work is split by time instead.
 """
 
 from datetime import timedelta
@@ -9,7 +9,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tickstrata.functions.times import MINUTE, shift, slot
+from tickstrata.functions.times import DAY, MINUTE, shift, slot
+from tickstrata.operators.bursts import Pieces
 from tickstrata.operators.clean import clean_ticks, valid_ticks
 from tickstrata.operators.trading import QUOTE_LIFETIME, instant_prices
 from tickstrata.schemas import TICK
@@ -30,36 +31,42 @@ def busiest_topic(bronze: DataFrame) -> str | None:
     return top[0].topic if top else None
 
 
-def quotes_as_of(times: DataFrame, quotes: DataFrame, lifetime: timedelta = QUOTE_LIFETIME) -> DataFrame:
+def quotes_as_of(times: DataFrame, quotes: DataFrame, pieces: Pieces, lifetime: timedelta) -> DataFrame:
     """For each distinct ``event_time``, the ``quote`` in force then, if one is at most ``lifetime`` old.
 
-    ``quotes`` has one ``price`` per ``event_time``. Each minute's last quote is copied into the
-    minutes that it can still serve, so no minute depends on another.
+    ``quotes`` has one ``price`` per ``event_time``. A block is a minute, or a piece of one. Its last
+    quote is copied into the later blocks that it can still serve, so no block depends on another.
     """
-    minute = slot("event_time", MINUTE).alias("minute")
-    own = quotes.select(minute, "event_time", F.struct("event_time", "price").alias("offer"))
-    served = F.sequence(F.col("minute") + 1, F.col("minute") + 1 + lifetime // MINUTE)
+    block = F.col("block")
+    block_of_time = slot("event_time", MINUTE) + F.col("piece")
+    offers = pieces.assign(quotes).select(
+        block_of_time.alias("block"), "event_time", F.struct("event_time", "price").alias("offer")
+    )
+    last_offers = offers.groupBy(block).agg(F.max("offer").alias("offer"))
+    expiries = pieces.assign(last_offers.withColumn("event_time", shift("offer.event_time", lifetime)))
+    superseded_in = F.lead(block).over(Window.partitionBy(slot("offer.event_time", DAY)).orderBy(block))
     carried = (
-        own.groupBy("minute")
-        .agg(F.max("offer").alias("offer"))
-        .select(F.explode(served).alias("minute"), "offer.event_time", "offer")
+        expiries.withColumn("last_served", F.least(block_of_time, superseded_in))
+        .filter(F.col("last_served") > block)
+        .select(F.explode(F.sequence(block + 1, "last_served")).alias("block"), "offer.event_time", "offer")
     )
-    asked = times.select("event_time").distinct().select(minute, "event_time")
-    in_minute = Window.partitionBy("minute").orderBy("event_time", F.isnull("offer"))
+    asked = pieces.assign(times.select("event_time").distinct()).select(block_of_time.alias("block"), "event_time")
+    offers_first = Window.partitionBy(block).orderBy("event_time", F.isnull("offer"))
     return (
-        own.union(carried)
+        offers.union(carried)
         .unionByName(asked, allowMissingColumns=True)
-        .withColumn("quote", F.last("offer", True).over(in_minute))
+        .withColumn("quote", F.last("offer", ignorenulls=True).over(offers_first))
         .filter(F.isnull("offer") & (F.col("event_time") <= shift("quote.event_time", lifetime)))
         .select("event_time", "quote")
     )
 
 
-def relative_prices(bronze: DataFrame, benchmark: str | None) -> DataFrame:
+def relative_prices(bronze: DataFrame, benchmark: str | None, lifetime: timedelta = QUOTE_LIFETIME) -> DataFrame:
     """Express the clean ticks of all other topics in units of the benchmark's latest price."""
     is_benchmark = F.col("topic") == F.lit(benchmark).cast("string")
     others = bronze.filter(~is_benchmark)
-    in_force = quotes_as_of(others, instant_prices(clean_ticks(bronze.filter(is_benchmark))))
+    quotes = instant_prices(clean_ticks(bronze.filter(is_benchmark)))
+    in_force = quotes_as_of(others, quotes, Pieces(bronze, ["event_time"]), lifetime)
     return (
         clean_ticks(others)
         .join(in_force, "event_time", "left")

@@ -31,9 +31,9 @@ def from_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
     return joined.filter(unread).drop("next_offset")
 
 
-def offset_ranges(judged: DataFrame) -> DataFrame:
-    """Per partition, how many judged messages were read and accepted, and their span of offsets."""
-    return judged.groupBy(*PARTITION.names).agg(
+def offset_ranges(screened: DataFrame) -> DataFrame:
+    """Per partition, how many screened messages were read and accepted, and their span of offsets."""
+    return screened.groupBy(*PARTITION.names).agg(
         F.count("*").alias("messages"),
         F.count_if(F.isnull("reason")).alias("accepted"),
         F.min("msg_offset").alias("first_offset"),

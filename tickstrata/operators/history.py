@@ -10,6 +10,7 @@ from tickstrata.functions.numbers import floor_quotient, is_finite, is_sound_pri
 from tickstrata.functions.text import ascii_lower
 from tickstrata.functions.times import HOUR, MINUTE, floor_time, slot
 from tickstrata.operators.aggregate import roll_up_minutes
+from tickstrata.operators.bursts import Pieces
 from tickstrata.operators.clean import valid_ticks
 from tickstrata.operators.ingest import require_fields, with_event_time
 from tickstrata.operators.ordered import running_max, with_preceding, with_seq_no
@@ -139,10 +140,15 @@ def backfill_counts(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def replay_slices(ticks: DataFrame, slice_rows: int = REPLAY_SLICE_ROWS) -> DataFrame:
-    """Number each topic's history ticks in time order, and cut them into slices of equal size."""
-    order = ["event_time", "file_id", "line_no"]
-    parsed = materialize(ticks.select("file_id", "line_no", *TICK.names), "history_ticks")
-    numbered = with_seq_no(parsed, ["topic"], slot("event_time", HOUR), order)
+    """Number each topic's history ticks in time order, and cut them into slices of equal size.
+
+    Ticks at one instant go by ``file_id`` and ``line_no`` where they have them, and else by value.
+    """
+    origin = [name for name in ("file_id", "line_no") if name in ticks.columns]
+    parsed = materialize(ticks.select(*origin, *TICK.names), "history_ticks")
+    order = ["event_time", *(origin or ("ts_text", "price", "volume"))]
+    pieces = Pieces(parsed, ["topic", *order]).assign(parsed)
+    numbered = with_seq_no(pieces, ["topic"], slot("event_time", HOUR) + F.col("piece"), order)
     return numbered.withColumn("slice_no", floor_quotient(F.col("seq_no") - 1, slice_rows))
 
 

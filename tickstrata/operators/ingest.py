@@ -47,7 +47,7 @@ def with_event_time(ticks: DataFrame) -> DataFrame:
     return computed_once(ticks, event_time=event_time(F.col("ts_text")))
 
 
-def judge_messages(messages: DataFrame) -> DataFrame:
+def screen_messages(messages: DataFrame) -> DataFrame:
     """Parse messages and add the first ``reason`` to reject each; accepted ones have none."""
     reason = (
         F.when(F.coalesce(F.length("payload"), F.lit(0)) == 0, "empty")

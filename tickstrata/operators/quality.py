@@ -10,7 +10,7 @@ from tickstrata.functions.numbers import is_finite
 from tickstrata.functions.times import HOUR, MINUTE, micros, micros_between, shift, slot, utc_date
 from tickstrata.operators import clean
 from tickstrata.operators.aggregate import WINDOW_KEY, summed
-from tickstrata.operators.ingest import broker_batch, judge_messages, stamp_ingest
+from tickstrata.operators.ingest import broker_batch, screen_messages, stamp_ingest
 from tickstrata.operators.medians import lower_medians
 from tickstrata.operators.ordered import running_max
 from tickstrata.operators.series import minute_no, with_earlier_windows
@@ -24,11 +24,11 @@ CANDIDATE_DELAYS = (1, 5, 10, 30, 60)
 
 def reconcile_layers(messages: DataFrame, delay: timedelta = clean.ALLOWED_LATENESS) -> DataFrame:
     """Per topic, how many messages were rejected, invalid, late, repeated or kept."""
-    judged = stamp_ingest(judge_messages(messages), broker_batch())
+    screened = stamp_ingest(screen_messages(messages), broker_batch())
     fate = F.when(F.isnotnull("reason"), "rejected").when(~clean.is_valid(), "invalid")
     # Messages that already have a fate lose their values, so that they collapse into a few rows.
     values = [*TICK.names[1:], "ingest_ts"]
-    parsed = judged.withColumn("fate", fate).select(
+    parsed = screened.withColumn("fate", fate).select(
         "topic", "fate", *(F.when(F.isnull("fate"), F.col(name)).alias(name) for name in values)
     )
     parsed = materialize(parsed, "parsed_messages")
@@ -167,7 +167,7 @@ def price_outliers(bronze: DataFrame, factor: float = 10.0, min_ticks: int = 10)
     deviation = F.abs(F.col("price") - F.col("median_price"))
     centred = join_lookup(prices, materialize(centres, "hourly_medians"), hour, ["price"])
     limits = (
-        lower_medians(centred.withColumn("deviation", deviation), [*hour, "median_price"], "deviation", 0.5)
+        lower_medians(centred.withColumn("deviation", deviation), [*hour, "median_price"], "deviation", band_width=0.05)
         .filter(F.col("median") > 0)
         .select(*hour, "median_price", F.col("median").alias("mad"))
     )

@@ -12,9 +12,14 @@ LATEST_WINDOWS = 10
 
 
 def flatten_window(gold: DataFrame) -> DataFrame:
-    """Reduce a gold table to a series by ``window_start``, whichever way it stores its windows."""
+    """Reduce a gold table to a series by ``window_start``, whichever way it stores its windows.
+
+    A table of a single feed may lack the topic, which is then empty.
+    """
     if "window" in gold.columns:
         gold = gold.withColumn("window_start", F.col("window.start"))
+    if "topic" not in gold.columns:
+        gold = gold.withColumn("topic", F.lit(""))
     return gold.withColumnRenamed("start_ts", "window_start").select(*SERIES.names)
 
 

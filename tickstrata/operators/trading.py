@@ -1,23 +1,28 @@
 """Trading statistics over clean ticks.
 
-Ticks are reduced to instants or minutes before anything is put in order, and ordered work on ticks
-never spans more than one short window of one topic.
+Ordered work on ticks never spans more than one short window of one topic, and less in a burst.
+The operators that do such work take bronze, because they size their pieces on it before cleaning it.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstrata.functions.numbers import floor_quotient, quotient, sum_where
 from tickstrata.functions.times import DAY, HOUR, MINUTE, micros, slot, slot_start, utc_date
 from tickstrata.operators.aggregate import WINDOW_KEY, window_start
+from tickstrata.operators.bursts import Pieces
+from tickstrata.operators.clean import clean_ticks
 from tickstrata.operators.ordered import previous_row, running_max, running_sum, with_preceding
 from tickstrata.sources.storage import materialize
 
 QUOTE_LIFETIME = 10 * MINUTE
 BARS_PER_DAY = 50
 BAND_RATIO = 1.001
+FLOW_WINDOW = 5 * MINUTE
+
+_INSTANT = ("topic", "event_time")
 
 
 def ohlc_candles(ticks: DataFrame, size: timedelta = MINUTE) -> DataFrame:
@@ -50,23 +55,24 @@ def running_vwap(ticks: DataFrame) -> DataFrame:
 
 def instant_prices(ticks: DataFrame) -> DataFrame:
     """A topic's price at each event time: the plain mean of its ticks at that instant."""
-    return ticks.groupBy("topic", "event_time").agg(F.avg("price").alias("price"))
+    return ticks.groupBy(*_INSTANT).agg(F.avg("price").alias("price"))
 
 
-def time_weighted_price(ticks: DataFrame, lifetime: timedelta = QUOTE_LIFETIME) -> DataFrame:
+def time_weighted_price(bronze: DataFrame, lifetime: timedelta = QUOTE_LIFETIME) -> DataFrame:
     """Hourly mean of the prices, each weighted by how long it held, which is at most ``lifetime``.
 
     Holding periods that end inside a minute are settled there. Only each minute's last price needs
     the minutes after it, so an hour is worked out from about sixty summary rows.
     """
     at, hour, longest = F.col("at"), F.col("hour"), micros(lifetime)
-    instants = instant_prices(ticks).select(
-        "topic", "price", F.unix_micros("event_time").alias("at"), slot("event_time", MINUTE).alias("minute")
+    instants = Pieces(bronze, _INSTANT).assign(instant_prices(clean_ticks(bronze))).withColumns(
+        {"at": F.unix_micros("event_time"), "minute": slot("event_time", MINUTE)}
     )
-    following = F.lead(at).over(Window.partitionBy("topic", "minute").orderBy(at))
+    block = ["topic", "minute", "piece"]
+    following = F.lead(at).over(Window.partitionBy(*block).orderBy(at))
     minutes = (
         instants.withColumn("held", F.least(F.coalesce(following - at, F.lit(0)), F.lit(longest)))
-        .groupBy("topic", "minute")
+        .groupBy(*block)
         .agg(
             F.sum("held").alias("inner_time"),
             F.sum(F.col("held") * F.col("price")).alias("inner_weight"),
@@ -77,7 +83,7 @@ def time_weighted_price(ticks: DataFrame, lifetime: timedelta = QUOTE_LIFETIME)
     )
     own_hour = floor_quotient(at, micros(HOUR))
     hours = F.sequence(own_hour, floor_quotient(at + longest, micros(HOUR)))
-    replaced_at = F.lead("first_at").over(Window.partitionBy("topic", hour).orderBy("minute"))
+    replaced_at = F.lead("first_at").over(Window.partitionBy("topic", hour).orderBy(at))
     until = F.least(replaced_at, at + longest, (hour + 1) * micros(HOUR))
     tail = F.greatest(until - F.greatest(at, hour * micros(HOUR)), F.lit(0))
     covered = F.sum("tail") + sum_where(hour == own_hour, "inner_time")
@@ -92,15 +98,18 @@ def time_weighted_price(ticks: DataFrame, lifetime: timedelta = QUOTE_LIFETIME)
     )
 
 
-def volume_bars(ticks: DataFrame, bars: int = BARS_PER_DAY) -> DataFrame:
+def volume_bars(bronze: DataFrame, bars: int = BARS_PER_DAY) -> DataFrame:
     """Cut each topic's day into ``bars`` of about equal volume, without splitting a tick.
 
     Volumes are taken as decimals with six places, so a bar's edge never depends on summation order.
     Ticks whose volume is then zero are left out.
     """
     day, order = ["topic", "trade_date"], ["event_time", "price", "volume"]
-    sized = ticks.filter(F.col("volume") >= 0.5e-6).select(
+    traded = clean_ticks(bronze.filter(F.col("volume") >= 0.5e-6))
+    pieces = Pieces(bronze, ["topic", *order]).assign(traded)
+    sized = pieces.select(
         "topic",
+        "piece",
         utc_date("event_time").alias("trade_date"),
         "event_time",
         "price",
@@ -109,7 +118,7 @@ def volume_bars(ticks: DataFrame, bars: int = BARS_PER_DAY) -> DataFrame:
     placed = with_preceding(
         sized,
         day,
-        slot("event_time", MINUTE),
+        slot("event_time", MINUTE) + F.col("piece"),
         order,
         overall={"day_volume": running_sum("volume")},
         before=running_sum("volume"),
@@ -147,27 +156,52 @@ def volume_profile(ticks: DataFrame, ratio: float = BAND_RATIO) -> DataFrame:
     )
 
 
-def order_flow(ticks: DataFrame, size: timedelta = 5 * MINUTE) -> DataFrame:
+def order_flow(bronze: DataFrame, size: timedelta = FLOW_WINDOW) -> DataFrame:
     """Split each window's volume into buys and sells by the direction of the last price change.
 
     Inside a window, every trade from its first price change on has a known side. The trades before
     that share one side, which is settled between the windows' summaries.
     """
-    trades = ticks.groupBy("topic", "event_time").agg(
-        F.max("price").alias("price"), F.sum("volume").alias("volume")
+    summaries = materialize(_flow_summaries(bronze, size), "order_flow")
+    by_day, opening = (["topic"], slot("window_start", DAY), ["first_time"]), F.col("opening_side")
+    opened = with_preceding(summaries, *by_day, before=previous_row("first_time", "last_price")).withColumn(
+        "opening_side", _direction(F.col("before.last_price"), F.col("first_price"))
+    )
+    closing = F.coalesce("last_side", opening)
+    change = F.when(closing.isNotNull(), F.struct("first_time", closing.alias("side")))
+    side = F.coalesce(opening, F.col("last_change.side"))
+    bought = F.sum("bought") + sum_where(side == 1, "opening_volume")
+    sold = F.sum("sold") + sum_where(side == -1, "opening_volume")
+    return (
+        with_preceding(opened, *by_day, last_change=running_max(change))
+        .groupBy(*WINDOW_KEY)
+        .agg(
+            bought.alias("buy_volume"),
+            sold.alias("sell_volume"),
+            sum_where(side.isNull(), "opening_volume").alias("unsigned_volume"),
+            F.try_divide(bought, bought + sold).alias("buy_share"),
+        )
     )
-    in_window = Window.partitionBy(*WINDOW_KEY).orderBy("event_time")
-    side, opening = F.col("side"), F.col("opening_side")
 
-    def direction(now, before):
-        return F.when(now > before, 1).when(now < before, -1)
 
-    windows = (
-        trades.select("*", window_start(size))
-        .withColumn("before", F.lag("price").over(in_window))
-        .withColumn("side", F.last(direction(F.col("price"), F.col("before")), True).over(in_window))
-        .groupBy(*WINDOW_KEY)
+def _direction(before: Column, after: Column) -> Column:
+    return F.when(after > before, 1).when(after < before, -1)
+
+
+def _flow_summaries(bronze: DataFrame, size: timedelta) -> DataFrame:
+    """Per window, or piece of one, the volume whose side it settles itself and the volume that it can't."""
+    trades = clean_ticks(bronze).groupBy(*_INSTANT).agg(F.max("price").alias("price"), F.sum("volume").alias("volume"))
+    block, side = [*WINDOW_KEY, "piece"], F.col("side")
+    in_order = Window.partitionBy(*block).orderBy("event_time")
+    return (
+        Pieces(bronze, _INSTANT)
+        .assign(trades)
+        .select("*", window_start(size))
+        .withColumn("change", _direction(F.lag("price").over(in_order), F.col("price")))
+        .withColumn("side", F.last("change", ignorenulls=True).over(in_order))
+        .groupBy(*block)
         .agg(
+            F.min("event_time").alias("first_time"),
             F.min_by("price", "event_time").alias("first_price"),
             F.max_by("price", "event_time").alias("last_price"),
             F.max_by(side, "event_time").alias("last_side"),
@@ -176,25 +210,3 @@ def order_flow(ticks: DataFrame, size: timedelta = 5 * MINUTE) -> DataFrame:
             sum_where(side.isNull(), "volume").alias("opening_volume"),
         )
     )
-    by_day = (["topic"], slot("window_start", DAY), ["window_start"])
-    opened = with_preceding(
-        materialize(windows, "order_flow"), *by_day, before=previous_row("window_start", "last_price")
-    ).withColumn("opening_side", direction(F.col("first_price"), F.col("before.last_price")))
-    closing = F.coalesce("last_side", opening)
-    changed = F.when(closing.isNotNull(), F.struct("window_start", closing.alias("side")))
-    sided = with_preceding(opened, *by_day, change=running_max(changed)).withColumn(
-        "opening_side", F.coalesce(opening, F.col("change.side"))
-    )
-
-    def opening_volume(condition):
-        return F.when(condition, F.col("opening_volume")).otherwise(0.0)
-
-    bought = F.col("bought") + opening_volume(opening == 1)
-    sold = F.col("sold") + opening_volume(opening == -1)
-    return sided.select(
-        *WINDOW_KEY,
-        bought.alias("buy_volume"),
-        sold.alias("sell_volume"),
-        opening_volume(opening.isNull()).alias("unsigned_volume"),
-        F.try_divide(bought, bought + sold).alias("buy_share"),
-    )

@@ -82,7 +82,7 @@ FROM fates"""
 WATERMARK_LOSS_BY_DELAY = f"""
 WITH {WATERMARKED_TICKS},
 tried AS (SELECT *, unnest([1, 5, 10, 30, 60]) AS delay_minutes FROM marked),
-judged AS (SELECT *, event_time + to_minutes(delay_minutes) <= newest AS lost FROM tried)
+screened AS (SELECT *, event_time + to_minutes(delay_minutes) <= newest AS lost FROM tried)
 SELECT topic, delay_minutes, count(*) AS ticks, count(*) FILTER (lost) AS lost_ticks,
     count(DISTINCT date_trunc('minute', event_time)) FILTER (lost) AS affected_windows
-FROM judged GROUP BY ALL"""
+FROM screened GROUP BY ALL"""

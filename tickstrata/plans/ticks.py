@@ -20,12 +20,12 @@ def running_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_weighted_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly average prices weighted by time, so that bursts don't dominate."""
-    return trading.time_weighted_price(read_clean_ticks(spark, data_dir))
+    return trading.time_weighted_price(read_bronze(spark, data_dir))
 
 
 def volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty bars of about equal volume for each topic and day."""
-    return trading.volume_bars(read_clean_ticks(spark, data_dir))
+    return trading.volume_bars(read_bronze(spark, data_dir))
 
 
 def volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buying and selling pressure in five-minute windows."""
-    return trading.order_flow(read_clean_ticks(spark, data_dir))
+    return trading.order_flow(read_bronze(spark, data_dir))
 
 
 def asof_benchmark_price(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,9 @@ class KafkaSource:
         }
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return as_messages(spark.readStream.load(format="kafka", **self.options()))
+        """Stream the topics. A busy partition's offsets are split over several tasks."""
+        reader = spark.readStream.option("minPartitions", spark.sparkContext.defaultParallelism)
+        return as_messages(reader.load(format="kafka", **self.options()))
 
 
 def as_messages(records: DataFrame) -> DataFrame:

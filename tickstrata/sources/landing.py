@@ -41,25 +41,17 @@ def land_lines(
     """
     line = F.when(F.col("line_no") > 0, F.struct("line_no", "line_text"))
     part = floor_quotient(F.col("line_no"), lines_per_file).alias("part")
-    bodies = (
-        lines.groupBy("file_id", part)
-        .agg(F.sort_array(F.collect_list(line))["line_text"].alias("body"))
-    )
+    bodies = lines.groupBy("file_id", part).agg(F.sort_array(F.collect_list(line))["line_text"].alias("body"))
     headers = lines.filter(F.col("line_no") == 0).select("file_id", F.col("line_text").alias("header"))
+    # Headers meet the list of parts first, so that the bodies are never shuffled by file alone.
     parts = (
         files.join(headers, "file_id", "left")
         .join(lines.select("file_id", part).distinct(), "file_id", "left")
         .join(bodies, ["file_id", "part"], "left")
     )
     content = F.concat("header", F.lit("\n"), F.array_join(F.array_append("body", ""), "\n"))
-    packed = ascii_lower(F.col("file_name")).endswith(".gz")
-    return _land(
-        parts.withColumn("stored_name", _stored_name(packed, "file_id", "part")),
-        folder,
-        content.cast("binary"),
-        pack=packed,
-        manifest_columns=files.columns,
-    )
+    named = parts.withColumn("stored_name", _stored_name(_named_as_gzip(), "file_id", "part"))
+    return _land(named, folder, content.cast("binary"), pack=_named_as_gzip(), manifest_columns=files.columns)
 
 
 def land_downloads(downloads: DataFrame, folder: Folder) -> DataFrame:
@@ -67,14 +59,16 @@ def land_downloads(downloads: DataFrame, folder: Folder) -> DataFrame:
 
     A file is named ``.gz`` if either its own name or its content type says that it is gzip.
     """
-    packed = ascii_lower(F.col("file_name")).endswith(".gz") | ascii_lower(
-        F.col("content_type")
-    ).contains("gzip")
+    packed = _named_as_gzip() | ascii_lower(F.col("content_type")).contains("gzip")
     named = downloads.withColumns({"stored_name": _stored_name(packed, "download_id"), **_preferring()})
     kept = ["download_id", "topic", "file_name", *PREFERRED_NAMES.names]
     return _land(named, folder, F.col("file_bytes"), pack=F.lit(False), manifest_columns=kept)
 
 
+def _named_as_gzip() -> Column:
+    return ascii_lower(F.col("file_name")).endswith(".gz")
+
+
 def _preferring(**names: str | None) -> dict[str, Column]:
     return {column: F.lit(names.get(column)).cast("string") for column in PREFERRED_NAMES.names}
 

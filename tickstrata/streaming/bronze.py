@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickstrata.operators import broker
-from tickstrata.operators.ingest import judge_messages, require_fields, stamp_ingest
+from tickstrata.operators.ingest import screen_messages, require_fields, stamp_ingest
 from tickstrata.schemas import ADDRESSED_BRONZE
 from tickstrata.session import cached
 from tickstrata.sources.tables import AppendTable, Commit, VersionedTable
@@ -35,10 +35,10 @@ def start_bronze(
     keeps the totals behind ``offsets_read``. ``fail_on_data_loss`` stops the job, before writing,
     at the first batch that leaves a hole in a partition; the source must deliver offsets in order.
     """
-    judged = stamp_ingest(judge_messages(messages), ingest_time)
+    screened = stamp_ingest(screen_messages(messages), ingest_time)
     count_offsets = count_offsets or fail_on_data_loss
     if not (dead_letters or count_offsets):
-        ticks = require_fields(judged).select(*bronze.columns.names)
+        ticks = require_fields(screened).select(*bronze.columns.names)
         return start_batches(ticks, bronze.append, options)
 
     rejected = F.isnotnull("reason")
@@ -58,7 +58,7 @@ def start_bronze(
             if dead_letters:
                 dead_letters.append(batch.filter(rejected), commit)
 
-    return start_batches(judged.select(*columns), write, options)
+    return start_batches(screened.select(*columns), write, options)
 
 
 def offsets_read(options: StreamOptions) -> DataFrame:

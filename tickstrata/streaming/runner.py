@@ -36,7 +36,8 @@ class StreamOptions:
     """How one streaming job runs.
 
     It triggers every ``interval`` until stopped, or with ``drain`` works off its backlog and ends.
-    ``state_partitions`` is frozen into the checkpoint by the first run of a job with Spark state.
+    ``state_partitions`` is frozen into the checkpoint by the first run of a job with Spark state; it
+    defaults to the session's shuffle partitions on a cluster, and to the cores on one machine.
     ``after_write`` is called between writing a batch and checkpointing it.
     """
 
@@ -66,7 +67,7 @@ def start_batches(
             options.after_write(commit)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
-    return _start(stream.sparkSession, writer, options)
+    return _start(stream.sparkSession, writer, options, stateful=output_mode != "append")
 
 
 def once_per_commit(table: VersionedTable, write: BatchWriter) -> BatchWriter:
@@ -90,20 +91,17 @@ def start_appends(stream: DataFrame, table: AppendTable, options: StreamOptions)
         levels = [table.partitioning.name]
         rows = rows.withColumn(*levels, table.partitioning.value)
     writer = rows.writeStream.format(table.format).option("path", table.folder.path)
-    return _start(stream.sparkSession, writer.partitionBy(*levels), options)
-
-
-def _start(spark: SparkSession, writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
-    defaults = dict(_STATE_DEFAULTS)
-    if on_one_machine(spark):
-        # Spark's 200 partitions would make a few cores commit 200 state stores on every trigger.
-        defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
-    settings = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
-    if options.state_partitions:
-        settings["spark.sql.shuffle.partitions"] = options.state_partitions
-    if options.drain:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=interval_text(options.interval))
+    return _start(stream.sparkSession, writer.partitionBy(*levels), options, stateful=True)
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, options: StreamOptions, stateful: bool) -> StreamingQuery:
+    settings = {}
+    if stateful:
+        settings = {key: value for key, value in _STATE_DEFAULTS.items() if not spark.conf.get(key, None)}
+        # Every state partition is committed on every trigger, which one machine can only do core by core.
+        cores = spark.sparkContext.defaultParallelism if on_one_machine(spark) else None
+        if partitions := options.state_partitions or cores:
+            settings["spark.sql.shuffle.partitions"] = partitions
+    trigger = {"availableNow": True} if options.drain else {"processingTime": interval_text(options.interval)}
     with configured(spark, settings):
-        return writer.option("checkpointLocation", options.checkpoint.path).start()
+        return writer.trigger(**trigger).option("checkpointLocation", options.checkpoint.path).start()

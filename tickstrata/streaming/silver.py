@@ -51,11 +51,11 @@ def start_silver(
         state = recent.read()
         rows = batch.union(state.select(*SILVER.names))
         with cached(_watermarks(rows, state, delay), measured=True) as watermarks:
-            judged = batch.join(watermarks, clean.ARRIVAL_KEY, "left")
-            on_time = clean.first_arrivals(judged.filter(~late))
+            screened = batch.join(watermarks, clean.ARRIVAL_KEY, "left")
+            on_time = clean.first_arrivals(screened.filter(~late))
             silver.append(on_time.join(state, TICK.names, "left_anti"), commit)
             if late_ticks:
-                _capture_late(judged.filter(late), silver, late_ticks, commit)
+                _capture_late(screened.filter(late), silver, late_ticks, commit)
             recent.replace(_still_open(rows, watermarks), commit)
 
     valid = clean.valid_ticks(bronze, finite_only).select(*SILVER.names)
