@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
         # A zone with a half-hour offset and daylight saving exposes any reliance on local time.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("tests", "local[*]", settings)
+    session = build_session("tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

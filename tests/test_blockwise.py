@@ -16,10 +16,12 @@ from tickstrata.operators.benchmark import busiest_topic
 from tickstrata.operators.bursts import Pieces
 from tickstrata.operators.cusum import cusum_events
 from tickstrata.operators.medians import lower_medians
+from tickstrata.operators.outliers import price_outliers
 from tickstrata.operators.peers import correlated_peers
 from tickstrata.operators.shaping import join_lookup
 from tickstrata.operators.spans import merge_spans
-from tickstrata.plans.inputs import read_sound_windows
+from tickstrata.plans.inputs import read_bronze, read_sound_windows
+from tickstrata.plans.ticks_sql import PRICE_OUTLIERS
 from tickstrata.plans.windows_sql import CORRELATED_PEERS, CUSUM_EVENTS
 from tickstrata.schemas import BRONZE, DOUBLE, LONG, SERIES, STRING, TIMESTAMP, schema
 from tickstrata.session import configured
@@ -99,6 +101,11 @@ def test_medians_are_exact(spark, dice):
     assert_same_rows(found, wanted, tolerance=0)
 
 
+def test_outliers_are_the_same_in_hours_too_crowded_to_sort(spark, awkward_dir):
+    found = price_outliers(read_bronze(spark, awkward_dir), rows_per_task=33)
+    assert_matches_sql(found, PRICE_OUTLIERS, awkward_dir)
+
+
 def test_a_hot_key_is_spread_when_its_lookup_is_not_broadcast(spark):
     rows = spark.range(30_000).withColumn("key", F.when(F.col("id") < 29_000, 0).otherwise(F.col("id")))
     lookup = spark.range(29_500).toDF("key")

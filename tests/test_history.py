@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_same_rows, at, frame, rows_of, write_data_dir
@@ -117,6 +118,21 @@ def test_bad_downloads_are_quarantined_with_a_reason(spark, folder):
     )
 
 
+def test_tasks_that_die_midway_land_every_file_once(spark, folder):
+    def die_on_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("executor lost")
+            yield batch
+
+    rows = [(number, "a", "x.csv", None, candles(1, number).encode()) for number in range(10)]
+    downloads = frame(spark, rows, schemas.HISTORY_DOWNLOAD).coalesce(2)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1}):
+        manifest = land_downloads(downloads.mapInArrow(die_on_first_attempt, downloads.schema), folder / "files")
+    ticks, _ = backfill.read_history_folder(FetchedFiles(folder / "files"), manifest, folder / "quarantine")
+    assert_same_rows(ticks.select("download_id"), zip(range(10)))
+
+
 def test_backfill_reports_what_it_sent_and_skipped(spark, folder, caplog):
     files, lines = deliveries(spark, candles(1, *range(25)), "time,open,qty\n1,1,1", name="x.csv.gz")
     manifest = land_lines(files, lines, folder / "files", lines_per_file=10)

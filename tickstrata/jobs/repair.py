@@ -26,7 +26,8 @@ def recovered_ticks(bronze: AppendTable) -> DataFrame:
 def replay_dead_letters(dead_letters: AppendTable, bronze: AppendTable) -> None:
     """Add to bronze the dead letters that can be repaired and that no earlier replay added.
 
-    The dead-letter table is never changed; ``still_quarantined`` shows what remains unsolved.
+    The dead-letter table is never changed; ``still_quarantined`` shows what remains unsolved. The ticks
+    arrive now, so a running silver job drops old ones as late; ``rebuild_silver`` includes them.
     """
     repairable = dead_letters.read().filter(~F.col("reason").isin("empty", "malformed"))
     ticks = stamp_ingest(require_fields(repair_ticks(repairable)))

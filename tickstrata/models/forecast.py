@@ -5,13 +5,14 @@ fifths of each topic's windows are for training and the rest are held out.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.base import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickstrata.functions.numbers import quotient
@@ -30,7 +31,7 @@ _WINDOWS_PER_BLOCK = 4096
 _MAX_LOG_VOLUME = 709.0
 
 
-def _with_history(series: DataFrame, columns) -> DataFrame:
+def _with_history(series: DataFrame, columns: Callable[[WindowSpec], dict[str, Column]]) -> DataFrame:
     """Add ``held_out``, and window columns over the topic's last windows, whatever gaps they span."""
     numbered = with_window_numbers(series)
     held_out = F.col("seq_no") > quotient(4 * F.col("seq_count") + 4, 5)
@@ -44,11 +45,18 @@ def _with_history(series: DataFrame, columns) -> DataFrame:
     )
 
 
+def _trailing_mean(value: Column, count: int, window: WindowSpec) -> Column:
+    """The mean over up to ``count`` earlier windows. A sliding frame would add them up anew each time."""
+    total = F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    forgotten = F.coalesce(F.lag(total, count).over(window), F.lit(0.0))
+    return F.try_divide(total - forgotten, F.least(F.col("seq_no") - 1, F.lit(count)))
+
+
 def volume_features(series: DataFrame) -> DataFrame:
     """Per window, its log volume as ``label``, recent log volumes, and the time of day."""
 
     def features(window: WindowSpec) -> dict[str, Column]:
-        means = {n: F.avg("label").over(window.rowsBetween(-n, -1)) for n in (5, 15, _MEMORY)}
+        means = {n: _trailing_mean(F.col("label"), n, window) for n in (5, 15, _MEMORY)}
         lasts = {n: F.coalesce(F.lag("label", n).over(window), means[5]) for n in (1, 2, 3)}
         angle = F.pmod(minute_no(), F.lit(DAY // MINUTE)) * (2 * math.pi * (MINUTE / DAY))
         return {
@@ -67,7 +75,7 @@ def direction_features(series: DataFrame) -> DataFrame:
     def features(window: WindowSpec) -> dict[str, Column]:
         before = F.lag("avg_price").over(window)
         move = F.log(F.col("avg_price") / before)
-        usual = F.avg(F.abs(move)).over(window.rowsBetween(-_MEMORY, -1))
+        usual = _trailing_mean(F.abs(move), _MEMORY, window)
         earlier = {n: F.lag(move, n).over(window) for n in (1, 2, 3)}
         adjacent = (F.lag(minute_no()).over(window) == minute_no() - 1).cast("double")
         values = {

@@ -7,14 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstrata.functions.numbers import is_finite
-from tickstrata.functions.times import HOUR, MINUTE, micros, micros_between, shift, slot, utc_date
+from tickstrata.functions.times import MINUTE, micros, micros_between, shift, slot, utc_date
 from tickstrata.operators import clean
 from tickstrata.operators.aggregate import WINDOW_KEY, summed
 from tickstrata.operators.ingest import broker_batch, screen_messages, stamp_ingest
-from tickstrata.operators.medians import lower_medians
 from tickstrata.operators.ordered import running_max
 from tickstrata.operators.series import minute_no, with_earlier_windows
-from tickstrata.operators.shaping import join_lookup
 from tickstrata.operators.spans import merge_spans
 from tickstrata.schemas import TICK
 from tickstrata.sources.storage import materialize
@@ -151,34 +149,6 @@ def stale_runs(series: DataFrame, min_minutes: int = 5) -> DataFrame:
     )
 
 
-def price_outliers(bronze: DataFrame, factor: float = 10.0, min_ticks: int = 10) -> DataFrame:
-    """The clean ticks more than ``factor`` median absolute deviations from their hour's median price.
-
-    Both medians are exact, and are taken from the count of ticks at each price.
-    """
-    hour = ["topic", "hour"]
-    rows = clean.valid_ticks(bronze, finite_only=True).select(*TICK.names, slot("event_time", HOUR).alias("hour"))
-    prices = materialize(rows.distinct().groupBy(*hour, "price").count(), "hourly_prices")
-    centres = (
-        lower_medians(prices, hour, "price")
-        .filter(F.col("size") >= min_ticks)
-        .select(*hour, F.col("median").alias("median_price"))
-    )
-    deviation = F.abs(F.col("price") - F.col("median_price"))
-    centred = join_lookup(prices, materialize(centres, "hourly_medians"), hour, ["price"])
-    limits = (
-        lower_medians(centred.withColumn("deviation", deviation), [*hour, "median_price"], "deviation", band_width=0.05)
-        .filter(F.col("median") > 0)
-        .select(*hour, "median_price", F.col("median").alias("mad"))
-    )
-    return (
-        join_lookup(rows, materialize(limits, "hourly_limits"), hour, ["event_time", "price"])
-        .filter(deviation > factor * F.col("mad"))
-        .select(*TICK.names, "median_price", "mad")
-        .distinct()
-    )
-
-
 def reconcile_with_history(series: DataFrame, candles: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """Per topic and day, how far gold and delivered candles cover the same minutes and agree."""
     delivered = candles.select("topic", F.col("minute_start").alias("window_start"), "price", "volume")

@@ -6,7 +6,7 @@ The operators that do such work take bronze, because they size their pieces on i
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstrata.functions.numbers import floor_quotient, quotient, sum_where
@@ -14,13 +14,11 @@ from tickstrata.functions.times import DAY, HOUR, MINUTE, micros, slot, slot_sta
 from tickstrata.operators.aggregate import WINDOW_KEY, window_start
 from tickstrata.operators.bursts import Pieces
 from tickstrata.operators.clean import clean_ticks
-from tickstrata.operators.ordered import previous_row, running_max, running_sum, with_preceding
-from tickstrata.sources.storage import materialize
+from tickstrata.operators.ordered import running_sum, with_preceding
 
 QUOTE_LIFETIME = 10 * MINUTE
 BARS_PER_DAY = 50
 BAND_RATIO = 1.001
-FLOW_WINDOW = 5 * MINUTE
 
 _INSTANT = ("topic", "event_time")
 
@@ -154,59 +152,3 @@ def volume_profile(ticks: DataFrame, ratio: float = BAND_RATIO) -> DataFrame:
         "total_volume",
         F.try_divide("total_volume", day_volume).alias("volume_share"),
     )
-
-
-def order_flow(bronze: DataFrame, size: timedelta = FLOW_WINDOW) -> DataFrame:
-    """Split each window's volume into buys and sells by the direction of the last price change.
-
-    Inside a window, every trade from its first price change on has a known side. The trades before
-    that share one side, which is settled between the windows' summaries.
-    """
-    summaries = materialize(_flow_summaries(bronze, size), "order_flow")
-    by_day, opening = (["topic"], slot("window_start", DAY), ["first_time"]), F.col("opening_side")
-    opened = with_preceding(summaries, *by_day, before=previous_row("first_time", "last_price")).withColumn(
-        "opening_side", _direction(F.col("before.last_price"), F.col("first_price"))
-    )
-    closing = F.coalesce("last_side", opening)
-    change = F.when(closing.isNotNull(), F.struct("first_time", closing.alias("side")))
-    side = F.coalesce(opening, F.col("last_change.side"))
-    bought = F.sum("bought") + sum_where(side == 1, "opening_volume")
-    sold = F.sum("sold") + sum_where(side == -1, "opening_volume")
-    return (
-        with_preceding(opened, *by_day, last_change=running_max(change))
-        .groupBy(*WINDOW_KEY)
-        .agg(
-            bought.alias("buy_volume"),
-            sold.alias("sell_volume"),
-            sum_where(side.isNull(), "opening_volume").alias("unsigned_volume"),
-            F.try_divide(bought, bought + sold).alias("buy_share"),
-        )
-    )
-
-
-def _direction(before: Column, after: Column) -> Column:
-    return F.when(after > before, 1).when(after < before, -1)
-
-
-def _flow_summaries(bronze: DataFrame, size: timedelta) -> DataFrame:
-    """Per window, or piece of one, the volume whose side it settles itself and the volume that it can't."""
-    trades = clean_ticks(bronze).groupBy(*_INSTANT).agg(F.max("price").alias("price"), F.sum("volume").alias("volume"))
-    block, side = [*WINDOW_KEY, "piece"], F.col("side")
-    in_order = Window.partitionBy(*block).orderBy("event_time")
-    return (
-        Pieces(bronze, _INSTANT)
-        .assign(trades)
-        .select("*", window_start(size))
-        .withColumn("change", _direction(F.lag("price").over(in_order), F.col("price")))
-        .withColumn("side", F.last("change", ignorenulls=True).over(in_order))
-        .groupBy(*block)
-        .agg(
-            F.min("event_time").alias("first_time"),
-            F.min_by("price", "event_time").alias("first_price"),
-            F.max_by("price", "event_time").alias("last_price"),
-            F.max_by(side, "event_time").alias("last_side"),
-            sum_where(side == 1, "volume").alias("bought"),
-            sum_where(side == -1, "volume").alias("sold"),
-            sum_where(side.isNull(), "volume").alias("opening_volume"),
-        )
-    )

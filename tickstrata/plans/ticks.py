@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickstrata.operators import benchmark, quality, sketches, trading
+from tickstrata.operators import benchmark, outliers, sketches, trading
+from tickstrata.operators.order_flow import order_flow
 from tickstrata.plans.inputs import read_bronze, read_clean_ticks
 from tickstrata.sources.storage import work_folder
 from tickstrata.sources.tables import VersionedTable
@@ -35,7 +36,7 @@ def volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buying and selling pressure in five-minute windows."""
-    return trading.order_flow(read_bronze(spark, data_dir))
+    return order_flow(read_bronze(spark, data_dir))
 
 
 def asof_benchmark_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def asof_benchmark_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad prints that pass silver's checks but would distort a mean."""
-    return quality.price_outliers(read_bronze(spark, data_dir))
+    return outliers.price_outliers(read_bronze(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
