@@ -1,6 +1,7 @@
 """Reading gold for the dashboard, and the command line from end to end."""
 
 import gzip
+import json
 from datetime import date
 
 import pytest
@@ -88,10 +89,22 @@ def test_from_csv_files_to_the_dashboard(spark, tmp_path, run):
     assert run("publish --base ~/lake --messages ~/outbox") == (0, "Sent 3 messages\n")
 
 
-def test_json_lines_can_be_streamed(tmp_path, run):
-    (tmp_path / "ticks.jsonl").write_text('{"timestamp": 1704067200000, "price": 42.5, "volume": 2}\nnot json\n')
-    run("stream --base ~/lake --messages ~/ticks.jsonl --text-topic a --drain --window 1h")
-    assert "42.5" in run("serve price --gold ~/lake/gold")[1]
+def test_json_lines_go_through_all_layers_and_late_ticks_can_follow(spark, tmp_path, run):
+    def deliver(name, *ticks):
+        lines = [json.dumps(dict(zip(("timestamp", "price", "volume"), tick))) for tick in ticks]
+        (tmp_path / "inbox" / name).write_text("\n".join([*lines, "not json"]))
+        run("stream --base ~/lake --messages ~/inbox --text-topic a --drain --keep-late-ticks")
+        return read_gold(spark, f"{tmp_path}/lake/gold").drop("topic")
+
+    (tmp_path / "inbox").mkdir()
+    repeated, respelled = [(1704067200000, 100, 2)] * 2, ("2024-01-01 00:00:00", 100, 2)
+    unusable = [("1704067201", 0, 1), ("1704067202", 50, -1), ("1704067203", "1.5", 1)]
+    deliver("1.json", *repeated, respelled, ("1704067259", 130, 0), *unusable, ("2024-01-01 01:00", 200, 5))
+    assert_same_rows(deliver("2.json", ("1704067230", 150, 1)), [(at(0), 110, 4), (at(60), 200, 5)])
+    for _ in range(2):
+        run("admit-late-ticks --base ~/lake")
+    assert_same_rows(deliver("3.json"), [(at(0), 120, 5), (at(60), 200, 5)])
+    assert "v0000000001" in run("superseded --table ~/lake/gold --keep 0")[1]
 
 
 def test_a_paced_replay_keeps_ticks_that_are_hours_apart(spark, tmp_path, run):

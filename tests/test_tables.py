@@ -10,7 +10,10 @@ from tests.support import assert_same_rows, at, frame, rows_of, tick
 from tickstrata.jobs import compaction
 from tickstrata.jobs.compaction import CompactedTicks, CompactionError
 from tickstrata.jobs.repair import rebuild_silver
-from tickstrata.schemas import BRONZE, TICK
+from tickstrata.operators.aggregate import window_stats
+from tickstrata.operators.serve import flatten_window
+from tickstrata.schemas import BRONZE, GOLD, SERIES, TICK
+from tickstrata.sources.datasets import read_gold
 from tickstrata.sources.delta import DeltaTable
 from tickstrata.sources.storage import azure_key_settings, join_path, materialize
 from tickstrata.sources.tables import AppendTable, Commit, VersionedTable, by_date
@@ -91,9 +94,17 @@ def test_a_writer_retires_only_its_own_unused_versions(spark, folder):
     for minute in (DAY, 1, 2, 3, 4):
         table.merge(ticks(spark, minute), lambda _, new: new)
     assert [int(name[1:11]) for name in table.versions()] == [1, 2, 5, 6]
+    assert table.superseded() == table.versions()[:1]
     assert_same_rows(table.read(), [tick(4), tick(DAY)])
 
 
+def test_a_replacement_may_bring_another_schema(spark, folder):
+    windows = window_stats(ticks(spark, 1))
+    VersionedTable(folder, GOLD).replace(windows)
+    VersionedTable(folder, SERIES).replace(flatten_window(windows).withColumn("avg_price", F.lit(7.0)))
+    assert rows_of(read_gold(spark, folder.path)) == [("a", at(1), 7, 1)]
+
+
 def test_compaction_keeps_every_row_and_later_commits(spark, folder):
     table, rows = AppendTable(folder, BRONZE), []
     compacted = CompactedTicks(table)

@@ -24,7 +24,7 @@ from tickstrata.operators.clean import valid_ticks
 from tickstrata.operators.history import REPLAY_SLICE_ROWS
 from tickstrata.operators.ingest import TRIGGER_INTERVAL, require_fields, with_event_time
 from tickstrata.plans import bronze, gold, history, models, monitors, silver, ticks, windows
-from tickstrata.schemas import LONG, PREFERRED_NAMES
+from tickstrata.schemas import GOLD, LONG, PREFERRED_NAMES
 from tickstrata.session import build_session
 from tickstrata.sources.csv_files import FetchedFiles, LineFiles
 from tickstrata.sources.datasets import read_gold, read_history
@@ -32,6 +32,7 @@ from tickstrata.sources.kafka import KafkaSink, KafkaSource, Security
 from tickstrata.sources.landing import folder_manifest
 from tickstrata.sources.messages import FileSource, MessageFolder
 from tickstrata.sources.storage import Folder, azure_key_settings, work_folder
+from tickstrata.sources.tables import VersionedTable
 from tickstrata.streaming.medallion import GOLD_MODES, LAYERS, TABLE_FORMATS, WATERMARKS, Medallion
 from tickstrata.streaming.monitors import VIEWS
 
@@ -132,6 +133,19 @@ def replay_dead_letters(spark: SparkSession, args: Namespace) -> None:
     print(f"{repair.still_quarantined(deployment.dead_letters).count()} messages stay quarantined")
 
 
+def admit_late_ticks(spark: SparkSession, args: Namespace) -> None:
+    """Add the kept late ticks to silver after all; its gold job then corrects their windows."""
+    deployment = _deployment(spark, args)
+    repair.admit_late_ticks(deployment.late_ticks, deployment.silver)
+
+
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print a table's version folders that no reader needs any more, for the storage's clean-up."""
+    table = VersionedTable(Folder(spark, args.table), GOLD, keep=args.keep)
+    for version in table.superseded():
+        print((table.folder / version).path)
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite bronze's small files into large ones by event date, for batch readers."""
     CompactedTicks(_deployment(spark, args).bronze).compact(args.target_file_bytes)
@@ -307,6 +321,10 @@ def build_parser() -> ArgumentParser:
     add = command("fill-gold", fill_gold, _data_options, _target_options)
     add("--gold", required=True, help="gold table to copy")
     command("replay-dead-letters", replay_dead_letters, _table_options)
+    command("admit-late-ticks", admit_late_ticks, _table_options)
+    add = command("superseded", superseded)
+    add("--table", required=True, help="folder of a versioned table, such as gold")
+    add("--keep", type=int, default=1, help="recent changes whose readers may still be running")
     add = command("compact", compact, _table_options)
     add("--target-file-bytes", type=int, default=TARGET_FILE_BYTES)
     command("rebuild-silver", rebuild_silver, _table_options, _target_options)

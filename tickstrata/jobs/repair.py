@@ -49,6 +49,11 @@ def _recoveries(bronze: AppendTable) -> list[Commit]:
     return [commit for commit in bronze.commits() if commit.writer == _RECOVERY]
 
 
+def admit_late_ticks(late_ticks: AppendTable, silver: AppendTable) -> None:
+    """Insert the ticks that the watermark dropped, unless an earlier run did."""
+    silver.insert_missing(late_ticks.read(), schemas.TICK.names, Commit.fresh("late"))
+
+
 def rebuild_silver(bronze: DataFrame, target: Folder) -> VersionedTable:
     """Replace the table at ``target`` with all finite, valid ticks of bronze, late ones included."""
     valid = valid_ticks(schemas.require_schema(bronze, schemas.BRONZE), finite_only=True)

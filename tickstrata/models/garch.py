@@ -38,7 +38,10 @@ _MAX_STEPS = 60
 _MIN_GAIN = 1e-4
 # A state is the variance and its derivatives by omega, alpha and beta.
 _FIRST_STATE = np.array([1.0, 0.0, 0.0, 0.0])
-_FIT = "topic string, point array<double>, fit double, last double, trials array<double>"
+# Where a score keeps its parts; the information is Fisher's, as a flattened 3 x 3 matrix.
+_LIKELIHOOD, _GRADIENT, _INFORMATION, _NEXT_VARIANCE = 0, slice(1, 4), slice(4, 13), 13
+# A search in progress: the best point so far, and the points to try next, or null when it is done.
+_FIT = "topic string, point array<double>, likelihood double, variance double, trials array<double>"
 
 
 def fit_garch(
@@ -79,14 +82,14 @@ def fit_garch(
         (F.exp(F.col("point")[0]) * mean).alias("omega"),
         alpha.alias("alpha"),
         (F.col("point")[2] * (1 - alpha)).alias("beta"),
-        (F.col("fit") - count * F.log(2 * math.pi * mean) / 2).alias("log_likelihood"),
-        (F.col("last") * mean).alias("next_variance"),
+        (F.col("likelihood") - count * F.log(2 * math.pi * mean) / 2).alias("log_likelihood"),
+        (F.col("variance") * mean).alias("next_variance"),
     )
 
 
 def _fit_in_task(blocks: pd.DataFrame) -> pd.DataFrame:
     squares = np.concatenate(list(blocks.sort_values("block").squares)) / blocks.mean_square[0]
-    fit = {"topic": blocks.topic[0], "fit": -np.inf, "trials": _starting_points()}
+    fit = {"topic": blocks.topic[0], "likelihood": -np.inf, "trials": _starting_points()}
     for _ in range(_MAX_STEPS):
         scores = [_score(squares, point, _FIRST_STATE) for point in _points(fit["trials"])]
         fit = _advance(fit, np.array(scores))
@@ -95,34 +98,32 @@ def _fit_in_task(blocks: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([fit])
 
 
-def _fit_across_blocks(blocks: DataFrame, topics: DataFrame) -> DataFrame:
-    @F.pandas_udf("array<double>")
-    def summarise(rows: pd.DataFrame) -> pd.Series:
-        """For each trial, the state in which a block would end if it started from zero."""
-        return pd.Series(
-            np.concatenate(
-                [_states(row.squares / row.mean_square, p, np.zeros(4))[:, -1] for p in _points(row.trials)]
-            )
-            for row in rows.itertuples()
-        )
+def _block_ends(blocks: pd.DataFrame) -> pd.Series:
+    """For each block and trial, the state in which the block would end if it started from zero."""
 
-    @F.pandas_udf("array<double>")
-    def score(rows: pd.DataFrame) -> pd.Series:
-        return pd.Series(
-            np.concatenate(
-                [
-                    _score(row.squares / row.mean_square, point, start)
-                    for point, start in zip(_points(row.trials), row.starts.reshape(-1, 4))
-                ]
-            )
-            for row in rows.itertuples()
-        )
+    def ends(squares: np.ndarray, trials: np.ndarray) -> np.ndarray:
+        return np.ravel([_states(squares, point, np.zeros(4))[:, -1] for point in _points(trials)])
+
+    return pd.Series([ends(row.squares / row.mean_square, row.trials) for row in blocks.itertuples()])
+
+
+def _block_scores(blocks: pd.DataFrame) -> pd.Series:
+    """For each block and trial, the block's ``_score`` from its true starting state."""
 
+    def scores(squares: np.ndarray, trials: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return np.ravel([_score(squares, *trial) for trial in zip(_points(trials), starts.reshape(-1, 4))])
+
+    return pd.Series([scores(row.squares / row.mean_square, row.trials, row.starts) for row in blocks.itertuples()])
+
+
+def _fit_across_blocks(blocks: DataFrame, topics: DataFrame) -> DataFrame:
+    """Take the steps of ``_fit_in_task`` for all long topics at once, one Spark job per step."""
+    summarise, score = (F.pandas_udf(function, "array<double>") for function in (_block_ends, _block_scores))
     fits = topics.select(
         "topic",
         F.lit(None).cast("array<double>").alias("point"),
-        F.lit(-math.inf).alias("fit"),
-        F.lit(1.0).alias("last"),
+        F.lit(-math.inf).alias("likelihood"),
+        F.lit(1.0).alias("variance"),
         F.lit(_starting_points().tolist()).alias("trials"),
     )
     inputs = ("squares", "mean_square", "trials")
@@ -163,7 +164,7 @@ def _advance_on_blocks(scored: pd.DataFrame) -> pd.DataFrame:
     scored = scored.sort_values("block")
     fit = scored.drop(columns=["block", "scores"]).iloc[0].to_dict()
     scores = np.stack(list(scored.scores)).reshape(len(scored), len(_points(fit["trials"])), -1)
-    totals = np.column_stack([scores[:, :, :-1].sum(axis=0), scores[-1, :, -1]])
+    totals = np.column_stack([scores[:, :, :_NEXT_VARIANCE].sum(axis=0), scores[-1, :, _NEXT_VARIANCE]])
     return pd.DataFrame([_advance(fit, totals)])
 
 
@@ -202,8 +203,7 @@ def _states(squares: np.ndarray, point: np.ndarray, start: np.ndarray) -> np.nda
 
 
 def _score(squares: np.ndarray, point: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """The log-likelihood, its gradient and the Fisher information, which add up over blocks,
-    followed by the variance after the last return."""
+    """Rate a point on some returns. All but the ``_NEXT_VARIANCE`` add up over consecutive blocks."""
     states = _states(squares, point, start)
     variance = states[0, :-1]
     slopes, surprise = states[1:, :-1] / variance, squares / variance
@@ -214,21 +214,24 @@ def _score(squares: np.ndarray, point: np.ndarray, start: np.ndarray) -> np.ndar
 
 def _advance(fit: dict, scores: np.ndarray) -> dict:
     """Move to the best trial and propose the next ones, or none once the gain has died down."""
-    best = int(np.argmax(scores[:, 0]))
+    best = int(np.argmax(scores[:, _LIKELIHOOD]))
     point, score = _points(fit["trials"])[best], scores[best]
-    gain = score[0] - fit["fit"]
+    gain = score[_LIKELIHOOD] - fit["likelihood"]
     if gain <= 0:
         return fit | {"trials": None}
-    moved = fit | {"point": point, "fit": score[0], "last": score[-1], "trials": None}
-    if gain < _MIN_GAIN:
-        return moved
-    chain = np.array([[math.exp(point[0]), 0, 0], [0, 1, 0], [0, -point[2], 1 - point[1]]])
-    gradient, information = chain.T @ score[1:4], chain.T @ score[4:13].reshape(3, 3) @ chain
+    trials = _next_trials(point, score) if gain >= _MIN_GAIN else None
+    return fit | {"point": point, "likelihood": score[_LIKELIHOOD], "variance": score[_NEXT_VARIANCE], "trials": trials}
+
+
+def _next_trials(point: np.ndarray, score: np.ndarray) -> np.ndarray:
+    """Points at several distances along the scoring step, kept inside the box."""
+    jacobian = np.array([[math.exp(point[0]), 0, 0], [0, 1, 0], [0, -point[2], 1 - point[1]]])
+    gradient = jacobian.T @ score[_GRADIENT]
+    information = jacobian.T @ score[_INFORMATION].reshape(3, 3) @ jacobian
     # Coordinates that press against the box are held, and the step is solved again for the others.
     free, step = np.ones(3, bool), gradient
     for _ in range(3):
         free &= ~(((point <= _LOWEST) & (step < 0)) | ((point >= _HIGHEST) & (step > 0)))
         step = np.linalg.pinv(information * np.outer(free, free)) @ (gradient * free)
     step /= max(1.0, np.abs(step).max())
-    trials = np.clip(point + np.outer(_STEP_LENGTHS, step), _LOWEST, _HIGHEST)
-    return moved | {"trials": trials.ravel()}
+    return np.clip(point + np.outer(_STEP_LENGTHS, step), _LOWEST, _HIGHEST).ravel()

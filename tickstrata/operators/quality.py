@@ -13,6 +13,7 @@ from tickstrata.operators.aggregate import WINDOW_KEY, summed
 from tickstrata.operators.ingest import broker_batch, screen_messages, stamp_ingest
 from tickstrata.operators.ordered import running_max
 from tickstrata.operators.series import minute_no, with_earlier_windows
+from tickstrata.operators.shaping import join_lookup
 from tickstrata.operators.spans import merge_spans
 from tickstrata.schemas import TICK
 from tickstrata.sources.storage import materialize
@@ -127,6 +128,14 @@ def feed_gaps(series: DataFrame) -> DataFrame:
     )
 
 
+def unfilled_gaps(series: DataFrame, candles: DataFrame) -> DataFrame:
+    """The parts of a topic's outages for which no candle has been delivered either."""
+    extents = series.groupBy("topic").agg(F.min("window_start").alias("first"), F.max("window_start").alias("last"))
+    covered = series.select(*WINDOW_KEY).union(candles.select("topic", "minute_start"))
+    inside = (F.col("gap_start") > F.col("first")) & (F.col("gap_end") <= F.col("last"))
+    return join_lookup(feed_gaps(covered), extents, ["topic"], ["gap_start"]).filter(inside).drop("first", "last")
+
+
 def stale_runs(series: DataFrame, min_minutes: int = 5) -> DataFrame:
     """The stretches of consecutive minutes in which a topic's price doesn't move at all."""
     minutes = series.select(

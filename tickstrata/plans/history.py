@@ -106,3 +106,9 @@ def history_live_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, how gold from the live feed compares with the delivered candles."""
     candles = history.history_candles(*read_history(spark, data_dir))
     return quality.reconcile_with_history(read_sound_windows(spark, data_dir), candles)
+
+
+def history_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of minutes to order from the history vendor, which neither gold nor a delivery has."""
+    candles = history.history_candles(*read_history(spark, data_dir))
+    return quality.unfilled_gaps(read_windows(spark, data_dir), candles)

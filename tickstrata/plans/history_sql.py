@@ -92,3 +92,8 @@ SELECT topic, window_start::DATE AS trade_date, count(price + avg_price) AS both
     sum(volume) FILTER (avg_price IS NOT NULL) AS history_volume
 FROM series FULL JOIN (SELECT *, minute_start AS window_start FROM candles) USING (topic, window_start)
 GROUP BY ALL"""
+
+HISTORY_REQUESTS = f"""
+SELECT topic, lag(window_start) OVER (PARTITION BY topic ORDER BY window_start) + INTERVAL 1 MINUTE AS gap_start,
+    window_start AS gap_end, date_diff('minute', gap_start, gap_end) AS missing_minutes
+FROM ({GOLD_FILL_FROM_HISTORY}) QUALIFY gap_start < gap_end"""

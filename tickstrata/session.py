@@ -7,7 +7,10 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark would list a table with one task per commit folder, and a day of triggers leaves 8,640.
+LISTING_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
 SESSION_DEFAULTS = {
+    **LISTING_DEFAULTS,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column makes building a micro-batch's plan slow.

@@ -187,6 +187,13 @@ class VersionedTable(_ParquetTable):
     def has(self, commit: Commit) -> bool:
         return any(self._VERSION.match(name)["commit"] == str(commit) for name in self.versions())
 
+    def superseded(self) -> list[str]:
+        """The versions that have been out of use for at least ``keep`` changes."""
+        versions = self.versions()
+        settled = versions[: max(0, len(versions) - self.keep)]
+        in_use = set(self._holders(settled).values())
+        return [version for version in settled[:-1] if version not in in_use]
+
     def partitions(self) -> set[str]:
         """The values of the partitions that were ever written and not replaced as a whole."""
         return {name.partition("=")[2] for name in self._holders(self.versions())}
@@ -269,10 +276,6 @@ class VersionedTable(_ParquetTable):
 
     def _retire_versions(self, name: str, written: OwnFolder) -> None:
         self._written[name] = written
-        if len(self._written) <= self.keep:
-            return
-        versions = self.versions()
-        settled = versions[: len(versions) - self.keep]
-        in_use = {*settled[-1:], *self._holders(settled).values()}
-        for version in self._written.keys() & set(settled) - in_use:
-            self._written.pop(version).remove()
+        if len(self._written) > self.keep:
+            for version in self._written.keys() & self.superseded():
+                self._written.pop(version).remove()

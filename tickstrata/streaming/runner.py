@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickstrata.functions.times import interval_text
 from tickstrata.operators.ingest import TRIGGER_INTERVAL
-from tickstrata.session import configured, on_one_machine
+from tickstrata.session import LISTING_DEFAULTS, configured, on_one_machine
 from tickstrata.sources.storage import Folder
 from tickstrata.sources.tables import AppendTable, Commit, VersionedTable
 
@@ -95,13 +95,12 @@ def start_appends(stream: DataFrame, table: AppendTable, options: StreamOptions)
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, options: StreamOptions, stateful: bool) -> StreamingQuery:
-    settings = {}
-    if stateful:
-        settings = {key: value for key, value in _STATE_DEFAULTS.items() if not spark.conf.get(key, None)}
-        # Every state partition is committed on every trigger, which one machine can only do core by core.
-        cores = spark.sparkContext.defaultParallelism if on_one_machine(spark) else None
-        if partitions := options.state_partitions or cores:
-            settings["spark.sql.shuffle.partitions"] = partitions
+    defaults = LISTING_DEFAULTS | (_STATE_DEFAULTS if stateful else {})
+    settings = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
+    # Every state partition is committed on every trigger, so one machine should have few of them.
+    cores = spark.sparkContext.defaultParallelism if on_one_machine(spark) else None
+    if stateful and (partitions := options.state_partitions or cores):
+        settings["spark.sql.shuffle.partitions"] = partitions
     trigger = {"availableNow": True} if options.drain else {"processingTime": interval_text(options.interval)}
     with configured(spark, settings):
         return writer.trigger(**trigger).option("checkpointLocation", options.checkpoint.path).start()
