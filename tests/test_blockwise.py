@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, at, frame, rows_of, tick
 from tickstrata.functions.numbers import floor_quotient
-from tickstrata.operators import ordered, smoothing
+from tickstrata.operators import bursts, ordered, smoothing
 from tickstrata.operators.benchmark import busiest_topic
-from tickstrata.operators.bursts import Pieces
 from tickstrata.operators.cusum import cusum_events
 from tickstrata.operators.medians import lower_medians
 from tickstrata.operators.outliers import price_outliers
 from tickstrata.operators.peers import correlated_peers
-from tickstrata.operators.shaping import join_lookup
+from tickstrata.operators.shaping import join_lookup, missing_from
 from tickstrata.operators.spans import merge_spans
 from tickstrata.plans.inputs import read_bronze, read_sound_windows
 from tickstrata.plans.ticks_sql import PRICE_OUTLIERS
@@ -115,12 +114,27 @@ def test_a_hot_key_is_spread_when_its_lookup_is_not_broadcast(spark):
     assert sum(sizes) == 29_500 and max(sizes) < 10_000
 
 
-def test_pieces_follow_the_order_and_split_a_crowded_minute(spark):
+def test_a_lookup_is_broadcast_only_under_the_threshold(spark, capsys):
+    rows, lookup = spark.range(10**6), spark.range(1000)
+    for threshold, broadcast in ((9000, True), (7000, False)):
+        with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            join_lookup(rows, lookup, ["id"], ["id"]).explain()
+        assert ("Broadcast" in capsys.readouterr().out) == broadcast
+
+
+def test_a_small_batch_is_checked_against_a_large_table(spark):
+    found = missing_from(spark.range(-2, 50), spark.range(5_000_000), ["id"])
+    assert_same_rows(found, [(-2,), (-1,)])
+
+
+def test_pieces_follow_the_order_and_split_a_crowded_minute(spark, monkeypatch):
+    monkeypatch.setattr(bursts, "PIECES_PER_CORE", 64)
+    monkeypatch.setattr(bursts, "MAX_PIECES", 64)
     rows = spark.range(900_000).withColumn("minute", F.greatest("id", F.lit(600_000)))
-    pieces = Pieces(rows, ["minute", "id"]).assign(rows).groupBy("piece").agg(F.min("id"), F.count("*"))
+    pieces = bursts.Pieces(rows, ["minute", "id"]).assign(rows).groupBy("piece").agg(F.min("id"), F.count("*"))
     _, starts, sizes = zip(*sorted(rows_of(pieces)))
     assert (*starts, 900_000) == (0, *itertools.accumulate(sizes))
-    assert max(sizes) <= 900_000 / spark.sparkContext.defaultParallelism
+    assert max(sizes) <= 900_000 / 8
 
 
 def test_the_busiest_topic_is_counted_without_its_repeats(spark):

@@ -1,10 +1,12 @@
 """Streaming jobs fed batch by batch, with restarts and crashes in between."""
 
 import json
+import os
 import time
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -86,6 +88,17 @@ def test_a_new_checkpoint_does_not_mistake_its_batches_for_old_ones(folder, brok
     assert Medallion(folder).bronze.read().count() == 2
 
 
+def test_a_file_with_an_old_date_is_not_skipped(folder, broker):
+    deployment = Medallion(folder, broker.source, drain=True)
+    broker.send(message(0))
+    deployment.run(["bronze"])
+    broker.send(message(1))
+    for path in Path(broker.log.commit_folder(Commit("producer", 1)).path).iterdir():
+        os.utime(path, (at().timestamp(),) * 2)
+    deployment.run(["bronze"])
+    assert deployment.bronze.read().count() == 2
+
+
 def test_a_hole_between_batches_can_fail_the_job(folder, broker):
     deployment = Medallion(folder, broker.source, drain=True, fail_on_data_loss=True)
     broker.send(message(7), message(8))
@@ -146,7 +159,14 @@ def test_silver_forgets_old_ticks_but_never_admits_them_again(folder):
     first = [tick(minute, arrives=minute) for minute in range(100)]
     play(folder, partial(silver.start_silver, silver=table), first, [tick(3, arrives=3)])
     assert_same_rows(table.read(), first)
-    assert StreamOptions(folder / "checkpoint").carried("recent_ticks", SILVER).read().count() <= 12
+    assert StreamOptions(folder / "checkpoint").carried("open_arrivals", SILVER).read().count() <= 12
+
+
+def test_silver_finds_a_repeat_from_a_topic_that_was_quiet_for_batches(folder):
+    table = AppendTable(folder / "silver", SILVER)
+    quiet, busy = tick(0, topic="quiet"), [tick(minute, arrives=minute) for minute in (100, 200)]
+    play(folder, partial(silver.start_silver, silver=table), [quiet], busy, [tick(0, arrives=300, topic="quiet")])
+    assert_same_rows(table.read(), [quiet, *busy])
 
 
 def test_silver_redoes_a_batch_that_died_before_saving_its_state(folder, monkeypatch):
@@ -191,14 +211,26 @@ def test_gold_snapshots_count_late_ticks_once(folder):
 def test_upserts_replace_values_and_leave_other_days_alone(spark, folder):
     stored = frame(spark, [("a", at(0), 50.0, 50.0), ("a", at(-DAY), 7.0, 7.0)], SERIES)
     table = repair.adopt_gold(stored, folder / "gold", "kept")
-    old_files = table.read({"2023-12-31"}).inputFiles()
+    day_before = table.partitions_of(stored.filter("avg_price = 7"))
+    old_files = table.read(day_before).inputFiles()
     batches = [tick(0), tick(1)], [tick(0, 3), tick(1, 5)]
     play(folder, partial(gold.start_gold_upserts, gold=table), *batches, crashing=True)
     assert_same_rows(
         table.read(),
         [("a", at(-DAY), 7, 7, "kept"), ("a", at(0), 2, 2, "updated"), ("a", at(1), 3, 2, "inserted")],
     )
-    assert table.read({"2023-12-31"}).inputFiles() == old_files
+    assert old_files and table.read(day_before).inputFiles() == old_files
+
+
+def test_upserts_can_forget_old_windows_but_not_change_their_partitions(folder):
+    hour = timedelta(hours=1)
+    table = gold.mergeable_gold(folder / "gold", hour)
+    job = partial(gold.start_gold_upserts, gold=table, forget_after=hour)
+    query = play(folder, job, [tick(0), tick(200)], [tick(0, 9), tick(200, 3)])
+    assert_same_rows(table.read().select("window_start", "avg_price"), [(at(0), 1), (at(200), 2)])
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    with pytest.raises(StreamingQueryException, match="is partitioned by"):
+        play(folder, partial(job, gold=gold.mergeable_gold(table.folder)), [tick(201)])
 
 
 def test_closed_windows_are_appended_once_and_leave_the_state(folder):

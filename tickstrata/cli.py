@@ -256,6 +256,8 @@ def _stream_options(parser: ArgumentParser) -> None:
     add = parser.add_argument_group("gold").add_argument
     add("--gold-mode", choices=GOLD_MODES)
     add("--window", type=duration, help="window size (default: 1m)")
+    add("--partition-span", type=duration, help="upserts: the unit of rewriting (default: 1d)")
+    add("--forget-after", type=duration, help="upserts: ignore older ticks, and so bound the state")
 
 
 def _sink_options(parser: ArgumentParser) -> None:

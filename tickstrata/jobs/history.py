@@ -1,5 +1,7 @@
 """Loading delivered history into stored tables in batch, where no tick is ever late."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tickstrata.operators.ingest import stamp_ingest
 from tickstrata.operators.shaping import join_lookup
 from tickstrata.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema
 from tickstrata.sources.storage import Folder
-from tickstrata.sources.tables import AppendTable, Commit, VersionedTable, by_date
+from tickstrata.sources.tables import AppendTable, Commit, VersionedTable, by_period
 
 CANDLE = schema(
     topic=STRING,
@@ -95,9 +97,8 @@ class CandleStore:
     stops in between, the next load finishes it, so no file is skipped or counted twice.
     """
 
-    def __init__(self, base: Folder, partition_days: int = 182):
-        periods = by_date("minute_start", "period_start", partition_days)
-        self.candles = VersionedTable(base / "candles", CANDLE, periods)
+    def __init__(self, base: Folder, partition_span: timedelta = timedelta(weeks=26)):
+        self.candles = VersionedTable(base / "candles", CANDLE, by_period("minute_start", partition_span))
         self.loaded_files = AppendTable(base / "loaded_files", schemas.HISTORY_FILE)
 
     def load(self, files: DataFrame, lines: DataFrame) -> None:

@@ -1,10 +1,12 @@
-"""Helpers that keep plans cheap: parse once, and join on keys that may be hot."""
+"""Helpers that keep plans cheap: parse once, and join sides of very different sizes."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickstrata.session import fits_broadcast
+
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that later filters will test.
@@ -26,10 +28,26 @@ def join_lookup(
 ) -> DataFrame:
     """Join many rows to a lookup with one row per key, when one key may hold most of the rows.
 
-    Spark broadcasts the lookup while its size is under the session's threshold. Beyond that, each
-    key's rows are spread over ``ways`` tasks by a hash of ``spread_by``, and adaptive execution
-    splits them further where needed. The hash is deterministic, so retried tasks agree.
+    The lookup is broadcast while its size is under the session's threshold. Beyond that, each key's
+    rows are spread over ``ways`` tasks by a hash of ``spread_by``, and adaptive execution splits
+    them further where needed. The hash is deterministic, so retried tasks agree.
     """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(ways)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
+    # Unlike an explode, an unpivot is known to multiply the size, so the copies are not underestimated.
+    salts = [F.lit(way).alias(f"_way_{way}") for way in range(ways)]
+    copies = lookup.unpivot(lookup.columns, salts, "_way", "_salt").drop("_way")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def missing_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is not among the stored ones.
+
+    An anti join can only broadcast its right side. So a small batch first picks its matches out of
+    the stored rows, which are then scanned but never shuffled.
+    """
+    key = list(key)
+    if fits_broadcast(wanted := rows.select(key)) and not fits_broadcast(stored):
+        stored = stored.join(F.broadcast(wanted), key, "left_semi")
+    return rows.join(stored, key, "left_anti")

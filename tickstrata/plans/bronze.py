@@ -85,10 +85,10 @@ def bronze_capped_catch_up(
 ) -> DataFrame:
     """Drain the backlog in capped batches, and account for each partition's offsets.
 
-    The cap counts messages, and is a third of the backlog unless given.
+    The cap counts messages, and is two fifths of the backlog unless given.
     """
     messages, work = read_messages(spark, data_dir), work_folder(spark, "bronze_capped_catch_up")
-    source = FileSource.capped(messages, work / "backlog", max_per_batch or messages.count() // 3 + 1)
+    source = FileSource.capped(messages, work / "backlog", max_per_batch or 2 * messages.count() // 5 + 1)
     deployment = Medallion(work, source, drain=True, count_offsets=True)
     deployment.run(["bronze"])
     return offsets_read(deployment.options("bronze"))

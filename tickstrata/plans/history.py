@@ -82,11 +82,12 @@ def gold_fill_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_merge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the earlier deliveries, then all of them, and read the candle table back."""
+    """Load the deliveries in three runs, each offered all that came so far, and read the candles back."""
     files, lines = read_history(spark, data_dir)
     store = loads.CandleStore(work_folder(spark, "history_merge_revisions"))
-    store.load(files.filter(time_slices(files, "delivered_at", 2) == 0), lines)
-    store.load(files, lines)
+    run_no = time_slices(files, "delivered_at", 3)
+    for delivered in (files.filter(run_no <= 0), files.filter(run_no <= 1), files):
+        store.load(delivered, lines)
     return store.candles.read().drop("delivered_at")
 
 

@@ -31,6 +31,15 @@ def on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Tell whether the planner's size for the rows is within the session's broadcast threshold.
+
+    That size starts from the bytes of the files or cache read, and assumes that no row is filtered out.
+    """
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings inside the block, and put the caller's values back afterwards."""

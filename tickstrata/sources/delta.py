@@ -1,5 +1,7 @@
 """Layer tables in Delta Lake, for clusters that have it installed."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -34,8 +36,8 @@ class DeltaTable:
         """Publish rows as the whole table, schema included."""
         self._save(rows, "overwrite", overwriteSchema=True)
 
-    def read(self) -> DataFrame:
-        """The current rows; none if the table was never written."""
+    def read(self, commits: Collection[Commit] | None = None) -> DataFrame:
+        """All current rows. Delta skips files by a filter's bounds rather than by ``commits``."""
         if not self.folder.names():
             return no_rows(self.spark, self.columns)
         return self.spark.read.load(self.folder.path, self.format)

@@ -46,7 +46,8 @@ class FileSource:
         return cls(folder.path, max_per_trigger=files)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader, watched = spark.readStream, self._watched(spark)
+        # By default Spark skips files a week older than the newest, such as copies that kept their dates.
+        reader, watched = spark.readStream.option("maxFileAge", "36500d"), self._watched(spark)
         if self.max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_per_trigger)
         if self.topic is None:

@@ -1,5 +1,6 @@
 """Folders on the cluster's shared storage, reached through Spark's own file system clients."""
 
+import os
 import tempfile
 import uuid
 from contextlib import closing
@@ -10,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tickstrata.session import configured, on_one_machine
 
 
-def join_path(base: str, *names: str) -> str:
+def join_path(base: str | os.PathLike, *names: str) -> str:
     """Join a location and names with single slashes, skipping empty names."""
+    base = os.fspath(base)
     for name in filter(None, names):
         base = f"{base.rstrip('/')}/{name.strip('/')}"
     return base

@@ -9,14 +9,16 @@ import re
 import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickstrata.functions.times import DAY, floor_time, utc_date
-from tickstrata.schemas import DATE, STRING, schema
+from tickstrata.functions.times import MINUTE, slot, utc_date
+from tickstrata.operators.shaping import missing_from
+from tickstrata.schemas import DATE, LONG, STRING, schema
 from tickstrata.session import cached
 from tickstrata.sources.storage import Folder, OwnFolder
 
@@ -49,9 +51,14 @@ class Partitioning(NamedTuple):
     value: Column
 
 
-def by_date(time: str, name: str = "event_date", days: int = 1) -> Partitioning:
-    """Partition by the UTC date of a timestamp, or by the first date of its span of ``days``."""
-    return Partitioning(name, DATE, utc_date(floor_time(time, days * DAY)))
+def by_date(time: str, name: str = "event_date") -> Partitioning:
+    """Partition by the UTC date of a timestamp."""
+    return Partitioning(name, DATE, utc_date(time))
+
+
+def by_period(time: str, span: timedelta) -> Partitioning:
+    """Partition by spans of any length, numbered from the epoch."""
+    return Partitioning(f"period_{span // MINUTE}m", LONG, slot(time, span))
 
 
 def by_hash(column: str, buckets: int) -> Partitioning:
@@ -127,7 +134,7 @@ class AppendTable(_ParquetTable):
     def insert_missing(self, rows: DataFrame, key: Sequence[str], commit: Commit) -> None:
         """Add one row for each key that the table lacks, reading only the partitions concerned."""
         stored = self.read_partitions(self.partitions_of(rows)) if self.partitioning else self.read()
-        self.append(rows.dropDuplicates(list(key)).join(stored, list(key), "left_anti"), commit)
+        self.append(missing_from(rows.dropDuplicates(list(key)), stored, key), commit)
 
     def read(self, commits: Collection[Commit] | None = None) -> DataFrame:
         """All rows, or those of the given commits."""
@@ -237,6 +244,9 @@ class VersionedTable(_ParquetTable):
         self, rows: DataFrame, partitions: Collection[str], commit: Commit | None = None
     ) -> None:
         """Publish rows as the new content of some partitions, which may leave some of them empty."""
+        levels = {folder.partition("=")[0] for folder in self._holders(self.versions())}
+        if levels - {self.partitioning.name}:
+            raise ValueError(f"{self.folder.path} is partitioned by {levels}, not by {self.partitioning.name}")
         name = self._next_version("part", commit)
         with self._publishing(rows, name) as staged:
             for value in partitions:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickstrata.functions.times import MINUTE, floor_time, shift
+from tickstrata.functions.times import DAY, MINUTE, floor_time, shift
 from tickstrata.operators.aggregate import upsert_windows, window_stats
 from tickstrata.operators.clean import ALLOWED_LATENESS, bound_lateness
 from tickstrata.operators.serve import flatten_window
 from tickstrata.schemas import MERGED_GOLD
 from tickstrata.sources.storage import Folder
-from tickstrata.sources.tables import AppendTable, Commit, VersionedTable, by_date
+from tickstrata.sources.tables import AppendTable, Commit, VersionedTable, by_period
 from tickstrata.streaming.runner import StreamOptions, once_per_commit, start_appends, start_batches
 
 
@@ -28,9 +28,9 @@ def start_gold_snapshots(
     return start_batches(window_stats(silver, size), write, options, "complete")
 
 
-def mergeable_gold(folder: Folder) -> VersionedTable:
-    """A gold table partitioned by date, so that a merge rewrites only the days that it changes."""
-    return VersionedTable(folder, MERGED_GOLD, by_date("window_start"))
+def mergeable_gold(folder: Folder, partition_span: timedelta = DAY) -> VersionedTable:
+    """A gold table of which a merge rewrites only the spans that it changes; many topics want hours."""
+    return VersionedTable(folder, MERGED_GOLD, by_period("window_start", partition_span))
 
 
 def start_gold_upserts(

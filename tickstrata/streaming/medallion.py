@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickstrata import schemas
-from tickstrata.functions.times import MINUTE
+from tickstrata.functions.times import DAY, MINUTE
 from tickstrata.operators.clean import ALLOWED_LATENESS
 from tickstrata.operators.ingest import TRIGGER_INTERVAL, broker_batch
 from tickstrata.operators.serve import flatten_window
@@ -49,6 +49,7 @@ class Medallion:
         keep_late_ticks: Keep what a watermark per topic drops in ``late_ticks``.
         gold_mode: 'snapshot' replaces gold, 'upsert' merges the changed windows, and 'closed'
             appends the finished ones.
+        partition_span, forget_after: For upserts; see ``mergeable_gold`` and ``start_gold_upserts``.
     """
 
     base: Folder
@@ -74,6 +75,8 @@ class Medallion:
 
     gold_mode: str = "snapshot"
     window: timedelta = MINUTE
+    partition_span: timedelta = DAY
+    forget_after: timedelta | None = None
 
     def __post_init__(self) -> None:
         _require_choice("table format", self.table_format, TABLE_FORMATS)
@@ -113,7 +116,7 @@ class Medallion:
     @property
     def gold(self) -> VersionedTable | AppendTable:
         if self.gold_mode == "upsert":
-            return gold.mergeable_gold(self.base / "gold")
+            return gold.mergeable_gold(self.base / "gold", self.partition_span)
         kind = AppendTable if self.gold_mode == "closed" else VersionedTable
         return self._table("gold", schemas.GOLD, kind)
 
@@ -181,7 +184,7 @@ class Medallion:
     def _start_gold(self, options: StreamOptions) -> StreamingQuery:
         job = (self.silver.stream(), options, self.gold)
         if self.gold_mode == "upsert":
-            return gold.start_gold_upserts(*job, size=self.window)
+            return gold.start_gold_upserts(*job, size=self.window, forget_after=self.forget_after)
         if self.gold_mode == "closed":
             return gold.start_closed_windows(*job, size=self.window, delay=self.delay)
         return gold.start_gold_snapshots(*job, size=self.window)

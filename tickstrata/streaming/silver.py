@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickstrata.functions.times import micros_between, shift
 from tickstrata.operators import clean
-from tickstrata.operators.shaping import join_lookup
-from tickstrata.schemas import LONG, SILVER, TICK, TIMESTAMP, schema
+from tickstrata.operators.shaping import join_lookup, missing_from
+from tickstrata.schemas import LONG, SILVER, STRING, TICK, TIMESTAMP, schema
 from tickstrata.session import cached
 from tickstrata.sources.tables import AppendTable, Commit
 from tickstrata.streaming.runner import StreamOptions, start_appends, start_batches
@@ -19,7 +19,9 @@ RUN_REPORT = schema(
     batch_no=LONG, watermark_ts=TIMESTAMP, valid_rows=LONG, future_rows=LONG, late_rows=LONG
 )
 
-_RECENT_TICK = schema(SILVER, forgotten_to=TIMESTAMP)
+# An arrival's newest event time, the batch that wrote its ticks, and its topic's watermark since.
+_ARRIVAL = schema(topic=STRING, ingest_ts=TIMESTAMP, event_time=TIMESTAMP, batch_no=LONG)
+_OPEN_ARRIVAL = schema(_ARRIVAL, watermark_ts=TIMESTAMP)
 _BEFORE_ANY_ARRIVAL = -(2**62)
 
 
@@ -36,56 +38,74 @@ def start_silver(
 
     Spark's own watermark is shared by all topics and moves once per micro-batch, so one feed's clock
     or a restart would decide what the others lose. Here it follows each topic's ``ingest_ts`` order,
-    which makes the table independent of batching. The only state is the ticks still ahead of their
-    watermark. It is a table rather than per-topic state, so a busy topic is spread over all tasks.
+    which makes the table independent of batching.
+
+    The state is one row per arrival that is still ahead of its watermark, whatever the tick rate.
+    Repeats are looked up in the few silver commits that those arrivals wrote, so a busy topic is
+    spread over all tasks, and ticks behind the watermark are forgotten.
 
     With ``late_ticks``, each tick that never came on time is kept there. Both tables must then
     be partitioned by event date, because a late row is looked up in them.
     """
-    recent = options.carried("recent_ticks", _RECENT_TICK)
+    open_arrivals = options.carried("open_arrivals", _OPEN_ARRIVAL)
     late = clean.is_late()
 
     def write(batch: DataFrame, commit: Commit) -> None:
-        if recent.has(commit):
+        if open_arrivals.has(commit):
             return
-        state = recent.read()
-        rows = batch.union(state.select(*SILVER.names))
-        with cached(_watermarks(rows, state, delay), measured=True) as watermarks:
-            screened = batch.join(watermarks, clean.ARRIVAL_KEY, "left")
-            on_time = clean.first_arrivals(screened.filter(~late))
-            silver.append(on_time.join(state, TICK.names, "left_anti"), commit)
+        state = open_arrivals.read()
+        numbered = batch.withColumn("batch_no", F.lit(commit.number).cast("long"))
+        arrived = numbered.select(*_ARRIVAL.names).union(state.select(*_ARRIVAL.names))
+        with cached(_watermarks(arrived, state, delay), measured=True) as watermarks:
+            marked = batch.join(watermarks, clean.ARRIVAL_KEY, "left")
+            on_time = marked.filter(~late)
+            seen = _possible_repeats(on_time, state, silver, commit.writer)
+            silver.append(missing_from(clean.first_arrivals(on_time), seen, TICK.names), commit)
             if late_ticks:
-                _capture_late(screened.filter(late), silver, late_ticks, commit)
-            recent.replace(_still_open(rows, watermarks), commit)
+                _capture_late(marked.filter(late), silver, late_ticks, commit)
+            open_arrivals.replace(_still_open(arrived, watermarks), commit)
 
     valid = clean.valid_ticks(bronze, finite_only).select(*SILVER.names)
     return start_batches(valid, write, options)
 
 
-def _watermarks(rows: DataFrame, state: DataFrame, delay: timedelta) -> DataFrame:
+def _watermarks(arrived: DataFrame, state: DataFrame, delay: timedelta) -> DataFrame:
     # A row stamped out of order must not slip under the point up to which ticks are forgotten.
     floor = state.select(
         "topic",
         F.timestamp_micros(F.lit(_BEFORE_ANY_ARRIVAL)).alias("ingest_ts"),
-        shift("forgotten_to", delay).alias("event_time"),
+        shift("watermark_ts", delay).alias("event_time"),
     )
-    return clean.binding_watermarks(rows.select(*floor.columns).union(floor), delay)
+    return clean.binding_watermarks(arrived.select(*floor.columns).union(floor), delay)
+
 
+def _possible_repeats(on_time: DataFrame, state: DataFrame, silver: AppendTable, writer: str) -> DataFrame:
+    """The ticks of the earlier batches that overlap this one in some topic's event time."""
+    oldest = on_time.groupBy("topic").agg(F.min("event_time").alias("oldest"))
+    overlapping = state.join(oldest, "topic").filter(F.col("event_time") >= F.col("oldest"))
+    batches, since = overlapping.agg(F.collect_set("batch_no"), F.unix_micros(F.min("oldest"))).first()
+    stored = silver.read([Commit(writer, number) for number in batches])
+    return stored.filter(F.col("event_time") >= F.timestamp_micros(F.lit(since).cast("long"))).select(*TICK.names)
 
-def _still_open(rows: DataFrame, watermarks: DataFrame) -> DataFrame:
-    """The ticks that a later row could still repeat without being late."""
+
+def _still_open(arrived: DataFrame, watermarks: DataFrame) -> DataFrame:
+    """The arrivals with a tick that a later row could still repeat without being late."""
     reached = watermarks.groupBy("topic").agg(F.max("watermark_ts").alias("watermark_ts"))
-    with_reach = join_lookup(rows, reached, ["topic"], ["event_time", "ingest_ts"], "left")
-    return clean.first_arrivals(with_reach.filter(~clean.is_late()), F.max("watermark_ts").alias("forgotten_to"))
+    return (
+        join_lookup(arrived, reached, ["topic"], ["event_time", "ingest_ts"], "left")
+        .filter(~clean.is_late())
+        .groupBy(*clean.ARRIVAL_KEY, "batch_no", "watermark_ts")
+        .agg(F.max("event_time").alias("event_time"))
+    )
 
 
 def _capture_late(rows: DataFrame, silver: AppendTable, late_ticks: AppendTable, commit: Commit) -> None:
     """Store the late rows' ticks, except those that came on time before or are stored already."""
-    dates = silver.partitions_of(rows)
-    unseen = clean.first_arrivals(rows, F.min("watermark_ts").alias("watermark_ts"))
-    for table in (silver, late_ticks):
-        unseen = unseen.join(table.read_partitions(dates), TICK.names, "left_anti")
-    late_ticks.append(unseen.withColumn("behind_us", micros_between("event_time", "watermark_ts")), commit)
+    ticks = clean.first_arrivals(rows, F.min("watermark_ts").alias("watermark_ts"))
+    with cached(ticks.withColumn("behind_us", micros_between("event_time", "watermark_ts"))) as late:
+        dates = silver.partitions_of(late)
+        on_time, captured = (table.read_partitions(dates).select(*TICK.names) for table in (silver, late_ticks))
+        late_ticks.append(missing_from(late, on_time.union(captured), TICK.names), commit)
 
 
 def start_shared_silver(
