@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, rows_of, run_sql, tick
 from tickstrata.cli import main
+from tickstrata.jobs.history import CandleStore
 from tickstrata.jobs.repair import publish_daily_changes
 from tickstrata.operators import serve
 from tickstrata.operators.aggregate import gold_as_of, window_stats
@@ -124,4 +125,9 @@ def test_history_commands(spark, tmp_path, run, awkward_dir):
     run(f"merge-history --data-dir {awkward_dir} --base ~/lake")
     run("stream --base ~/lake --layers gold --drain")
     assert_same_rows(read_gold(spark, f"{tmp_path}/lake/gold"), wanted)
+    run(f"fill-gold --data-dir {awkward_dir} --gold {awkward_dir}/gold_windows.parquet --target ~/filled")
+    filled = run_sql(history_sql.GOLD_FILL_FROM_HISTORY, awkward_dir).drop_columns("origin")
+    assert_same_rows(read_gold(spark, f"{tmp_path}/filled"), filled)
+    run(f"load-candles --data-dir {awkward_dir} --target ~/candles")
+    assert len(CandleStore(Folder(spark, f"{tmp_path}/candles")).candles.versions()) == 1
     assert "missing_minutes" in run(f"query feed_gaps --data-dir {awkward_dir} --show 1")[1]

@@ -63,6 +63,12 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, folder, kind, change):
     assert not table.has(Commit("job", 1))
 
 
+def test_an_append_only_table_cannot_be_replaced_by_mistake(spark, folder):
+    AppendTable(folder, BRONZE).append(ticks(spark, 1), Commit("job"))
+    with pytest.raises(ValueError, match="append-only"):
+        rebuild_silver(ticks(spark, 2), folder)
+
+
 def test_insert_missing_adds_each_key_once(spark, folder):
     table = AppendTable(folder, BRONZE, by_date("event_time"))
     table.insert_missing(ticks(spark, 1, 1, DAY), TICK.names, Commit("job", 0))

@@ -10,6 +10,7 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from tickstrata.operators.history import REPLAY_SLICE_ROWS
 from tickstrata.operators.ingest import TRIGGER_INTERVAL, require_fields, with_event_time
 from tickstrata.plans import bronze, gold, history, models, monitors, silver, ticks, windows
 from tickstrata.schemas import GOLD, LONG, PREFERRED_NAMES
-from tickstrata.session import build_session
+from tickstrata.session import build_session, cached
 from tickstrata.sources.csv_files import FetchedFiles, LineFiles
 from tickstrata.sources.datasets import read_gold, read_history
 from tickstrata.sources.kafka import KafkaSink, KafkaSource, Security
@@ -161,9 +162,9 @@ def audit(spark: SparkSession, args: Namespace) -> int:
     deployment = _deployment(spark, args)
     expected = serve.flatten_window(window_stats(deployment.silver.read(), deployment.window))
     published = read_gold(spark, deployment.gold.folder.path)
-    findings = quality.audit_windows(published, expected).filter(F.col("status") != "ok")
-    _emit(findings, args)
-    return 0 if findings.isEmpty() else 1
+    with cached(quality.audit_windows(published, expected).filter(F.col("status") != "ok")) as findings:
+        _emit(findings, args)
+        return 0 if findings.isEmpty() else 1
 
 
 def serve_gold(spark: SparkSession, args: Namespace) -> None:
@@ -179,7 +180,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 def _deployment(spark: SparkSession, args: Namespace, **overrides: object) -> Medallion:
     """Options are named after the fields that they set; those left out keep the field's default."""
     given = {name: value for name, value in vars(args).items() if value is not None}
-    settings = {name: given[name] for name in Medallion.__dataclass_fields__ if name in given}
+    settings = {field.name: given[field.name] for field in fields(Medallion) if field.name in given}
     folders = {name: Folder(spark, given[name]) for name in ("base", "checkpoints") if name in given}
     return Medallion(**settings | folders | overrides)
 

@@ -40,8 +40,6 @@ def load_history(ticks: DataFrame, base: Folder) -> VersionedTable:
 
     Each run replaces the three tables, so ``base`` must not be that of the streaming jobs.
     """
-    if AppendTable(base / "bronze", schemas.BRONZE).commits():
-        raise ValueError(f"{base.path} belongs to streaming jobs; merge history into their silver instead")
     bronze = VersionedTable(base / "bronze", schemas.BRONZE)
     silver = VersionedTable(base / "silver", schemas.SILVER)
     gold = VersionedTable(base / "gold", schemas.GOLD)

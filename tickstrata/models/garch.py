@@ -3,7 +3,7 @@
 Returns are packed into blocks of calendar time. A topic with a bounded number of returns is fitted
 inside one task. A longer one is never brought together: the variance recurrence is linear, so each
 block's starting variance follows from the summaries of the blocks before it, and every scoring step
-is one distributed pass over the blocks. Both ways use the same likelihood and the same steps.
+is distributed over the blocks. Both ways use the same likelihood and the same steps.
 
 Squared returns are divided by their mean throughout, so the variance starts at 1.
 """
@@ -73,7 +73,8 @@ def fit_garch(
     tasks = series.sparkSession.sparkContext.defaultParallelism
     fits = blocks_of(short).repartition(tasks, "topic").groupBy("topic").applyInPandas(_fit_in_task, _FIT)
     if not long.isEmpty():
-        fits = fits.union(_fit_across_blocks(blocks_of(long), long))
+        spread = materialize(blocks_of(long).repartition(tasks, "topic", "block"), "garch_long_blocks")
+        fits = fits.union(_fit_across_blocks(spread, long))
     alpha = F.col("point")[1]
     return topics.join(fits, "topic").select(
         "topic",
@@ -117,7 +118,7 @@ def _block_scores(blocks: pd.DataFrame) -> pd.Series:
 
 
 def _fit_across_blocks(blocks: DataFrame, topics: DataFrame) -> DataFrame:
-    """Take the steps of ``_fit_in_task`` for all long topics at once, one Spark job per step."""
+    """Take the steps of ``_fit_in_task`` for all long topics at once, two passes over the blocks per step."""
     summarise, score = (F.pandas_udf(function, "array<double>") for function in (_block_ends, _block_scores))
     fits = topics.select(
         "topic",
@@ -137,8 +138,9 @@ def _fit_across_blocks(blocks: DataFrame, topics: DataFrame) -> DataFrame:
             .groupBy("topic")
             .applyInPandas(_chain_blocks, "topic string, block long, starts array<double>")
         )
+        # Once stored, the starts are known to be small, and the blocks can stay where they are.
         advanced = (
-            work.join(starts, ["topic", "block"])
+            work.join(materialize(starts, "garch_starts"), ["topic", "block"])
             .select(*fits.columns, "block", score(F.struct(*inputs, "starts")).alias("scores"))
             .groupBy("topic")
             .applyInPandas(_advance_on_blocks, _FIT)

@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames, free of table locations and triggers."""
+"""Transformations from DataFrames to DataFrames, free of table locations and triggers.
+
+Most are lazy. Those that use a costly result several times store it first, with ``materialize``.
+"""

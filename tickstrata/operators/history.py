@@ -94,7 +94,7 @@ def coerce_ticks(records: DataFrame, numbers: Sequence[str] = (), quoted: bool =
 
 
 def is_publishable() -> Column:
-    """True for a record with a numeric price and volume. Judging its time is left to bronze."""
+    """True for a record with a numeric price and volume. Checking its time is left to bronze."""
     return F.isnotnull("price") & F.isnotnull("volume")
 
 

@@ -30,7 +30,10 @@ def price_quantiles(ticks: DataFrame) -> DataFrame:
 
 
 def ingest_delays(bronze: DataFrame) -> DataFrame:
-    """Hourly percentiles of the time from a tick to its arrival, negative if it is future-dated."""
+    """Hourly percentiles of the time from a tick to its arrival, negative if it is future-dated.
+
+    The sketch holds doubles, so a percentile beyond 285 years may be off by some microseconds.
+    """
     delay = micros_between("event_time", "ingest_ts")
     return bronze.groupBy(floor_time("ingest_ts", HOUR).alias("hour_start")).agg(
         F.count("*").alias("row_count"),

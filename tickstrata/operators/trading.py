@@ -63,22 +63,6 @@ def time_weighted_price(bronze: DataFrame, lifetime: timedelta = QUOTE_LIFETIME)
     the minutes after it, so an hour is worked out from about sixty summary rows.
     """
     at, hour, longest = F.col("at"), F.col("hour"), micros(lifetime)
-    instants = Pieces(bronze, _INSTANT).assign(instant_prices(clean_ticks(bronze))).withColumns(
-        {"at": F.unix_micros("event_time"), "minute": slot("event_time", MINUTE)}
-    )
-    block = ["topic", "minute", "piece"]
-    following = F.lead(at).over(Window.partitionBy(*block).orderBy(at))
-    minutes = (
-        instants.withColumn("held", F.least(F.coalesce(following - at, F.lit(0)), F.lit(longest)))
-        .groupBy(*block)
-        .agg(
-            F.sum("held").alias("inner_time"),
-            F.sum(F.col("held") * F.col("price")).alias("inner_weight"),
-            F.min(at).alias("first_at"),
-            F.max(at).alias("at"),
-            F.max_by("price", at).alias("price"),
-        )
-    )
     own_hour = floor_quotient(at, micros(HOUR))
     hours = F.sequence(own_hour, floor_quotient(at + longest, micros(HOUR)))
     replaced_at = F.lead("first_at").over(Window.partitionBy("topic", hour).orderBy(at))
@@ -87,7 +71,8 @@ def time_weighted_price(bronze: DataFrame, lifetime: timedelta = QUOTE_LIFETIME)
     covered = F.sum("tail") + sum_where(hour == own_hour, "inner_time")
     weight = F.sum(F.col("tail") * F.col("price")) + sum_where(hour == own_hour, "inner_weight")
     return (
-        minutes.withColumn("hour", F.explode(hours))
+        _holdings_by_minute(bronze, lifetime)
+        .withColumn("hour", F.explode(hours))
         .withColumn("tail", tail)
         .groupBy("topic", hour)
         .agg(covered.alias("covered_us"), F.try_divide(weight, covered).alias("twap"))
@@ -96,6 +81,25 @@ def time_weighted_price(bronze: DataFrame, lifetime: timedelta = QUOTE_LIFETIME)
     )
 
 
+def _holdings_by_minute(bronze: DataFrame, lifetime: timedelta) -> DataFrame:
+    """Per minute, or piece of one, the holding periods inside it, and its last ``price`` and time ``at``."""
+    at, block = F.col("at"), ["topic", "minute", "piece"]
+    instants = Pieces(bronze, _INSTANT).assign(instant_prices(clean_ticks(bronze)))
+    following = F.lead(at).over(Window.partitionBy(*block).orderBy(at))
+    return (
+        instants.withColumns({"at": F.unix_micros("event_time"), "minute": slot("event_time", MINUTE)})
+        .withColumn("held", F.least(F.coalesce(following - at, F.lit(0)), F.lit(micros(lifetime))))
+        .groupBy(*block)
+        .agg(
+            F.sum("held").alias("inner_time"),
+            F.sum(F.col("held") * F.col("price")).alias("inner_weight"),
+            F.min(at).alias("first_at"),
+            F.max(at).alias("at"),
+            F.max_by("price", at).alias("price"),
+        )
+    )
+
+
 def volume_bars(bronze: DataFrame, bars: int = BARS_PER_DAY) -> DataFrame:
     """Cut each topic's day into ``bars`` of about equal volume, without splitting a tick.
 

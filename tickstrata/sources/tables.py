@@ -22,6 +22,9 @@ from tickstrata.schemas import DATE, LONG, STRING, schema
 from tickstrata.session import cached
 from tickstrata.sources.storage import Folder, OwnFolder
 
+# Marks a folder that Spark's own streaming file sink writes.
+_SINK_LOG = "_spark_metadata"
+
 
 class Commit(NamedTuple):
     """Names one change, such as a streaming query's id and its batch number."""
@@ -125,7 +128,7 @@ class AppendTable(_ParquetTable):
 
     def append(self, rows: DataFrame, commit: Commit) -> None:
         """Add rows, unless this commit already did."""
-        if (self.folder / "_spark_metadata").exists():
+        if (self.folder / _SINK_LOG).exists():
             raise ValueError(f"{self.folder.path} belongs to a file sink, whose readers would miss these rows")
         if not self.has(commit):
             with self._publishing(rows, f"commit={commit}"):
@@ -270,6 +273,8 @@ class VersionedTable(_ParquetTable):
         return self._VERSION.match(version)["extent"] == "whole"
 
     def _next_version(self, extent: str, commit: Commit | None) -> str:
+        if any(name.startswith(("commit=", _SINK_LOG)) for name in self.folder.names()):
+            raise ValueError(f"{self.folder.path} is an append-only table, which a new version would corrupt")
         numbers = [int(self._VERSION.match(name)["number"]) for name in self.versions()]
         return f"v{max(numbers, default=0) + 1:010d}-{extent}-{commit or 'batch'}"
 
