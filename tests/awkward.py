@@ -107,6 +107,8 @@ def _history(dice: random.Random) -> tuple[list[tuple], list[tuple]]:
         ("time,Close,close,base_volume", "{time},7,{price},{volume}"),
         ("when,last,qty", "{time},{price},{volume}"),
         ("time, close, volume", "{time},{price},{volume}"),
+        ("\ufefftime,close,volume", "{time},{price},{volume}"),
+        ("0,1,2", "{time},{price},{volume}"),
         ("", "{time},{price},{volume}"),
     )
     numbers = ("", "n/a", " 2.5 ", "NaN", "-Infinity", "+1e2", "0", "-1", "1d", "inf", ".5", "1_0")
@@ -114,6 +116,7 @@ def _history(dice: random.Random) -> tuple[list[tuple], list[tuple]]:
     for file_id in range(-1, 30):
         header, pattern = layouts[file_id % len(layouts)]
         preferred = dice.choice(((None, None, None), ("when", "last", "qty"), (None, "Open", None)))
+        preferred = ("0", "1", "2") if header == "0,1,2" else preferred
         name, delivered = dice.choice(("x.csv", "../x.csv.gz")), dice.choice((None, at(), at(1)))
         files.append((file_id, dice.choice(TOPICS), name, delivered, *preferred))
         texts, start = [header], dice.choice((*CENTRES, -10**6)) - dice.randrange(40)
@@ -127,5 +130,5 @@ def _history(dice: random.Random) -> tuple[list[tuple], list[tuple]]:
                 other=_mostly(dice, ("99",), numbers),
             )
             texts.append(_mostly(dice, [line], ("", header, f"{line},more", line.rpartition(",")[0], line[:-1])))
-        lines += [(file_id, number, text) for number, text in enumerate(texts) if (file_id, number) != (6, 0)]
+        lines += [(file_id, number, text) for number, text in enumerate(texts) if (file_id, number) != (8, 0)]
     return [*files, (500, "a", "empty.csv", None, None, None, None)], lines

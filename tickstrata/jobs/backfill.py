@@ -63,14 +63,21 @@ def read_history_folder(
     )
     inspected = history.map_columns(manifest.join(files.headers(), "stored_name", "left"))
     layouts = materialize(
-        inspected.select(*described, *history.MAPPED_INDEXES, reason.alias("reason"), "missing"),
-        "layouts",
+        inspected.select(*described, *history.MAPPED_INDEXES, "header", reason.alias("reason"), "missing"), "layouts"
     )
     rejected = layouts.filter(F.isnotnull("reason")).select(*described, "reason", "missing")
     usable = layouts.filter(F.isnull("reason"))
-    records = join_lookup(files.records(), usable, ["stored_name"], ["fields"], ways=8)
-    ticks = history.coerce_ticks(records, quoted=files.quoted).filter(history.is_publishable())
-    return ticks.select(*described, "ts_text", "price", "volume"), report_rejected(rejected, quarantine)
+
+    def as_ticks(records: DataFrame, quoted: bool) -> DataFrame:
+        numeric = history.coerce_ticks(records, quoted=quoted).filter(history.is_publishable())
+        return numeric.select(*described, "ts_text", "price", "volume")
+
+    ticks = as_ticks(join_lookup(files.records(), usable, ["stored_name"], ["fields"], ways=8), files.quoted)
+    # A header is skipped like any record without numbers, unless its columns are named by number.
+    numeric_headers = as_ticks(usable.withColumnRenamed("header", "fields"), quoted=False)
+    if not numeric_headers.isEmpty():
+        ticks = materialize(ticks.exceptAll(numeric_headers), "history_ticks")
+    return ticks, report_rejected(rejected, quarantine)
 
 
 def publish_ticks(ticks: DataFrame, sink: Sink) -> int:

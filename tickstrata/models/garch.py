@@ -129,6 +129,7 @@ def _fit_across_blocks(blocks: DataFrame, topics: DataFrame) -> DataFrame:
     )
     inputs = ("squares", "mean_square", "trials")
     for _ in range(_MAX_STEPS):
+        fits = materialize(fits, "garch_step")
         active = fits.filter(F.isnotnull("trials"))
         if active.isEmpty():
             break
@@ -145,7 +146,7 @@ def _fit_across_blocks(blocks: DataFrame, topics: DataFrame) -> DataFrame:
             .groupBy("topic")
             .applyInPandas(_advance_on_blocks, _FIT)
         )
-        fits = materialize(fits.filter(F.isnull("trials")).union(advanced), "garch_step")
+        fits = fits.filter(F.isnull("trials")).union(advanced)
     return fits
 
 

@@ -2,7 +2,7 @@
 
 Spark's CSV source applies one schema to all files, so these readers leave fields as arrays. Both
 give ``headers`` (``stored_name``, ``header``, ``damaged``), with no row for an empty file, and
-``records`` (``stored_name``, ``fields``).
+``records`` (``stored_name``, ``fields``), which include the headers.
 """
 
 import csv
@@ -38,8 +38,7 @@ def _packed(scan: DataFrame, folder: Folder) -> DataFrame:
 class LineFiles:
     """Files with one record per line. They are read in the JVM, and plain ones in parallel splits.
 
-    A quote left open ends with its line. A damaged gzip file fails the read. Header lines are among
-    the records, where they are skipped like any line without numbers.
+    A quote left open ends with its line. A damaged gzip file fails the read.
     """
 
     quoted = True
@@ -117,7 +116,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def records() -> Iterator[tuple[str, list[str]]]:
         for name, text in _open_files(batches):
             try:
-                for fields in itertools.islice(csv.reader(text), 1, None):
+                for fields in csv.reader(text):
                     yield name, fields
             except _UNPACKING_ERRORS:
                 continue

@@ -49,7 +49,9 @@ def land_lines(
         .join(lines.select("file_id", part).distinct(), "file_id", "left")
         .join(bodies, ["file_id", "part"], "left")
     )
-    content = F.concat("header", F.lit("\n"), F.array_join(F.array_append("body", ""), "\n"))
+    # Readers drop a byte order mark at the start of a file, so one that is part of a name is doubled.
+    header = F.regexp_replace("header", "^\ufeff", "$0$0")
+    content = F.concat(header, F.lit("\n"), F.array_join(F.array_append("body", ""), "\n"))
     named = parts.withColumn("stored_name", _stored_name(_named_as_gzip(), "file_id", "part"))
     return _land(named, folder, content.cast("binary"), pack=_named_as_gzip(), manifest_columns=files.columns)
 
