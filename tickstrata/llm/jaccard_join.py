@@ -33,15 +33,15 @@ def _ordered_sets(distinct: DataFrame, tokens: DataFrame, percent: int) -> DataF
     ).filter(F.size("prefix") > 0)
 
 
-def _groups(members: DataFrame) -> DataFrame:
-    """Prefix tokens with at least two members, keeping one of those whose members are the same."""
-    groups = members.groupBy("group").agg(
-        F.count("*").alias("n_rows"),
-        F.bit_xor(F.xxhash64("digest")).alias("membership"),
-        F.max(F.struct("centrality", "digest"))["digest"].alias("hub"),
-    )
-    alike = groups.filter(F.col("n_rows") > 1).groupBy("membership", "n_rows", "hub")
-    return alike.agg(F.min("group").alias("group")).drop("membership")
+def _members(sets: DataFrame) -> DataFrame:
+    """Each set's groups. Prefix tokens that have the same smallest set form one ``group``, named after it.
+
+    Near copies share hundreds of prefix tokens, and would otherwise be sent to a trie for each of them.
+    """
+    prefixes = sets.select("digest", "node", "centrality", F.explode("prefix").alias("token"))
+    shared = prefixes.groupBy("token").agg(F.count("*").alias("n_rows"), F.min("node").alias("group"))
+    shared = materialize(shared.filter(F.col("n_rows") > 1), "prefix-tokens")
+    return join_counted(prefixes, shared, "token", ["digest"]).drop("token", "n_rows").distinct()
 
 
 def _tile_labels(tile: dict[str, np.ndarray], tokens: np.ndarray, offsets: np.ndarray, percent: int) -> np.ndarray:
@@ -132,8 +132,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, bl
     distinct = copies.agg(F.min("doc_id").alias("node"), F.count("*").alias("n_rows"), F.min("holders").alias("holders"))
     distinct = materialize(distinct, "distinct-sets")
     sets = materialize(_ordered_sets(distinct, tokens, percent), "ordered-sets")
-    members = sets.select("digest", "node", "centrality", F.explode("prefix").alias("group"))
-    groups = materialize(_groups(members), "prefix-groups")
+    members = materialize(_members(sets), "group-members")
+    hub = F.max(F.struct("centrality", "digest"))["digest"]
+    groups = materialize(members.groupBy("group").agg(F.count("*").alias("n_rows"), hub.alias("hub")), "groups")
 
     placed = _within_blocks(join_counted(members, groups, "group", ["digest"]), block_sets)
     components = _join_tiles(placed, sets, percent)
