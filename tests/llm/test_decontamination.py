@@ -3,12 +3,11 @@ from collections import Counter
 
 import pytest
 import regex
-import xxhash
 
 from tests.llm.support import ODD_TEXTS, by_id, corpus, edited, prose, sample_texts, stored, table
 from tests.support import assert_same_rows, rows_of
-from tickstrata.llm import queries
-from tickstrata.llm.decontamination import benchmark_matches, flag_contaminated, within_radius
+from tickstrata.llm import queries, simhash
+from tickstrata.llm.decontamination import benchmark_matches, flag_contaminated
 
 ITEMS = "item_id long, text string"
 
@@ -17,16 +16,11 @@ def words_of(text: str | None) -> list[str]:
     return regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
 
 
-def simhash(words: list[str]) -> int:
-    hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in words]
-    return sum((2 * sum(value >> bit & 1 for value in hashes) > len(hashes)) << bit for bit in range(64))
-
-
 def shingles(words: list[str]) -> Counter:
     return Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
 
 
-def brute_force(texts: list, items: list, radius: int = 11) -> list[tuple]:
+def brute_force(texts: list, items: list) -> list[tuple]:
     """Compare every item with every window of its length, or with the whole text if it is shorter than a shingle."""
     rows = []
     for doc_id, words in enumerate(map(words_of, texts)):
@@ -35,13 +29,15 @@ def brute_force(texts: list, items: list, radius: int = 11) -> list[tuple]:
             for start in range(1 - len(item), len(words) * bool(item)):
                 window = words[max(start, 0) : start + len(item)] if len(item) >= 5 else words
                 both, either = (shingles(window) & theirs).total(), (shingles(window) | theirs).total()
-                if 100 * both >= 80 * either and (simhash(window) ^ simhash(item)).bit_count() <= radius:
+                if 100 * both >= 80 * either:
                     found.append((both / either, -max(start, 0)))
             rows += [(doc_id, item_id, max(found)[0], -max(found)[1])] if found else []
     return rows
 
 
-def test_matches_equal_a_search_of_all_windows(spark):
+@pytest.mark.parametrize("broadcast_rows", [simhash.INDEX_ROWS_TO_BROADCAST, 0])
+def test_matches_equal_a_search_of_all_windows(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(simhash, "INDEX_ROWS_TO_BROADCAST", broadcast_rows)
     items = [prose(1, 60), prose(2, 14), prose(3, 5), "two words", "la " * 30, prose(1, 60), "", None]
     passages = [*items[:5], items[0].upper().replace(" ", ",\n"), edited(items[0], 30), edited(items[0], 15, 45)]
     passages += [edited(items[1], 0), edited(items[1], 7), prose(1, 30), "la " * 27, "la " * 12]
@@ -58,9 +54,25 @@ def test_the_index_finds_every_fingerprint_within_the_radius_once(spark, radius,
     known = [draw.getrandbits(64) for _ in range(10)]
     probes = {value ^ sum(1 << bit for bit in draw.sample(range(64), n)) for value in known * 9 for n in range(14)}
     wanted = [(a - 2**63, b - 2**63) for a in probes for b in known if (a ^ b).bit_count() <= radius]
-    sides = [(probes, "fingerprint long"), (known, "stored_fingerprint long")]
-    sides = [table(spark, [(value - 2**63,) for value in values], columns) for values, columns in sides]
-    assert sorted(rows_of(within_radius(*sides, n_stored, radius))) == sorted(wanted)
+    sides = [(probes, "size int, fingerprint long"), (known, "size int, stored_fingerprint long")]
+    sides = [table(spark, [(7, value - 2**63) for value in values], columns) for values, columns in sides]
+    assert sorted(rows_of(simhash.within_radius(*sides, n_stored, radius).drop("size"))) == sorted(wanted)
+
+
+def test_fingerprints_are_the_majority_of_each_bit(spark):
+    draw = random.Random(1)
+    rows = [[draw.getrandbits(64) - 2**63 for _ in range(count)] for count in range(simhash.MAX_FEATURES + 1)]
+    found = simhash.with_simhash(table(spark, enumerate(rows), "doc_id long, features array<long>"))
+    wanted = [sum((2 * sum(value >> bit & 1 for value in row) > len(row)) << bit for bit in range(64)) for row in rows]
+    assert [value % 2**64 for value in by_id(found, "fingerprint")] == wanted
+
+
+def test_a_quotation_of_any_length_is_found_at_any_offset(spark):
+    items = {length: prose(length, length) for length in [*range(5, 42), 300]}
+    placed = [(length, offset) for length in items for offset in range(9)]
+    texts = [f"{prose(-1, offset)} {items[length]} {prose(-2, offset % 2)}" for length, offset in placed]
+    found = benchmark_matches(corpus(spark, texts), table(spark, items.items(), ITEMS), radius=0)
+    assert by_id(found, "item_id", "first_word") == placed
 
 
 def test_an_item_at_the_end_of_a_very_long_text_and_in_many_copies(spark):

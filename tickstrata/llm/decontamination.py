@@ -1,158 +1,124 @@
 """Finding benchmark items inside documents, in DataFrame functions alone.
 
-Every window of a document that is as long as an item gets a SimHash. Multi-index hashing (Norouzi,
-Punjani and Fleet, 2012) finds all items within a Hamming radius of it, and the weighted Jaccard
-similarity of their shingles decides. Windows that hold too few benchmark shingles to reach the
-threshold with any item are ruled out first, which loses no match and spares nearly all fingerprints.
-"""
+Items are put into a few classes by length, and every document is covered by overlapping windows of each
+class's size. A window's SimHash over its word pairs is looked up among those of the items, and for each
+one within the Hamming radius the weighted Jaccard similarity of the shingles decides.
 
-from itertools import combinations
+A class's windows are shorter than its items by at least the stride, and an item is fingerprinted at every
+offset. So wherever an item is quoted, some window lies wholly inside the quotation and is found.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickstrata.llm import simhash
 from tickstrata.llm.frames import ROW_KEY, broadcast_if_few, keyed_texts
 from tickstrata.operators.shaping import computed_once
 from tickstrata.sources.storage import materialize
 
-BLOCKS, BLOCK_BITS = 4, 16
-
-
-def words_of(text: Column) -> Column:
-    """The lower-cased runs of letters and digits, so that layout and punctuation hide nothing."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-
-
-def _shingle_starts(words: Column, width: int) -> Column:
-    """Where shingles start, from 0. Fewer than ``width`` words are one shingle."""
-    return F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
-
-
-def _shingle_hash(words: Column, start: Column, width: int) -> Column:
-    return F.xxhash64(*(F.get(words, start + step) for step in range(width)))
-
-
-def simhash(word_hashes: Column) -> Column:
-    """The 64 bits on which most of the hashes have a one."""
-
-    def with_bit(fingerprint: Column, bit: Column) -> Column:
-        ones = F.size(F.filter(word_hashes, lambda value: F.getbit(value, bit) == 1))
-        return F.shiftleft(fingerprint, 1).bitwiseOR((2 * ones > F.size(word_hashes)).cast("long"))
-
-    return F.aggregate(F.sequence(F.lit(63), F.lit(0)), F.lit(0).cast("long"), with_bit)
+# The stride of the windows of each size, both counted in word pairs.
+STRIDES = {4: 1, 7: 2, 11: 3, 15: 4, 22: 6, simhash.MAX_FEATURES: 8}
+ITEM_KEY = ["item_id", "item_version"]
 
 
-def _fingerprinted(rows: DataFrame) -> DataFrame:
-    hashed = computed_once(rows, hashes=F.transform("words", lambda word: F.xxhash64(word)))
-    return computed_once(hashed, fingerprint=simhash(F.col("hashes"))).drop("hashes")
+def _with_words(rows: DataFrame) -> DataFrame:
+    """Replace ``text`` by its lower-cased runs of letters and digits, so that layout hides nothing."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return computed_once(rows, words=words).drop("text").filter(F.size("words") > 0)
 
 
-def _block(fingerprint: Column, number: int) -> Column:
-    return F.shiftrightunsigned(fingerprint, number * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1)
+def _fingerprints(rows: DataFrame, sizes: Column, stride: Column) -> DataFrame:
+    """Replace ``words`` by the ``size``, ``start`` and ``fingerprint`` of each window; the last ends with the text."""
+    pairs = F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1)))
+    last = F.greatest(F.size("pairs") - 1 - F.col("size"), F.lit(0))
+    windows = computed_once(rows, pairs=pairs).drop("words").withColumn("size", F.explode(sizes))
+    windows = windows.withColumn("start", F.explode(F.sequence(F.lit(0), last + stride - 1, stride)))
+    windows = windows.withColumn("start", F.least("start", last))
+    features = F.slice("pairs", F.col("start") + 1, F.col("size"))
+    return simhash.with_simhash(windows.withColumn("features", features).drop("pairs"))
 
 
-def _block_keys(fingerprint: Column) -> Column:
-    return F.explode(F.array(*(_block(fingerprint, number) + (number << BLOCK_BITS) for number in range(BLOCKS))))
+def _shingles(width: int) -> Column:
+    """The shingles of ``words``. Fewer than ``width`` words are one shingle."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
+    return F.transform(starts, lambda start: F.array_join(F.slice("words", start, width), " "))
 
 
-def within_radius(probes: DataFrame, stored: DataFrame, n_stored: int, radius: int) -> DataFrame:
-    """Pair each probe's ``fingerprint`` once with every ``stored_fingerprint`` within the Hamming radius.
-
-    Such a pair differs in at most ``radius // BLOCKS`` bits of some block, so the stored side is indexed
-    under all those variants of its blocks. A pair is kept at the first block that finds it.
-    """
-    slack = radius // BLOCKS
-    flips = [sum(bits) for n in range(slack + 1) for bits in combinations([1 << bit for bit in range(BLOCK_BITS)], n)]
-    index = stored.withColumn("key", _block_keys(F.col("stored_fingerprint")))
-    index = index.withColumn("flip", F.explode(F.from_json(F.lit(str(flips)), "array<long>")))
-    index = index.withColumn("key", F.col("key").bitwiseXOR(F.col("flip"))).drop("flip")
-    pairs = probes.withColumn("key", _block_keys(F.col("fingerprint")))
-    pairs = pairs.join(broadcast_if_few(index, n_stored * BLOCKS * len(flips)), "key")
-    difference = F.col("fingerprint").bitwiseXOR(F.col("stored_fingerprint"))
-    first = F.coalesce(*(F.when(F.bit_count(_block(difference, n)) <= slack, n) for n in range(BLOCKS)))
-    return pairs.filter((F.bit_count(difference) <= radius) & (F.shiftright("key", BLOCK_BITS) == first)).drop("key")
-
-
-def _numbered_shingles(rows: DataFrame, width: int, name: str) -> DataFrame:
+def _with_numbered_shingles(rows: DataFrame, width: int, name: str) -> DataFrame:
     """Add the shingles of ``words``, each with the number of its occurrence.
 
     The intersection of two such sets is the sum of the smaller counts, as weighted Jaccard needs.
     """
-    words, shingles = F.col("words"), F.col("shingles")
-    spelled = F.transform(_shingle_starts(words, width), lambda at: F.array_join(F.slice(words, at + 1, width), " "))
-    numbered = F.transform(shingles, lambda text, at: F.concat_ws(":", at - F.array_position(shingles, text), text))
-    return computed_once(computed_once(rows, shingles=F.sort_array(spelled)), **{name: numbered}).drop("shingles")
-
-
-def _hits(texts: DataFrame, items: DataFrame, n_shingles: int, width: int) -> DataFrame:
-    """The positions of benchmark shingles in documents, once per ``span``: an item's number of shingles."""
-
-    def shingled(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("position", F.explode(_shingle_starts(F.col("words"), width)))
-        return rows.withColumn("shingle", _shingle_hash(F.col("words"), F.col("position"), width))
-
-    known = shingled(items).select("shingle", "span").distinct()
-    worded = computed_once(texts, words=words_of(F.col("text")))
-    found = shingled(worded).select(*ROW_KEY, "position", "shingle")
-    return found.join(broadcast_if_few(known, n_shingles), "shingle").drop("shingle")
-
-
-def _window_starts(hits: DataFrame, percent: int) -> DataFrame:
-    """The windows that hold enough hits to reach the threshold; they may stick out of the document."""
-    rows = hits.groupBy(*ROW_KEY, "span").agg(F.sort_array(F.collect_set("position")).alias("hits"))
-    needed = F.ceil(F.col("span") * percent / 100).cast("int")
-
-    def opening_at(hit: Column, number: Column) -> Column:
-        """The windows whose first hit this is."""
-        reaching = F.get("hits", number + needed - 1) - F.col("span") + 1
-        earliest = F.greatest(reaching, F.get("hits", number - 1) + 1)
-        return F.when(reaching <= hit, F.sequence(earliest, hit)).otherwise(F.array())
-
-    return rows.select(*ROW_KEY, "span", F.explode(F.flatten(F.transform("hits", opening_at))).alias("start"))
-
-
-def _windows(texts: DataFrame, starts: DataFrame, width: int) -> DataFrame:
-    """The words of each window, with a digest that equal windows share."""
-    wanted = starts.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("span", "start")).alias("windows"))
-    suspects = texts.join(broadcast_if_few(wanted, starts.count()), ROW_KEY)
-    windows = computed_once(suspects, words=words_of(F.col("text"))).select("doc_id", "words", F.inline("windows"))
-    first = F.greatest("start", F.lit(0))
-    words = F.slice("words", first + 1, F.col("start") + F.col("span") + width - 1 - first)
-    windows = windows.select("doc_id", first.alias("first_word"), "span", words.alias("words"))
-    return windows.withColumn("digest", F.unhex(F.md5(F.concat_ws(" ", F.col("span").cast("string"), "words"))))
+    numbered = F.transform("sorted", lambda text, at: F.concat_ws(":", at - F.array_position("sorted", text), text))
+    return computed_once(computed_once(rows, sorted=F.sort_array(_shingles(width))), **{name: numbered}).drop("sorted")
+
+
+def _items(benchmark: DataFrame, width: int) -> DataFrame:
+    """The distinct items with their ``words``, their shingles as ``theirs``, and their ``size_class``."""
+    items = _with_words(benchmark.select("item_id", F.col("text").cast("string")).dropna()).distinct()
+    fitting = (F.when(F.size("words") >= size + stride, size) for size, stride in STRIDES.items())
+    items = items.withColumn("size_class", F.greatest(F.lit(min(STRIDES)), *fitting))
+    items = items.withColumns({"item_version": F.hash("words"), "span": F.greatest(F.size("words"), F.lit(width))})
+    return _with_numbered_shingles(items, width, "theirs")
+
+
+def _sharing_a_shingle(texts: DataFrame, items: DataFrame, n_words: int, width: int) -> DataFrame:
+    """The only documents that can reach any similarity above zero."""
+    shingle = F.explode(F.transform(_shingles(width), lambda text: F.xxhash64(text))).alias("shingle")
+    known = broadcast_if_few(items.select(shingle).distinct(), n_words, 10 * simhash.INDEX_ROWS_TO_BROADCAST)
+    sharing = _with_words(texts).select(*ROW_KEY, shingle).join(known, "shingle", "left_semi")
+    return texts.join(sharing.select(*ROW_KEY).distinct(), ROW_KEY, "left_semi")
+
+
+def _candidates(texts: DataFrame, items: DataFrame, n_words: int, width: int, radius: int) -> DataFrame:
+    """For each pair of fingerprints within the radius, the word at which the item would begin."""
+    stored = _fingerprints(items.drop("theirs"), F.array("size_class"), F.lit(1))
+    stored = materialize(stored.withColumnsRenamed({"start": "offset", "fingerprint": "stored_fingerprint"}), "windows")
+    n_stored, sizes = stored.agg(F.count("*"), F.collect_set("size")).first()
+    if simhash.index_rows(n_stored, radius) > simhash.INDEX_ROWS_TO_BROADCAST:
+        # The windows will be shuffled to the index, so it pays to leave out those that cannot match.
+        texts = _sharing_a_shingle(texts, items, n_words, width)
+    stride = F.map_from_arrays(F.lit([*STRIDES]), F.lit([*STRIDES.values()]))[F.col("size")]
+    windows = _fingerprints(_with_words(texts), F.lit(sorted(sizes)).cast("array<int>"), stride)
+    known = ["size", "stored_fingerprint"]
+    near = simhash.within_radius(windows, stored.select(*known).distinct(), n_stored, radius)
+    placed = near.join(broadcast_if_few(stored, n_stored), known)
+    return placed.select(*ROW_KEY, *ITEM_KEY, "span", (F.col("start") - F.col("offset")).alias("begin")).distinct()
+
+
+def _passages(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The ``words`` that each candidate's item would cover, as far as the document reaches."""
+    wanted = candidates.groupBy(*ROW_KEY).agg(F.collect_list(F.struct(*ITEM_KEY, "span", "begin")).alias("places"))
+    suspects = _with_words(texts.join(broadcast_if_few(wanted, candidates.count()), ROW_KEY))
+    first = F.greatest("begin", F.lit(0))
+    words = F.slice("words", first + 1, F.col("begin") + F.col("span") - first)
+    places = suspects.select("doc_id", "words", F.inline("places"))
+    return places.select("doc_id", *ITEM_KEY, first.alias("first_word"), words.alias("words"))
 
 
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, width: int = 5, percent: int = 80, radius: int = 11
 ) -> DataFrame:
-    """Give ``doc_id``, ``item_id``, ``similarity`` and ``first_word`` of each item's best window in a document.
+    """Give ``doc_id``, ``item_id``, ``similarity`` and ``first_word`` of each item's best passage in a document.
 
-    A window matches an item of its length if their SimHashes differ in at most ``radius`` of 64 bits and
-    the Jaccard similarity of their ``width``-word shingles, weighted by counts, is ``percent`` or more.
-    A verbatim item always matches. Among equal windows the first wins. An item of fewer than ``width``
-    words matches only a document of just those words, and one without id or words matches nothing.
+    A passage as long as the item is a candidate if the SimHashes of a window of each differ in at most
+    ``radius`` of 64 bits. It matches if the Jaccard similarity of their ``width``-word shingles, weighted
+    by counts, is ``percent`` or more. A quotation that differs only in case, punctuation or layout always
+    matches; among equal passages the first wins. An item of fewer than ``width`` words matches only
+    a document of just those words, and one without id or words matches nothing.
     """
     if not (width > 0 and 0 < percent <= 100):
         raise ValueError("Shingles need at least one word, and the percentage must be from 1 to 100")
-    texts = keyed_texts(docs)
-    items = benchmark.select("item_id", words_of(F.col("text").cast("string")).alias("words")).dropna().distinct()
-    items = _numbered_shingles(_fingerprinted(items.filter(F.size("words") > 0)), width, "theirs")
-    items = items.withColumn("span", F.size("theirs")).withColumnRenamed("fingerprint", "stored_fingerprint")
-    items = materialize(items, "benchmark-items")
-    n_items, n_shingles = items.agg(F.count("*"), F.coalesce(F.sum("span"), F.lit(0))).first()
-
-    starts = materialize(_window_starts(_hits(texts, items, n_shingles, width), percent), "window-starts")
-    windows = materialize(_windows(texts, starts, width), "windows")
-    distinct = _fingerprinted(windows.select("digest", "span", "words").distinct())
-    near = within_radius(distinct, items.select("stored_fingerprint").distinct(), n_items, radius)
-    pairs = near.join(broadcast_if_few(items.drop("words"), n_shingles), ["stored_fingerprint", "span"])
-    pairs = _numbered_shingles(pairs, width, "ours")
+    texts, items = keyed_texts(docs), materialize(_items(benchmark, width), "benchmark-items")
+    n_words = items.agg(F.sum("span")).first()[0] or 0
+    candidates = materialize(_candidates(texts, items, n_words, width, radius), "candidates")
+    pairs = _passages(texts, candidates).join(broadcast_if_few(items.select(*ITEM_KEY, "theirs"), n_words), ITEM_KEY)
+    pairs = _with_numbered_shingles(pairs, width, "ours")
     pairs = computed_once(pairs, common=F.size(F.array_intersect("ours", "theirs")).cast("long"))
     union = F.size("ours") + F.size("theirs") - F.col("common")
-    verified = pairs.filter(100 * F.col("common") >= percent * union)
-    verified = verified.select("digest", "item_id", (F.col("common") / union).alias("similarity"))
+    verified = pairs.filter(100 * F.col("common") >= percent * union).withColumn("similarity", F.col("common") / union)
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness")))
-    matches = windows.select("digest", "doc_id", "first_word").join(verified, "digest").groupBy("doc_id", "item_id")
+    matches = verified.groupBy("doc_id", "item_id")
     return matches.agg(best["similarity"].alias("similarity"), (-best["earliness"]).alias("first_word"))
 
 
@@ -166,7 +132,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) ->
     """
     matches = benchmark_matches(docs, benchmark, **settings).groupBy("doc_id")
     verdicts = matches.agg(F.count("*").alias("n_items"), F.max(F.struct("similarity", "item_id")).alias("best"))
-    return keyed_texts(docs).select("doc_id").join(verdicts, "doc_id", "left").select(
+    judged = keyed_texts(docs).select("doc_id").join(verdicts, "doc_id", "left")
+    return judged.select(
         "doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
