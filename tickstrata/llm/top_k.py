@@ -51,12 +51,11 @@ def competitive(queries: np.ndarray, postings: np.ndarray, to_beat: np.ndarray)
     terms = np.argsort(bounds, axis=1, kind="stable")
     bounds, weights = (np.take_along_axis(values, terms, axis=1) for values in (bounds, queries))
     optional = np.cumsum(bounds, axis=1) <= to_beat[:, None]
-    essential = np.zeros_like(queries)
-    np.put_along_axis(essential, terms, weights * ~optional, axis=1)
+    by_query = zip(weights, terms, ~optional)
+    partial = np.stack([weight[essential] @ postings[term[essential]] for weight, term, essential in by_query])
+
     weights, bounds = weights * optional, bounds * optional
     needed = to_beat - bounds.sum(axis=1)
-
-    partial = essential @ postings
     query, row = np.nonzero(partial > needed[:, None])
     scores = partial[query, row]
     for turn in reversed(range(optional.sum(axis=1).max())):
