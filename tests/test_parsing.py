@@ -82,6 +82,24 @@ def test_fields_are_read_as_written(spark, either_ansi_mode):
         assert_same_rows([found], [wanted])
 
 
+def test_nested_values_of_any_depth(spark, either_ansi_mode):
+    deep, abyss = "[ " * 40 + '1,\n"x\\""' + "]" * 40, '{"a": [' * 1500 + "{}" + "]}" * 1500
+    cases = {
+        f'{{"timestamp": {deep}, "price": 1}}': (True, deep, 1, None),
+        '{"time\\u0073tamp": [1, "x"], "volume": 2}': (True, '[1, "x"]', None, 2),
+        '{"timestamp": [1], "timestamp": {} }': (True, "{}", None, None),
+        f'{{"timestamp": 7, "extra": {abyss}, "price": 1, "volume": 2}}': (True, "7", 1, 2),
+        f'{{"timestamp": 7, "extra": {abyss.replace("{}", "{,}")}, "price": 1}}': (False, None, None, None),
+        b'{"timestamp": ["\xff"], "price": [1], "volume": 3}': (True, '["\ufffd"]', None, 3),
+    }
+    assert rows_of(ingest.parse_ticks(messages(spark, cases)).select("is_object", *FIELDS.names)) == [*cases.values()]
+
+
+def test_a_string_field_is_the_last_of_its_name(spark):
+    sent = ['{"side": "x", "side": "buy"}', '{"side": "buy", "side": 1}', '{"Side": "buy", "x": {"side": "buy"}}', "["]
+    assert rows_of(ingest.with_string_field(messages(spark, sent), "side").select("side")) == [("buy",), *[(None,)] * 3]
+
+
 def test_reasons_apply_in_order(spark):
     good = '{"timestamp": 0, "price": -1, "volume": NaN}'
     cases = {

@@ -4,10 +4,9 @@
 and cannot tell ``"1.5"`` from ``1.5`` in a string field. So before parsing, every string ``"s"``
 becomes ``":s"`` and every number ``n`` becomes ``"n:"``. A parsed value is then a *token* that still
 shows its JSON type and its exact spelling. Names are strings, so they gain the leading colon too.
+A nested value becomes a string of its own text, so the parser never meets its limit on depth.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +20,22 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _SCALAR = rf'(?s)"({_CHARACTERS})"?|({_NUMBER}|NaN|-?Infinity)(?!\s*+:)'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_HAS_NESTING = rf'(?s)\A\s*+\{{(?:[^"\[{{]++|"{_CHARACTERS}")*+[\[{{]'
+_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_LEXEME = rf"[ \t\r\n]++|[\[\]{{}}:,]|{_VALID_STRING}|{_NUMBER}|NaN|-?Infinity|true|false|null"
+# JSON's grammar as a stack machine: what is expected and what is met, and what is expected in its place.
+# V is a value, K a name and C a colon; A and O follow a member of an array or an object; and v and k
+# are the first value or name, which may be absent.
+_GRAMMAR = {
+    "V": {"string": "", "scalar": "", "[": "v", "{": "k"},
+    "v": {"string": "A", "scalar": "A", "[": "vA", "{": "kA", "]": ""},
+    "A": {",": "VA", "]": ""},
+    "K": {"string": "CVO"},
+    "k": {"string": "CVO", "}": ""},
+    "C": {":": ""},
+    "O": {",": "K", "}": ""},
+}
+
 # What the producers send nearly always: the three fields in order, and nothing to unescape.
 _USUAL_PAYLOAD = (
     rf'\{{"timestamp": ?(?:"[0-9TZ :.+-]*+"|{_NUMBER}), ?"price": ?{_NUMBER}, ?"volume": ?{_NUMBER}\}}'
@@ -80,11 +95,46 @@ def sole_object(parsed: Column) -> Column:
 def _read_marked(text: Column, object_type: str) -> Column:
     # Spark stops after the first JSON value. An end marker, which no payload can imitate because
     # its name has no colon, must come second: that proves that nothing trails the object.
-    tagged = F.regexp_replace(text, _SCALAR, '"$2:$1"')
+    tagged = F.when(text.rlike(_HAS_NESTING), _flattened(text)).otherwise(_tag_scalars(text))
     marked = F.concat(F.lit("["), tagged, F.lit(',{"end":""}]'))
     return F.from_json(marked, f"array<{object_type}>", _STRICT_JSON)
 
 
+def _tag_scalars(text: Column) -> Column:
+    return F.regexp_replace(text, _SCALAR, '"$2:$1"')
+
+
+def _flattened(text: Column) -> Column:
+    """Tag an object's scalars and quote its nested values as written; null if it is not valid JSON."""
+    rules = {top + kind: pushed for top, options in _GRAMMAR.items() for kind, pushed in options.items()}
+    grammar = F.map_from_arrays(F.split(F.lit(" ".join(rules)), " "), F.split(F.lit(" ".join(rules.values())), " "))
+
+    def step(state: Column, lexeme: Column) -> Column:
+        before, cuts, at = state["stack"], state["cuts"], state["at"]
+        kind = F.when(lexeme.startswith('"'), "string").when(F.lit("[]{}:,").contains(lexeme), lexeme)
+        pushed = F.try_element_at(grammar, F.concat(F.left(before, F.lit(1)), kind.otherwise("scalar")))
+        after = F.when(lexeme < "!", before).otherwise(F.concat(pushed, F.substr(before, F.lit(2))))
+        opens, closes = (before == "VO") & lexeme.isin("[", "{"), (F.length(before) == 2) & lexeme.isin("]", "}")
+        cuts = F.when(opens | closes, F.array_append(cuts, at + closes.cast("int"))).otherwise(cuts)
+        return F.struct(after.alias("stack"), cuts.alias("cuts"), (at + 1).alias("at"))
+
+    def rewrite(lexemes: Column) -> Column:
+        def assemble(state: Column) -> Column:
+            def piece(start: Column, number: Column) -> Column:
+                stop = F.coalesce(F.get(state["cuts"], number + 1), state["at"])
+                written = F.array_join(F.slice(lexemes, start, stop - start), "")
+                quoted = F.btrim(F.to_json(F.array(written)), F.lit("[]"))
+                return F.when(number % 2 == 1, quoted).otherwise(_tag_scalars(written))
+
+            return F.when(state["stack"] == "", F.array_join(F.transform(state["cuts"], piece), ""))
+
+        start = F.struct(F.lit("V").alias("stack"), F.lit([1]).alias("cuts"), F.lit(1).alias("at"))
+        return F.aggregate(lexemes, start, step, assemble)
+
+    lexemes = F.when(matches(text, f"(?:{_LEXEME})*+"), F.regexp_extract_all(text, F.lit(_LEXEME), 0))
+    return F.transform(F.array(lexemes), rewrite)[0]
+
+
 def members(tokens: Column) -> Column:
     """List the ``name`` and ``token`` of each field in written order, repeated names included."""
     return F.transform(
@@ -106,7 +156,7 @@ def token_type(token: Column) -> Column:
 
 
 def token_text(token: Column) -> Column:
-    """A string's content, or a number or boolean as written."""
+    """A string's content, or any other value as written."""
     return F.when(token.startswith(":"), F.substr(token, F.lit(2))).otherwise(
         F.rtrim(token, F.lit(":"))
     )
@@ -121,20 +171,6 @@ def token_number(token: Column, quoted_decimals: bool = False) -> Column:
     return F.when(numeric, text.try_cast("double"))
 
 
-def timestamp_text(token: Column, text: Column, depth: int = 32) -> Column:
-    """The timestamp field as written.
-
-    An array or object is cut from the payload ``text`` with its spacing. A pattern cannot follow
-    nesting without end, so past ``depth`` levels only an inner part shows; it is no time either way.
-    """
-    flat = rf'[^"\[\]{{}}]++|"{_CHARACTERS}"'
-    nested = reduce(lambda inner, _: rf"[\[{{](?:{flat}|{inner})*+[\]}}]", range(depth), "(?!)")
-    top_level = rf'\A\s*\{{|"timestamp"\s*:\s*({nested})|"{_CHARACTERS}"|{nested}'
-    written = F.array_remove(F.regexp_extract_all(text, F.lit(top_level), 1), "")
-    is_nested = token.startswith("[") | token.startswith("{")
-    return F.coalesce(F.when(is_nested, F.try_element_at(written, F.lit(-1))), token_text(token))
-
-
 def tick_payload(ts_text: Column, price: Column, volume: Column) -> Column:
     """Spell a tick as the producers do: one line of UTF-8 JSON with exactly three fields."""
     tick = F.struct(ts_text.alias("timestamp"), price.alias("price"), volume.alias("volume"))

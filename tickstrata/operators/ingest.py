@@ -30,7 +30,7 @@ def parse_ticks(messages: DataFrame) -> DataFrame:
     )
     tokens = F.col("_tokens")
     general = {
-        "ts_text": payloads.timestamp_text(tokens[":timestamp"], text),
+        "ts_text": payloads.token_text(tokens[":timestamp"]),
         "price": payloads.token_number(tokens[":price"]),
         "volume": payloads.token_number(tokens[":volume"]),
     }
@@ -85,6 +85,13 @@ def with_members(messages: DataFrame) -> DataFrame:
     return computed_once(parsed, members=found).drop("_usual", "_parsed")
 
 
+def with_string_field(messages: DataFrame, name: str) -> DataFrame:
+    """Add a top-level field of the payload, the last if it is repeated; null unless it is a string."""
+    token = F.try_element_at(F.filter("members", lambda member: member["name"] == name), F.lit(-1))["token"]
+    text = F.when(token.startswith(":"), payloads.token_text(token))
+    return with_members(messages).withColumn(name, text).drop("members")
+
+
 def repair_ticks(dead_letters: DataFrame) -> DataFrame:
     """Read rejected messages again, forgiving three known producer faults.
 
