@@ -100,6 +100,12 @@ def test_medians_are_exact(spark, dice):
     assert_same_rows(found, wanted, tolerance=0)
 
 
+def test_medians_of_a_pegged_price_need_several_narrowings(spark, dice):
+    values = [1 + dice.random() * 10.0 ** -dice.choice((4, 12, 12)) for _ in range(3001)]
+    counts = frame(spark, [(0, value, 1) for value in values], schema(key=LONG, value=DOUBLE, count=LONG))
+    assert rows_of(lower_medians(counts, ["key"], "value")) == [(0, 3001, statistics.median_low(values))]
+
+
 def test_outliers_are_the_same_in_hours_too_crowded_to_sort(spark, awkward_dir):
     found = price_outliers(read_bronze(spark, awkward_dir), rows_per_task=33)
     assert_matches_sql(found, PRICE_OUTLIERS, awkward_dir)

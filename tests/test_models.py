@@ -148,6 +148,14 @@ def test_garch_recovers_known_parameters_in_one_task_and_across_blocks(spark):
     assert_same_rows(fit_garch(series, max_returns_per_task=100, block=timedelta(minutes=20)), whole, 1e-5)
 
 
+def test_a_pilot_fit_leads_both_ways_to_the_same_optimum(spark):
+    shocks = np.random.default_rng(3).standard_normal(3000) * np.repeat([1e-3, 4e-3] * 15, 100)
+    series, settings = series_of(spark, np.exp(np.cumsum(shocks))), {"pilot_returns": 900, "block": timedelta(hours=5)}
+    piloted = rows_of(fit_garch(series, **settings))
+    assert piloted[0][6] == pytest.approx(rows_of(fit_garch(series))[0][6], abs=0.01)
+    assert_same_rows(fit_garch(series, max_returns_per_task=100, **settings), piloted, 1e-5)
+
+
 def test_regimes_are_compact_and_ordered_by_volatility(spark, sample_dir):
     result = models.market_regimes(spark, sample_dir).toArrow()
     sql = """SELECT topic, date_trunc('hour', window_start), sqrt(avg(ret * ret)), avg(total_volume) / max(usual)
@@ -177,7 +185,16 @@ def test_planted_anomalies_get_the_highest_scores(spark):
     )
 
 
+def test_a_frozen_price_is_flagged_and_an_unsound_window_ranks_first(spark):
+    prices = np.exp(np.cumsum(np.random.default_rng(5).normal(0, 0.001, 2000)))
+    prices[1435:1445], prices[50] = prices[1434], NAN
+    flagged = anomaly_scores(series_of(spark, prices)).filter("is_anomaly").orderBy(F.desc("anomaly_score"))
+    frozen = [(at(minute), "frozen_price") for minute in range(1444, 1437, -1)]
+    assert rows_of(flagged.select("window_start", "main_cause")) == [(at(50), "unsound_value"), *frozen]
+
+
 def test_every_window_is_scored(spark, awkward_dir):
     scores = models.window_anomaly_scores(spark, awkward_dir)
     assert_same_rows(scores.select(*SERIES.names), read_windows(spark, awkward_dir))
     assert scores.filter("anomaly_score BETWEEN 0 AND 1e300").count() == read_sound_windows(spark, awkward_dir).count()
+    assert scores.filter("anomaly_score IS NULL").isEmpty()

@@ -3,15 +3,18 @@
 A window is described by its price move, the size of that move, and its log volume. Size is included
 because large moves normally come with large volume, in either direction. The score is the
 Mahalanobis distance from the topic's normal windows, so it also catches combinations that are odd
-only together, such as a sharp move on little volume.
+only together, such as a sharp move on little volume. A price that stands still for longer than its
+topic makes likely is scored on the same scale.
 """
 
+import sys
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstrata.functions.times import MINUTE, slot
 from tickstrata.operators.ordered import running_max
-from tickstrata.operators.series import is_sound_window, minute_no, with_earlier_windows
+from tickstrata.operators.series import is_sound_window, minute_no, with_earlier_windows, with_window_numbers
 from tickstrata.operators.shaping import computed_once, join_lookup
 from tickstrata.schemas import SERIES
 from tickstrata.sources.storage import materialize
@@ -19,6 +22,7 @@ from tickstrata.sources.storage import materialize
 # Three Gaussian features would lie beyond these distances once in 1,000 and in 10 million windows.
 TRIM_DISTANCE = 4.03
 ALERT_DISTANCE = 5.95
+TOP_SCORE = sys.float_info.max
 
 # For each feature, the least standard deviation assumed, so that a flat topic still has a scale.
 _FLOORS = {"price_move": 1e-6, "move_size": 1e-4, "log_volume": 1e-2}
@@ -29,28 +33,40 @@ def anomaly_scores(series: DataFrame, alert_distance: float = ALERT_DISTANCE) ->
     """Score every window, flag those beyond ``alert_distance``, and name each one's ``main_cause``.
 
     Normal behaviour is fitted twice, the second time without the first fit's outliers, so that one
-    wild window cannot hide milder ones. Windows whose values are not sound get no score, but are
-    always flagged.
+    wild window cannot hide milder ones. Windows whose values are not sound get ``TOP_SCORE``.
     """
     features = materialize(_features(series), "window_features")
     sound = features.filter(is_sound_window())
     rough = _with_distance(sound, _fit(sound))
     typical = rough.filter(F.col("anomaly_score") <= TRIM_DISTANCE)
-    score = F.when(is_sound_window(), F.col("anomaly_score"))
+    still = F.count_if(F.col("price_move") == 0)
+    habits = sound.groupBy("topic").agg(((still + 1) / (F.count("*") + 2)).alias("still_share"))
+    scored = _with_distance(_with_standstills(features), _fit(typical).join(habits, "topic"))
+    # The distance at which a Gaussian is as unlikely as this many still windows in a row.
+    frozen, distance = F.sqrt(-2 * F.col("still_windows") * F.log("still_share")), F.col("anomaly_score")
+    score = F.when(is_sound_window(), F.greatest(distance, frozen)).otherwise(TOP_SCORE)
     cause = (
-        F.when(score.isNull(), "unsound_value")
+        F.when(~is_sound_window(), "unsound_value")
+        .when(frozen > distance, "frozen_price")
         .when(F.hypot("z_0", "z_1") >= F.abs("z_2"), "price")
         .otherwise("volume")
     )
-    return _with_distance(features, _fit(typical)).select(
+    return scored.select(
         *SERIES.names,
         "price_move",
         score.alias("anomaly_score"),
-        F.coalesce(score > alert_distance, F.lit(True)).alias("is_anomaly"),
+        (score > alert_distance).alias("is_anomaly"),
         cause.alias("main_cause"),
     )
 
 
+def _with_standstills(features: DataFrame) -> DataFrame:
+    """Add ``still_windows``: for how many windows, this one included, the price has not moved."""
+    moved_at = F.when(~F.col("price_move").eqNullSafe(0.0) | (F.col("seq_no") == 1), F.col("seq_no"))
+    marked = with_earlier_windows(features, last_move=running_max(moved_at))
+    return marked.withColumn("still_windows", F.col("seq_no") - F.coalesce(moved_at, "last_move"))
+
+
 def _features(series: DataFrame) -> DataFrame:
     """The move since the last sound window is scaled to one minute, as a random walk's would be."""
     sound = is_sound_window()
@@ -58,8 +74,8 @@ def _features(series: DataFrame) -> DataFrame:
     elapsed = minute_no() - slot("before.window_start", MINUTE)
     move = F.coalesce((F.log("avg_price") - F.log("before.avg_price")) / F.sqrt(elapsed), F.lit(0.0))
     values = (move, F.sqrt(F.abs(move)), F.log1p("total_volume"))
-    return with_earlier_windows(series, before=last_sound).select(
-        *SERIES.names, *(F.when(sound, value).alias(name) for name, value in zip(_FEATURES, values))
+    return with_window_numbers(series, before=last_sound).select(
+        *SERIES.names, "seq_no", *(F.when(sound, value).alias(name) for name, value in zip(_FEATURES, values))
     )
 
 

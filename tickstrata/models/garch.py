@@ -3,7 +3,10 @@
 Returns are packed into blocks of calendar time. A topic with a bounded number of returns is fitted
 inside one task. A longer one is never brought together: the variance recurrence is linear, so each
 block's starting variance follows from the summaries of the blocks before it, and every scoring step
-is distributed over the blocks. Both ways use the same likelihood and the same steps.
+is distributed over the blocks. Both ways take the same steps. They start from a pilot fit to the
+topic's latest returns, which leaves few steps to take on the whole history.
+
+The search ends only when no step gains ``_MIN_GAIN`` any more. The likelihood is bounded, so it does end.
 
 Squared returns are divided by their mean throughout, so the variance starts at 1.
 """
@@ -13,7 +16,7 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstrata.functions.times import DAY, slot
@@ -25,7 +28,8 @@ from tickstrata.sources.storage import materialize
 ship_with_tasks(__name__)
 
 MIN_RETURNS = 100
-MAX_RETURNS_PER_TASK = 250_000
+MAX_RETURNS_PER_TASK = 1_000_000
+PILOT_RETURNS = 100_000
 
 # The search starts from the best of these, each with the long-run variance at the mean square.
 START_ALPHAS = (0.0, 0.02, 0.05, 0.1, 0.3)
@@ -34,7 +38,6 @@ START_BETAS = (0.1, 0.5, 0.8, 0.85, 0.97)
 # A point of the search is (ln omega, alpha, beta / (1 - alpha)), which turns the limits into a box.
 _LOWEST, _HIGHEST = np.array([-25.0, 0.0, 0.0]), np.array([5.0, 1 - 1e-4, 1 - 1e-6])
 _STEP_LENGTHS = (4.0, 2.0, 1.0, 0.5, 0.15, 0.03)
-_MAX_STEPS = 60
 _MIN_GAIN = 1e-4
 # A state is the variance and its derivatives by omega, alpha and beta.
 _FIRST_STATE = np.array([1.0, 0.0, 0.0, 0.0])
@@ -49,6 +52,7 @@ def fit_garch(
     min_returns: int = MIN_RETURNS,
     max_returns_per_task: int = MAX_RETURNS_PER_TASK,
     block: timedelta = 30 * DAY,
+    pilot_returns: int = PILOT_RETURNS,
 ) -> DataFrame:
     """Each topic's parameters, their log-likelihood, and the variance forecast for the next minute."""
     square, count, mean = F.col("ret") * F.col("ret"), F.col("return_count"), F.col("mean_square")
@@ -66,7 +70,9 @@ def fit_garch(
     )
 
     def blocks_of(chosen: DataFrame) -> DataFrame:
-        return join_lookup(blocks, chosen, ["topic"], ["block"])
+        later = F.sum("size").over(Window.partitionBy("topic").orderBy(F.desc("block"))) - F.col("size")
+        marked = blocks.select("topic", "block", (later < pilot_returns).alias("in_pilot"))
+        return blocks.join(marked.join(chosen, "topic"), ["topic", "block"])
 
     short, long = topics.filter(count <= max_returns_per_task), topics.filter(count > max_returns_per_task)
     # Fitting is heavy for its size in bytes, so its tasks must not be coalesced by size.
@@ -74,7 +80,7 @@ def fit_garch(
     fits = blocks_of(short).repartition(tasks, "topic").groupBy("topic").applyInPandas(_fit_in_task, _FIT)
     if not long.isEmpty():
         spread = materialize(blocks_of(long).repartition(tasks, "topic", "block"), "garch_long_blocks")
-        fits = fits.union(_fit_across_blocks(spread, long))
+        fits = fits.union(_fit_across_blocks(spread))
     alpha = F.col("point")[1]
     return topics.join(fits, "topic").select(
         "topic",
@@ -88,15 +94,22 @@ def fit_garch(
     )
 
 
+def _search(blocks: pd.DataFrame, trials: np.ndarray) -> dict:
+    squares = np.concatenate(list(blocks.sort_values("block").squares)) / blocks.mean_square.iloc[0]
+    fit = {"topic": blocks.topic.iloc[0], "likelihood": -np.inf, "trials": trials}
+    while fit["trials"] is not None:
+        fit = _advance(fit, np.array([_score(squares, point, _FIRST_STATE) for point in _points(fit["trials"])]))
+    return fit
+
+
+def _pilot(blocks: pd.DataFrame) -> pd.DataFrame:
+    """A search that is about to try the best point for the pilot's blocks, and the usual starts."""
+    fit = _search(blocks[blocks.in_pilot], _starting_points())
+    return pd.DataFrame([fit | {"likelihood": -np.inf, "trials": np.append(fit["point"], _starting_points())}])
+
+
 def _fit_in_task(blocks: pd.DataFrame) -> pd.DataFrame:
-    squares = np.concatenate(list(blocks.sort_values("block").squares)) / blocks.mean_square[0]
-    fit = {"topic": blocks.topic[0], "likelihood": -np.inf, "trials": _starting_points()}
-    for _ in range(_MAX_STEPS):
-        scores = [_score(squares, point, _FIRST_STATE) for point in _points(fit["trials"])]
-        fit = _advance(fit, np.array(scores))
-        if fit["trials"] is None:
-            break
-    return pd.DataFrame([fit])
+    return pd.DataFrame([_search(blocks, _starting_points() if blocks.in_pilot.all() else _pilot(blocks).trials[0])])
 
 
 def _block_ends(blocks: pd.DataFrame) -> pd.Series:
@@ -117,36 +130,25 @@ def _block_scores(blocks: pd.DataFrame) -> pd.Series:
     return pd.Series([scores(row.squares / row.mean_square, row.trials, row.starts) for row in blocks.itertuples()])
 
 
-def _fit_across_blocks(blocks: DataFrame, topics: DataFrame) -> DataFrame:
-    """Take the steps of ``_fit_in_task`` for all long topics at once, two passes over the blocks per step."""
+def _fit_across_blocks(blocks: DataFrame) -> DataFrame:
+    """Take the steps of ``_fit_in_task`` for all long topics at once, storing one small table per step."""
     summarise, score = (F.pandas_udf(function, "array<double>") for function in (_block_ends, _block_scores))
-    fits = topics.select(
-        "topic",
-        F.lit(None).cast("array<double>").alias("point"),
-        F.lit(-math.inf).alias("likelihood"),
-        F.lit(1.0).alias("variance"),
-        F.lit(_starting_points().tolist()).alias("trials"),
-    )
+    fits = materialize(blocks.filter("in_pilot").groupBy("topic").applyInPandas(_pilot, _FIT), "garch_step")
     inputs = ("squares", "mean_square", "trials")
-    for _ in range(_MAX_STEPS):
-        fits = materialize(fits, "garch_step")
-        active = fits.filter(F.isnotnull("trials"))
-        if active.isEmpty():
-            break
+    while not (active := fits.filter(F.isnotnull("trials"))).isEmpty():
         work = join_lookup(blocks, active, ["topic"], ["block"])
         starts = (
             work.select("topic", "block", "size", "trials", summarise(F.struct(*inputs)).alias("ends"))
             .groupBy("topic")
             .applyInPandas(_chain_blocks, "topic string, block long, starts array<double>")
         )
-        # Once stored, the starts are known to be small, and the blocks can stay where they are.
         advanced = (
-            work.join(materialize(starts, "garch_starts"), ["topic", "block"])
+            work.join(starts, ["topic", "block"])
             .select(*fits.columns, "block", score(F.struct(*inputs, "starts")).alias("scores"))
             .groupBy("topic")
             .applyInPandas(_advance_on_blocks, _FIT)
         )
-        fits = fits.filter(F.isnull("trials")).union(advanced)
+        fits = materialize(fits.filter(F.isnull("trials")).union(advanced), "garch_step")
     return fits
 
 
@@ -219,10 +221,9 @@ def _advance(fit: dict, scores: np.ndarray) -> dict:
     """Move to the best trial and propose the next ones, or none once the gain has died down."""
     best = int(np.argmax(scores[:, _LIKELIHOOD]))
     point, score = _points(fit["trials"])[best], scores[best]
-    gain = score[_LIKELIHOOD] - fit["likelihood"]
-    if gain <= 0:
+    if not score[_LIKELIHOOD] - fit["likelihood"] >= _MIN_GAIN:
         return fit | {"trials": None}
-    trials = _next_trials(point, score) if gain >= _MIN_GAIN else None
+    trials = _next_trials(point, score)
     return fit | {"point": point, "likelihood": score[_LIKELIHOOD], "variance": score[_NEXT_VARIANCE], "trials": trials}
 
 

@@ -14,13 +14,11 @@ from tickstrata.operators.shaping import computed_once
 
 PIECES_PER_CORE = 8
 MAX_PIECES = 2**14
-ROWS_FOR_ONE_TASK = 250_000
 
 
 def piece_count(rows: DataFrame) -> int:
-    """How many pieces to aim for: several per core, unless one task could sort all the rows."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return min(PIECES_PER_CORE * cores, MAX_PIECES) if rows.count() > ROWS_FOR_ONE_TASK else 1
+    """How many pieces to aim for: several for each core of the session."""
+    return min(PIECES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, MAX_PIECES)
 
 
 class Pieces:

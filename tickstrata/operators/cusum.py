@@ -3,13 +3,14 @@
 The filter resets itself, so unlike a running total it cannot be summarised per block. Instead all
 blocks are scanned at once from zero, and a block is scanned again while its predecessor ends in sums
 other than those it started from. The sums forget their start at the first shared reset, so this
-usually settles on the second pass. Every pass settles at least one more block per topic, and the
-result is always that of one sequential scan.
+usually settles on the second pass, and a topic never needs more passes than it has blocks. A pass
+stores only the blocks that it scanned again, and the result is always that of one sequential scan.
 """
 
 from datetime import timedelta
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,25 +26,32 @@ _BLOCK_KEY = ["topic", "block"]
 _SCAN = "up double, down double, minutes array<long>, drifts array<double>"
 
 
-def _scan(minutes, returns, up: float, down: float, threshold: float) -> tuple:
-    """Run the filter over one block; give the final sums and each event's minute and signed drift."""
-    hits, drifts = [], []
-    for minute, move in zip(minutes.tolist(), returns.tolist()):
-        up, down = max(0.0, up + move), max(0.0, down - move)
-        if up > threshold or down > threshold:
-            hits.append(minute)
-            drifts.append(up if up > threshold else -down)
-            up = down = 0.0
-    return up, down, hits, drifts
+def _scan(minutes: pa.Array, returns: pa.Array, ups: pa.Array, downs: pa.Array, threshold: float) -> pa.Array:
+    """Run the filter over many blocks in step; give their final sums and each event's minute and signed drift."""
+    sizes, moves = returns.value_lengths().to_numpy(), returns.flatten().to_numpy()
+    offsets, longest_first = np.append(0, np.cumsum(sizes)), np.argsort(-sizes)
+    starts, signs = offsets[longest_first], np.array([[1.0], [-1.0]])
+    sums, drifts = np.stack([ups.to_numpy(), downs.to_numpy()])[:, longest_first], np.zeros(len(moves))
+    for step, running in enumerate(len(sizes) - np.cumsum(np.bincount(sizes))[:-1]):
+        at, live = starts[:running] + step, sums[:, :running]
+        np.maximum(live + signs * moves[at], 0.0, out=live)
+        if live.max() > threshold:
+            side, block = np.nonzero(live > threshold)
+            drifts[at[block]] = live[side, block] * signs[side, 0]
+            live[:, block] = 0.0
+    events = np.flatnonzero(drifts)
+    by_block = pa.array(np.searchsorted(events, offsets), pa.int32())
+    found = [pa.ListArray.from_arrays(by_block, values) for values in (minutes.flatten().take(events), drifts[events])]
+    ends = sums[:, np.argsort(longest_first)]
+    return pa.StructArray.from_arrays([*ends, *found], ["up", "down", "minutes", "drifts"])
 
 
 def cusum_events(series: DataFrame, threshold: float = 0.01, block: timedelta = 30 * DAY) -> DataFrame:
     """One row per window at which the summed log returns exceed ``threshold`` in either direction."""
 
-    @F.pandas_udf(_SCAN)
-    def scan(minutes: pd.Series, returns: pd.Series, ups: pd.Series, downs: pd.Series) -> pd.DataFrame:
-        scans = [_scan(*values, threshold) for values in zip(minutes, returns, ups, downs)]
-        return pd.DataFrame(scans, columns=["up", "down", "minutes", "drifts"])
+    @F.arrow_udf(_SCAN)
+    def scan(minutes: pa.Array, returns: pa.Array, ups: pa.Array, downs: pa.Array) -> pa.Array:
+        return _scan(minutes, returns, ups, downs, threshold)
 
     def scanned(blocks: DataFrame) -> DataFrame:
         return blocks.withColumn("scan", scan("steps.minute", "steps.move", "up", "down"))
@@ -56,23 +64,26 @@ def cusum_events(series: DataFrame, threshold: float = 0.01, block: timedelta =
         .agg(F.sort_array(F.collect_list(step)).alias("steps"))
         .withColumns({"up": F.lit(0.0), "down": F.lit(0.0)})
     )
-    first_pass = materialize(scanned(packed), "cusum")
+    first_pass = materialize(scanned(packed).withColumn("pass_no", F.lit(0)), "cusum")
     steps, scans = first_pass.select(*_BLOCK_KEY, "steps"), first_pass.drop("steps")
     while not (stale := _stale_blocks(scans)).isEmpty():
-        redone = scanned(steps.join(stale, _BLOCK_KEY)).drop("steps")
-        scans = materialize(scans.join(stale, _BLOCK_KEY, "left_anti").unionByName(redone), "cusum")
-    return _numbered_events(scans)
+        scans = scans.unionByName(materialize(scanned(steps.join(stale, _BLOCK_KEY)).drop("steps"), "cusum"))
+    return _numbered_events(scans.join(_latest_sums(scans), [*_BLOCK_KEY, "pass_no"], "left_semi"))
+
+
+def _latest_sums(scans: DataFrame) -> DataFrame:
+    """The number of each block's latest scan, with the sums at its ``start`` and ``end``."""
+    sums = F.struct("pass_no", F.struct("up", "down").alias("start"), F.struct("scan.up", "scan.down").alias("end"))
+    return scans.groupBy(*_BLOCK_KEY).agg(F.max(sums).alias("latest")).select(*_BLOCK_KEY, "latest.*")
 
 
 def _stale_blocks(scans: DataFrame) -> DataFrame:
     """The blocks that started from the wrong sums, with the right ones as ``up`` and ``down``."""
-    ends = scans.select(
-        *_BLOCK_KEY, F.struct("up", "down").alias("start"), F.struct("scan.up", "scan.down").alias("end")
-    )
     return (
-        ends.withColumn("due", F.lag("end").over(Window.partitionBy("topic").orderBy("block")))
+        _latest_sums(scans)
+        .withColumn("due", F.lag("end").over(Window.partitionBy("topic").orderBy("block")))
         .filter(F.col("due") != F.col("start"))
-        .select(*_BLOCK_KEY, "due.*")
+        .select(*_BLOCK_KEY, "due.*", (F.col("pass_no") + 1).alias("pass_no"))
     )
 
 

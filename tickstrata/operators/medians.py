@@ -2,36 +2,42 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstrata.functions.numbers import quotient
+from tickstrata.operators.shaping import join_lookup
+from tickstrata.sources.storage import materialize
 
 
-def lower_medians(counts: DataFrame, key: Sequence[str], value: str, band_width: float = 0.001) -> DataFrame:
-    """Per key, the ``median`` at ascending position ceil(n / 2), and n as ``size``.
+def lower_medians(counts: DataFrame, key: Sequence[str], value: str, bands: int = 1000) -> DataFrame:
+    """Per key, n as ``size`` and the ``median`` at ascending position ceil(n / 2).
 
-    Each row of ``counts`` stands for ``count`` occurrences of a value of zero or more. Values are
-    first totalled in bands of a relative ``band_width``; only the band with the median is then sorted.
+    Each row of ``counts`` stands for ``count`` occurrences of a value of zero or more. Values are totalled
+    in bands, and the band with the median is cut into ``bands`` narrower ones until it holds one value.
+    No task sees more of a key than its band totals, and a double is pinned down within six passes.
     """
-    band = F.coalesce(F.floor(F.log(value) / band_width), F.lit(-(2**62)))
-    banded = counts.select(*key, value, "count", band.alias("band"))
-    group = Window.partitionBy(*key)
-    below = F.sum("count").over(group.orderBy("band")) - F.col("count")
-    middle_bands = (
-        banded.groupBy(*key, "band")
-        .agg(F.sum("count").alias("count"))
-        .withColumns({"size": F.sum("count").over(group), "below": below})
-        .withColumn("rank", quotient(F.col("size") + 1, 2) - F.col("below"))
-        .filter(F.col("rank").between(1, F.col("count")))
-        .select(*key, "band", "size", "rank")
-    )
-    reached = F.sum("count").over(Window.partitionBy(*key, "band").orderBy(value))
-    return (
-        banded.join(middle_bands, [*key, "band"])
-        .withColumn("reached", reached)
-        .filter(F.col("reached") >= F.col("rank"))
-        .groupBy(*key, "band", "size")
-        .agg(F.min(value).alias("median"))
-        .drop("band")
+    band = F.coalesce(F.floor(F.log(value) * bands), F.lit(-(2**62)))
+    totals = _band_totals(counts, key, value, band).withColumn("size", F.sum("count").over(Window.partitionBy(*key)))
+    middles = _middle_bands(totals.withColumn("rank", quotient(F.col("size") + 1, 2)), key)
+    settled, wide = middles, F.col("low") < F.col("high")
+    while not middles.filter(wide).isEmpty():
+        inside = join_lookup(counts, middles.filter(wide), key, [value])
+        inside = inside.filter(F.col(value).between(F.col("low"), F.col("high")))
+        band = F.floor((F.col(value) - F.col("low")) / (F.col("high") - F.col("low")) * bands)
+        middles = _middle_bands(_band_totals(inside, [*key, "size", "rank"], value, band), key)
+        settled = settled.union(middles)
+    return settled.filter(~wide).select(*key, "size", F.col("low").alias("median"))
+
+
+def _band_totals(counts: DataFrame, key: Sequence[str], value: str, band: Column) -> DataFrame:
+    return counts.groupBy(*key, band.alias("band")).agg(
+        F.sum("count").alias("count"), F.min(value).alias("low"), F.max(value).alias("high")
     )
+
+
+def _middle_bands(totals: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Store each key's band that holds position ``rank``, with the rank counted from the band's start."""
+    below = F.sum("count").over(Window.partitionBy(*key).orderBy("band")) - F.col("count")
+    middles = totals.withColumn("rank", F.col("rank") - below).filter(F.col("rank").between(1, F.col("count")))
+    return materialize(middles.select(*key, "size", "rank", "low", "high"), "median_bands")

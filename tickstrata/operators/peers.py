@@ -1,12 +1,13 @@
 """Each topic's most correlated peers, found exactly but without a row per pair of topics.
 
 Topics are hashed into groups, and two groups form a tile. For one tile and one week, a few matrix
-products give the sums behind all its correlations. The weeks' sums are added up per tile, and only
-each topic's best peers leave the tile. A task's memory depends on the group size alone.
+products give the sums behind all its correlations. One task adds up a tile's weeks as they stream
+past, and only each topic's best peers leave it. A task's memory depends on the group size alone.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,12 @@ ship_with_tasks(__name__)
 
 _WEEK_MINUTES = 7 * 24 * 60
 _TILE = ["low_group", "high_group"]
-_SUMS = "low_group int, high_group int, lows array<string>, highs array<string>, sums binary"
 _PEERS = "topic string, peer_topic string, shared_minutes long, correlation double"
 # Differences beyond this many decimals are noise from the order of summation.
 _DECIMALS = 12
 
+_Sums = tuple[list[str], list[str], np.ndarray]
+
 
 def correlated_peers(
     series: DataFrame, places: int = 3, min_minutes: int = 30, group_size: int = 256
@@ -46,14 +48,11 @@ def correlated_peers(
     )
 
     def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _tile_leaders(*_add_weeks(batches), places, min_minutes)
+        for _, tile in groupby(_weeks(batches), lambda week: week.select(_TILE).slice(0, 1).to_pylist()):
+            yield from _tile_leaders(*_add_weeks(map(_week_sums, tile)), places, min_minutes)
 
-    candidates = (
-        weeks.groupBy(*_TILE, "week")
-        .applyInArrow(_week_sums, _SUMS)
-        .groupBy(*_TILE)
-        .applyInArrow(leaders, _PEERS)
-    )
+    tiles = weeks.repartition(min(groups * (groups + 1), 4 * cores), *_TILE)
+    candidates = tiles.sortWithinPartitions(*_TILE, "week").mapInArrow(leaders, _PEERS)
     ranking = Window.partitionBy("topic").orderBy(F.desc(F.bround("correlation", _DECIMALS)), "peer_topic")
     return (
         candidates.withColumn("place", F.row_number().over(ranking))
@@ -62,8 +61,21 @@ def correlated_peers(
     )
 
 
-def _week_sums(week: pa.Table) -> pa.Table:
-    """Over the minutes that each low and high topic share: n and the sums of x, y, xx, yy and xy."""
+def _weeks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup sorted batches into one table per tile and week."""
+
+    def runs() -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in batches:
+            keys = np.column_stack([batch[name].to_numpy() for name in (*_TILE, "week")])
+            for low, high in pairwise([0, *np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1, len(batch)]):
+                yield keys[low].tolist(), batch.slice(low, high - low)
+
+    for _, parts in groupby(runs(), lambda run: run[0]):
+        yield pa.Table.from_batches([part for _, part in parts])
+
+
+def _week_sums(week: pa.Table) -> _Sums:
+    """The low and high topics, and over the minutes that each pair shares: n and the sums of x, y, xx, yy and xy."""
     minutes, returns = week["minute"].combine_chunks(), week["ret"].combine_chunks()
     rows = np.repeat(np.arange(len(week)), minutes.value_lengths())
     active, columns = np.unique(minutes.flatten(), return_inverse=True)
@@ -72,22 +84,18 @@ def _week_sums(week: pa.Table) -> pa.Table:
     low, high = (week["group"].to_numpy() == week[side][0].as_py() for side in _TILE)
     x, has_x, y, has_y = values[low], present[low], values[high].T, present[high].T
     sums = np.stack([has_x @ has_y, x @ has_y, has_x @ y, x**2 @ has_y, has_x @ y**2, x @ y])
-    result = week.select(_TILE).slice(0, 1)
-    for name, side in (("lows", low), ("highs", high)):
-        names = pa.array([week["topic"].filter(side).to_pylist()], pa.list_(pa.string()))
-        result = result.append_column(name, names)
-    return result.append_column("sums", pa.array([sums.tobytes()]))
+    return week["topic"].filter(low).to_pylist(), week["topic"].filter(high).to_pylist(), sums
 
 
-def _add_weeks(batches: Iterator[pa.RecordBatch]) -> tuple[list[str], list[str], np.ndarray]:
+def _add_weeks(weeks: Iterable[_Sums]) -> _Sums:
     """Add up a tile's weeks as they stream past, and put its topics in order of their names."""
     lows, highs, total = {}, {}, np.zeros((6, 0, 0))
-    for week in (row for batch in batches for row in batch.to_pylist()):
-        rows = np.array([lows.setdefault(name, len(lows)) for name in week["lows"]], int)
-        columns = np.array([highs.setdefault(name, len(highs)) for name in week["highs"]], int)
+    for week_lows, week_highs, sums in weeks:
+        rows = np.array([lows.setdefault(name, len(lows)) for name in week_lows], int)
+        columns = np.array([highs.setdefault(name, len(highs)) for name in week_highs], int)
         growth = np.subtract((6, len(lows), len(highs)), total.shape)
         total = np.pad(total, [(0, extra) for extra in growth])
-        total[:, rows[:, None], columns] += np.frombuffer(week["sums"]).reshape(6, len(rows), len(columns))
+        total[:, rows[:, None], columns] += sums
     for axis, places in ((1, lows), (2, highs)):
         total = total.take(np.array([places[name] for name in sorted(places)], int), axis)
     return sorted(lows), sorted(highs), total

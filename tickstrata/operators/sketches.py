@@ -10,6 +10,8 @@ from tickstrata.schemas import TICK
 
 # Quantiles miss their rank by at most a ten-thousandth of the group.
 QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size misses a rank by about two ten-thousandths at most.
+DELAY_SKETCH_SIZE = 2**14
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_PRECISION = 14
 # Tracking 1,000 values keeps each estimated count within 0.2% of the group.
@@ -32,15 +34,18 @@ def price_quantiles(ticks: DataFrame) -> DataFrame:
 def ingest_delays(bronze: DataFrame) -> DataFrame:
     """Hourly percentiles of the time from a tick to its arrival, negative if it is future-dated.
 
-    The sketch holds doubles, so a percentile beyond 285 years may be off by some microseconds.
+    The sketch holds longs, so each percentile is a real delay, however large.
     """
     delay = micros_between("event_time", "ingest_ts")
-    return bronze.groupBy(floor_time("ingest_ts", HOUR).alias("hour_start")).agg(
+    hours = bronze.groupBy(floor_time("ingest_ts", HOUR).alias("hour_start")).agg(
         F.count("*").alias("row_count"),
         F.count_if(delay < 0).alias("future_rows"),
         F.max(delay).alias("max_delay_us"),
-        *_quantiles(delay, {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}),
+        F.kll_sketch_agg_bigint(delay, DELAY_SKETCH_SIZE).alias("sketch"),
     )
+    shares = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
+    found = {name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)) for name, share in shares.items()}
+    return hours.withColumns(found).drop("sketch")
 
 
 def daily_tick_sketches(bronze: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstrata.functions.numbers import floor_quotient, quotient, sum_where
+from tickstrata.functions import wide_numbers
+from tickstrata.functions.numbers import floor_quotient, is_sound_volume, sum_where
 from tickstrata.functions.times import DAY, HOUR, MINUTE, micros, slot, slot_start, utc_date
 from tickstrata.operators.aggregate import WINDOW_KEY, window_start
 from tickstrata.operators.bursts import Pieces
@@ -103,40 +104,35 @@ def _holdings_by_minute(bronze: DataFrame, lifetime: timedelta) -> DataFrame:
 def volume_bars(bronze: DataFrame, bars: int = BARS_PER_DAY) -> DataFrame:
     """Cut each topic's day into ``bars`` of about equal volume, without splitting a tick.
 
-    Volumes are taken as decimals with six places, so a bar's edge never depends on summation order.
-    Ticks whose volume is then zero are left out.
+    Volumes of any size are added exactly to six places, so a bar's edge never depends on summation
+    order. Ticks whose volume is then zero are left out.
     """
     day, order = ["topic", "trade_date"], ["event_time", "price", "volume"]
+    largest = bronze.filter(is_sound_volume("volume")).agg(F.max("volume")).first()[0] or 0.0
+    limbs = wide_numbers.limbs(F.col("volume"), wide_numbers.limb_count(largest))
+    names = [f"limb_{place}" for place in range(len(limbs))]
     traded = clean_ticks(bronze.filter(F.col("volume") >= 0.5e-6))
     pieces = Pieces(bronze, ["topic", *order]).assign(traded)
-    sized = pieces.select(
-        "topic",
-        "piece",
-        utc_date("event_time").alias("trade_date"),
-        "event_time",
-        "price",
-        F.col("volume").cast("decimal(36, 6)").alias("volume"),
-    )
     placed = with_preceding(
-        sized,
+        pieces.withColumns({"trade_date": utc_date("event_time"), **dict(zip(names, limbs))}),
         day,
         slot("event_time", MINUTE) + F.col("piece"),
         order,
-        overall={"day_volume": running_sum("volume")},
-        before=running_sum("volume"),
+        overall={f"total_{name}": running_sum(name) for name in names},
+        **{f"before_{name}": running_sum(name) for name in names},
     )
-    before, total = F.col("before"), F.col("day_volume")
-    estimate = before.cast("double") * bars / total.cast("double")
-    # Dividing decimals is slow, and only needed where a tick starts right at a bar's edge.
-    at_edge = F.abs(estimate - F.rint(estimate)) < 1e-6
-    bar_no = F.when(at_edge, quotient(before * bars, total)).otherwise(F.floor(estimate))
-    return placed.groupBy(*day, bar_no.cast("int").alias("bar_no")).agg(
+    before, total = ([F.col(f"{part}_{name}") for name in names] for part in ("before", "total"))
+    # Doubles, in a unit that keeps any sum finite, find the nearest edge; exact sums tell on which side.
+    edge = F.rint(bars * wide_numbers.as_double(before, 1e30) / wide_numbers.as_double(total, 1e30)).cast("int")
+    short = wide_numbers.is_negative([ours * bars - whole * F.col("edge") for ours, whole in zip(before, total)])
+    in_order = F.struct("event_time", "price")
+    return placed.withColumn("edge", edge).groupBy(*day, (F.col("edge") - short.cast("int")).alias("bar_no")).agg(
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"),
-        F.min_by("price", before).alias("open_price"),
-        F.max_by("price", before).alias("close_price"),
+        F.min(in_order)["price"].alias("open_price"),
+        F.max(in_order)["price"].alias("close_price"),
         F.count("*").alias("tick_count"),
-        F.sum("volume").cast("double").alias("total_volume"),
+        wide_numbers.as_double([F.sum(name) for name in names]).alias("total_volume"),
     )
 
 
