@@ -22,6 +22,7 @@ from tickstrata.operators.aggregate import window_bounds
 from tickstrata.operators.ingest import screen_messages, parse_ticks
 from tickstrata.plans.history import history_read_downloads, history_rejected_downloads
 from tickstrata.session import configured
+from tickstrata.sources import csv_files
 from tickstrata.sources.csv_files import FetchedFiles, LineFiles
 from tickstrata.sources.datasets import input_path, read_history
 from tickstrata.sources.landing import folder_manifest, land_downloads, land_lines
@@ -118,6 +119,26 @@ def test_bad_downloads_are_quarantined_with_a_reason(spark, folder):
     )
 
 
+@pytest.mark.parametrize("block_chars", [3, 2**20])
+def test_only_line_feeds_outside_quotes_end_a_record(spark, tmp_path, monkeypatch, block_chars):
+    monkeypatch.setattr(csv_files, "_BLOCK_CHARS", block_chars)
+    content = b'note,time,close,volume\r\na\rb,1,2,3\nx"y,4,5,6,z\r0,9,8,7\n"""\n0,9,8,7\n","t\r\n",1,1\r\n,5,5,5\r'
+    data_dir = write_data_dir(tmp_path, history_downloads=[(0, "a", "x.csv", None, content)])
+    found = history_read_downloads(spark, data_dir).select("ts_text", "price", "volume")
+    assert_same_rows(found, [("1", 2, 3), ("4", 5, 6), ("t\r\n", 1, 1)])
+
+
+@pytest.mark.parametrize("reader", [LineFiles, FetchedFiles])
+def test_a_header_of_numbers_is_dropped_by_its_position(folder, tmp_path, reader):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "a.csv").write_text('time,1,2\ntime,1,2\n #\\\x00 ,3,4\n"x,""",5,6')
+    (tmp_path / "files" / "empty.csv").touch()
+    manifest = folder_manifest(folder / "files", "a", price_col="1", volume_col="2")
+    ticks, rejected = backfill.read_history_folder(reader(folder / "files"), manifest, folder / "quarantine")
+    assert_same_rows(ticks.select("ts_text", "price", "volume"), [("time", 1, 2), (" #\\\x00 ", 3, 4), ('x,"', 5, 6)])
+    assert rows_of(rejected.select("stored_name", "reason")) == [("empty.csv", "empty")]
+
+
 def test_tasks_that_die_midway_land_every_file_once(spark, folder):
     def die_on_first_attempt(batches):
         for number, batch in enumerate(batches):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import at, frame, rows_of
 from tickstrata.schemas import BINARY, LONG, MESSAGE, STRING, TIMESTAMP, schema
-from tickstrata.sources.kafka import PLAIN_LOGIN_MODULE, KafkaSink, KafkaSource, Security, as_messages
+from tickstrata.sources.kafka import PLAIN_LOGIN_MODULE, KafkaSink, KafkaSource, ReaderSettings, Security, as_messages
 
 
 def test_a_reader_starts_at_the_beginning_and_tolerates_loss():
@@ -39,6 +39,12 @@ def test_security_comes_from_the_environment():
     assert "sesame" not in repr(source)
 
 
+def test_reader_settings_come_from_the_environment():
+    names = ("KAFKA_STARTING_OFFSETS", "KAFKA_FAIL_ON_DATA_LOSS", "KAFKA_MAX_OFFSETS_PER_TRIGGER")
+    assert ReaderSettings.from_environment(dict(zip(names, ("latest", "TRUE", "70")))) == ("latest", True, 70)
+    assert ReaderSettings.from_environment(dict.fromkeys(names[:2], "")) == ("earliest", False, None)
+
+
 def test_logins():
     assert Security(sasl_username="only-a-name").login() == ""
     assert Security(sasl_password="unused", sasl_jaas_config=" Own required; ").login() == "Own required;"
@@ -59,9 +65,20 @@ def test_records_become_messages(spark):
 
 
 def test_a_writer_sends_unkeyed_records_with_the_default_settings(spark, monkeypatch):
-    sent = []
-    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: sent.append((writer._df, options)))
-    assert KafkaSink("broker:9092").send(frame(spark, [("x", 1, 2, at(), b"k", b"{}")], MESSAGE)) == 1
+    sent, save, runs = [], DataFrameWriter.save, spark.sparkContext.accumulator(0)
+
+    def record(writer, **options):
+        sent.append((writer._df, options))
+        save(writer, format="noop", mode="append")
+
+    def counted(batches):
+        for batch in batches:
+            runs.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(DataFrameWriter, "save", record)
+    messages = frame(spark, [("x", 1, 2, at(), b"k", b"{}")], MESSAGE).mapInArrow(counted, MESSAGE)
+    assert KafkaSink("broker:9092").send(messages) == 1 == runs.value
     ((records, options),) = sent
     assert (records.columns, rows_of(records)) == (["topic", "value"], [("x", b"{}")])
     assert options == {

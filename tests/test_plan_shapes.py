@@ -27,6 +27,13 @@ SHUFFLES = {
     "top_movers": 2,
     "market_beta": 4,
     "return_autoregression": 2,
+    "consumer_lag": 13,
+    "asof_benchmark_price": 10,
+    "exponential_averages": 9,
+    "relative_strength": 9,
+    "max_drawdown": 8,
+    "crossover_backtest": 7,
+    "value_at_risk_backtest": 3,
 }
 # The JVM leaves longer methods to its interpreter.
 JIT_LIMIT_BYTES = 8000

@@ -5,19 +5,16 @@ import json
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, rows_of, run_sql, tick
-from tickstrata.cli import main
+from tickstrata.cli import build_parser, main
 from tickstrata.jobs.history import CandleStore
 from tickstrata.jobs.repair import publish_daily_changes
 from tickstrata.operators import serve
 from tickstrata.operators.aggregate import gold_as_of, window_stats
-from tickstrata.operators.ingest import screen_messages
 from tickstrata.plans import gold, history_sql
-from tickstrata.schemas import BRONZE
-from tickstrata.sources.datasets import read_gold
-from tickstrata.sources.messages import MessageFolder
+from tickstrata.schemas import BRONZE, FEED_GOLD, FEED_TICK
+from tickstrata.sources.datasets import read_gold, read_stored
 from tickstrata.sources.storage import Folder
 
 
@@ -108,14 +105,48 @@ def test_json_lines_go_through_all_layers_and_late_ticks_can_follow(spark, tmp_p
     assert "v0000000001" in run("superseded --table ~/lake/gold --keep 0")[1]
 
 
-def test_a_paced_replay_keeps_ticks_that_are_hours_apart(spark, tmp_path, run):
-    (tmp_path / "csv").mkdir()
-    lines = ["time,close,volume", *(f"{hour * 3600},1,1" for hour in (4, 0, 3, 1, 2))]
-    (tmp_path / "csv" / "a.csv").write_text("\n".join(lines))
-    assert run("replay --files ~/csv --topic a --messages ~/inbox --slice-rows 2 --pause 0s")[1] == "Sent 5 messages\n"
-    sent = screen_messages(MessageFolder(Folder(spark, f"{tmp_path}/inbox")).read())
-    steps = sent.groupBy("broker_ts").agg(F.sort_array(F.collect_list(F.unix_seconds("event_time") / 3600)))
-    assert [hours for _, hours in sorted(rows_of(steps))] == [[0, 1], [2, 3], [4]]
+@pytest.mark.parametrize(
+    "command",
+    [
+        "stream --base ~/lake --messages ~/inbox --drain",
+        "watch latest --base ~/lake --drain",
+        "publish --base ~/lake --messages ~/outbox",
+        "merge-history --files ~/csv --topic a --base ~/lake",
+        "replay-dead-letters --base ~/lake",
+        "admit-late-ticks --base ~/lake",
+        "load-backlog --base ~/lake --messages ~/csv",
+        "compact --base ~/lake",
+        "rebuild-silver --base ~/lake --target ~/rebuilt",
+        "rebuild-feed --table ~/csv --target ~/lake",
+        "retain --base ~/lake --target ~/tiers --day 2024-01-01",
+        "audit --base ~/lake",
+    ],
+)
+def test_a_delta_folder_is_never_taken_for_parquet(tmp_path, run, command):
+    for name in ("csv", "lake/bronze/_delta_log", "lake/silver/_delta_log"):
+        (tmp_path / name).mkdir(parents=True)
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(ValueError, match="in Delta format"):
+        run(command)
+    assert set(tmp_path.rglob("*")) == before
+
+
+def test_flags_override_the_reader_settings_of_the_environment(monkeypatch):
+    for name, value in dict(STARTING_OFFSETS="latest", FAIL_ON_DATA_LOSS="on", MAX_OFFSETS_PER_TRIGGER="9").items():
+        monkeypatch.setenv(f"KAFKA_{name}", value)
+    overriding = ["--no-fail-on-data-loss", "--max-per-trigger=2"]
+    for flags, wanted in [([], ("latest", True, 9)), (overriding, ("latest", False, 2))]:
+        args = build_parser().parse_args(["stream", "--base=lake", *flags])
+        assert (args.starting_offsets, args.fail_on_data_loss, args.max_per_trigger) == wanted
+
+
+def test_a_single_feed_is_rebuilt_from_bronze_or_from_its_own_silver(spark, folder, run):
+    rows = [tick(0, arrives=2), tick(0, arrives=1), tick(0.5, 4), tick(1, -1)]
+    (folder / "bronze").write_parquet(frame(spark, [row[1:] for row in rows], FEED_TICK))
+    for source in ("bronze", "feed/silver"):
+        run(f"rebuild-feed --table ~/{source} --target ~/feed")
+        assert_same_rows(read_stored(folder / "feed/silver", FEED_TICK), [rows[1][1:], rows[2][1:]])
+        assert rows_of(read_stored(folder / "feed/gold", FEED_GOLD)) == [({"start": at(0), "end": at(1)}, 2.5, 2)]
 
 
 def test_history_commands(spark, tmp_path, run, awkward_dir):

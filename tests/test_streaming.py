@@ -11,18 +11,22 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import NAN, assert_same_rows, at, frame, rows_of, tick
+from tests.support import NAN, assert_same_rows, at, frame, rows_of, tick, write_data_dir
 from tickstrata.jobs import repair
+from tickstrata.jobs.history import merge_into_silver
 from tickstrata.operators.aggregate import window_bounds
+from tickstrata.plans.bronze import bronze_capped_catch_up, bronze_live_cutover
 from tickstrata.schemas import BRONZE, GOLD, MESSAGE, OFFSET_COMMIT, SERIES, SILVER
 from tickstrata.sources.datasets import read_gold
+from tickstrata.sources.layouts import Grid, by_date
 from tickstrata.sources.messages import FileSource
-from tickstrata.sources.tables import AppendTable, Commit, VersionedTable, by_date
+from tickstrata.sources.tables import AppendTable, Commit, VersionedTable
 from tickstrata.streaming import gold, silver
-from tickstrata.streaming.bronze import offsets_read
+from tickstrata.streaming.bronze import LostOffsetsError, load_backlog, offsets_read
 from tickstrata.streaming.medallion import Medallion, drain_and_crash
 from tickstrata.streaming.monitors import VIEWS
 from tickstrata.streaming.runner import StreamOptions
+from tickstrata.streaming.upgrade import UpgradableLayers
 
 DAY = 1440
 
@@ -117,6 +121,96 @@ def test_no_batch_exceeds_the_cap(spark, folder):
     assert sum(sizes) == 40 and max(sizes) <= 17
 
 
+def test_a_strict_capped_drain_fails_on_real_holes_only(spark, tmp_path):
+    shuffled = [message(offset * 7 % 40) for offset in range(40)]
+    drain = partial(bronze_capped_catch_up, spark, max_per_batch=17, fail_on_data_loss=True)
+    assert rows_of(drain(write_data_dir(tmp_path / "whole", tick_messages=shuffled))) == [("a", 0, 40, 40, 0, 39, 0)]
+    with pytest.raises(LostOffsetsError, match="lacks 1 offsets"):
+        drain(write_data_dir(tmp_path / "holed", tick_messages=shuffled[:-1]))
+
+
+def test_going_live_at_the_latest_offsets_leaves_no_gap_or_overlap(spark, folder, broker):
+    deployment = Medallion(folder, replace(broker.source, starting_offsets="latest"), drain=True)
+    broker.send(message(0), message(2, price="junk"))
+    deployment.run(["bronze"])
+    broker.send(message(1), message(3), message(0, partition=1))
+    deployment.run(["bronze"])
+    assert_same_rows(deployment.bronze.read().select("partition_no", "msg_offset"), [(0, 3), (1, 0)])
+    for _ in range(2):
+        load_backlog(broker.source.retained(spark), deployment.options("bronze"), deployment.bronze)
+    assert_same_rows(deployment.bronze.read().select("partition_no", "msg_offset"), [(0, 0), (0, 1), (0, 3), (1, 0)])
+
+
+def test_a_cutover_takes_its_cap_and_strictness_from_the_environment(spark, tmp_path):
+    data_dir = write_data_dir(tmp_path, tick_messages=[message(offset, offset) for offset in (0, 5, 3, 2)])
+    capped = {"KAFKA_MAX_OFFSETS_PER_TRIGGER": "2"}
+    found = bronze_live_cutover(spark, data_dir, at(1), capped).select("msg_offset", "origin")
+    assert_same_rows(found, [(0, "backlog"), (2, "live"), (3, "live"), (5, "live")])
+    commits = {path.rpartition("/")[0] for path in found.inputFiles()}
+    assert max(spark.read.parquet(commit).count() for commit in commits) == 2
+    with pytest.raises(LostOffsetsError):
+        bronze_live_cutover(spark, data_dir, at(1), capped | {"KAFKA_FAIL_ON_DATA_LOSS": "true"})
+
+
+def test_an_upgrade_adds_the_side_without_touching_old_rows(folder, broker):
+    def sided(offset, price, side):
+        *address, payload = message(offset, price=price)
+        return *address, payload.replace(b"}", f', "side": "{side}"}}'.encode())
+
+    old, new = UpgradableLayers(folder, with_side=False), UpgradableLayers(folder, with_side=True)
+    broker.send(sided(0, 1, "buy"))
+    old.drain(broker.source)
+    files = {*old.bronze.read().inputFiles(), *old.silver.read().inputFiles()}
+    broker.send(sided(1, 1, "buy"), sided(3, 5, "buy"), sided(2, 5, "sell"))
+    new.drain(broker.source)
+    assert files < {*new.bronze.read().inputFiles(), *new.silver.read().inputFiles()} and new.bronze.read().count() == 4
+    assert rows_of(new.gold.read().drop("topic", "window")) == [(3, 2, 0, 1)]
+
+
+def test_a_restored_bronze_commit_reaches_silver(spark, folder):
+    deployment = Medallion(folder, drain=True)
+    for number in range(2):
+        rows = frame(spark, [(*tick(number), 0, number)], deployment.bronze.columns)
+        deployment.bronze.append(rows, Commit("job", number))
+        for path in Path(deployment.bronze.commit_folder(Commit("job", 1)).path).glob("*"):
+            os.utime(path, (time.time() - 30 * 86_400,) * 2)
+        deployment.run(["silver"])
+    assert deployment.silver.read().count() == 2
+
+
+@pytest.mark.parametrize("watermark", ["topic", "guarded"])
+def test_a_merged_tick_that_comes_again_live_stays_one_row(spark, folder, broker, watermark):
+    deployment = Medallion(folder, broker.source, drain=True, watermark=watermark)
+    merged = [("a", at(minute).isoformat(), *tick(minute)[2:]) for minute in (0, 2)]
+    merge_into_silver(frame(spark, merged, BRONZE), deployment.silver)
+    for minutes in [(0, 1), (2,)]:
+        broker.send(*(message(minute, minute) for minute in minutes))
+        deployment.run(["bronze", "silver"])
+    assert_same_rows(deployment.silver.read().select("event_time"), zip(map(at, range(3))))
+
+
+def test_late_ticks_can_be_turned_on_later(folder, broker):
+    for offset, minute in enumerate((60, 0, 61)):
+        broker.send(message(offset, minute))
+        deployment = Medallion(folder, broker.source, drain=True, keep_late_ticks=offset == 1)
+        deployment.run(["bronze", "silver"])
+    assert (deployment.silver.read().count(), deployment.late_ticks.read().count()) == (2, 1)
+
+
+@pytest.mark.parametrize("settings", [{"gold_mode": "closed"}, {"gold_mode": "upsert", "forget_after": timedelta(1)}])
+@pytest.mark.parametrize("silver_knows", [True, False])
+def test_a_future_dated_tick_costs_no_other_topic_a_window(spark, folder, broker, settings, silver_knows):
+    plain = Medallion(folder, broker.source, drain=True, broker_clock=True)
+    bounded = replace(plain, **settings)
+    from_the_future = ("b", *message(0)[1:-1], message(0, minute=400 * DAY)[-1])
+    for messages in [from_the_future], [message(offset, minute) for offset, minute in enumerate((1, 2, 30))]:
+        broker.send(*messages)
+        (bounded if silver_knows else plain).run(["bronze", "silver"])
+        bounded.run(["gold"])
+    assert {("a", at(1), 1, 1), ("a", at(2), 1, 1)} <= set(rows_of(read_gold(spark, bounded.gold.folder.path)))
+    assert bounded.future_ticks.read().count() == silver_knows
+
+
 def test_the_checkpoint_overrides_later_commits(spark, folder, broker):
     log = AppendTable(folder / "commits", OFFSET_COMMIT)
     deployment = Medallion(folder, broker.source, drain=True, resume_from=log.folder.path)
@@ -224,19 +318,19 @@ def test_upserts_replace_values_and_leave_other_days_alone(spark, folder):
 
 def test_upserts_can_forget_old_windows_but_not_change_their_partitions(folder):
     hour = timedelta(hours=1)
-    table = gold.mergeable_gold(folder / "gold", hour)
+    table = gold.mergeable_gold(folder / "gold", Grid(hour, 1))
     job = partial(gold.start_gold_upserts, gold=table, forget_after=hour)
-    query = play(folder, job, [tick(0), tick(200)], [tick(0, 9), tick(200, 3)])
+    query = play(folder, job, [tick(0), tick(200, 1, 200)], [tick(0, 9, 201), tick(200, 3, 201)])
     assert_same_rows(table.read().select("window_start", "avg_price"), [(at(0), 1), (at(200), 2)])
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
     with pytest.raises(StreamingQueryException, match="is partitioned by"):
-        play(folder, partial(job, gold=gold.mergeable_gold(table.folder)), [tick(201)])
+        play(folder, partial(job, gold=gold.mergeable_gold(table.folder)), [tick(201, arrives=202)])
 
 
 def test_closed_windows_are_appended_once_and_leave_the_state(folder):
     table = AppendTable(folder / "gold", GOLD)
     job = partial(gold.start_closed_windows, gold=table)
-    query = play(folder, job, [tick(0), tick(11)], [tick(11.5, 3), tick(0.5), tick(22)])
+    query = play(folder, job, [tick(0), tick(11, 1, 11)], [tick(11.5, 3, 22), tick(0.5, 1, 22), tick(22, 1, 22)])
     assert_same_rows(window_bounds(table.read()), [("a", at(0), at(1), 1, 1), ("a", at(11), at(12), 2, 2)])
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
 
@@ -247,6 +341,25 @@ def view_after(folder, name, *batches, **settings):
     return table.read()
 
 
+@pytest.mark.parametrize("name", ["gold", "sliding", "sessions", "instants"])
+def test_one_new_tick_neither_reads_nor_rewrites_other_hours_and_topics(folder, name):
+    make, start = (gold.mergeable_gold, gold.start_gold_upserts) if name == "gold" else VIEWS[name][1:]
+    table = make(folder / name)
+
+    def job(stream, options):
+        return start(stream, options, table)
+
+    play(folder, job, [tick(minute, topic=topic) for minute in (30, 150) for topic in "abcdef"])
+    (cell,) = table.partitions_of(table.read().filter("topic = 'a'").orderBy(table.partitioning.value.desc()).limit(1))
+    before = set(Path(table.folder.path).rglob("*.parquet"))
+    others = [path for path in before if not path.parent.name.endswith(f"={cell}")]
+    for path in others:
+        path.write_text("made unreadable for the test")
+    play(folder, job, [tick(150.5)])
+    written = set(Path(table.folder.path).rglob("*.parquet")) - before
+    assert len(others) > 3 and [path.parent.name.partition("=")[2] for path in written] == [cell]
+
+
 def test_a_late_tick_joins_two_sessions_across_midnight(folder):
     sessions = view_after(folder, "sessions", [tick(-1), tick(1), tick(2.5)], [tick(0)])
     found = sessions.select("first_time", "last_time", "tick_count")

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, rows_of, tick
 from tickstrata.jobs import compaction
-from tickstrata.jobs.compaction import CompactedTicks, CompactionError
+from tickstrata.jobs.compaction import CompactedTicks, CompactionError, read_ticks
 from tickstrata.jobs.repair import rebuild_silver
 from tickstrata.operators.aggregate import window_stats
 from tickstrata.operators.serve import flatten_window
 from tickstrata.schemas import BRONZE, GOLD, SERIES, TICK
 from tickstrata.sources.datasets import read_gold
 from tickstrata.sources.delta import DeltaTable
+from tickstrata.sources.layouts import by_date
 from tickstrata.sources.storage import azure_key_settings, join_path, materialize
-from tickstrata.sources.tables import AppendTable, Commit, VersionedTable, by_date
+from tickstrata.sources.tables import AppendTable, Commit, VersionedTable
 
 DAY = 1440
 
@@ -90,7 +91,7 @@ def test_merge_rewrites_only_the_partitions_it_touches(spark, folder):
 def test_a_partition_can_be_emptied(spark, folder):
     table = VersionedTable(folder, BRONZE, by_date("event_time"))
     table.replace(ticks(spark, 1, DAY))
-    table.replace_partitions(ticks(spark), {"2024-01-01"})
+    table.replace(ticks(spark), partitions={"2024-01-01"})
     assert rows_of(table.read()) == [tick(DAY)]
 
 
@@ -127,6 +128,29 @@ def test_compaction_keeps_every_row_and_later_commits(spark, folder):
     assert len(compacted.read().inputFiles()) == len(rows)
 
 
+def test_compaction_rewrites_only_the_dates_of_new_commits(spark, folder):
+    table = AppendTable(folder, BRONZE)
+    table.append(ticks(spark, 1, DAY), Commit("job", 0))
+    CompactedTicks(table).compact()
+    before, compacted = set(Path(folder.path).rglob("*")), set(read_ticks(table).inputFiles())
+    CompactedTicks(table).compact()
+    assert set(Path(folder.path).rglob("*")) == before and all("_compacted" in path for path in compacted)
+    table.append(ticks(spark, DAY + 1), Commit("job", 1))
+    CompactedTicks(table).compact()
+    assert ["2024-01-01" in path for path in compacted & set(read_ticks(table).inputFiles())] == [True]
+    assert_same_rows(read_ticks(table), map(tick, (1, DAY, DAY + 1)))
+
+
+@pytest.mark.parametrize("flat_first", [True, False])
+def test_another_layout_is_refused_before_writing(spark, folder, flat_first):
+    flat, dated = AppendTable(folder, BRONZE), AppendTable(folder, BRONZE, by_date("event_time"))
+    first, second = (flat, dated) if flat_first else (dated, flat)
+    first.append(ticks(spark, 1), Commit("job", 0))
+    with pytest.raises(ValueError, match="is partitioned by"):
+        second.append(ticks(spark, 2), Commit("job", 1))
+    assert rows_of(first.read()) == [tick(1)]
+
+
 def test_compaction_does_not_switch_to_files_that_differ(spark, folder, monkeypatch):
     table = AppendTable(folder, BRONZE)
     table.append(ticks(spark, 1, 2), Commit("job"))

@@ -1,7 +1,8 @@
 """The command line: one subcommand per job.
 
 Secrets come from the environment: ``KAFKA_*`` (see ``sources.kafka.Security``), and
-``STORAGE_ACCOUNT_NAME`` with ``STORAGE_ACCOUNT_KEY`` for ``abfss://`` paths.
+``STORAGE_ACCOUNT_NAME`` with ``STORAGE_ACCOUNT_KEY`` for ``abfss://`` paths. So do the defaults of
+the reader's start position, data-loss handling and cap (see ``sources.kafka.ReaderSettings``).
 """
 
 import argparse
@@ -11,29 +12,32 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstrata.functions.times import DAY, utc_date
 from tickstrata.jobs import backfill, repair
 from tickstrata.jobs import history as loads
-from tickstrata.jobs.compaction import TARGET_FILE_BYTES, CompactedTicks
+from tickstrata.jobs.compaction import TARGET_FILE_BYTES, CompactedTicks, read_ticks
+from tickstrata.jobs.retention import TieredTicks
+from tickstrata.jobs.single_feed import rebuild_feed
 from tickstrata.operators import quality, serve
 from tickstrata.operators.aggregate import window_stats
 from tickstrata.operators.clean import valid_ticks
-from tickstrata.operators.history import REPLAY_SLICE_ROWS
-from tickstrata.operators.ingest import TRIGGER_INTERVAL, require_fields, with_event_time
+from tickstrata.operators.ingest import require_fields, with_event_time
 from tickstrata.plans import bronze, gold, history, models, monitors, silver, ticks, windows
-from tickstrata.schemas import GOLD, LONG, PREFERRED_NAMES
+from tickstrata.schemas import GOLD, PREFERRED_NAMES
 from tickstrata.session import build_session, cached
 from tickstrata.sources.csv_files import FetchedFiles, LineFiles
 from tickstrata.sources.datasets import read_gold, read_history
-from tickstrata.sources.kafka import KafkaSink, KafkaSource, Security
+from tickstrata.sources.kafka import KafkaSink, KafkaSource, ReaderSettings, Security
 from tickstrata.sources.landing import folder_manifest
 from tickstrata.sources.messages import FileSource, MessageFolder
-from tickstrata.sources.storage import Folder, azure_key_settings, work_folder
+from tickstrata.sources.storage import Folder, azure_key_settings
 from tickstrata.sources.tables import VersionedTable
+from tickstrata.streaming.bronze import load_backlog
 from tickstrata.streaming.medallion import GOLD_MODES, LAYERS, TABLE_FORMATS, WATERMARKS, Medallion
 from tickstrata.streaming.monitors import VIEWS
 
@@ -66,7 +70,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
             args.max_per_trigger,
         )
     elif args.messages:
-        source = FileSource(args.messages, args.max_per_trigger, args.text_topic)
+        source = FileSource(args.messages, args.max_per_trigger, args.text_topic, args.starting_offsets)
     # The Kafka connector checks for lost data itself.
     check_offsets = args.fail_on_data_loss and not args.servers
     _deployment(spark, args, source=source, fail_on_data_loss=check_offsets).run(args.layers)
@@ -79,7 +83,7 @@ def watch(spark: SparkSession, args: Namespace) -> None:
     extra = {}
     if args.view == "breakouts":
         extra["gold"] = read_gold(spark, args.ranges_from or deployment.gold.folder.path)
-    table = view.table(deployment.base / args.view)
+    table = view.table(deployment.base / args.view, deployment.grid)
     view.start(rows, deployment.options(args.view), table, **extra).awaitTermination()
 
 
@@ -90,17 +94,15 @@ def backfill_files(spark: SparkSession, args: Namespace) -> None:
     print(f"Sent {outcome.sent} messages and skipped {outcome.rejected_files.count()} files")
 
 
-def replay(spark: SparkSession, args: Namespace) -> None:
-    """Publish history in time order at a set pace, so that a running silver job loses none of it."""
-    work = work_folder(spark, "replay")
-    outbox = MessageFolder(work / "slices", slice_no=LONG)
-    backfill.publish_slices(_history_ticks(spark, args, work / "rejected_files"), outbox, args.slice_rows)
-    print(f"Sent {backfill.relay_slices(outbox, _sink(spark, args), args.pause)} messages")
+def backlog(spark: SparkSession, args: Namespace) -> None:
+    """Add to bronze the message files that its job skipped by starting at the latest offsets."""
+    deployment = _deployment(spark, args)
+    load_backlog(FileSource(args.messages).retained(spark), deployment.options("bronze"), deployment.bronze)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish a deployment's finite silver ticks as messages, to feed another environment."""
-    clean = valid_ticks(_deployment(spark, args).silver.read(), finite_only=True)
+    clean = valid_ticks(read_ticks(_deployment(spark, args).silver), finite_only=True)
     print(f"Sent {backfill.publish_ticks(clean, _sink(spark, args))} messages")
 
 
@@ -118,7 +120,8 @@ def load_candles(spark: SparkSession, args: Namespace) -> None:
 def merge_history(spark: SparkSession, args: Namespace) -> None:
     """Insert the history ticks that a deployment's silver lacks; its gold job picks them up."""
     deployment = _deployment(spark, args)
-    loads.merge_into_silver(_history_ticks(spark, args, deployment.base / "rejected_files"), deployment.silver)
+    table = deployment.silver
+    loads.merge_into_silver(_history_ticks(spark, args, deployment.base / "rejected_files"), table)
 
 
 def fill_gold(spark: SparkSession, args: Namespace) -> None:
@@ -148,19 +151,31 @@ def superseded(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite bronze's small files into large ones by event date, for batch readers."""
-    CompactedTicks(_deployment(spark, args).bronze).compact(args.target_file_bytes)
+    """Rewrite a layer's new small files into large ones by event date, for batch readers."""
+    CompactedTicks(getattr(_deployment(spark, args), args.layer)).compact(args.target_file_bytes)
 
 
 def rebuild_silver(spark: SparkSession, args: Namespace) -> None:
     """Rebuild silver from all of bronze, late ticks included, into another folder."""
-    repair.rebuild_silver(CompactedTicks(_deployment(spark, args).bronze).read(), Folder(spark, args.target))
+    repair.rebuild_silver(read_ticks(_deployment(spark, args).bronze), Folder(spark, args.target))
+
+
+def rebuild_single_feed(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild silver and gold from one instrument's bronze or silver table, which has no topic."""
+    rebuild_feed(Folder(spark, args.table), Folder(spark, args.target))
+
+
+def retain(spark: SparkSession, args: Namespace) -> None:
+    """Add a day's arrivals in silver to a two-tier store, and roll its expired ticks into hourly summaries."""
+    store = TieredTicks(Folder(spark, args.target), args.retention)
+    clean = valid_ticks(read_ticks(_deployment(spark, args).silver), finite_only=True)
+    store.run(args.day, clean.filter(utc_date("ingest_ts") == args.day))
 
 
 def audit(spark: SparkSession, args: Namespace) -> int:
     """Recompute gold from silver and list the windows that disagree; exit with 1 if any does."""
     deployment = _deployment(spark, args)
-    expected = serve.flatten_window(window_stats(deployment.silver.read(), deployment.window))
+    expected = serve.flatten_window(window_stats(read_ticks(deployment.silver), deployment.window))
     published = read_gold(spark, deployment.gold.folder.path)
     with cached(quality.audit_windows(published, expected).filter(F.col("status") != "ok")) as findings:
         _emit(findings, args)
@@ -226,26 +241,31 @@ def _table_options(parser: ArgumentParser) -> None:
     parser.add_argument("--base", required=True, help="folder of the deployment's tables")
 
 
+def _format_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--table-format", choices=TABLE_FORMATS, help="a folder in another format is refused")
+
+
 def _job_options(parser: ArgumentParser) -> None:
     add = parser.add_argument
-    add("--table-format", choices=TABLE_FORMATS)
     add("--checkpoints", help="folder of the checkpoints (default: <base>/_checkpoints)")
     add("--drain", action="store_true", help="work off the backlog and stop")
     add("--interval", type=duration, help="time between triggers (default: 10s)")
     add("--state-partitions", type=int, help="fixed by a stateful job's first run")
-    add("--keep-late-ticks", action="store_true", help="keep late ticks, and partition silver by date")
+    add("--partition-span", type=duration, help="merged tables: the time in one cell (default: 1h)")
+    add("--topic-buckets", type=int, help="merged tables: the cells that share the topics (default: 8)")
 
 
 def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
+    parser.set_defaults(**ReaderSettings.from_environment(os.environ)._asdict())
     add = parser.add_argument_group("bronze").add_argument
     add("--servers", help="Kafka bootstrap servers")
     add("--topics", nargs="+", default=(), help="Kafka topics")
-    add("--starting-offsets", default="earliest", help="earliest, latest, or offsets as JSON")
+    add("--starting-offsets", help="earliest, latest, or offsets as JSON")
     add("--messages", help="read message files instead of Kafka")
     add("--text-topic", help="the files are JSON lines, all of this topic")
     add("--max-per-trigger", type=int, help="most messages (Kafka) or files in one batch")
-    add("--fail-on-data-loss", action="store_true", help="stop when offsets are missing")
+    add("--fail-on-data-loss", action=argparse.BooleanOptionalAction, help="stop when offsets are missing")
     add("--resume-from", help="Parquet log of another reader's commits")
     add("--consumer-group", help="whose commits to resume from")
     add("--broker-clock", action="store_true", help="stamp ticks with the broker's time")
@@ -254,10 +274,10 @@ def _stream_options(parser: ArgumentParser) -> None:
     add("--watermark", choices=WATERMARKS)
     add("--delay", type=duration, help="allowed lateness (default: 10m)")
     add("--finite-only", action="store_true", help="also drop NaN and infinite values")
+    add("--keep-late-ticks", action="store_true", help="keep late ticks in a table of their own")
     add = parser.add_argument_group("gold").add_argument
     add("--gold-mode", choices=GOLD_MODES)
     add("--window", type=duration, help="window size (default: 1m)")
-    add("--partition-span", type=duration, help="upserts: the unit of rewriting (default: 1d)")
     add("--forget-after", type=duration, help="upserts: ignore older ticks, and so bound the state")
 
 
@@ -306,18 +326,18 @@ def build_parser() -> ArgumentParser:
             add_options(subparser)
         return subparser.add_argument
 
-    command("stream", stream, _table_options, _job_options, _stream_options)
-    add = command("watch", watch, _table_options, _job_options)
+    command("stream", stream, _table_options, _format_options, _job_options, _stream_options)
+    add = command("watch", watch, _table_options, _format_options, _job_options)
     add("view", choices=VIEWS)
     add("--ranges-from", help="gold table for the breakouts' ranges (default: the deployment's)")
     add = command("backfill", backfill_files, _sink_options, _csv_options)
     add("--files", required=True, help="folder of CSV files, plain or gzip")
     add("--quarantine", required=True, help="folder for the list of unusable files")
     add("--strict", action="store_true", help="send nothing if any file is unusable")
-    add = command("replay", replay, _history_options, _sink_options)
-    add("--slice-rows", type=int, default=REPLAY_SLICE_ROWS, help="ticks per topic in one step")
-    add("--pause", type=duration, default=TRIGGER_INTERVAL, help="time between steps (default: 10s)")
-    command("publish", publish, _table_options, _sink_options)
+    add = command("load-backlog", backlog, _table_options)
+    add("--messages", required=True, help="the message files that bronze streams")
+    add("--checkpoints", help="folder of the checkpoints (default: <base>/_checkpoints)")
+    command("publish", publish, _table_options, _format_options, _sink_options)
     command("load-history", load_history, _history_options, _target_options)
     command("load-candles", load_candles, _data_options, _target_options)
     command("merge-history", merge_history, _history_options, _table_options)
@@ -329,10 +349,15 @@ def build_parser() -> ArgumentParser:
     add("--table", required=True, help="folder of a versioned table, such as gold")
     add("--keep", type=int, default=1, help="recent changes whose readers may still be running")
     add = command("compact", compact, _table_options)
+    add("--layer", choices=LAYERS[:2], default="bronze")
     add("--target-file-bytes", type=int, default=TARGET_FILE_BYTES)
-    command("rebuild-silver", rebuild_silver, _table_options, _target_options)
-    add = command("audit", audit, _table_options, _output_options)
-    add("--table-format", choices=TABLE_FORMATS)
+    command("rebuild-silver", rebuild_silver, _table_options, _format_options, _target_options)
+    add = command("rebuild-feed", rebuild_single_feed, _target_options)
+    add("--table", required=True, help="the feed's bronze or silver table, in Parquet or Delta")
+    add = command("retain", retain, _table_options, _format_options, _target_options)
+    add("--day", type=date.fromisoformat, required=True, help="the UTC date of the arrivals")
+    add("--retention", type=duration, default=DAY, help="how long ticks are kept in full (default: 1d)")
+    add = command("audit", audit, _table_options, _format_options, _output_options)
     add("--window", type=duration, help="gold's window size (default: 1m)")
     add = command("serve", serve_gold, _output_options)
     add("view", choices=SERVED)

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from tickstrata.functions.text import DECIMAL, matches
 
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
+_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+# A record without its line end. Java and Python read this pattern alike.
+RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 
 
 def raw_fields(line: Column) -> Column:

@@ -1,15 +1,13 @@
 """Backfill: read a folder of CSV history files and publish their rows as tick messages."""
 
 import logging
-import time
-from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstrata.operators import history
-from tickstrata.operators.ingest import TRIGGER_INTERVAL, encode_ticks
+from tickstrata.operators.ingest import encode_ticks
 from tickstrata.operators.shaping import join_lookup
 from tickstrata.schemas import PREFERRED_NAMES
 from tickstrata.sources.csv_files import FetchedFiles, LineFiles
@@ -63,20 +61,12 @@ def read_history_folder(
     )
     inspected = history.map_columns(manifest.join(files.headers(), "stored_name", "left"))
     layouts = materialize(
-        inspected.select(*described, *history.MAPPED_INDEXES, "header", reason.alias("reason"), "missing"), "layouts"
+        inspected.select(*described, *history.MAPPED_INDEXES, reason.alias("reason"), "missing"), "layouts"
     )
     rejected = layouts.filter(F.isnotnull("reason")).select(*described, "reason", "missing")
-    usable = layouts.filter(F.isnull("reason"))
-
-    def as_ticks(records: DataFrame, quoted: bool) -> DataFrame:
-        numeric = history.coerce_ticks(records, quoted=quoted).filter(history.is_publishable())
-        return numeric.select(*described, "ts_text", "price", "volume")
-
-    ticks = as_ticks(join_lookup(files.records(), usable, ["stored_name"], ["fields"], ways=8), files.quoted)
-    # A header is skipped like any record without numbers, unless its columns are named by number.
-    numeric_headers = as_ticks(usable.withColumnRenamed("header", "fields"), quoted=False)
-    if not numeric_headers.isEmpty():
-        ticks = materialize(ticks.exceptAll(numeric_headers), "history_ticks")
+    records = join_lookup(files.records(), layouts.filter(F.isnull("reason")), ["stored_name"], ["fields"])
+    ticks = history.coerce_ticks(records).filter(history.is_publishable())
+    ticks = ticks.select(*described, "ts_text", "price", "volume")
     return ticks, report_rejected(rejected, quarantine)
 
 
@@ -94,7 +84,7 @@ def backfill(
 
     With ``strict``, one unusable file fails the job before anything is sent. Rows are sent in
     parallel and so out of order, and a running silver job would drop many as late: use
-    ``publish_slices`` with ``relay_slices`` for that, or ``jobs.history`` to fill the layers directly.
+    ``publish_slices`` for a consumer that keeps their order, or ``jobs.history`` to fill the layers directly.
     """
     ticks, rejected = read_history_folder(files, manifest, quarantine)
     if strict and (file := rejected.first()):
@@ -109,14 +99,3 @@ def publish_slices(ticks: DataFrame, outbox: MessageFolder, slice_rows: int = hi
     """
     slices = history.replay_slices(ticks, slice_rows)
     return publish_ticks(slices.orderBy("slice_no", "topic", "seq_no"), outbox)
-
-
-def relay_slices(outbox: MessageFolder, sink: Sink, pause: timedelta = TRIGGER_INTERVAL) -> int:
-    """Send stored slices on one after another, all topics in step, and return the messages sent."""
-    messages, sent = outbox.read(), 0
-    slices = messages.agg(F.max("slice_no") + 1).first()[0] or 0
-    for number in range(slices):
-        time.sleep(pause.total_seconds() if number else 0)
-        sent += sink.send(messages.filter(F.col("slice_no") == number))
-        log.info("Sent slice %d of %d, %d messages so far", number + 1, slices, sent)
-    return sent

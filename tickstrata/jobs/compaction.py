@@ -1,81 +1,91 @@
 """Compaction of the many small files that streaming appends leave in a tick table."""
 
-from typing import NamedTuple
+import json
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickstrata.functions.times import utc_date
-from tickstrata.schemas import DATE, schema
 from tickstrata.session import configured
+from tickstrata.sources.layouts import by_date
 from tickstrata.sources.storage import Folder
-from tickstrata.sources.tables import AppendTable, Commit, VersionedTable, by_date
+from tickstrata.sources.tables import AppendTable, Commit, VersionedTable
 
 TARGET_FILE_BYTES = 128 * 2**20
 
-_COVERED = "_covered_commits"
+_LABEL = "_covers.json"
 
 
 class CompactionError(RuntimeError):
     """The rewritten files differ from the originals, so readers were not switched over."""
 
 
-class _Contents(NamedTuple):
-    """The compacted copy if there is one, the commits that it covers, and those that came after."""
-
-    copies: list[Folder]
-    covered: set[Commit]
-    newer: set[Commit]
-
-
 class CompactedTicks:
     """A tick table as batch readers want it: large files by event date, plus the newest commits.
 
-    The compacted copy lives in a hidden folder of the table and names the commits that it covers.
-    Both appear in one rename, so readers see the old files or the new, never a mix. The commits
-    themselves stay in place for running streams.
+    The compacted copy lives in a hidden folder of the table, labelled with each writer's last commit
+    that it covers. Both appear in one rename, so readers see the old files or the new, never a mix.
+    The commits themselves stay in place for running streams.
     """
 
     def __init__(self, table: AppendTable):
         self.table = table
-        self._copy = VersionedTable(
-            table.folder / "_compacted", schema(table.columns, event_date=DATE), by_date("event_time")
-        )
+        self._copy = VersionedTable(table.folder / "_compacted", table.columns, by_date("event_time"))
 
     def read(self) -> DataFrame:
         """All of the table's rows, with ``event_date``."""
-        return self._rows(self._contents())
+        versions = self._copy.versions()
+        newer = self.table.read(self._uncovered(self._label(versions)) if versions else None)
+        rows = newer.union(self._copy.load(self._copy.current_paths(versions=versions)))
+        return rows.withColumn("event_date", utc_date("event_time"))
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Rewrite all rows, verify that they are unchanged, and only then switch readers over."""
-        contents = self._contents()
-        rows = self._rows(contents)
-        expected = _fingerprint(rows)
+        """Rewrite the dates that new commits touch, verify the rows, and only then switch readers over.
+
+        Without new commits nothing is written. Only a different target size rewrites all dates.
+        """
+        label = self._label(self._copy.versions())
+        commits = self._uncovered(label)
+        resized = label.get("target_file_bytes", target_file_bytes) != target_file_bytes
+        if not (commits or resized):
+            return
+        newer, dates = self.table.read(commits), self._copy.partitions()
+        if dates and not resized:
+            dates &= self._copy.partitions_of(newer)
+        paths, originals = self._copy.current_paths(dates), Observation()
+        rows = newer.union(self._copy.load(paths))
+        covered = label.get("covered", {}) | dict(sorted(commits))
 
         def verify_and_label(staged: Folder) -> None:
-            if (found := _fingerprint(self._copy.load([staged.path]))) != expected:
-                raise CompactionError(f"Expected {expected} in {staged.path}, but found {found}")
-            (staged / _COVERED).write_text("\n".join(sorted(map(str, contents.covered | contents.newer))))
-
-        folders = [*contents.copies, *map(self.table.commit_folder, contents.newer)]
-        stored_bytes = max(1, sum(folder.size() for folder in folders))
-        rows_per_file = max(1, target_file_bytes * expected.row_count // stored_bytes)
+            found = self._copy.load([staged.path]).agg(*_fingerprint(rows)).first().asDict()
+            if found != originals.get:
+                raise CompactionError(f"Expected {originals.get} in {staged.path}, but found {found}")
+            (staged / _LABEL).write_text(json.dumps({"covered": covered, "target_file_bytes": target_file_bytes}))
+
+        if not (row_count := rows.count()):
+            return
+        folders = [*(Folder(self.table.spark, path) for path in paths), *map(self.table.commit_folder, commits)]
+        rows_per_file = max(1, target_file_bytes * row_count // sum(folder.size() for folder in folders))
         # Shuffle blocks take roughly twice the space of the same rows in Parquet.
         task_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": 2 * target_file_bytes}
         with configured(rows.sparkSession, task_size):
-            self._copy.replace(rows, check=verify_and_label, maxRecordsPerFile=rows_per_file)
+            observed = rows.observe(originals, *_fingerprint(rows))
+            self._copy.replace(observed, partitions=dates, check=verify_and_label, maxRecordsPerFile=rows_per_file)
+
+    def _label(self, versions: list[str]) -> dict:
+        return json.loads((self._copy.folder / versions[-1] / _LABEL).read_text()) if versions else {}
+
+    def _uncovered(self, label: dict) -> list[Commit]:
+        covered = label.get("covered", {})
+        return [commit for commit in self.table.commits() if commit.number > covered.get(commit.writer, -1)]
 
-    def _contents(self) -> _Contents:
-        copies = [Folder(self.table.spark, path) for path in self._copy.current_paths()]
-        covered = {Commit.parse(name) for copy in copies for name in (copy / _COVERED).read_text().split()}
-        return _Contents(copies, covered, set(self.table.commits()) - covered)
 
-    def _rows(self, contents: _Contents) -> DataFrame:
-        newer = self.table.read(contents.newer).withColumn("event_date", utc_date("event_time"))
-        return newer.union(self._copy.load([copy.path for copy in contents.copies]))
+def read_ticks(table: AppendTable) -> DataFrame:
+    """All rows of a layer for a batch job, from the compacted files as far as there are any."""
+    return CompactedTicks(table).read().drop("event_date") if table.format == "parquet" else table.read()
 
 
-def _fingerprint(rows: DataFrame) -> Row:
+def _fingerprint(rows: DataFrame) -> list[Column]:
     """A count and a checksum that ignore row order but not repeats."""
     checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(28, 0)"))
-    return rows.agg(F.count("*").alias("row_count"), checksum.alias("checksum")).first()
+    return [F.count("*").alias("row_count"), checksum.cast("string").alias("checksum")]

@@ -13,9 +13,12 @@ from tickstrata.operators.clean import first_arrivals, valid_ticks
 from tickstrata.operators.ingest import stamp_ingest
 from tickstrata.operators.shaping import join_lookup
 from tickstrata.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema
+from tickstrata.sources.layouts import Grid
 from tickstrata.sources.storage import Folder
-from tickstrata.sources.tables import AppendTable, Commit, VersionedTable, by_period
+from tickstrata.sources.tables import AppendTable, Commit, VersionedTable
 
+# A delivery covers a long time of one topic, so candle cells are long and narrow.
+CANDLE_GRID = Grid(timedelta(weeks=1), 64)
 CANDLE = schema(
     topic=STRING,
     minute_start=TIMESTAMP,
@@ -95,8 +98,8 @@ class CandleStore:
     stops in between, the next load finishes it, so no file is skipped or counted twice.
     """
 
-    def __init__(self, base: Folder, partition_span: timedelta = timedelta(weeks=26)):
-        self.candles = VersionedTable(base / "candles", CANDLE, by_period("minute_start", partition_span))
+    def __init__(self, base: Folder, grid: Grid = CANDLE_GRID):
+        self.candles = VersionedTable(base / "candles", CANDLE, grid.by("minute_start"))
         self.loaded_files = AppendTable(base / "loaded_files", schemas.HISTORY_FILE)
 
     def load(self, files: DataFrame, lines: DataFrame) -> None:

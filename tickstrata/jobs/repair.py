@@ -9,8 +9,9 @@ from tickstrata.operators.aggregate import daily_changes
 from tickstrata.operators.clean import first_arrivals, valid_ticks
 from tickstrata.operators.ingest import repair_ticks, require_fields, stamp_ingest
 from tickstrata.operators.serve import flatten_window
+from tickstrata.sources.layouts import Grid, Partitioning, by_date
 from tickstrata.sources.storage import Folder
-from tickstrata.sources.tables import AppendTable, Commit, Partitioning, VersionedTable, by_date
+from tickstrata.sources.tables import AppendTable, Commit, VersionedTable
 from tickstrata.streaming.gold import mergeable_gold
 
 REBUILT_SILVER = schemas.schema(schemas.SILVER, event_date=schemas.DATE, copies=schemas.LONG)
@@ -63,9 +64,9 @@ def rebuild_silver(bronze: DataFrame, target: Folder) -> VersionedTable:
     return silver
 
 
-def adopt_gold(gold: DataFrame, target: Folder, origin: str) -> VersionedTable:
+def adopt_gold(gold: DataFrame, target: Folder, origin: str, grid: Grid = Grid()) -> VersionedTable:
     """Copy another deployment's gold into a mergeable table, labelling its windows ``origin``."""
-    table = mergeable_gold(target)
+    table = mergeable_gold(target, grid)
     table.replace(flatten_window(gold).withColumn("origin", F.lit(origin)))
     return table
 

@@ -13,17 +13,19 @@ TOTALS = ("tick_count", "price_sum", "total_volume")
 ZOOM_MINUTES = (1, 5, 15, 60, 1440)
 
 
-def window_stats(ticks: DataFrame, size: timedelta = MINUTE, keys: Sequence[str] = ("topic",)) -> DataFrame:
+def window_stats(
+    ticks: DataFrame, size: timedelta = MINUTE, keys: Sequence[str] = ("topic",), extras: Sequence[Column] = ()
+) -> DataFrame:
     """The plain mean price and the total volume per tumbling ``window``, on a batch or a stream."""
     return ticks.groupBy(*keys, F.window("event_time", interval_text(size))).agg(
-        F.avg("price").alias("avg_price"), F.sum("volume").alias("total_volume")
+        F.avg("price").alias("avg_price"), F.sum("volume").alias("total_volume"), *extras
     )
 
 
 def window_bounds(gold: DataFrame) -> DataFrame:
     """Spread the ``window`` struct into ``window_start`` and ``window_end``."""
     return gold.select(
-        "topic",
+        *gold.columns[: gold.columns.index("window")],
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         "avg_price",
@@ -119,16 +121,8 @@ def upsert_windows(stored: DataFrame, changed: DataFrame) -> DataFrame:
     ``origin`` becomes 'inserted' for a window that an upsert created and 'updated' for one that it
     found in the table; untouched windows keep theirs.
     """
-    values = ("avg_price", "total_volume")
-    new = changed.select(*WINDOW_KEY, F.struct(*values).alias("new"))
-    untouched = F.col("new").isNull()
-    origin = (
-        F.when(untouched, F.col("origin"))
-        .when(F.col("origin") != "inserted", "updated")
-        .otherwise("inserted")
-    )
-    return stored.join(new, list(WINDOW_KEY), "full").select(
-        *WINDOW_KEY,
-        *(F.when(untouched, F.col(v)).otherwise(F.col("new")[v]).alias(v) for v in values),
-        origin.alias("origin"),
-    )
+    key = list(WINDOW_KEY)
+    found = stored.join(changed, key, "left_semi").select(*key, "origin")
+    origin = F.when(F.col("origin") != "inserted", "updated").otherwise("inserted")
+    upserted = changed.join(found, key, "left").withColumn("origin", origin)
+    return stored.join(changed, key, "left_anti").unionByName(upserted)

@@ -31,6 +31,17 @@ def from_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
     return joined.filter(unread).drop("next_offset")
 
 
+def before_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """Keep exactly the messages that ``from_positions`` skips."""
+    joined = join_lookup(messages, positions, PARTITION.names, ["msg_offset"])
+    return joined.filter(F.col("msg_offset") < F.col("next_offset")).drop("next_offset")
+
+
+def end_positions(messages: DataFrame) -> DataFrame:
+    """The position just past each partition's last message."""
+    return messages.groupBy(*PARTITION.names).agg((F.max("msg_offset") + 1).alias("next_offset"))
+
+
 def offset_ranges(screened: DataFrame) -> DataFrame:
     """Per partition, how many screened messages were read and accepted, and their span of offsets."""
     return screened.groupBy(*PARTITION.names).agg(

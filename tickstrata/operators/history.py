@@ -78,7 +78,7 @@ def file_layouts(files: DataFrame, lines: DataFrame) -> DataFrame:
     return map_columns(files.join(headers, "file_id", "left"))
 
 
-def coerce_ticks(records: DataFrame, numbers: Sequence[str] = (), quoted: bool = True) -> DataFrame:
+def coerce_ticks(records: DataFrame, numbers: Sequence[str] = ()) -> DataFrame:
     """Pick ``ts_text``, ``price``, ``volume`` and further ``numbers`` out of a ``fields`` array.
 
     Each has its position in a ``*_index`` column. Absent fields and non-numbers give null.
@@ -86,9 +86,7 @@ def coerce_ticks(records: DataFrame, numbers: Sequence[str] = (), quoted: bool =
     numbers = ("price", "volume", *numbers)
     # One projection per step keeps the generated code small enough for the JVM to compile.
     picked = {f"_{name}": F.try_element_at("fields", f"{name}_index") for name in ("time", *numbers)}
-    texts = records.withColumns(picked)
-    if quoted:
-        texts = texts.withColumns({name: unquote(F.col(name)) for name in picked})
+    texts = records.withColumns(picked).withColumns({name: unquote(F.col(name)) for name in picked})
     values = {name: csv_number(F.col(f"_{name}")) for name in numbers}
     return computed_once(texts, ts_text=F.col("_time"), **values).drop(*picked)
 
@@ -102,7 +100,7 @@ def _read_lines(layouts: DataFrame, lines: DataFrame, numbers: Sequence[str] = (
     extra = {f"{name}_index": _last_column(None, [name]) for name in numbers}
     layouts = layouts.withColumns({"header_size": F.size("header"), **extra})
     data = lines.filter((F.col("line_no") > 0) & (F.col("line_text") != ""))
-    joined = join_lookup(data, layouts, ["file_id"], ["line_no"], ways=8)
+    joined = join_lookup(data, layouts, ["file_id"], ["line_no"])
     return coerce_ticks(joined.withColumn("fields", raw_fields(F.col("line_text"))), numbers)
 
 

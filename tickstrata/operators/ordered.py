@@ -90,20 +90,18 @@ def with_lookback(
     position: Column,
     reach: int,
     block_size: int,
-    columns: Callable[[WindowSpec], dict[str, Column]],
+    *steps: Callable[[WindowSpec], dict[str, Column]],
 ) -> DataFrame:
     """Add window columns that look back at most ``reach`` along a whole-numbered ``position``.
 
     The tail of each block is copied into the next, so no block needs another and one shuffle is
-    enough. ``columns`` gets a window ordered by position, to which it may add a frame.
+    enough. Each of ``steps`` gets a window ordered by position, to which it may add a frame, and may
+    use the columns of the steps before it.
     """
     place = F.col("_position")
     own_block = floor_quotient(place, block_size)
     blocks = F.sequence(own_block, floor_quotient(place + reach, block_size))
-    return (
-        rows.withColumn("_position", position)
-        .withColumn("_block", F.explode(blocks))
-        .withColumns(columns(Window.partitionBy(*key, "_block").orderBy(place)))
-        .filter(F.col("_block") == own_block)
-        .drop("_position", "_block")
-    )
+    blocked = rows.withColumn("_position", position).withColumn("_block", F.explode(blocks))
+    for columns in steps:
+        blocked = blocked.withColumns(columns(Window.partitionBy(*key, "_block").orderBy(place)))
+    return blocked.filter(F.col("_block") == own_block).drop("_position", "_block")

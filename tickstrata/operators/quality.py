@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickstrata.functions.numbers import is_finite
 from tickstrata.functions.times import MINUTE, micros, micros_between, shift, slot, utc_date
 from tickstrata.operators import clean
-from tickstrata.operators.aggregate import WINDOW_KEY, summed
+from tickstrata.operators.aggregate import WINDOW_KEY, summed, window_start
 from tickstrata.operators.ingest import broker_batch, screen_messages, stamp_ingest
 from tickstrata.operators.ordered import running_max
 from tickstrata.operators.series import minute_no, with_earlier_windows
@@ -75,6 +75,17 @@ def watermark_losses(bronze: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS
     )
 
 
+def live_and_complete(watermarked: DataFrame) -> DataFrame:
+    """Each minute's statistics twice, in one pass: ``live`` without its late ticks, and ``complete``."""
+
+    def stats(counted: Column) -> Column:
+        price, volume = (F.when(counted, F.col(name)) for name in ("price", "volume"))
+        return F.struct(F.avg(price).alias("avg_price"), F.sum(volume).alias("total_volume"))
+
+    minutes = watermarked.groupBy("topic", window_start())
+    return minutes.agg(stats(~clean.is_late()).alias("live"), stats(F.lit(True)).alias("complete"))
+
+
 def audit_windows(published: DataFrame, expected: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Compare two series window by window: 'ok', 'differs', 'missing' or 'unbacked'."""
 

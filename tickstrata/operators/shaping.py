@@ -1,5 +1,6 @@
 """Helpers that keep plans cheap: parse once, and join sides of very different sizes."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -24,16 +25,17 @@ def join_lookup(
     keys: Sequence[str],
     spread_by: Sequence[Column | str],
     how: str = "inner",
-    ways: int = 16,
 ) -> DataFrame:
     """Join many rows to a lookup with one row per key, when one key may hold most of the rows.
 
     The lookup is broadcast while its size is under the session's threshold. Beyond that, each key's
-    rows are spread over ``ways`` tasks by a hash of ``spread_by``, and adaptive execution splits
-    them further where needed. The hash is deterministic, so retried tasks agree.
+    rows are spread by a hash of ``spread_by`` over more tasks the larger the cluster is, and adaptive
+    execution splits them further where needed. The hash is deterministic, so retried tasks agree.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    # Each way costs a copy of the lookup, hence the square root.
+    ways = 8 * math.isqrt(rows.sparkSession.sparkContext.defaultParallelism)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(ways)))
     # Unlike an explode, an unpivot is known to multiply the size, so the copies are not underestimated.
     salts = [F.lit(way).alias(f"_way_{way}") for way in range(ways)]

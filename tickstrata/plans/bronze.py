@@ -1,5 +1,9 @@
 """Ingestion: from broker messages to the bronze table, and reports on the broker."""
 
+import os
+from collections.abc import Mapping
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +14,10 @@ from tickstrata.operators import broker, ingest
 from tickstrata.plans.inputs import read_bronze, read_clean_ticks, read_messages
 from tickstrata.schemas import ADDRESS, TICK
 from tickstrata.sources.datasets import input_path, read_input
+from tickstrata.sources.kafka import ReaderSettings
 from tickstrata.sources.messages import FileSource, MessageFolder
 from tickstrata.sources.storage import work_folder
-from tickstrata.streaming.bronze import offsets_read
+from tickstrata.streaming.bronze import BACKLOG, load_backlog, offsets_read
 from tickstrata.streaming.medallion import Medallion
 from tickstrata.streaming.replay import Replay, time_slices
 
@@ -81,19 +86,44 @@ def bronze_resume_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_capped_catch_up(
-    spark: SparkSession, data_dir: str, max_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, max_per_batch: int = 1_000_000, fail_on_data_loss: bool = False
 ) -> DataFrame:
-    """Drain the backlog in capped batches, and account for each partition's offsets.
+    """Drain the backlog in batches of at most ``max_per_batch`` messages, and account for its offsets.
 
-    The cap counts messages, and is two fifths of the backlog unless given.
+    A backlog under the cap is still taken in a few batches, so that a stop loses only a part of the
+    work. With ``fail_on_data_loss``, a hole that remains after the drain fails the job.
     """
     messages, work = read_messages(spark, data_dir), work_folder(spark, "bronze_capped_catch_up")
-    source = FileSource.capped(messages, work / "backlog", max_per_batch or 2 * messages.count() // 5 + 1)
-    deployment = Medallion(work, source, drain=True, count_offsets=True)
+    source = FileSource.capped(messages, work / "backlog", min(max_per_batch, 2 * messages.count() // 5 + 1))
+    deployment = Medallion(work, source, drain=True, count_offsets=True, fail_on_data_loss=fail_on_data_loss)
     deployment.run(["bronze"])
     return offsets_read(deployment.options("bronze"))
 
 
+def bronze_live_cutover(
+    spark: SparkSession,
+    data_dir: str,
+    go_live: datetime = datetime(2024, 3, 4, tzinfo=UTC),
+    environment: Mapping[str, str] = os.environ,
+) -> DataFrame:
+    """Go live at the offsets that the broker had reached by then, restart, and load the skipped backlog.
+
+    The cap per trigger and the handling of lost offsets come from the environment.
+    """
+    settings = ReaderSettings.from_environment({**environment, "KAFKA_STARTING_OFFSETS": "latest"})
+    work, cap = work_folder(spark, "bronze_live_cutover"), settings.max_per_trigger
+    replay = Replay(read_messages(spark, data_dir), (F.col("broker_ts") >= go_live).cast("int"), work, cap or 0)
+    source = FileSource(replay.feed.folder.path, cap and 1, starting_offsets=settings.starting_offsets)
+    deployment = Medallion(work, source, drain=True, fail_on_data_loss=settings.fail_on_data_loss)
+    for arrived in (0, 1):
+        replay.deliver_all(up_to=arrived)
+        deployment.run(["bronze"])
+    bronze = deployment.bronze
+    live = bronze.read(bronze.commits()).withColumn("origin", F.lit("live"))
+    load_backlog(source.retained(spark), deployment.options("bronze"), bronze)
+    return live.union(bronze.read([BACKLOG]).withColumn("origin", F.lit("backlog"))).select(*_ADDRESSED_TICK, "origin")
+
+
 def bronze_compaction(
     spark: SparkSession, data_dir: str, target_file_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:

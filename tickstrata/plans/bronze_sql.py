@@ -119,3 +119,12 @@ SELECT topic, field_name, json_type, count(*) AS messages,
     (field_name IN ('timestamp', 'price', 'volume') AND json_type = 'number')
         OR (field_name = 'timestamp' AND json_type = 'string') AS expected
 FROM typed GROUP BY topic, field_name, json_type"""
+
+BRONZE_LIVE_CUTOVER = f"""
+WITH {PARSED_MESSAGES},
+boundaries AS (
+    SELECT topic, partition_no, max(msg_offset) AS boundary
+    FROM tick_messages WHERE broker_ts < '2024-03-04 00:00:00Z' GROUP BY ALL)
+SELECT topic, partition_no, msg_offset, ts_text, price, volume, event_time,
+    CASE WHEN msg_offset <= boundary THEN 'backlog' ELSE 'live' END AS origin
+FROM parsed LEFT JOIN boundaries USING (topic, partition_no) WHERE accepted"""

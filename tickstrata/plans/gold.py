@@ -1,22 +1,26 @@
 """Aggregation: from silver to gold, all three layers end to end, and the dashboard's reads."""
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstrata.jobs.repair import adopt_gold, publish_daily_changes
+from tickstrata.jobs.single_feed import rebuild_feed
 from tickstrata.operators import clean, quality, serve
-from tickstrata.operators.aggregate import upsert_windows, window_bounds, window_stats, zoom_levels
+from tickstrata.operators.aggregate import upsert_windows, window_bounds, zoom_levels
 from tickstrata.plans.inputs import read_bronze, read_clean_ticks, read_messages, read_windows
-from tickstrata.schemas import GOLD, SERIES, TICK
+from tickstrata.schemas import GOLD, SERIES
 from tickstrata.sources.datasets import input_path, read_gold
+from tickstrata.sources.layouts import Grid
 from tickstrata.sources.messages import FileSource
-from tickstrata.sources.storage import work_folder
+from tickstrata.sources.storage import materialize, work_folder
 from tickstrata.sources.tables import AppendTable, VersionedTable
 from tickstrata.streaming.gold import start_closed_windows, start_gold_snapshots, start_gold_upserts
 from tickstrata.streaming.medallion import Medallion, drain_and_crash, layer_counts
 from tickstrata.streaming.replay import Replay, time_slices
+from tickstrata.streaming.upgrade import UpgradableLayers
 
 
 def gold_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +35,7 @@ def gold_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy stored gold, merge the windows of streamed silver into it, and read it back."""
     bronze, work = read_bronze(spark, data_dir), work_folder(spark, "gold_upsert")
-    gold = adopt_gold(read_windows(spark, data_dir), work / "gold", origin="kept")
+    gold = adopt_gold(read_windows(spark, data_dir), work / "gold", origin="kept", grid=Grid.sized_for(bronze))
     silver = clean.first_arrivals(clean.valid_ticks(bronze))
     Replay(silver, time_slices(bronze, "ingest_ts"), work).run(partial(start_gold_upserts, gold=gold))
     return gold.read()
@@ -41,7 +45,7 @@ def gold_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream credible ticks in event order, and read back the windows that the watermark closed."""
     bronze, work = read_bronze(spark, data_dir), work_folder(spark, "gold_closed_windows")
     gold = AppendTable(work / "gold", GOLD)
-    ticks = clean.dedupe(clean.credible_ticks(bronze).select(*TICK.names))
+    ticks = clean.first_arrivals(clean.credible_ticks(bronze))
     Replay(ticks, time_slices(bronze, "event_time"), work).run(partial(start_closed_windows, gold=gold))
     return window_bounds(gold.read())
 
@@ -59,13 +63,11 @@ def gold_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_window_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish gold as the live jobs would over the stored windows, and audit it against all ticks."""
-    bronze = read_bronze(spark, data_dir)
-    on_time = clean.watermarked_ticks(bronze).filter(~clean.is_late())
-    live = serve.flatten_window(window_stats(on_time))
+    windows = materialize(quality.live_and_complete(clean.watermarked_ticks(read_bronze(spark, data_dir))), "windows")
+    live, expected = (windows.select("topic", "window_start", f"{side}.*") for side in ("live", "complete"))
     published = VersionedTable(work_folder(spark, "gold_window_audit"), SERIES)
     stored = read_windows(spark, data_dir).withColumn("origin", F.lit("kept"))
-    published.replace(upsert_windows(stored, live))
-    expected = serve.flatten_window(window_stats(clean.silver_ticks(bronze)))
+    published.replace(upsert_windows(stored, live.filter(F.isnotnull("avg_price"))))
     return quality.audit_windows(published.read(), expected)
 
 
@@ -94,6 +96,27 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return layer_counts(deployment)
 
 
+def medallion_schema_upgrade(
+    spark: SparkSession, data_dir: str, upgrade: datetime = datetime(2024, 3, 4, 0, 10, tzinfo=UTC)
+) -> DataFrame:
+    """Run the layers up to the upgrade, resume them with the trade's side, and read the new gold back."""
+    work = work_folder(spark, "medallion_schema_upgrade")
+    replay = Replay(read_messages(spark, data_dir), (F.col("broker_ts") >= upgrade).cast("int"), work)
+    for upgraded in (False, True):
+        layers = UpgradableLayers(work, with_side=upgraded)
+        layers.drain(FileSource(replay.deliver_all(up_to=int(upgraded)).folder.path))
+    gold = layers.gold.read()
+    return gold.select("topic", F.col("window.start").alias("window_start"), *gold.columns[2:])
+
+
+def single_feed_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all ticks as the bronze table of one feed, rebuild its silver and gold, and read gold back."""
+    work = work_folder(spark, "single_feed_rebuild")
+    feed = read_bronze(spark, data_dir).drop("topic").withColumnRenamed("ts_text", "timestamp")
+    (work / "bronze").write_parquet(feed)
+    return window_bounds(rebuild_feed(work / "bronze", work).read())
+
+
 def dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored gold windows in time order, as the dashboard charts them."""
     return serve.chronological(read_gold(spark, input_path(data_dir, "gold_windows")))

@@ -3,6 +3,7 @@
 from tickstrata.plans.inputs_sql import (
     CLEAN_TICKS,
     CREDIBLE_ROWS,
+    PARSED_MESSAGES,
     SILVER_MINUTES,
     SILVER_TICKS,
     STREAMED_LAYERS,
@@ -91,3 +92,21 @@ FROM newest ORDER BY topic, window_start"""
 DASHBOARD_PRICE_SERIES = f"WITH {_STORED} SELECT topic, window_start, avg_price FROM stored ORDER BY ALL"
 
 DASHBOARD_VOLUME_SERIES = f"WITH {_STORED} SELECT topic, window_start, total_volume FROM stored ORDER BY ALL"
+
+MEDALLION_SCHEMA_UPGRADE = f"""
+WITH {PARSED_MESSAGES},
+silver AS (
+    SELECT *, list_reverse(json_extract(doc, '$.*'))[list_position(list_reverse(json_keys(doc)), 'side')] AS sent,
+        CASE WHEN broker_ts >= '2024-03-04 00:10:00Z' AND json_type(sent) = 'VARCHAR' THEN sent ->> '$' END AS side
+    FROM parsed WHERE accepted AND isfinite(price) AND isfinite(volume) AND price > 0 AND volume >= 0
+    QUALIFY row_number() OVER (PARTITION BY topic, ts_text, price, volume
+        ORDER BY broker_ts, partition_no, msg_offset) = 1)
+SELECT topic, date_trunc('minute', event_time) AS window_start, avg(price) AS avg_price, sum(volume) AS total_volume,
+    coalesce(sum(volume) FILTER (side = 'buy'), 0) AS buy_volume,
+    coalesce(sum(volume) FILTER (side = 'sell'), 0) AS sell_volume
+FROM silver GROUP BY ALL"""
+
+SINGLE_FEED_REBUILD = f"""
+WITH silver AS (
+    SELECT DISTINCT '' AS topic, ts_text, price, volume, event_time FROM bronze_ticks WHERE price > 0 AND volume >= 0)
+SELECT * EXCLUDE (topic) FROM ({SILVER_MINUTES})"""

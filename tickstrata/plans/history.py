@@ -14,6 +14,7 @@ from tickstrata.schemas import LONG
 from tickstrata.sources.csv_files import FetchedFiles, LineFiles
 from tickstrata.sources.datasets import read_history, read_input
 from tickstrata.sources.landing import land_downloads, land_lines
+from tickstrata.sources.layouts import Grid
 from tickstrata.sources.messages import MessageFolder
 from tickstrata.sources.storage import work_folder
 from tickstrata.streaming.replay import time_slices
@@ -75,8 +76,8 @@ def history_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_fill_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy stored gold, fill its outages with history candles, and read it back."""
-    target = work_folder(spark, "gold_fill_from_history")
-    gold = adopt_gold(read_windows(spark, data_dir), target, origin="stored")
+    stored, target = read_windows(spark, data_dir), work_folder(spark, "gold_fill_from_history")
+    gold = adopt_gold(stored, target, origin="stored", grid=Grid.sized_for(stored))
     loads.fill_gold(*read_history(spark, data_dir), gold)
     return gold.read()
 
@@ -84,7 +85,8 @@ def gold_fill_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_merge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deliveries in three runs, each offered all that came so far, and read the candles back."""
     files, lines = read_history(spark, data_dir)
-    store = loads.CandleStore(work_folder(spark, "history_merge_revisions"))
+    grid = Grid.sized_for(files, [loads.CANDLE_GRID.span])
+    store = loads.CandleStore(work_folder(spark, "history_merge_revisions"), grid)
     run_no = time_slices(files, "delivered_at", 3)
     for delivered in (files.filter(run_no <= 0), files.filter(run_no <= 1), files):
         store.load(delivered, lines)

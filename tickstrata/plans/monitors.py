@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickstrata.operators.clean import first_arrivals, valid_ticks
 from tickstrata.plans.inputs import read_bronze, read_windows
+from tickstrata.sources.layouts import Grid
 from tickstrata.sources.storage import work_folder
 from tickstrata.streaming.monitors import VIEWS
 from tickstrata.streaming.replay import Replay, time_slices
@@ -14,7 +15,7 @@ from tickstrata.streaming.replay import Replay, time_slices
 def _replayed_view(spark: SparkSession, data_dir: str, name: str, **settings: object) -> DataFrame:
     view, bronze, work = VIEWS[name], read_bronze(spark, data_dir), work_folder(spark, name)
     rows = bronze if view.layer == "bronze" else first_arrivals(valid_ticks(bronze, finite_only=True))
-    table = view.table(work / name)
+    table = view.table(work / name, Grid.sized_for(bronze))
     Replay(rows, time_slices(bronze, "ingest_ts"), work).run(partial(view.start, table=table, **settings))
     return table.read()
 

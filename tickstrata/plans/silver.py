@@ -1,5 +1,6 @@
 """Cleaning: from bronze to silver, and what the watermark costs."""
 
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,15 +8,19 @@ from pyspark.sql import functions as F
 
 from tickstrata.functions.times import DAY, slot
 from tickstrata.jobs.history import merge_into_silver
-from tickstrata.jobs.repair import rebuild_silver
+from tickstrata.jobs.purge import purge, purge_outcomes
+from tickstrata.jobs.repair import adopt_gold, rebuild_silver
+from tickstrata.jobs.retention import TieredTicks
 from tickstrata.operators import quality
-from tickstrata.operators.clean import silver_ticks
+from tickstrata.operators.aggregate import window_stats
+from tickstrata.operators.clean import first_arrivals, silver_ticks, valid_ticks
 from tickstrata.operators.history import history_ticks
 from tickstrata.plans.inputs import read_bronze, read_messages
 from tickstrata.schemas import SILVER, STRING, TICK, schema
 from tickstrata.sources.datasets import input_path, read_history
+from tickstrata.sources.layouts import Grid, by_date
 from tickstrata.sources.storage import work_folder
-from tickstrata.sources.tables import AppendTable, Commit, by_date
+from tickstrata.sources.tables import AppendTable, Commit, VersionedTable
 from tickstrata.streaming.medallion import Medallion
 from tickstrata.streaming.replay import Replay, time_slices
 from tickstrata.streaming.silver import LATE_TICK, start_guarded_silver, start_shared_silver, start_silver
@@ -85,6 +90,28 @@ def silver_merge_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.read()
 
 
+def silver_purge_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver and gold, purge the non-finite and future-dated ticks, and tell each window's fate."""
+    bronze, work = read_bronze(spark, data_dir), work_folder(spark, "silver_purge_repair")
+    silver = VersionedTable(work / "silver", SILVER, by_date("event_time"))
+    quarantine = AppendTable(work / "purged", SILVER)
+    silver.replace(first_arrivals(valid_ticks(bronze)))
+    gold = adopt_gold(window_stats(silver.read()), work / "gold", "built", Grid.sized_for(bronze))
+    purge(silver, gold, quarantine)
+    return purge_outcomes(gold.read(), quarantine.read())
+
+
+def tick_retention(spark: SparkSession, data_dir: str, retention: timedelta = DAY) -> DataFrame:
+    """Run the daily retention job for each date of arrivals, and read the hours of both tiers back."""
+    work = work_folder(spark, "tick_retention")
+    store = TieredTicks(work, retention)
+    ticks = first_arrivals(valid_ticks(read_bronze(spark, data_dir), finite_only=True))
+    replay = Replay(ticks, slot("ingest_ts", DAY), work)
+    for day_no in replay.deliveries():
+        store.run(date(1970, 1, 1) + day_no * DAY, replay.feed.read(replay.feed.commits()[-1:]))
+    return store.series()
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every message on its way to gold."""
     return quality.reconcile_layers(read_messages(spark, data_dir))

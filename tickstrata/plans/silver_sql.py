@@ -86,3 +86,23 @@ screened AS (SELECT *, event_time + to_minutes(delay_minutes) <= newest AS lost
 SELECT topic, delay_minutes, count(*) AS ticks, count(*) FILTER (lost) AS lost_ticks,
     count(DISTINCT date_trunc('minute', event_time)) FILTER (lost) AS affected_windows
 FROM screened GROUP BY ALL"""
+
+SILVER_PURGE_REPAIR = f"""
+WITH {SILVER_TICKS},
+judged AS (
+    SELECT *, isfinite(price) AND isfinite(volume) AND event_time <= ingest_ts + INTERVAL 5 MINUTE AS stays
+    FROM silver)
+SELECT topic, date_trunc('minute', event_time) AS window_start,
+    CASE WHEN bool_and(stays) THEN 'kept' WHEN bool_or(stays) THEN 'recomputed' ELSE 'deleted' END AS outcome,
+    count(*) FILTER (NOT stays) AS purged_ticks,
+    avg(price) FILTER (stays) AS avg_price, sum(volume) FILTER (stays) AS total_volume
+FROM judged GROUP BY ALL"""
+
+TICK_RETENTION = f"""
+WITH {CLEAN_TICKS}
+SELECT topic, date_trunc('hour', event_time) AS hour_start,
+    CASE WHEN min(event_time)::DATE < (SELECT max(ingest_ts)::DATE - 1 FROM ticks) THEN 'summary'
+        ELSE 'raw' END AS tier,
+    count(*) AS tick_count, avg(price) AS avg_price, min(price) AS low_price, max(price) AS high_price,
+    sum(volume) AS total_volume
+FROM ticks GROUP BY topic, hour_start"""

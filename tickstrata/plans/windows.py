@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickstrata.operators import cusum, market, peers, quality, series, smoothing
+from tickstrata.operators import backtests, cusum, market, peers, quality, series, smoothing
 from tickstrata.plans.inputs import read_sound_windows, read_windows
 
 
@@ -84,3 +84,13 @@ def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three topics whose returns follow each topic most closely."""
     return peers.correlated_peers(read_sound_windows(spark, data_dir))
+
+
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades, final equity and worst drawdown of nine moving-average rules, after costs."""
+    return backtests.crossover_backtest(read_sound_windows(spark, data_dir))
+
+
+def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's 99% one-minute value at risk from the five days before, and the losses beyond it."""
+    return backtests.value_at_risk_backtest(read_sound_windows(spark, data_dir))

@@ -163,3 +163,43 @@ SELECT topic,
         ::INTEGER AS place,
     peer_topic, shared_minutes, correlation
 FROM pairs QUALIFY place <= 3"""
+
+_TRAILING_MEANS = " UNION ALL ".join(
+    f"""SELECT topic, step, avg_price, {span} AS span,
+        avg(avg_price) OVER (PARTITION BY topic ORDER BY step ROWS {span - 1} PRECEDING) AS mean FROM steps"""
+    for span in (5, 10, 20, 50, 100, 200)
+)
+
+CROSSOVER_BACKTEST = f"""
+WITH {_STEPS}, means AS ({_TRAILING_MEANS}),
+signals AS (
+    SELECT topic, step, f.avg_price, f.span AS fast_span, s.span AS slow_span,
+        step >= s.span AND f.mean > 1.0001::DOUBLE * s.mean AS signal
+    FROM means f JOIN means s USING (topic, step) WHERE f.span <= 20 AND s.span >= 50),
+moves AS (
+    SELECT *, lag(signal, 1, false) OVER rule <> lag(signal, 2, false) OVER rule AS switches,
+        CASE WHEN lag(signal, 2) OVER rule THEN avg_price / lag(avg_price) OVER rule ELSE 1 END AS growth
+    FROM signals WINDOW rule AS (PARTITION BY topic, fast_span, slow_span ORDER BY step)),
+valued AS (
+    SELECT *, product(growth * CASE WHEN switches THEN 0.999 ELSE 1 END)
+        OVER (PARTITION BY topic, fast_span, slow_span ORDER BY step) AS equity
+    FROM moves),
+peaked AS (SELECT *, max(equity) OVER (PARTITION BY topic, fast_span, slow_span ORDER BY step) AS peak FROM valued)
+SELECT topic, fast_span, slow_span, count(*) FILTER (switches) AS trades, arg_max(equity, step) AS final_equity,
+    max(1 - equity / peak) AS worst_drawdown
+FROM peaked GROUP BY ALL"""
+
+VALUE_AT_RISK_BACKTEST = f"""
+WITH {SOUND_WINDOWS},
+losses AS (
+    SELECT w.topic, w.window_start::DATE AS trade_date, 1 - w.avg_price / b.avg_price AS loss
+    FROM series w JOIN series b ON b.topic = w.topic AND b.minute_no = w.minute_no - 1),
+histories AS (SELECT topic, trade_date + unnest([1, 2, 3, 4, 5]) AS trade_date, loss FROM losses),
+tails AS (
+    SELECT *, count(*) OVER day AS history_count FROM histories WINDOW day AS (PARTITION BY topic, trade_date)
+    QUALIFY row_number() OVER (PARTITION BY topic, trade_date ORDER BY loss DESC) <= ceil(history_count / 100)),
+estimates AS (
+    SELECT topic, trade_date, history_count, min(loss) AS value_at_risk, avg(loss) AS expected_shortfall
+    FROM tails WHERE history_count >= 100 GROUP BY ALL)
+SELECT estimates.*, count(*) AS minute_count, count(*) FILTER (loss > value_at_risk) AS breaches
+FROM estimates JOIN losses USING (topic, trade_date) GROUP BY ALL"""

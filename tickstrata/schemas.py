@@ -48,6 +48,10 @@ FLAT_GOLD = schema(schema(topic=STRING, start_ts=TIMESTAMP, end_ts=TIMESTAMP), W
 SERIES = schema(schema(topic=STRING, window_start=TIMESTAMP), WINDOW_STATS)
 MERGED_GOLD = schema(SERIES, origin=STRING)
 
+# The layers of a deployment with one instrument.
+FEED_TICK = schema(timestamp=STRING, price=DOUBLE, volume=DOUBLE, event_time=TIMESTAMP, ingest_ts=TIMESTAMP)
+FEED_GOLD = GOLD[1:]
+
 PREFERRED_NAMES = schema(timestamp_col=STRING, price_col=STRING, volume_col=STRING)
 HISTORY_FILE = schema(
     schema(file_id=LONG, topic=STRING, file_name=STRING, delivered_at=TIMESTAMP), PREFERRED_NAMES

@@ -28,7 +28,7 @@ def build_session(
 
 def on_one_machine(spark: SparkSession) -> bool:
     """Tell whether the session runs in local mode."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

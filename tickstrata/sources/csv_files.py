@@ -2,126 +2,124 @@
 
 Spark's CSV source applies one schema to all files, so these readers leave fields as arrays. Both
 give ``headers`` (``stored_name``, ``header``, ``damaged``), with no row for an empty file, and
-``records`` (``stored_name``, ``fields``), which include the headers.
+``records`` (``stored_name``, ``fields``), which are the records after the first with their quotes.
+Tasks open files as streams through PyArrow, so no file has to fit into memory.
 """
 
-import csv
 import gzip
 import io
-import itertools
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
+from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstrata.functions.csv_fields import raw_fields
+from tickstrata.functions.csv_fields import RECORD, raw_fields
 from tickstrata.operators.history import split_header
 from tickstrata.session import ship_with_tasks
-from tickstrata.sources.storage import Folder
+from tickstrata.sources.landing import stored_names
+from tickstrata.sources.storage import Folder, materialize
 
 ship_with_tasks(__name__)
 
 _UNPACKING_ERRORS = (EOFError, gzip.BadGzipFile, zlib.error)
-_RECORDS_PER_BATCH = 10_000
+_BLOCK_CHARS = 2**20
 _BYTES_PER_TASK = 16 * 2**20
-_HEADERS = "stored_name string, header array<string>, damaged boolean"
 
 
-def _packed(scan: DataFrame, folder: Folder) -> DataFrame:
+def _task_count(folder: Folder) -> int:
     """Spark budgets 4 MB for opening a file, which would give small deliveries far too many tasks."""
-    cores = folder.spark.sparkContext.defaultParallelism
-    return scan.coalesce(max(4 * cores, folder.size() // _BYTES_PER_TASK))
+    return max(folder.spark.sparkContext.defaultParallelism, folder.size() // _BYTES_PER_TASK)
+
+
+def _read_blocks(folder: Folder, cut: Callable[[BinaryIO], Iterator[str]]) -> DataFrame:
+    """The blocks of text that ``cut`` makes of each unpacked file, the header first. A null block marks damage."""
+    uri = folder.uri
+    columns = pa.schema({"stored_name": pa.string(), "is_header": pa.bool_(), "block": pa.string()})
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(uri)
+        for name in (name for batch in batches for name in batch["stored_name"].to_pylist()):
+            with system.open_input_stream(f"{root}/{name}", compression=None) as stream:
+                try:
+                    for number, block in enumerate(cut(gzip.open(stream) if name.lower().endswith(".gz") else stream)):
+                        yield pa.record_batch([[name], [number == 0], [block]], schema=columns)
+                except _UNPACKING_ERRORS:
+                    yield pa.record_batch([[name], [True], [None]], schema=columns)
+
+    names = stored_names(folder).repartition(_task_count(folder), "stored_name")
+    return names.mapInArrow(read, "stored_name string, is_header boolean, block string")
+
+
+def _headers(blocks: DataFrame) -> DataFrame:
+    damaged = F.max(F.isnull("block"))
+    header = F.when(~damaged, split_header(F.regexp_extract(F.max("block"), RECORD, 0)))
+    return blocks.filter("is_header").groupBy("stored_name").agg(header.alias("header"), damaged.alias("damaged"))
+
+
+def _first_line(stream: BinaryIO) -> Iterator[str]:
+    if line := io.TextIOWrapper(stream, "utf-8-sig", "replace").readline():
+        yield line
+
+
+def _whole_records(stream: BinaryIO) -> Iterator[str]:
+    """The first record, and then the others in blocks that end where a record does."""
+    text, pending = io.TextIOWrapper(stream, "utf-8", "replace", newline=""), ""
+    next_block = re.compile(rf"(?:{RECORD}\r?\n)?")
+    while more := text.read(max(_BLOCK_CHARS, len(pending))):
+        pending += more
+        while end := next_block.match(pending).end():
+            yield pending[:end]
+            pending, next_block = pending[end:], re.compile(rf"(?:{RECORD}\r?\n)*+")
+    if pending:
+        yield pending
 
 
 class LineFiles:
-    """Files with one record per line. They are read in the JVM, and plain ones in parallel splits.
+    """Files with one record per line. Records are read in the JVM, and plain files in parallel splits.
 
-    A quote left open ends with its line. A damaged gzip file fails the read.
+    A quote left open ends with its line. A gzip file that is damaged fails the read.
     """
 
-    quoted = True
-
     def __init__(self, folder: Folder):
-        # Spark reports names in URI form, in which a plus sign stands for itself.
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        lines = folder.spark.read.text(folder.path).select(
-            name.alias("stored_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.make_valid_utf8("value").alias("line"),
-        )
-        self._lines = _packed(lines, folder)
+        self._folder = folder
 
     def headers(self) -> DataFrame:
-        header = split_header(F.min_by("line", "read_order"))
-        return (
-            self._lines.filter(F.col("split_start") == 0)
-            .withColumn("read_order", F.monotonically_increasing_id())
-            .groupBy("stored_name")
-            .agg(header.alias("header"), F.lit(False).alias("damaged"))
-        )
+        return _headers(_read_blocks(self._folder, _first_line))
 
     def records(self) -> DataFrame:
-        return self._lines.select("stored_name", raw_fields(F.col("line")).alias("fields"))
+        # No line holds a carriage return, so the CSV source only drops each file's first line.
+        lines = self._folder.spark.read.csv(self._folder.path, "line string", sep="\r", quote="\r", header=True)
+        # Spark reports names in URI form, in which a plus sign stands for itself.
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        records = lines.select(name.alias("stored_name"), raw_fields(F.col("line")).alias("fields"))
+        return records.coalesce(_task_count(self._folder))
 
 
 class FetchedFiles:
-    """Files as they came off the network, of up to 2 GB each, each read whole by one task.
+    """Files as they came off the network, of any size. A record ends in LF, CRLF or the file's end.
 
     Quoted fields may span lines, and a gzip file that doesn't unpack to its end is marked as damaged
-    instead of failing the job. Neither can be done on a part of a file.
+    instead of failing the job. Neither can be told from a part of a file, so one task unpacks each file,
+    once, into stored blocks. The JVM then splits the blocks into records and fields in parallel.
     """
 
-    quoted = False
-
     def __init__(self, folder: Folder):
-        files = folder.spark.read.load(folder.path, "binaryFile").select(
-            F.substring_index("path", "/", -1).alias("stored_name"), "content"
-        )
-        self._files = _packed(files, folder)
+        self._folder = folder
+
+    @cached_property
+    def _blocks(self) -> DataFrame:
+        return materialize(_read_blocks(self._folder, _whole_records), "unpacked_files")
 
     def headers(self) -> DataFrame:
-        return self._files.mapInArrow(_inspect, _HEADERS)
+        return _headers(self._blocks)
 
     def records(self) -> DataFrame:
-        return self._files.mapInArrow(_parse, "stored_name string, fields array<string>")
-
-
-def _open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, io.TextIOWrapper]]:
-    """Open each file as text that is unpacked only as it is read."""
-    csv.field_size_limit(2**31 - 1)
-    for batch in batches:
-        for name, content in zip(batch["stored_name"].to_pylist(), batch["content"]):
-            stream = io.BytesIO(content.as_py())
-            if name.lower().endswith(".gz"):
-                stream = gzip.open(stream)
-            yield name, io.TextIOWrapper(stream, "utf-8", "replace", newline="")
-
-
-def _inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    columns = pa.schema({"stored_name": pa.string(), "header": pa.list_(pa.string()), "damaged": pa.bool_()})
-    for name, text in _open_files(batches):
-        try:
-            header, damaged = next(csv.reader(text), None), False
-            while text.buffer.read(1 << 20):
-                pass
-        except _UNPACKING_ERRORS:
-            header, damaged = None, True
-        if damaged or header is not None:
-            yield pa.record_batch([[name], [header], [damaged]], schema=columns)
-
-
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def records() -> Iterator[tuple[str, list[str]]]:
-        for name, text in _open_files(batches):
-            try:
-                for fields in csv.reader(text):
-                    yield name, fields
-            except _UNPACKING_ERRORS:
-                continue
-
-    columns = pa.schema({"stored_name": pa.string(), "fields": pa.list_(pa.string())})
-    pending = records()
-    while chunk := list(itertools.islice(pending, _RECORDS_PER_BATCH)):
-        yield pa.record_batch(list(zip(*chunk)), schema=columns)
+        record = F.explode(F.regexp_extract_all("block", F.lit(rf"(?!\z)({RECORD})(?:\r?\n)?"), 1))
+        records = self._blocks.filter(~F.col("is_header")).select("stored_name", record.alias("record"))
+        return records.select("stored_name", raw_fields(F.col("record")).alias("fields"))

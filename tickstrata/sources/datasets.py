@@ -1,6 +1,7 @@
 """Readers for the input tables of a data folder, and for gold wherever it is stored."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tickstrata import schemas
 from tickstrata.operators.serve import flatten_window
@@ -34,19 +35,23 @@ def read_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return read_input(spark, data_dir, "history_files"), read_input(spark, data_dir, "history_lines")
 
 
-def read_gold(spark: SparkSession, path: str) -> DataFrame:
-    """Read the current gold series from a versioned, Delta or plain Parquet table.
+def read_stored(folder: Folder, columns: T.StructType) -> DataFrame:
+    """Read a versioned, Delta or plain Parquet table with the columns that it has.
 
-    A table that is missing or has no files yet gives no rows. Any other failure is raised, because
-    a broken table must not pass for a quiet market.
+    A table that is missing or has no files yet gives no rows of ``columns``. Any other failure is
+    raised, because a broken table must not pass for a quiet market.
     """
-    folder = Folder(spark, path)
     if not folder.exists():
-        return no_rows(spark, schemas.SERIES)
-    if "_delta_log" in folder.names():
-        return flatten_window(DeltaTable(folder, schemas.GOLD).read())
-    versioned = VersionedTable(folder, schemas.GOLD)
-    paths = versioned.current_paths() if versioned.versions() else [path]
-    if not (paths and spark.read.schema(schemas.SERIES).parquet(*paths).inputFiles()):
-        return no_rows(spark, schemas.SERIES)
-    return flatten_window(spark.read.parquet(*paths))
+        return no_rows(folder.spark, columns)
+    if (folder / "_delta_log").exists():
+        return DeltaTable(folder, columns).read()
+    versioned, reader = VersionedTable(folder, columns), folder.spark.read
+    paths = versioned.current_paths() if versioned.versions() else [folder.path]
+    if not (paths and folder.spark.read.schema(columns).parquet(*paths).inputFiles()):
+        return no_rows(folder.spark, columns)
+    return reader.parquet(*paths)
+
+
+def read_gold(spark: SparkSession, path: str) -> DataFrame:
+    """Read the current gold series, however it is stored."""
+    return flatten_window(read_stored(Folder(spark, path), schemas.SERIES))

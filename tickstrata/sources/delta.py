@@ -24,6 +24,10 @@ class DeltaTable:
         """Make the table exist, empty, so that its readers can start before its writer."""
         self._save(no_rows(self.spark, self.columns), "ignore")
 
+    def commits(self) -> list[Commit]:
+        """None to name: ``read`` covers every writer's rows anyway."""
+        return []
+
     def has(self, commit: Commit) -> bool:
         """Always false: Delta skips a repeated append itself, and a repeated overwrite is harmless."""
         return False

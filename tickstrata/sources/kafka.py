@@ -6,8 +6,9 @@ Reading and writing need Spark's Kafka connector (``spark-sql-kafka-0-10``) on t
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 PLAIN_LOGIN_MODULE = "org.apache.kafka.common.security.plain.PlainLoginModule"
@@ -65,6 +66,23 @@ class Security:
         return given if is_on(self.ssl_check_hostname) else given | {host_check: ""}
 
 
+class ReaderSettings(NamedTuple):
+    """Where a reader first starts, whether missing offsets stop it, and its cap on one trigger's input."""
+
+    starting_offsets: str = "earliest"
+    fail_on_data_loss: bool = False
+    max_per_trigger: int | None = None
+
+    @classmethod
+    def from_environment(cls, environment: Mapping[str, str]) -> "ReaderSettings":
+        """Read the three settings; one that is unset or empty keeps its default."""
+        return cls(
+            environment.get("KAFKA_STARTING_OFFSETS", "").strip() or "earliest",
+            is_on(environment.get("KAFKA_FAIL_ON_DATA_LOSS", "")),
+            int(environment.get("KAFKA_MAX_OFFSETS_PER_TRIGGER", "").strip() or 0) or None,
+        )
+
+
 @dataclass(frozen=True)
 class KafkaSource:
     """Topics to stream. ``starting_offsets`` only counts until the job has a checkpoint."""
@@ -126,5 +144,7 @@ class KafkaSink:
 
     def send(self, messages: DataFrame) -> int:
         """Send messages, and return how many there were."""
-        messages.select("topic", F.col("payload").alias("value")).write.save(format="kafka", **self.options())
-        return messages.count()
+        sent = Observation()
+        records = messages.select("topic", F.col("payload").alias("value")).observe(sent, F.count("*").alias("count"))
+        records.write.save(format="kafka", **self.options())
+        return sent.get["count"]

@@ -24,11 +24,21 @@ ship_with_tasks(__name__)
 LINES_PER_FILE = 20_000
 
 
+def stored_names(folder: Folder) -> DataFrame:
+    """The ``stored_name`` of each visible file, empty ones included, listed by a task."""
+    uri = folder.uri
+
+    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(uri)
+        names = (entry.base_name for entry in system.get_file_info(fs.FileSelector(root)) if entry.is_file)
+        yield pa.record_batch({"stored_name": pa.array([name for name in names if name[0] not in "_."], pa.string())})
+
+    return folder.spark.range(1, numPartitions=1).mapInArrow(listing, "stored_name string")
+
+
 def folder_manifest(folder: Folder, topic: str, **preferred_names: str | None) -> DataFrame:
     """Describe a folder whose files all belong to one topic and share their preferred names."""
-    names = [(name,) for name in folder.names() if not name.startswith(("_", "."))]
-    files = folder.spark.createDataFrame(names, "stored_name string")
-    return files.withColumns({"topic": F.lit(topic), **_preferring(**preferred_names)})
+    return stored_names(folder).withColumns({"topic": F.lit(topic), **_preferring(**preferred_names)})
 
 
 def land_lines(

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tickstrata.schemas import BINARY, MESSAGE, STRING, TIMESTAMP, schema
 from tickstrata.sources.storage import Folder
-from tickstrata.sources.tables import AppendTable, Commit
+from tickstrata.sources.tables import AppendTable, Commit, file_stream
 
 
 class MessageFolder(AppendTable):
@@ -28,12 +28,18 @@ class MessageFolder(AppendTable):
 class FileSource:
     """Streams Parquet files in the message schema, or with ``topic`` text of one payload per line.
 
-    Files are taken oldest first, at most ``max_per_trigger`` in one batch.
+    Files are taken oldest first, at most ``max_per_trigger`` in one batch. Files that were written
+    together hold their offsets in no order, so a cap can leave holes that later batches fill.
     """
 
     path: str
     max_per_trigger: int | None = None
     topic: str | None = None
+    starting_offsets: str = "earliest"
+
+    def __post_init__(self) -> None:
+        if self.starting_offsets not in (("earliest",) if self.topic else ("earliest", "latest")):
+            raise ValueError(f"These message files cannot be read from {self.starting_offsets!r}")
 
     @classmethod
     def capped(cls, messages: DataFrame, folder: Folder, max_messages: int) -> "FileSource":
@@ -45,9 +51,12 @@ class FileSource:
         folder.write_parquet(messages, maxRecordsPerFile=max_messages // files)
         return cls(folder.path, max_per_trigger=files)
 
+    def retained(self, spark: SparkSession) -> DataFrame:
+        """The messages that the Parquet files hold now."""
+        return spark.read.schema(MESSAGE).parquet(self.path).select(*MESSAGE.names)
+
     def stream(self, spark: SparkSession) -> DataFrame:
-        # By default Spark skips files a week older than the newest, such as copies that kept their dates.
-        reader, watched = spark.readStream.option("maxFileAge", "36500d"), self._watched(spark)
+        reader, watched = file_stream(spark), self._watched(spark)
         if self.max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_per_trigger)
         if self.topic is None:

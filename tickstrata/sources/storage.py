@@ -67,7 +67,11 @@ class Folder:
         """The sorted names directly inside; none if the folder is missing."""
         if not self.exists():
             return []
-        return sorted(item.getPath().getName() for item in self._system.listStatus(self._location))
+        # Joined in the JVM, because a call per entry would take far longer than the listing.
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._location))
+        listed = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
 
     def size(self) -> int:
         """The bytes stored here and below."""
@@ -109,8 +113,9 @@ class OwnFolder(Folder):
         super().move_to(target)
         self.path, self._location = target.path, target._location
 
-    def remove(self) -> None:
-        self._system.delete(self._location, True)
+    def remove(self, part: str = "") -> None:
+        """Delete the folder, or one entry of it."""
+        self._system.delete((self / part)._location, True)
 
     def remove_on_exit(self) -> None:
         self._system.deleteOnExit(self._location)

@@ -9,21 +9,23 @@ import re
 import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
-from tickstrata.functions.times import MINUTE, slot, utc_date
 from tickstrata.operators.shaping import missing_from
-from tickstrata.schemas import DATE, LONG, STRING, schema
+from tickstrata.schemas import STRING, schema
 from tickstrata.session import cached
+from tickstrata.sources.layouts import Partitioning
 from tickstrata.sources.storage import Folder, OwnFolder
 
 # Marks a folder that Spark's own streaming file sink writes.
 _SINK_LOG = "_spark_metadata"
+# The entries by which other table formats mark their folders.
+_OTHER_FORMATS = {"_delta_log": "Delta", ".hoodie": "Hudi", "metadata": "Iceberg"}
 
 
 class Commit(NamedTuple):
@@ -46,41 +48,31 @@ class Commit(NamedTuple):
         return f"{self.writer}-{self.number:010d}"
 
 
-class Partitioning(NamedTuple):
-    """A folder level: its column's name and type, and the expression that fills it."""
-
-    name: str
-    kind: T.DataType
-    value: Column
-
-
-def by_date(time: str, name: str = "event_date") -> Partitioning:
-    """Partition by the UTC date of a timestamp."""
-    return Partitioning(name, DATE, utc_date(time))
-
-
-def by_period(time: str, span: timedelta) -> Partitioning:
-    """Partition by spans of any length, numbered from the epoch."""
-    return Partitioning(f"period_{span // MINUTE}m", LONG, slot(time, span))
-
-
-def by_hash(column: str, buckets: int) -> Partitioning:
-    """Partition into a fixed number of hash buckets."""
-    return Partitioning("bucket", T.IntegerType(), F.pmod(F.hash(column), F.lit(buckets)))
-
-
 def no_rows(spark: SparkSession, columns: T.StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in columns.fields)
     return spark.range(1).select(*nulls).limit(0)
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every file. Spark would skip those a week older than the newest, such as restored ones."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
+def require_parquet(folder: Folder) -> None:
+    """Refuse a folder whose files only another format's log can interpret."""
+    for marker, name in _OTHER_FORMATS.items():
+        if (folder / marker).exists():
+            raise ValueError(f"{folder.path} holds a table in {name} format, which must not be used as plain Parquet")
+
+
 class _ParquetTable:
     format = "parquet"
 
     def __init__(
         self, folder: Folder, columns: T.StructType, partitioning: Partitioning | None = None
     ):
+        require_parquet(folder)
         self.spark = folder.spark
         self.folder = folder
         self.columns = columns
@@ -91,10 +83,16 @@ class _ParquetTable:
         self.folder.create()
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that rows fall in: at most one value per date or bucket."""
+        """The partitions that rows fall in: at most one value per date, bucket or cell."""
         values = rows.select(self.partitioning.value.alias("value")).distinct()
         return {row[0] for row in values.select(F.col("value").cast("string")).collect()}
 
+    def require_same_layout(self) -> None:
+        """Refuse to add files that are partitioned unlike the stored ones, which no reader could combine."""
+        wanted = self.partitioning.name if self.partitioning else "nothing"
+        if (found := next(_partition_levels(self.folder), wanted)) != wanted:
+            raise ValueError(f"{self.folder.path} is partitioned by {found}, not by {wanted}")
+
     @contextmanager
     def _publishing(self, rows: DataFrame, name: str, **options: object) -> Iterator[OwnFolder]:
         """Write rows out of sight, and publish them as ``name`` unless the block raises."""
@@ -113,6 +111,18 @@ class _ParquetTable:
             raise
 
 
+def _partition_levels(folder: Folder) -> Iterator[str]:
+    """Search a table, newest entries first, for what its data files are partitioned by."""
+    for name in reversed(folder.names()):
+        level, equals, _ = name.partition("=")
+        if name.endswith(".parquet"):
+            yield "nothing"
+        elif equals and level != "commit":
+            yield level
+        elif name[0] not in "_." and not (folder / name).is_file():
+            yield from _partition_levels(folder / name)
+
+
 class AppendTable(_ParquetTable):
     """An append-only table with one ``commit=`` folder per change, readable as a stream."""
 
@@ -131,12 +141,20 @@ class AppendTable(_ParquetTable):
         if (self.folder / _SINK_LOG).exists():
             raise ValueError(f"{self.folder.path} belongs to a file sink, whose readers would miss these rows")
         if not self.has(commit):
+            self.require_same_layout()
             with self._publishing(rows, f"commit={commit}"):
                 pass
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str], commit: Commit) -> None:
-        """Add one row for each key that the table lacks, reading only the partitions concerned."""
-        stored = self.read_partitions(self.partitions_of(rows)) if self.partitioning else self.read()
+        """Add one tick for each key that the table lacks, reading only the partitions and times concerned."""
+        if self.partitioning:
+            time = F.unix_micros("event_time")
+            touched = F.collect_set(self.partitioning.value.cast("string"))
+            partitions, *bounds = rows.agg(touched, F.min(time), F.max(time)).first()
+            first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
+            stored = self.read_partitions(partitions).filter(F.col("event_time").between(first, last))
+        else:
+            stored = self.read()
         self.append(missing_from(rows.dropDuplicates(list(key)), stored, key), commit)
 
     def read(self, commits: Collection[Commit] | None = None) -> DataFrame:
@@ -151,7 +169,7 @@ class AppendTable(_ParquetTable):
     def stream(self) -> DataFrame:
         """The existing rows and then each new commit, always whole."""
         self.create()
-        reader = self.spark.readStream.schema(self._stored_columns())
+        reader = file_stream(self.spark).schema(self._stored_columns())
         return reader.parquet(self.folder.path).select(*self.columns.names)
 
     def _scan(self, commits: Collection[Commit] | None = None) -> DataFrame:
@@ -173,7 +191,7 @@ class VersionedTable(_ParquetTable):
     """A table with one writer that is replaced as a whole or partition by partition.
 
     Each change is a numbered version folder, and a partition's rows are those of the newest version
-    that holds it. A running writer removes the versions that it wrote itself once they have been
+    that holds it. A running writer removes the files that it wrote itself once they have been
     out of use for ``keep`` further changes, which gives slow readers time to finish.
     """
 
@@ -197,20 +215,28 @@ class VersionedTable(_ParquetTable):
     def has(self, commit: Commit) -> bool:
         return any(self._VERSION.match(name)["commit"] == str(commit) for name in self.versions())
 
+    def last_commit(self) -> Commit | None:
+        """The commit of the newest version, in a table whose changes all name one."""
+        return next((Commit.parse(self._VERSION.match(name)["commit"]) for name in reversed(self.versions())), None)
+
     def superseded(self) -> list[str]:
-        """The versions that have been out of use for at least ``keep`` changes."""
+        """The versions, or partition folders within them, that have been out of use for ``keep`` changes."""
         versions = self.versions()
         settled = versions[: max(0, len(versions) - self.keep)]
-        in_use = set(self._holders(settled).values())
-        return [version for version in settled[:-1] if version not in in_use]
+        holders, unused = self._holders(settled), []
+        for version in settled[:-1]:
+            held = [name for name in (self.folder / version).names() if "=" in name]
+            replaced = [f"{version}/{name}" for name in held if holders.get(name) != version]
+            unused += [version] if len(replaced) == len(held) else replaced
+        return unused
 
     def partitions(self) -> set[str]:
         """The values of the partitions that were ever written and not replaced as a whole."""
         return {name.partition("=")[2] for name in self._holders(self.versions())}
 
-    def current_paths(self, partitions: Collection[str] | None = None) -> list[str]:
-        """The folders that make up the table now, or only the given partitions of it."""
-        versions = self.versions()
+    def current_paths(self, partitions: Collection[str] | None = None, versions: list[str] | None = None) -> list[str]:
+        """The folders that make up the table, or some partitions of it, now or as of the given ``versions``."""
+        versions = self.versions() if versions is None else versions
         if partitions is None and versions and self._is_whole(versions[-1]):
             return [(self.folder / versions[-1]).path]
         return [
@@ -233,29 +259,24 @@ class VersionedTable(_ParquetTable):
         self,
         rows: DataFrame,
         commit: Commit | None = None,
+        partitions: Collection[str] | None = None,
         check: Callable[[Folder], None] | None = None,
         **options: object,
     ) -> None:
-        """Publish rows as the whole table. ``check`` may inspect the files first, and refuse them."""
-        name = self._next_version("whole", commit)
+        """Publish rows as the whole table, or as their own partitions and the named ones, which may end up empty.
+
+        ``check`` may inspect the files first, and refuse them.
+        """
+        name = self._next_version("whole" if partitions is None else "part", commit)
+        if partitions is not None:
+            self.require_same_layout()
         with self._publishing(rows, name, **options) as staged:
+            for empty in {f"{self.partitioning.name}={value}" for value in partitions or ()} - set(staged.names()):
+                (staged / empty).create()
             if check:
                 check(staged)
         self._retire_versions(name, staged)
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str], commit: Commit | None = None
-    ) -> None:
-        """Publish rows as the new content of some partitions, which may leave some of them empty."""
-        levels = {folder.partition("=")[0] for folder in self._holders(self.versions())}
-        if levels - {self.partitioning.name}:
-            raise ValueError(f"{self.folder.path} is partitioned by {levels}, not by {self.partitioning.name}")
-        name = self._next_version("part", commit)
-        with self._publishing(rows, name) as staged:
-            for value in partitions:
-                (staged / f"{self.partitioning.name}={value}").create()
-        self._retire_versions(name, staged)
-
     def merge(
         self,
         changes: DataFrame,
@@ -267,7 +288,7 @@ class VersionedTable(_ParquetTable):
             return
         with cached(changes):
             touched = self.partitions_of(changes)
-            self.replace_partitions(combine(self.read(touched), changes), touched, commit)
+            self.replace(combine(self.read(touched), changes), commit, touched)
 
     def _is_whole(self, version: str) -> bool:
         return self._VERSION.match(version)["extent"] == "whole"
@@ -292,5 +313,6 @@ class VersionedTable(_ParquetTable):
     def _retire_versions(self, name: str, written: OwnFolder) -> None:
         self._written[name] = written
         if len(self._written) > self.keep:
-            for version in self._written.keys() & self.superseded():
-                self._written.pop(version).remove()
+            for version, _, part in (unused.partition("/") for unused in self.superseded()):
+                if version in self._written:
+                    (self._written[version] if part else self._written.pop(version)).remove(part)

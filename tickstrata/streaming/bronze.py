@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickstrata.operators import broker
-from tickstrata.operators.ingest import screen_messages, require_fields, stamp_ingest
+from tickstrata.operators.ingest import require_fields, screen_messages, stamp_ingest
 from tickstrata.schemas import ADDRESSED_BRONZE
 from tickstrata.session import cached
 from tickstrata.sources.tables import AppendTable, Commit, VersionedTable
 from tickstrata.streaming.runner import StreamOptions, start_batches
 
+BACKLOG = Commit("backlog")
+
 
 class LostOffsetsError(RuntimeError):
     """The source skipped offsets, and the job was told not to tolerate that."""
@@ -52,7 +54,7 @@ def start_bronze(
             if count_offsets and not totals.has(commit):
                 account = broker.offset_account(broker.offset_ranges(batch).unionByName(totals.read()))
                 if fail_on_data_loss:
-                    _require_all_offsets(account)
+                    require_all_offsets(account)
                 totals.replace(account, commit)
             bronze.append(batch.filter(~rejected), commit)
             if dead_letters:
@@ -74,18 +76,40 @@ def resume_after(
     The positions are saved with the checkpoint on the first start. From then on the checkpoint
     decides what is read, whatever the group commits later.
     """
-    positions = options.carried("start_positions", broker.POSITION)
+    positions = _start_positions(options)
     if not positions.versions():
         own_commits = commits.filter(F.col("consumer_group") == consumer_group)
         positions.replace(broker.committed_positions(own_commits))
     return broker.from_positions(messages, positions.read())
 
 
+def start_at_latest(messages: DataFrame, options: StreamOptions, retained: DataFrame) -> DataFrame:
+    """Skip what the source retains at the job's first start. A restart keeps the boundaries of that start."""
+    positions = _start_positions(options)
+    if not positions.versions():
+        positions.replace(broker.end_positions(retained))
+    return broker.from_positions(messages, positions.read())
+
+
+def load_backlog(retained: DataFrame, options: StreamOptions, bronze: AppendTable) -> None:
+    """Append, once, the messages that the job with these options skipped at its first start."""
+    positions = _start_positions(options)
+    if not positions.versions():
+        raise ValueError(f"The job at {options.checkpoint.path} has recorded no start positions")
+    skipped = broker.before_positions(retained, positions.read())
+    bronze.append(require_fields(stamp_ingest(screen_messages(skipped))), BACKLOG)
+
+
+def _start_positions(options: StreamOptions) -> VersionedTable:
+    return options.carried("start_positions", broker.POSITION)
+
+
 def _offset_totals(options: StreamOptions) -> VersionedTable:
     return options.carried("offsets_read", broker.OFFSET_RANGE)
 
 
-def _require_all_offsets(account: DataFrame) -> None:
+def require_all_offsets(account: DataFrame) -> None:
+    """Fail if an account such as ``offsets_read`` shows a hole in any partition."""
     loss = account.filter(F.col("lost_offsets") > 0).first()
     if loss:
         raise LostOffsetsError(

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickstrata.functions.times import DAY, MINUTE, floor_time, shift
+from tickstrata.functions.times import MINUTE, floor_time, shift
 from tickstrata.operators.aggregate import upsert_windows, window_stats
-from tickstrata.operators.clean import ALLOWED_LATENESS, bound_lateness
+from tickstrata.operators.clean import ALLOWED_LATENESS, bound_lateness, is_future_dated
 from tickstrata.operators.serve import flatten_window
 from tickstrata.schemas import MERGED_GOLD
+from tickstrata.sources.layouts import Grid
 from tickstrata.sources.storage import Folder
-from tickstrata.sources.tables import AppendTable, Commit, VersionedTable, by_period
+from tickstrata.sources.tables import AppendTable, Commit, VersionedTable
 from tickstrata.streaming.runner import StreamOptions, once_per_commit, start_appends, start_batches
 
 
@@ -28,9 +29,9 @@ def start_gold_snapshots(
     return start_batches(window_stats(silver, size), write, options, "complete")
 
 
-def mergeable_gold(folder: Folder, partition_span: timedelta = DAY) -> VersionedTable:
-    """A gold table of which a merge rewrites only the spans that it changes; many topics want hours."""
-    return VersionedTable(folder, MERGED_GOLD, by_period("window_start", partition_span))
+def mergeable_gold(folder: Folder, grid: Grid = Grid()) -> VersionedTable:
+    """A gold table of which a merge reads and rewrites only the cells that it changes."""
+    return VersionedTable(folder, MERGED_GOLD, grid.by("window_start"))
 
 
 def start_gold_upserts(
@@ -44,13 +45,14 @@ def start_gold_upserts(
     """Merge each batch's changed windows into ``gold``, rewriting only their partitions.
 
     By default a tick counts however late it is. ``forget_after`` bounds the state instead, by
-    ignoring ticks that are further behind than that.
+    ignoring ticks that are further behind than that, and future-dated ones, which would otherwise
+    make the ticks of all other topics look old.
     """
 
     def merge(changed: DataFrame, commit: Commit) -> None:
         gold.merge(flatten_window(changed), upsert_windows, commit)
 
-    ticks = silver if forget_after is None else bound_lateness(silver, forget_after)
+    ticks = silver if forget_after is None else bound_lateness(silver.filter(~is_future_dated()), forget_after)
     return start_batches(window_stats(ticks, size), once_per_commit(gold, merge), options, "update")
 
 
@@ -64,11 +66,11 @@ def start_closed_windows(
 ) -> StreamingQuery:
     """Append each window once, when the watermark closes it, and drop its state.
 
-    The watermark is Spark's, which all topics share. Keep future-dated ticks out of the input, or
-    they close every window early.
+    The watermark is Spark's, which all topics share. Future-dated ticks are therefore left out: one
+    of them would close every topic's windows early.
     """
     # Spark's watermark starts at 1970, so older ticks wait under that time with their own start.
-    clocked = silver.withColumns(
+    clocked = silver.filter(~is_future_dated()).withColumns(
         {
             "start": floor_time("event_time", size),
             "event_time": F.greatest("event_time", F.timestamp_micros(F.lit(0))),

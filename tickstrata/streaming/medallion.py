@@ -12,15 +12,16 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickstrata import schemas
-from tickstrata.functions.times import DAY, MINUTE
+from tickstrata.functions.times import MINUTE
 from tickstrata.operators.clean import ALLOWED_LATENESS
 from tickstrata.operators.ingest import TRIGGER_INTERVAL, broker_batch
 from tickstrata.operators.serve import flatten_window
 from tickstrata.sources.delta import DeltaTable
 from tickstrata.sources.kafka import KafkaSource
+from tickstrata.sources.layouts import Grid, Partitioning, by_date
 from tickstrata.sources.messages import FileSource
 from tickstrata.sources.storage import Folder
-from tickstrata.sources.tables import AppendTable, Commit, VersionedTable, by_date
+from tickstrata.sources.tables import AppendTable, Commit, VersionedTable
 from tickstrata.streaming import bronze, gold, silver
 from tickstrata.streaming.runner import StreamOptions
 
@@ -42,14 +43,17 @@ class Medallion:
         broker_clock: Stamp ticks with the broker's time instead of the processing time, so that a
             replay decides lateness as the live run did.
         keep_dead_letters: Keep rejected messages in ``dead_letters``.
-        count_offsets, fail_on_data_loss: See ``start_bronze``.
+        count_offsets, fail_on_data_loss: See ``start_bronze``. Capped message files come in no order,
+            so their offsets are judged once the backlog is drained.
         resume_from: A Parquet log of commits; bronze first starts where ``consumer_group`` stopped.
         watermark: 'topic' gives each topic its own, 'shared' is Spark's built-in one, and 'guarded'
             is a shared one that sends future-dated ticks to ``future_ticks``.
         keep_late_ticks: Keep what a watermark per topic drops in ``late_ticks``.
         gold_mode: 'snapshot' replaces gold, 'upsert' merges the changed windows, and 'closed'
             appends the finished ones.
-        partition_span, forget_after: For upserts; see ``mergeable_gold`` and ``start_gold_upserts``.
+        partition_span, topic_buckets: The ``Grid`` of upserted gold and of the live views.
+        forget_after: See ``start_gold_upserts``. With it, and in 'closed' mode, gold has a watermark, so
+            a silver job per topic sends future-dated ticks to ``future_ticks``.
     """
 
     base: Folder
@@ -75,7 +79,8 @@ class Medallion:
 
     gold_mode: str = "snapshot"
     window: timedelta = MINUTE
-    partition_span: timedelta = DAY
+    partition_span: timedelta = Grid().span
+    topic_buckets: int = Grid().buckets
     forget_after: timedelta | None = None
 
     def __post_init__(self) -> None:
@@ -86,6 +91,16 @@ class Medallion:
             raise ValueError("Late ticks can only be kept under a watermark per topic")
         if self.table_format == "delta" and (self.keep_late_ticks or self.gold_mode == "upsert"):
             raise ValueError("Late ticks and upserts are only supported on Parquet tables")
+        if self._judges_offsets_last and not self.drain:
+            raise ValueError("Capped message files can only be checked for lost offsets when they are drained")
+
+    @property
+    def _judges_offsets_last(self) -> bool:
+        return self.fail_on_data_loss and isinstance(self.source, FileSource) and bool(self.source.max_per_trigger)
+
+    @property
+    def grid(self) -> Grid:
+        return Grid(self.partition_span, self.topic_buckets)
 
     @property
     def bronze(self) -> AppendTable:
@@ -97,9 +112,7 @@ class Medallion:
 
     @property
     def silver(self) -> AppendTable:
-        if self.keep_late_ticks or self.late_ticks.folder.exists():
-            return AppendTable(self.base / "silver", schemas.SILVER, by_date("event_time"))
-        return self._table("silver", schemas.SILVER)
+        return self._table("silver", schemas.SILVER, partitioning=by_date("event_time"))
 
     @property
     def late_ticks(self) -> AppendTable:
@@ -116,7 +129,7 @@ class Medallion:
     @property
     def gold(self) -> VersionedTable | AppendTable:
         if self.gold_mode == "upsert":
-            return gold.mergeable_gold(self.base / "gold", self.partition_span)
+            return gold.mergeable_gold(self.base / "gold", self.grid)
         kind = AppendTable if self.gold_mode == "closed" else VersionedTable
         return self._table("gold", schemas.GOLD, kind)
 
@@ -138,6 +151,8 @@ class Medallion:
         if self.drain:
             for layer in sorted(layers, key=LAYERS.index):
                 self.start(layer).awaitTermination()
+                if layer == "bronze" and self._judges_offsets_last:
+                    bronze.require_all_offsets(bronze.offsets_read(self.options(layer)))
             return
         streams, running = self.base.spark.streams, []
         try:
@@ -148,9 +163,12 @@ class Medallion:
             for query in running:
                 query.stop()
 
-    def _table(self, name: str, columns: T.StructType, parquet_kind: type = AppendTable):
-        kind = DeltaTable if self.table_format == "delta" else parquet_kind
-        return kind(self.base / name, columns)
+    def _table(
+        self, name: str, columns: T.StructType, kind: type = AppendTable, partitioning: Partitioning | None = None
+    ):
+        if self.table_format == "delta":
+            return DeltaTable(self.base / name, columns)
+        return kind(self.base / name, columns, partitioning)
 
     def _start_bronze(self, options: StreamOptions) -> StreamingQuery:
         if self.source is None:
@@ -160,14 +178,16 @@ class Medallion:
         if self.resume_from:
             commits = spark.read.schema(schemas.OFFSET_COMMIT).parquet(self.resume_from)
             messages = bronze.resume_after(messages, options, commits, self.consumer_group)
+        elif isinstance(self.source, FileSource) and self.source.starting_offsets == "latest":
+            messages = bronze.start_at_latest(messages, options, self.source.retained(spark))
         return bronze.start_bronze(
             messages,
             options,
             self.bronze,
             ingest_time=broker_batch() if self.broker_clock else None,
             dead_letters=self.dead_letters if self.keep_dead_letters else None,
-            count_offsets=self.count_offsets,
-            fail_on_data_loss=self.fail_on_data_loss,
+            count_offsets=self.count_offsets or self.fail_on_data_loss,
+            fail_on_data_loss=self.fail_on_data_loss and not self._judges_offsets_last,
         )
 
     def _start_silver(self, options: StreamOptions) -> StreamingQuery:
@@ -179,7 +199,8 @@ class Medallion:
             side_tables = {"quarantine": self.future_ticks, "reports": self.silver_runs}
             return silver.start_guarded_silver(*job, **rules, **side_tables)
         late_ticks = self.late_ticks if self.keep_late_ticks else None
-        return silver.start_silver(*job, **rules, late_ticks=late_ticks)
+        quarantine = self.future_ticks if self.gold_mode == "closed" or self.forget_after else None
+        return silver.start_silver(*job, **rules, late_ticks=late_ticks, quarantine=quarantine)
 
     def _start_gold(self, options: StreamOptions) -> StreamingQuery:
         job = (self.silver.stream(), options, self.gold)

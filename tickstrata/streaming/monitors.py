@@ -1,7 +1,7 @@
 """Live views of the tick stream that accept a tick however late it comes.
 
 Without a watermark Spark's state store would grow for ever. These jobs keep no such state: they
-summarise each batch and merge it into the few partitions of the result table that it touches.
+summarise each batch and merge it into the few cells of the result table's ``Grid`` that it touches.
 """
 
 from collections.abc import Callable
@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickstrata.functions.times import shift, utc_date
+from tickstrata.functions.times import shift
 from tickstrata.operators import live, quotes
 from tickstrata.operators.clean import credible_ticks, valid_ticks
 from tickstrata.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema
 from tickstrata.session import cached
+from tickstrata.sources.layouts import Grid, by_hash
 from tickstrata.sources.storage import Folder
-from tickstrata.sources.tables import AppendTable, Commit, VersionedTable, by_date, by_hash
+from tickstrata.sources.tables import AppendTable, Commit, VersionedTable
 from tickstrata.streaming.runner import StreamOptions, start_batches
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -44,9 +45,9 @@ def _start_merging(
     return start_batches(stream, write, options)
 
 
-def instant_table(folder: Folder) -> AppendTable:
+def instant_table(folder: Folder, grid: Grid = Grid()) -> AppendTable:
     """The table that ``start_instant_dedupe`` fills."""
-    return AppendTable(folder, schema(INSTANT, ts_text=STRING), by_date("event_time"))
+    return AppendTable(folder, schema(INSTANT, ts_text=STRING), grid.by("event_time"))
 
 
 def start_instant_dedupe(
@@ -61,11 +62,11 @@ def start_instant_dedupe(
     return start_batches(ticks, write, options)
 
 
-def sliding_table(folder: Folder) -> VersionedTable:
+def sliding_table(folder: Folder, grid: Grid = Grid()) -> VersionedTable:
     """The table that ``start_sliding_stats`` maintains."""
     prices = schema(low_price=DOUBLE, high_price=DOUBLE, total_volume=DOUBLE)
     columns = schema(schema(_WINDOW, window_end=TIMESTAMP), _TOTALS, prices)
-    return VersionedTable(folder, columns, by_date("window_start"))
+    return VersionedTable(folder, columns, grid.by("window_start"))
 
 
 def start_sliding_stats(
@@ -85,9 +86,9 @@ def start_sliding_stats(
     )
 
 
-def latest_price_table(folder: Folder, buckets: int = 8) -> VersionedTable:
-    """The table that ``start_latest_prices`` maintains. ``buckets`` must never change."""
-    return VersionedTable(folder, INSTANT, by_hash("topic", buckets))
+def latest_price_table(folder: Folder, grid: Grid = Grid()) -> VersionedTable:
+    """The table that ``start_latest_prices`` maintains, in the topic buckets of the grid."""
+    return VersionedTable(folder, INSTANT, by_hash("topic", grid.buckets))
 
 
 def start_latest_prices(
@@ -98,10 +99,10 @@ def start_latest_prices(
     return _start_merging(ticks, options, table, live.latest_prices, live.latest_prices)
 
 
-def breakout_table(folder: Folder) -> VersionedTable:
+def breakout_table(folder: Folder, grid: Grid = Grid()) -> VersionedTable:
     """The table that ``start_range_breakouts`` maintains."""
     columns = schema(_WINDOW, side=STRING, tick_count=LONG, range_price=DOUBLE, extreme_price=DOUBLE)
-    return VersionedTable(folder, columns, by_date("window_start"))
+    return VersionedTable(folder, columns, grid.by("window_start"))
 
 
 def start_range_breakouts(
@@ -118,17 +119,31 @@ def start_range_breakouts(
     return _start_merging(pieces, options, table, live.merge_breakouts, live.merge_breakouts)
 
 
-def session_table(folder: Folder) -> VersionedTable:
-    """The table that ``start_sessions`` maintains, partitioned by the date on which sessions end."""
-    span = schema(topic=STRING, first_time=TIMESTAMP, last_time=TIMESTAMP)
-    columns = schema(span, _TOTALS, total_volume=DOUBLE)
-    return VersionedTable(folder, columns, by_date("last_time", "last_date"))
+class SessionTable(VersionedTable):
+    """The table that ``start_sessions`` maintains. A session is kept in the cell in which it ends."""
+
+    def __init__(self, folder: Folder, grid: Grid = Grid()):
+        span = schema(topic=STRING, first_time=TIMESTAMP, last_time=TIMESTAMP)
+        super().__init__(folder, schema(span, _TOTALS, total_volume=DOUBLE), grid.by("last_time"))
+        self._grid = grid
+
+    def cells_near(self, pieces: DataFrame, gap: timedelta) -> set[str]:
+        """The cells within reach of the pieces, and those that keep a session which passes through any."""
+        reach = self._grid.cells(shift("first_time", -gap), shift("last_time", gap))
+        reached = {row[0] for row in pieces.select(F.explode(reach)).distinct().collect()}
+        earliest = {cell % self._grid.buckets: cell for cell in sorted(reached, reverse=True)}
+        others = set(map(int, self.partitions())) - reached
+        later = {str(cell) for cell in others if cell > earliest.get(cell % self._grid.buckets, cell)}
+        if later:
+            passing = self.read(later).withColumn("cell", F.explode(self._grid.cells("first_time", "last_time")))
+            later = self.partitions_of(passing.filter(F.col("cell").isin(*reached)))
+        return later.union(map(str, reached))
 
 
 def start_sessions(
     ticks: DataFrame,
     options: StreamOptions,
-    table: VersionedTable,
+    table: SessionTable,
     *,
     gap: timedelta = live.SESSION_GAP,
 ) -> StreamingQuery:
@@ -141,28 +156,15 @@ def start_sessions(
         if table.has(commit):
             return
         with cached(live.session_pieces(batch, gap)) as pieces:
-            touched = _session_dates_near(pieces, table, gap)
+            touched = table.cells_near(pieces, gap)
             stored = table.read(touched).select(*pieces.columns)
-            table.replace_partitions(live.merge_sessions(pieces.union(stored), gap), touched, commit)
+            table.replace(live.merge_sessions(pieces.union(stored), gap), commit, touched)
 
     return start_batches(ticks.select(*INSTANT.names), write, options)
 
 
-def _session_dates_near(pieces: DataFrame, table: VersionedTable, gap: timedelta) -> set[str]:
-    """The dates within reach of the pieces, and the end dates of the sessions that cover any."""
-    reach = F.sequence(utc_date(shift("first_time", -gap)), utc_date(shift("last_time", gap)))
-    days = pieces.select(F.explode(reach.cast("array<string>"))).distinct().collect()
-    reached = {row[0] for row in days}
-    if not reached:
-        return reached
-    dates = F.lit(sorted(reached)).cast("array<date>")
-    covers = F.exists(dates, lambda day: day.between(utc_date("first_time"), utc_date("last_time")))
-    later = {day for day in table.partitions() - reached if day > min(reached)}
-    return reached | (table.partitions_of(table.read(later).filter(covers)) if later else set())
-
-
-def alert_table(folder: Folder) -> AppendTable:
-    """The table that ``start_price_alerts`` fills."""
+def alert_table(folder: Folder, grid: Grid = Grid()) -> AppendTable:
+    """The table that ``start_price_alerts`` fills. Nothing is merged into it, so it ignores the grid."""
     return AppendTable(folder, quotes.PRICE_ALERT)
 
 
@@ -189,7 +191,7 @@ class View(NamedTuple):
     """A live view: the layer that it reads, its result table, and its job."""
 
     layer: str
-    table: Callable[[Folder], AppendTable | VersionedTable]
+    table: Callable[[Folder, Grid], AppendTable | VersionedTable]
     start: Callable[..., StreamingQuery]
 
 
@@ -198,6 +200,6 @@ VIEWS = {
     "latest": View("bronze", latest_price_table, start_latest_prices),
     "alerts": View("bronze", alert_table, start_price_alerts),
     "sliding": View("silver", sliding_table, start_sliding_stats),
-    "sessions": View("silver", session_table, start_sessions),
+    "sessions": View("silver", SessionTable, start_sessions),
     "breakouts": View("silver", breakout_table, start_range_breakouts),
 }

@@ -1,5 +1,6 @@
 """Play stored rows back into streaming jobs in time order, to reprocess or to test on history."""
 
+import math
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -28,30 +29,31 @@ class Replay:
     Each slice is written and read by many tasks, so order is kept without a sequential sender.
     """
 
-    def __init__(self, rows: DataFrame, slice_no: Column, work: Folder):
+    def __init__(self, rows: DataFrame, slice_no: Column, work: Folder, rows_per_file: int = 0):
         copy = OwnFolder(work, "replay")
         self._work = work
         self._held = copy / "held"
         # The copy is read once, so it is written without sorting by slice or building dictionaries.
         with configured(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": 5}):
             plain = {"parquet.enable.dictionary": False, "parquet.block.size": 16 * 2**20}
-            self._held.write_parquet(rows.withColumn("slice", slice_no), "slice", **plain)
+            sliced = rows.withColumn("slice", slice_no)
+            self._held.write_parquet(sliced, "slice", maxRecordsPerFile=rows_per_file, **plain)
         copy.remove_on_exit()
         self.feed = AppendTable(copy / "feed", rows.schema)
         self.feed.create()
 
-    def deliveries(self) -> Iterator[int]:
+    def deliveries(self, up_to: float = math.inf) -> Iterator[int]:
         """Release the remaining slices in order, yielding each one's number once it is in the feed."""
         names = (name.partition("=") for name in self._held.names())
-        numbers = sorted(int(value) for level, _, value in names if level == "slice")
+        numbers = sorted(int(value) for level, _, value in names if level == "slice" and int(value) <= up_to)
         for position, number in enumerate(numbers, len(self.feed.commits())):
             target = self.feed.commit_folder(Commit("slice", position))
             (self._held / f"slice={number}").move_to(target)
             yield number
 
-    def deliver_all(self) -> AppendTable:
-        """Release all remaining slices at once, and return the feed."""
-        for _ in self.deliveries():
+    def deliver_all(self, up_to: float = math.inf) -> AppendTable:
+        """Release the remaining slices, up to a number, at once, and return the feed."""
+        for _ in self.deliveries(up_to):
             pass
         return self.feed
 

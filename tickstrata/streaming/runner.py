@@ -84,8 +84,10 @@ def once_per_commit(table: VersionedTable, write: BatchWriter) -> BatchWriter:
 
 def start_appends(stream: DataFrame, table: AppendTable, options: StreamOptions) -> StreamingQuery:
     """Append through Spark's own exactly-once sink. The stream must be the table's only writer."""
-    if isinstance(table, AppendTable) and table.commits():
-        raise ValueError(f"{table.folder.path} holds other jobs' rows, which a file sink would hide")
+    if isinstance(table, AppendTable):
+        table.require_same_layout()
+        if table.commits():
+            raise ValueError(f"{table.folder.path} holds other jobs' rows, which a file sink would hide")
     rows, levels = stream.select(*table.columns.names), []
     if table.partitioning:
         levels = [table.partitioning.name]

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,6 +33,7 @@ def start_silver(
     delay: timedelta = clean.ALLOWED_LATENESS,
     finite_only: bool = False,
     late_ticks: AppendTable | None = None,
+    quarantine: AppendTable | None = None,
 ) -> StreamingQuery:
     """Append valid, on-time ticks to ``silver`` once each, keeping a watermark per topic.
 
@@ -41,11 +42,13 @@ def start_silver(
     which makes the table independent of batching.
 
     The state is one row per arrival that is still ahead of its watermark, whatever the tick rate.
-    Repeats are looked up in the few silver commits that those arrivals wrote, so a busy topic is
-    spread over all tasks, and ticks behind the watermark are forgotten.
+    Repeats are looked up in the few silver commits that those arrivals wrote, and in what other jobs
+    merged in. A busy topic is thus spread over all tasks, and ticks behind the watermark are forgotten.
+    A batch is read twice: once for its arrivals, from which all bookkeeping follows, and once to write.
 
     With ``late_ticks``, each tick that never came on time is kept there. Both tables must then
-    be partitioned by event date, because a late row is looked up in them.
+    be partitioned by event date, because a late row is looked up in them. With ``quarantine``,
+    future-dated rows go there before they can move a watermark.
     """
     open_arrivals = options.carried("open_arrivals", _OPEN_ARRIVAL)
     late = clean.is_late()
@@ -53,14 +56,17 @@ def start_silver(
     def write(batch: DataFrame, commit: Commit) -> None:
         if open_arrivals.has(commit):
             return
+        if quarantine:
+            quarantine.append(batch.filter(clean.is_future_dated()), commit)
+            batch = batch.filter(~clean.is_future_dated())
         state = open_arrivals.read()
-        numbered = batch.withColumn("batch_no", F.lit(commit.number).cast("long"))
-        arrived = numbered.select(*_ARRIVAL.names).union(state.select(*_ARRIVAL.names))
-        with cached(_watermarks(arrived, state, delay), measured=True) as watermarks:
+        with (
+            cached(_arrivals(batch, commit).union(state.select(*_ARRIVAL.names))) as arrived,
+            cached(_watermarks(arrived, state, delay)) as watermarks,
+        ):
+            seen = _possible_repeats(arrived, watermarks, silver, commit)
             marked = batch.join(watermarks, clean.ARRIVAL_KEY, "left")
-            on_time = marked.filter(~late)
-            seen = _possible_repeats(on_time, state, silver, commit.writer)
-            silver.append(missing_from(clean.first_arrivals(on_time), seen, TICK.names), commit)
+            silver.append(missing_from(clean.first_arrivals(marked.filter(~late)), seen, TICK.names), commit)
             if late_ticks:
                 _capture_late(marked.filter(late), silver, late_ticks, commit)
             open_arrivals.replace(_still_open(arrived, watermarks), commit)
@@ -69,6 +75,13 @@ def start_silver(
     return start_batches(valid, write, options)
 
 
+def _arrivals(batch: DataFrame, commit: Commit) -> DataFrame:
+    """Reduce a batch to two rows per arrival: its oldest and its newest event time."""
+    ends = batch.groupBy(*clean.ARRIVAL_KEY).agg(F.array(F.min("event_time"), F.max("event_time")).alias("ends"))
+    number = F.lit(commit.number).cast("long").alias("batch_no")
+    return ends.select(*clean.ARRIVAL_KEY, F.explode(F.array_distinct("ends")).alias("event_time"), number)
+
+
 def _watermarks(arrived: DataFrame, state: DataFrame, delay: timedelta) -> DataFrame:
     # A row stamped out of order must not slip under the point up to which ticks are forgotten.
     floor = state.select(
@@ -79,13 +92,24 @@ def _watermarks(arrived: DataFrame, state: DataFrame, delay: timedelta) -> DataF
     return clean.binding_watermarks(arrived.select(*floor.columns).union(floor), delay)
 
 
-def _possible_repeats(on_time: DataFrame, state: DataFrame, silver: AppendTable, writer: str) -> DataFrame:
-    """The ticks of the earlier batches that overlap this one in some topic's event time."""
-    oldest = on_time.groupBy("topic").agg(F.min("event_time").alias("oldest"))
-    overlapping = state.join(oldest, "topic").filter(F.col("event_time") >= F.col("oldest"))
-    batches, since = overlapping.agg(F.collect_set("batch_no"), F.unix_micros(F.min("oldest"))).first()
-    stored = silver.read([Commit(writer, number) for number in batches])
-    return stored.filter(F.col("event_time") >= F.timestamp_micros(F.lit(since).cast("long"))).select(*TICK.names)
+def _possible_repeats(arrived: DataFrame, watermarks: DataFrame, silver: AppendTable, commit: Commit) -> DataFrame:
+    """The stored ticks that an on-time row of this batch could repeat."""
+    is_new, time = F.col("batch_no") == commit.number, F.col("event_time")
+    reaches = (
+        arrived.join(watermarks, clean.ARRIVAL_KEY, "left")
+        .groupBy("topic", "batch_no")
+        .agg(F.min(F.greatest(time, "watermark_ts")).alias("oldest"), F.max(time).alias("newest"))
+        .withColumn("since", F.min(F.when(is_new, F.col("oldest"))).over(Window.partitionBy("topic")))
+    )
+    overlapping = F.when(~is_new & (F.col("newest") >= F.col("since")), F.col("batch_no"))
+    batches, since = reaches.agg(F.collect_set(overlapping), F.unix_micros(F.min("since"))).first()
+    stored = silver.read([*(Commit(commit.writer, number) for number in batches), *_other_writers(silver, commit)])
+    return stored.filter(time >= F.timestamp_micros(F.lit(since).cast("long"))).select(*TICK.names)
+
+
+def _other_writers(silver: AppendTable, commit: Commit) -> list[Commit]:
+    """What history merges and earlier checkpoints added. A filter on event time skips most of it."""
+    return [other for other in silver.commits() if other.writer != commit.writer]
 
 
 def _still_open(arrived: DataFrame, watermarks: DataFrame) -> DataFrame:
@@ -156,7 +180,10 @@ def start_guarded_silver(
         rows = batch.select("*", watermark)
         on_time = rows.filter(~future & ~late)
         quarantine.append(rows.filter(future), commit)
-        silver.append(clean.first_arrivals(on_time).join(seen, TICK.names, "left_anti"), commit)
+        merged = silver.read(_other_writers(silver, commit)).select(*TICK.names, watermark)
+        merged = merged.filter(F.isnull("watermark_ts") | (F.col("event_time") > F.col("watermark_ts")))
+        stored = seen.union(merged.drop("watermark_ts"))
+        silver.append(clean.first_arrivals(on_time).join(stored, TICK.names, "left_anti"), commit)
         counts = rows.agg(
             F.count("*").alias("valid_rows"),
             F.count_if(future).alias("future_rows"),
