@@ -32,9 +32,10 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     texts |= {53: edited(texts[0], 70), 54: texts[1], 55: f"{prose(55, 99)} {prose(999, 25)}", None: prose(56, 150)}
     documents = [(number, text, None, "web", len(text)) for number, text in texts.items()]
     labels = [(number, int(number < 30)) for number in range(45)]
-    folder = data_dir(spark, tmp_path, documents=[*documents, documents[2]], labels=labels, benchmark=[(1, prose(999, 25))])
+    items = [(1, prose(999, 25))]
+    folder = data_dir(spark, tmp_path, documents=[*documents, documents[2]], labels=labels, benchmark=items)
 
-    extras = dict.fromkeys(["score", "n_dropped", "carried", "component_id", "row", "count", "item_id", "a.b"], F.lit("x"))
+    extras = dict.fromkeys("score n_dropped carried component_id row count item_id a.b".split(), F.lit("x"))
     docs, kept = read_table(spark, folder, "documents").withColumns(extras), []
     columns = docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
@@ -53,7 +54,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
 def test_null_and_empty_texts_pass_unchanged(spark, tmp_path, stage):
-    docs = table(spark, [(1, None, None, None, None), (2, "", "en", None, 0), (3, "", None, "web", 9)], TABLES["documents"])
+    rows = [(1, None, None, None, None), (2, "", "en", None, 0), (3, "", None, "web", 9)]
+    docs = table(spark, rows, TABLES["documents"])
     assert sorted(stage(spark, docs, data_dir(spark, tmp_path)).collect()) == sorted(docs.collect())
 
 

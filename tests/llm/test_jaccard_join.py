@@ -71,7 +71,7 @@ def test_the_trie_finds_exactly_the_similar_pairs(sets, percent):
     tree = PrefixTree(np.array(sum(paths, []), int), offsets_of([*map(len, paths)]), weights, sizes)
     found = {(a, b) for a, partners in tree.similar(np.arange(len(sets)), percent) for b in partners}
     overlaps = {(a, b): weights[[*sets[a][0] & sets[b][0]]].sum() for a in range(len(sets)) for b in range(len(sets))}
-    assert found == {(a, b) for (a, b), both in overlaps.items() if 100 * both >= percent * (sizes[a] + sizes[b] - both)}
+    assert found == {(a, b) for (a, b), n in overlaps.items() if 100 * n >= percent * (sizes[a] + sizes[b] - n)}
 
 
 def test_components_of_a_long_path_and_a_hub(spark):

@@ -7,7 +7,7 @@ from tickstrata.llm.language import codewords, decode, fit_language_model, ident
 
 COLUMNS = "doc_id long, text string, lang string"
 # Made-up languages, each with letters of its own choice.
-LETTERS = {"aa": "aeiostn", "bb": "aeiokpm", "cc": "ouyrlzn", "dd": "αβγδεο", "ee": "абвгде", "ff": "日本語文字", "gg": "éèçast"}
+LETTERS = dict(aa="aeiostn", bb="aeiokpm", cc="ouyrlzn", dd="αβγδεο", ee="абвгде", ff="日本語文字", gg="éèçast")
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +21,8 @@ def model(spark):
 def test_rare_languages_are_learned_beside_a_dominant_one(spark, model):
     texts = [prose(1000, 15, letters).title() for letters in LETTERS.values()]
     assert model.languages == [*LETTERS]
-    assert by_id(identify_languages(corpus(spark, texts), model), "lang_pred", "ambiguous") == [(n, False) for n in LETTERS]
+    found = by_id(identify_languages(corpus(spark, texts), model), "lang_pred", "ambiguous")
+    assert found == [(name, False) for name in LETTERS]
 
 
 def test_the_whole_text_decides(spark, model):
@@ -30,7 +31,8 @@ def test_the_whole_text_decides(spark, model):
 
 
 def test_texts_without_letters_are_undetermined_and_unknown_scripts_ambiguous(spark, model):
-    found = by_id(identify_languages(corpus(spark, [None, "", "12 ?! 🙂", "ת"]), model), "lang_pred", "score", "ambiguous")
+    docs = corpus(spark, [None, "", "12 ?! 🙂", "ת"])
+    found = by_id(identify_languages(docs, model), "lang_pred", "score", "ambiguous")
     assert found[:3] == [("und", 0.0, True)] * 3
     assert found[3][0] in LETTERS and found[3][2]
 

@@ -69,7 +69,8 @@ def test_a_text_longer_than_one_stretch(spark):
 
 def test_with_nothing_to_learn_from_all_symbols_are_alike(spark):
     found = by_id(score_documents(corpus(spark, ["ab c", None]), F.lit(True)), "score", *BASE_COLUMNS)
-    assert found == [(pytest.approx(-5 * math.log10(256)), 3, 0, 0, 0.0), (pytest.approx(-math.log10(256)), 1, 0, 0, 0.0)]
+    symbol = -math.log10(256)
+    assert found == [(pytest.approx(5 * symbol), 3, 0, 0, 0.0), (pytest.approx(symbol), 1, 0, 0, 0.0)]
 
 
 def test_the_report_has_the_unigram_baseline_and_compresses_held_out_text(spark, sample_dir):

@@ -20,7 +20,7 @@ CLASHING = """version position line lines hash dropped carried words digest node
     held_out n_rows n_tokens ids item_id label quality draw turn _salt component_id""".split()
 OPERATORS = {
     "token counts": lambda docs: count_tokens(docs, tokenizer_path("piece_bpe_32k.model")),
-    "quality": lambda docs: score_quality(docs, fit_quality_model(docs, docs.select("doc_id", F.lit(1).alias("quality")))),
+    "quality": lambda docs: score_quality(docs, fit_quality_model(docs, docs.withColumn("quality", F.lit(1)))),
     "jaccard join": near_duplicate_groups,
     "suffix dedup": remove_repeats,
     "encoding": lambda docs: encode_texts(docs, tokenizer_path("word_bpe_49k.json")),

@@ -57,7 +57,7 @@ def test_short_repeats_on_a_tiny_alphabet(spark, length):
 
 
 @settings(max_examples=200, deadline=None)
-@given(strings=st.lists(st.text("ab\x00", min_size=1, max_size=50).map(str.encode), min_size=1), limit=st.integers(1, 60))
+@given(st.lists(st.text("ab\x00", min_size=1, max_size=50).map(str.encode), min_size=1), st.integers(1, 60))
 def test_the_suffix_array_and_its_common_prefixes(strings, limit):
     strings = strings + strings[:1]
     text = np.frombuffer(b"".join(string + bytes([SEPARATOR]) for string in strings), np.uint8)

@@ -13,7 +13,7 @@ from tickstrata.llm.token_counts import JsonEncoder, PieceEncoder, RankEncoder,
 from tickstrata.llm.vocabulary import tokenizer_path
 
 FILES = {"byte_bpe_50k.json": RankEncoder, "word_bpe_49k.json": JsonEncoder, "piece_bpe_32k.model": PieceEncoder}
-FRAGMENTS = ["a", "aaaaaaa", " ", "   ", "\n", "'s", "'", "the", "ing", "7", "000", "!", "==", "é", "語", "🙂", "<|endoftext|>"]
+FRAGMENTS = [*"a \n'7!é語🙂", "aaaaaaa", "   ", "'s", "the", "ing", "000", "==", "<|endoftext|>"]
 
 
 @cache
@@ -33,7 +33,8 @@ def encoder(name: str):
 def test_small_chunks_give_the_library_counts(spark, name):
     texts = [*ODD_TEXTS, prose(1, 20_000), "x" + "ab" * 3000, "x" + " " * 3001 + "y"]
     counts = count_tokens(corpus(spark, texts), tokenizer_path(name), chunk_chars=200, overlap=45)
-    assert by_id(counts, "n_bytes", "n_tokens") == [(len((t or "").encode()), len(library(name)(t or ""))) for t in texts]
+    wanted = [(len((text or "").encode()), len(library(name)(text or ""))) for text in texts]
+    assert by_id(counts, "n_bytes", "n_tokens") == wanted
     assert encoder_for(Path(tokenizer_path(name))) is FILES[name]
 
 

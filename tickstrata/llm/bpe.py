@@ -129,7 +129,8 @@ class Encoder:
         spec = json.loads(source)
         model = spec["model"]
         self._words = BacktrackingEncoder(model["vocab"], merges_of(spec), model["end_of_word_suffix"])
-        rules = Tokenizer.from_str(json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}))
+        without_tokens = spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
+        rules = Tokenizer.from_str(json.dumps(without_tokens))
         self._normalize = rules.normalizer.normalize_str if rules.normalizer else str
         self._split = rules.pre_tokenizer.pre_tokenize_str
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}

@@ -83,8 +83,8 @@ def _join_tiles(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return connected_components(map_batches(sorted_by(filled.drop("digest"), "tile"), forests, "node long, other long"))
 
 
-def _block_count(rows: Column | str, block_sets: int) -> Column:
-    return F.ceil(F.coalesce(rows) / block_sets)
+def _block_count(sets: str, block_sets: int) -> Column:
+    return F.ceil(F.col(sets) / block_sets)
 
 
 def _own_or_every(blocks: Column, every: Column) -> Column:
@@ -96,7 +96,8 @@ def _own_or_every(blocks: Column, every: Column) -> Column:
 def _within_blocks(members: DataFrame, block_sets: int) -> DataFrame:
     """Split groups into blocks. A group's most typical set joins every block and ties them together."""
     blocks = _own_or_every(_block_count("n_rows", block_sets), F.col("digest") == F.col("hub"))
-    return members.withColumn("block", blocks).withColumns({"tile": F.xxhash64("group", "block"), "probes": F.lit(True)})
+    placed = members.withColumn("block", blocks)
+    return placed.withColumns({"tile": F.xxhash64("group", "block"), "probes": F.lit(True)})
 
 
 def _across_blocks(members: DataFrame, block_sets: int) -> DataFrame:
@@ -129,7 +130,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, bl
         raise ValueError("Shingles need at least one word, and the percentage must be from 1 to 100")
     documents, tokens = shingle_tokens(whole_texts(docs), width)
     copies = documents.filter(F.col("n_shingles") > 0).groupBy("digest", F.col("n_shingles").alias("size"))
-    distinct = copies.agg(F.min("doc_id").alias("node"), F.count("*").alias("n_rows"), F.min("holders").alias("holders"))
+    distinct = copies.agg(
+        F.min("doc_id").alias("node"), F.count("*").alias("n_rows"), F.min("holders").alias("holders")
+    )
     distinct = materialize(distinct, "distinct-sets")
     sets = materialize(_ordered_sets(distinct, tokens, percent), "ordered-sets")
     members = materialize(_members(sets), "group-members")

@@ -93,7 +93,8 @@ def _prices(counts: DataFrame, n_keys: int, order: int) -> DataFrame:
 
     def price(branches: pa.Table) -> pa.Table:
         keys = branches["key"].to_numpy()
-        return pa.table({"key": keys, "price": log_probabilities(keys, branches["count"].to_numpy(), byte_pairs, order)})
+        prices = log_probabilities(keys, branches["count"].to_numpy(), byte_pairs, order)
+        return pa.table({"key": keys, "price": prices})
 
     shards = max(math.ceil(n_keys / KEYS_AT_ONCE), counts.sparkSession.sparkContext.defaultParallelism)
     sharded = grams.withColumn("shard", F.pmod(F.hash(F.shiftright("key", 8) % 65_536), F.lit(shards)))

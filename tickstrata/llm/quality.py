@@ -5,7 +5,6 @@ is a bag of passages. Each is encoded, attention weighs them, and their weighted
 stretch of spam can condemn a document without being averaged away.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -186,7 +185,8 @@ def fit_quality_model(
     moments = [np.zeros((2, *weights.shape)) for weights in model]
     for step in range(1, steps + 1):
         batch = random.integers(len(sizes), size=64)
-        gradients = model.gradients(features[ranges(starts[batch], sizes[batch])] - centre, sizes[batch], targets[batch])
+        passages = features[ranges(starts[batch], sizes[batch])] - centre
+        gradients = model.gradients(passages, sizes[batch], targets[batch])
         rate = 0.02 * (1 - step / (steps + 1))
         for weights, gradient, (mean, square) in zip(model, gradients, moments):
             mean += 0.1 * (gradient - mean)
