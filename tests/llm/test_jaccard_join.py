@@ -57,6 +57,13 @@ def test_a_crowd_of_near_copies_in_blocks_of_any_size(spark, block_sets):
     assert groups(spark, texts, block_sets=block_sets) == wanted
 
 
+def test_a_table_read_twice_links_no_more_than_once(spark):
+    base = prose(8, 100)
+    texts = [base, edited(base, 50), edited(base, 10, 30, 70, 90)]
+    docs = corpus(spark, texts)
+    assert by_id(near_duplicate_groups(docs.union(docs)), "component_id") == [0, 0, 0, 0, 2, 2]
+
+
 def test_other_widths_and_thresholds_on_a_tiny_vocabulary(spark):
     draw = random.Random(6)
     texts = [" ".join(draw.choices("abcde", k=draw.randint(0, 14))) for _ in range(250)]

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,13 +71,14 @@ def _holder_hashes(batch: np.ndarray, holders: np.ndarray) -> np.ndarray:
     return mix(batch + holders).view(np.int64)
 
 
-def _describe(batch: pa.RecordBatch, width: int, buckets: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _describe(
+    batch: pa.RecordBatch, name: np.ndarray, width: int, buckets: int, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     """A batch's document rows, and its postings packed into one row per range of shingle hashes."""
     hashes, rows = shingle_hashes(batch["text"], width)
     digests = np.zeros((2, len(batch)), np.uint64)
     np.add.at(digests[0], rows, hashes)
     np.add.at(digests[1], rows, mix(hashes))
-    name = mix(mix(batch["doc_id"].to_numpy()) + digests[0]).sum(keepdims=True).view(np.int64)
 
     postings = run_offsets(changes(hashes))
     shingles, counts, holder = hashes[postings[:-1]], np.diff(postings), rows[postings[:-1]]
@@ -153,8 +155,9 @@ def shingle_tokens(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     dealt_schema, stored_schema = arrow_schema(spark, dealt_columns), arrow_schema(spark, stored_columns)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, BATCH_BYTES):
-            yield from _describe(batch, width, buckets, dealt_schema)
+        for number, batch in enumerate(small_batches(batches, BATCH_BYTES)):
+            name = mix(np.array([TaskContext.get().partitionId() << 32 | number])).view(np.int64)
+            yield from _describe(batch, name, width, buckets, dealt_schema)
 
     def tokens(bucket: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_tokens(bucket, stored_schema), stored_schema)
