@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstrata.jobs.repair import adopt_gold, publish_daily_changes
-from tickstrata.jobs.single_feed import rebuild_feed
 from tickstrata.operators import clean, quality, serve
 from tickstrata.operators.aggregate import upsert_windows, window_bounds, zoom_levels
 from tickstrata.plans.inputs import read_bronze, read_clean_ticks, read_messages, read_windows
@@ -109,14 +108,6 @@ def medallion_schema_upgrade(
     return gold.select("topic", F.col("window.start").alias("window_start"), *gold.columns[2:])
 
 
-def single_feed_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all ticks as the bronze table of one feed, rebuild its silver and gold, and read gold back."""
-    work = work_folder(spark, "single_feed_rebuild")
-    feed = read_bronze(spark, data_dir).drop("topic").withColumnRenamed("ts_text", "timestamp")
-    (work / "bronze").write_parquet(feed)
-    return window_bounds(rebuild_feed(work / "bronze", work).read())
-
-
 def dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored gold windows in time order, as the dashboard charts them."""
     return serve.chronological(read_gold(spark, input_path(data_dir, "gold_windows")))

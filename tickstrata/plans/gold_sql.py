@@ -105,8 +105,3 @@ SELECT topic, date_trunc('minute', event_time) AS window_start, avg(price) AS av
     coalesce(sum(volume) FILTER (side = 'buy'), 0) AS buy_volume,
     coalesce(sum(volume) FILTER (side = 'sell'), 0) AS sell_volume
 FROM silver GROUP BY ALL"""
-
-SINGLE_FEED_REBUILD = f"""
-WITH silver AS (
-    SELECT DISTINCT '' AS topic, ts_text, price, volume, event_time FROM bronze_ticks WHERE price > 0 AND volume >= 0)
-SELECT * EXCLUDE (topic) FROM ({SILVER_MINUTES})"""
