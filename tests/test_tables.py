@@ -105,6 +105,14 @@ def test_a_writer_retires_only_its_own_unused_versions(spark, folder):
     assert_same_rows(table.read(), [tick(4), tick(DAY)])
 
 
+def test_retiring_a_replacement_does_not_bring_back_what_it_replaced(spark, folder):
+    VersionedTable(folder, BRONZE, by_date("event_time")).replace(ticks(spark, 0, DAY))
+    table = VersionedTable(folder, BRONZE, by_date("event_time"), keep=0)
+    table.replace(ticks(spark, 1))
+    table.merge(ticks(spark, 2), lambda _, new: new)
+    assert rows_of(table.read()) == [tick(2)]
+
+
 def test_a_replacement_may_bring_another_schema(spark, folder):
     windows = window_stats(ticks(spark, 1))
     VersionedTable(folder, GOLD).replace(windows)

@@ -13,6 +13,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from tickstrata.sources.csv_files import FetchedFiles, LineFiles
 from tickstrata.sources.datasets import read_gold, read_history
 from tickstrata.sources.kafka import KafkaSink, KafkaSource, ReaderSettings, Security
 from tickstrata.sources.landing import folder_manifest
+from tickstrata.sources.layouts import Grid
 from tickstrata.sources.messages import FileSource, MessageFolder
 from tickstrata.sources.storage import Folder, azure_key_settings
 from tickstrata.sources.tables import VersionedTable
@@ -114,7 +116,8 @@ def load_history(spark: SparkSession, args: Namespace) -> None:
 
 def load_candles(spark: SparkSession, args: Namespace) -> None:
     """Merge the deliveries that are not loaded yet into a candle table."""
-    loads.CandleStore(Folder(spark, args.target)).load(*read_history(spark, args.data_dir))
+    store = loads.CandleStore(Folder(spark, args.target), Grid(args.partition_span, args.topic_buckets))
+    store.load(*read_history(spark, args.data_dir))
 
 
 def merge_history(spark: SparkSession, args: Namespace) -> None:
@@ -126,7 +129,8 @@ def merge_history(spark: SparkSession, args: Namespace) -> None:
 
 def fill_gold(spark: SparkSession, args: Namespace) -> None:
     """Copy a gold table and fill the copy's outages with history candles."""
-    table = repair.adopt_gold(read_gold(spark, args.gold), Folder(spark, args.target), origin="stored")
+    grid = Grid(args.partition_span, args.topic_buckets)
+    table = repair.adopt_gold(read_gold(spark, args.gold), Folder(spark, args.target), "stored", grid)
     loads.fill_gold(*read_history(spark, args.data_dir), table)
 
 
@@ -144,7 +148,7 @@ def admit_late_ticks(spark: SparkSession, args: Namespace) -> None:
 
 
 def superseded(spark: SparkSession, args: Namespace) -> None:
-    """Print a table's version folders that no reader needs any more, for the storage's clean-up."""
+    """Print a table's folders that no reader needs any more, for the storage's clean-up."""
     table = VersionedTable(Folder(spark, args.table), GOLD, keep=args.keep)
     for version in table.superseded():
         print((table.folder / version).path)
@@ -251,8 +255,13 @@ def _job_options(parser: ArgumentParser) -> None:
     add("--drain", action="store_true", help="work off the backlog and stop")
     add("--interval", type=duration, help="time between triggers (default: 10s)")
     add("--state-partitions", type=int, help="fixed by a stateful job's first run")
-    add("--partition-span", type=duration, help="merged tables: the time in one cell (default: 1h)")
-    add("--topic-buckets", type=int, help="merged tables: the cells that share the topics (default: 8)")
+    _grid_options(parser)
+
+
+def _grid_options(parser: ArgumentParser, default: Grid = Grid()) -> None:
+    add = parser.add_argument_group("the cells of a merged table, fixed by its first write").add_argument
+    add("--partition-span", type=duration, default=default.span, help="time in one cell (default: %(default)s)")
+    add("--topic-buckets", type=int, default=default.buckets, help="cells per span (default: %(default)s)")
 
 
 def _stream_options(parser: ArgumentParser) -> None:
@@ -339,9 +348,10 @@ def build_parser() -> ArgumentParser:
     add("--checkpoints", help="folder of the checkpoints (default: <base>/_checkpoints)")
     command("publish", publish, _table_options, _format_options, _sink_options)
     command("load-history", load_history, _history_options, _target_options)
-    command("load-candles", load_candles, _data_options, _target_options)
+    candle_grid_options = partial(_grid_options, default=loads.CANDLE_GRID)
+    command("load-candles", load_candles, _data_options, _target_options, candle_grid_options)
     command("merge-history", merge_history, _history_options, _table_options)
-    add = command("fill-gold", fill_gold, _data_options, _target_options)
+    add = command("fill-gold", fill_gold, _data_options, _target_options, _grid_options)
     add("--gold", required=True, help="gold table to copy")
     command("replay-dead-letters", replay_dead_letters, _table_options)
     command("admit-late-ticks", admit_late_ticks, _table_options)

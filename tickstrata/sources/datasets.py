@@ -45,11 +45,11 @@ def read_stored(folder: Folder, columns: T.StructType) -> DataFrame:
         return no_rows(folder.spark, columns)
     if (folder / "_delta_log").exists():
         return DeltaTable(folder, columns).read()
-    versioned, reader = VersionedTable(folder, columns), folder.spark.read
+    versioned = VersionedTable(folder, columns)
     paths = versioned.current_paths() if versioned.versions() else [folder.path]
     if not (paths and folder.spark.read.schema(columns).parquet(*paths).inputFiles()):
         return no_rows(folder.spark, columns)
-    return reader.parquet(*paths)
+    return folder.spark.read.parquet(*paths)
 
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:

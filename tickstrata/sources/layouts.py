@@ -1,7 +1,7 @@
-"""How a table's rows are divided into folders, which is also the unit that a merge rewrites."""
+"""How a table's rows are divided into folders, the units that a merge rewrites, and checks of stored layouts."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -11,9 +11,12 @@ from pyspark.sql import types as T
 
 from tickstrata.functions.times import DAY, HOUR, MINUTE, slot, utc_date
 from tickstrata.schemas import DATE, LONG
+from tickstrata.sources.storage import Folder
 
 # The most minutes, over all its topics, that ``Grid.sized_for`` gives a cell.
 CELL_MINUTES = 250_000
+# The entries by which other table formats mark their folders.
+_OTHER_FORMATS = {"_delta_log": "Delta", ".hoodie": "Hudi", "metadata": "Iceberg"}
 
 
 class Partitioning(NamedTuple):
@@ -58,3 +61,29 @@ class Grid(NamedTuple):
     def by(self, time: str) -> Partitioning:
         """Partition into the cells of a timestamp."""
         return Partitioning(f"cell_{self.span // MINUTE}m_x{self.buckets}", LONG, self.cell(time))
+
+
+def require_parquet(folder: Folder) -> None:
+    """Refuse a folder whose files only another format's log can interpret."""
+    for marker, name in _OTHER_FORMATS.items():
+        if (folder / marker).exists():
+            raise ValueError(f"{folder.path} holds a table in {name} format, which must not be used as plain Parquet")
+
+
+def require_layout(folder: Folder, partitioning: Partitioning | None) -> None:
+    """Refuse to add files that are partitioned unlike the stored ones, which no reader could combine."""
+    wanted = partitioning.name if partitioning else "nothing"
+    if (found := next(_partition_levels(folder), wanted)) != wanted:
+        raise ValueError(f"{folder.path} is partitioned by {found}, not by {wanted}")
+
+
+def _partition_levels(folder: Folder) -> Iterator[str]:
+    """Search a table, newest entries first, for what its data files are partitioned by."""
+    for name in reversed(folder.names()):
+        level, equals, _ = name.partition("=")
+        if name.endswith(".parquet"):
+            yield "nothing"
+        elif equals and level != "commit":
+            yield level
+        elif name[0] not in "_." and not (folder / name).is_file():
+            yield from _partition_levels(folder / name)

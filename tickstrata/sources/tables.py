@@ -19,13 +19,11 @@ from pyspark.sql.streaming import DataStreamReader
 from tickstrata.operators.shaping import missing_from
 from tickstrata.schemas import STRING, schema
 from tickstrata.session import cached
-from tickstrata.sources.layouts import Partitioning
+from tickstrata.sources.layouts import Partitioning, require_layout, require_parquet
 from tickstrata.sources.storage import Folder, OwnFolder
 
 # Marks a folder that Spark's own streaming file sink writes.
 _SINK_LOG = "_spark_metadata"
-# The entries by which other table formats mark their folders.
-_OTHER_FORMATS = {"_delta_log": "Delta", ".hoodie": "Hudi", "metadata": "Iceberg"}
 
 
 class Commit(NamedTuple):
@@ -59,13 +57,6 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxFileAge", "36500d")
 
 
-def require_parquet(folder: Folder) -> None:
-    """Refuse a folder whose files only another format's log can interpret."""
-    for marker, name in _OTHER_FORMATS.items():
-        if (folder / marker).exists():
-            raise ValueError(f"{folder.path} holds a table in {name} format, which must not be used as plain Parquet")
-
-
 class _ParquetTable:
     format = "parquet"
 
@@ -87,12 +78,6 @@ class _ParquetTable:
         values = rows.select(self.partitioning.value.alias("value")).distinct()
         return {row[0] for row in values.select(F.col("value").cast("string")).collect()}
 
-    def require_same_layout(self) -> None:
-        """Refuse to add files that are partitioned unlike the stored ones, which no reader could combine."""
-        wanted = self.partitioning.name if self.partitioning else "nothing"
-        if (found := next(_partition_levels(self.folder), wanted)) != wanted:
-            raise ValueError(f"{self.folder.path} is partitioned by {found}, not by {wanted}")
-
     @contextmanager
     def _publishing(self, rows: DataFrame, name: str, **options: object) -> Iterator[OwnFolder]:
         """Write rows out of sight, and publish them as ``name`` unless the block raises."""
@@ -111,18 +96,6 @@ class _ParquetTable:
             raise
 
 
-def _partition_levels(folder: Folder) -> Iterator[str]:
-    """Search a table, newest entries first, for what its data files are partitioned by."""
-    for name in reversed(folder.names()):
-        level, equals, _ = name.partition("=")
-        if name.endswith(".parquet"):
-            yield "nothing"
-        elif equals and level != "commit":
-            yield level
-        elif name[0] not in "_." and not (folder / name).is_file():
-            yield from _partition_levels(folder / name)
-
-
 class AppendTable(_ParquetTable):
     """An append-only table with one ``commit=`` folder per change, readable as a stream."""
 
@@ -141,7 +114,7 @@ class AppendTable(_ParquetTable):
         if (self.folder / _SINK_LOG).exists():
             raise ValueError(f"{self.folder.path} belongs to a file sink, whose readers would miss these rows")
         if not self.has(commit):
-            self.require_same_layout()
+            require_layout(self.folder, self.partitioning)
             with self._publishing(rows, f"commit={commit}"):
                 pass
 
@@ -224,10 +197,12 @@ class VersionedTable(_ParquetTable):
         versions = self.versions()
         settled = versions[: max(0, len(versions) - self.keep)]
         holders, unused = self._holders(settled), []
+        # Even when emptied, the newest whole version must go on hiding the ones before it.
+        barrier = next(filter(self._is_whole, reversed(settled[1:])), None)
         for version in settled[:-1]:
             held = [name for name in (self.folder / version).names() if "=" in name]
             replaced = [f"{version}/{name}" for name in held if holders.get(name) != version]
-            unused += [version] if len(replaced) == len(held) else replaced
+            unused += [version] if len(replaced) == len(held) and version != barrier else replaced
         return unused
 
     def partitions(self) -> set[str]:
@@ -269,7 +244,7 @@ class VersionedTable(_ParquetTable):
         """
         name = self._next_version("whole" if partitions is None else "part", commit)
         if partitions is not None:
-            self.require_same_layout()
+            require_layout(self.folder, self.partitioning)
         with self._publishing(rows, name, **options) as staged:
             for empty in {f"{self.partitioning.name}={value}" for value in partitions or ()} - set(staged.names()):
                 (staged / empty).create()
@@ -294,8 +269,8 @@ class VersionedTable(_ParquetTable):
         return self._VERSION.match(version)["extent"] == "whole"
 
     def _next_version(self, extent: str, commit: Commit | None) -> str:
-        if any(name.startswith(("commit=", _SINK_LOG)) for name in self.folder.names()):
-            raise ValueError(f"{self.folder.path} is an append-only table, which a new version would corrupt")
+        if any(name.startswith(("commit=", "part-", _SINK_LOG)) for name in self.folder.names()):
+            raise ValueError(f"{self.folder.path} is a plain or append-only table, which a new version would hide")
         numbers = [int(self._VERSION.match(name)["number"]) for name in self.versions()]
         return f"v{max(numbers, default=0) + 1:010d}-{extent}-{commit or 'batch'}"
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickstrata.functions.times import interval_text
 from tickstrata.operators.ingest import TRIGGER_INTERVAL
 from tickstrata.session import LISTING_DEFAULTS, configured, on_one_machine
+from tickstrata.sources.layouts import require_layout
 from tickstrata.sources.storage import Folder
 from tickstrata.sources.tables import AppendTable, Commit, VersionedTable
 
@@ -85,7 +86,7 @@ def once_per_commit(table: VersionedTable, write: BatchWriter) -> BatchWriter:
 def start_appends(stream: DataFrame, table: AppendTable, options: StreamOptions) -> StreamingQuery:
     """Append through Spark's own exactly-once sink. The stream must be the table's only writer."""
     if isinstance(table, AppendTable):
-        table.require_same_layout()
+        require_layout(table.folder, table.partitioning)
         if table.commits():
             raise ValueError(f"{table.folder.path} holds other jobs' rows, which a file sink would hide")
     rows, levels = stream.select(*table.columns.names), []
