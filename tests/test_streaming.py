@@ -248,6 +248,12 @@ def test_silver_is_the_same_wherever_batches_are_cut(folder, cuts):
     assert rows_of(late.read()) == [(*tick(20, arrives=2), at(20), 0)]
 
 
+def test_silver_reads_a_batch_only_twice(folder):
+    table = AppendTable(folder / "silver", SILVER)
+    query = play(folder, partial(silver.start_silver, silver=table), [tick(0)], [tick(1)])
+    assert sum(progress["numInputRows"] for progress in query.recentProgress) == 2
+
+
 def test_silver_forgets_old_ticks_but_never_admits_them_again(folder):
     table = AppendTable(folder / "silver", SILVER)
     first = [tick(minute, arrives=minute) for minute in range(100)]

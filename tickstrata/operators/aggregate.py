@@ -121,8 +121,17 @@ def upsert_windows(stored: DataFrame, changed: DataFrame) -> DataFrame:
     ``origin`` becomes 'inserted' for a window that an upsert created and 'updated' for one that it
     found in the table; untouched windows keep theirs.
     """
-    key = list(WINDOW_KEY)
-    found = stored.join(changed, key, "left_semi").select(*key, "origin")
-    origin = F.when(F.col("origin") != "inserted", "updated").otherwise("inserted")
-    upserted = changed.join(found, key, "left").withColumn("origin", origin)
-    return stored.join(changed, key, "left_anti").unionByName(upserted)
+    # One join, because each further mention of a micro-batch would run its stateful aggregate again.
+    values = ("avg_price", "total_volume")
+    new = changed.select(*WINDOW_KEY, F.struct(*values).alias("new"))
+    untouched = F.col("new").isNull()
+    origin = (
+        F.when(untouched, F.col("origin"))
+        .when(F.col("origin") != "inserted", "updated")
+        .otherwise("inserted")
+    )
+    return stored.join(new, list(WINDOW_KEY), "full").select(
+        *WINDOW_KEY,
+        *(F.when(untouched, F.col(v)).otherwise(F.col("new")[v]).alias(v) for v in values),
+        origin.alias("origin"),
+    )
