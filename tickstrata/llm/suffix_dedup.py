@@ -1,12 +1,13 @@
 """Removal of every long passage that occurs twice in a corpus, by sharded suffix arrays.
 
-A *window* is a string of the minimum length. Its *anchor* is its half-length substring with the least
-hash, so equal windows have equal anchors. Texts are cut into *pieces*, runs of windows with one anchor,
-and sharded by anchor. No shard then has to be compared with all others, and a piece whose anchor occurs
-once in the corpus needs no shard at all. A crowded anchor is dealt over several shards, whose sorted
-suffixes are merged afterwards. Hashes only route the work: every removal rests on equal bytes.
+A *window* is a string of the minimum length. Its *anchor* is the least hash among its substrings of a
+fixed length, so equal windows have equal anchors. Texts are cut into *pieces*, runs of windows with one
+anchor, and sharded by anchor. No shard then has to be compared with all others, and a piece whose anchor
+occurs once in the corpus needs no shard at all. A crowded anchor is dealt over several shards, whose
+sorted suffixes are merged afterwards. Hashes only route the work: every removal rests on equal bytes.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -42,6 +43,9 @@ from tickstrata.llm.frames import (
 from tickstrata.llm.suffix_array import SEPARATOR, common_prefixes, repeated_across, suffix_array
 from tickstrata.sources.storage import materialize
 
+# Shorter anchors give fewer, longer pieces, but are more often shared by windows that differ.
+ANCHOR_SHARE = 0.4
+MERGES_PER_SHARD = 16
 WINDOW_BITS = 20
 WINDOWS_AT_ONCE = 1 << 15
 SHARD_PIECES = 4096
@@ -72,7 +76,7 @@ def _least_positions(hashes: np.ndarray, reach: int) -> np.ndarray:
 def _pieces(batch: pa.RecordBatch, length: int) -> Iterator[list]:
     """The pieces of a batch. ``echoes`` says that a piece holds its anchor more than once."""
     data, offsets = utf8(batch["text"])
-    anchor_length = (length + 1) // 2
+    anchor_length = math.ceil(ANCHOR_SHARE * length)
     reach, found = length - anchor_length + 1, []
     borders = np.concatenate([offsets, offsets - length + 1])
     for low in range(0, len(data) - length + 1, WINDOWS_AT_ONCE):
@@ -120,52 +124,57 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         yield [*keys.columns, starts, anchors, ways, anchors + way, pieces]
 
 
-def _places(shard: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
-    """Turn byte ranges within the pieces in these rows into ranges within their documents."""
-    origin = shard["start"].to_numpy()[rows]
-    bounds = [pa.array(origin + bound, pa.int32()) for bound in (starts, stops)]
-    return pa.StructArray.from_arrays([*shard.select(ROW_KEY).take(rows).columns, *bounds], PLACE)
-
-
-def _search_shard(shard: pa.RecordBatch, length: int) -> Iterator[list]:
-    """Give the places repeated within a shard, and the sorted runs that other shards may repeat.
-
-    Equal pieces enter the suffix array once and count as often as they occur.
-    """
-    encoded = shard["piece"].dictionary_encode()
-    piece_of_row = encoded.indices.to_numpy()
-    data, offsets = utf8(encoded.dictionary)
-    text, sizes = np.insert(data, offsets[1:], SEPARATOR), np.diff(offsets)
-    starts, piece_at = offsets_of(sizes + 1)[:-1], owners(sizes + 1)
-    order, rank = suffix_array(text)
-    shared = common_prefixes(text, order, rank, starts, sizes - length + 1, length)
-    windows = order[np.sort(rank[ranges(starts, sizes - length + 1)])]
-    equal = run_offsets(shared[windows] < length)
-    repeats = sums(np.bincount(piece_of_row)[piece_at[windows]], equal) > 1
-
-    marked = np.zeros(len(text), bool)
-    marked[windows] = np.repeat(repeats, np.diff(equal))
-    lows, highs = np.flatnonzero(np.diff(marked, prepend=False)).reshape(-1, 2).T
-    by_piece = np.bincount(piece_at[lows], minlength=len(starts))
-    rows, spans = owners(by_piece[piece_of_row]), ranges(offsets_of(by_piece)[piece_of_row], by_piece[piece_of_row])
-    origin = starts[piece_of_row[rows]]
-    places = _places(shard, rows, lows[spans] - origin, highs[spans] - origin + length - 1)
-    yield [shard["shard"][:1], [b""], lists(places, np.array([0, len(places)]))]
-
-    example = np.empty(len(starts), np.int64)
-    example[piece_of_row] = np.arange(len(shard))
-    windows, ways = windows[equal[:-1]], shard["ways"].to_numpy()
-    dealt = ways[example[piece_at[windows]]] > 1
-    if dealt.any():
-        windows, repeats = windows[dealt], repeats[dealt]
-        rows = example[piece_at[windows]]
-        routes = shard["anchor"].to_numpy()[rows] + _substring_hashes(text, length)[windows].view(np.int64) % ways[rows]
+class Shard:
+    """The suffix array of a batch of pieces. Equal pieces enter it once and count as often as they occur."""
+
+    def __init__(self, rows: pa.RecordBatch, length: int):
+        distinct = rows["piece"].dictionary_encode()
+        data, offsets = utf8(distinct.dictionary)
+        sizes = np.diff(offsets)
+        self._rows, self._length, self._piece_of_row = rows, length, distinct.indices.to_numpy()
+        self._text = np.insert(data, offsets[1:], SEPARATOR)
+        self._starts, self._piece_at = offsets_of(sizes + 1)[:-1], owners(sizes + 1)
+
+        order, rank = suffix_array(self._text)
+        shared = common_prefixes(self._text, order, rank, self._starts, sizes - length + 1, length)
+        self._windows = order[np.sort(rank[ranges(self._starts, sizes - length + 1)])]
+        self._equal_runs = run_offsets(shared[self._windows] < length)
+        copies = np.bincount(self._piece_of_row)[self._piece_at[self._windows]]
+        self._repeats = sums(copies, self._equal_runs) > 1
+
+    def _places(self, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+        """Turn ranges of the shard's text into ranges within the documents of these rows."""
+        shift = self._rows["start"].to_numpy()[rows] - self._starts[self._piece_of_row[rows]]
+        bounds = [pa.array(bound + shift, pa.int32()) for bound in (starts, stops)]
+        return pa.StructArray.from_arrays([*self._rows.select(ROW_KEY).take(rows).columns, *bounds], PLACE)
+
+    def repeated_places(self) -> pa.Array:
+        """The ranges covered by windows that occur twice in this shard, for every copy of each piece."""
+        marked = np.zeros(len(self._text), bool)
+        marked[self._windows] = np.repeat(self._repeats, np.diff(self._equal_runs))
+        lows, highs = np.flatnonzero(np.diff(marked, prepend=False)).reshape(-1, 2).T
+        by_piece = np.bincount(self._piece_at[lows], minlength=len(self._starts))
+        by_row = by_piece[self._piece_of_row]
+        spans = ranges(offsets_of(by_piece)[self._piece_of_row], by_row)
+        return self._places(owners(by_row), lows[spans], highs[spans] + self._length - 1)
+
+    def open_runs(self) -> Iterator[list]:
+        """The distinct windows that other shards may hold too, as one sorted run for each merge they go to."""
+        example = np.empty(len(self._starts), np.int64)
+        example[self._piece_of_row] = np.arange(len(self._rows))
+        windows, ways = self._windows[self._equal_runs[:-1]], self._rows["ways"].to_numpy()
+        dealt = ways[example[self._piece_at[windows]]] > 1
+        if not dealt.any():
+            return
+        windows = windows[dealt]
+        rows, contents = example[self._piece_at[windows]], _substring_hashes(self._text, self._length)[windows]
+        routes = self._rows["anchor"].to_numpy()[rows] + contents.view(np.int64) % (MERGES_PER_SHARD * ways[rows])
         by_route = np.argsort(routes, kind="stable")
-        runs, within = run_offsets(changes(routes[by_route])), windows - starts[piece_at[windows]]
-        prefixes = binaries(sliding_window_view(text, length)[windows[by_route]].ravel(), length * runs)
+        runs = run_offsets(changes(routes[by_route]))
+        prefixes = sliding_window_view(self._text, self._length)[windows[by_route]].ravel()
         # A window that is already removed travels as a witness only, with an empty place.
-        places = _places(shard, rows, within, within + length * ~repeats).take(by_route)
-        yield [routes[by_route][runs[:-1]], prefixes, lists(places, runs)]
+        places = self._places(rows, windows, windows + self._length * ~self._repeats[dealt])
+        yield [routes[by_route][runs[:-1]], binaries(prefixes, self._length * runs), lists(places.take(by_route), runs)]
 
 
 def _merge_runs(runs: pa.RecordBatch, length: int) -> Iterator[pa.Array]:
@@ -180,8 +189,11 @@ def _merge_runs(runs: pa.RecordBatch, length: int) -> Iterator[pa.Array]:
 
 def _repeated_places(pieces: DataFrame, length: int, shard_pieces: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for shard in whole_groups(batches, "shard", shard_pieces):
-            yield from _search_shard(shard, length)
+        for rows in whole_groups(batches, "shard", shard_pieces):
+            shard = Shard(rows, length)
+            settled = shard.repeated_places()
+            yield [rows["shard"][:1], [b""], lists(settled, np.array([0, len(settled)]))]
+            yield from shard.open_runs()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for runs in whole_groups(batches, "route", rows=256):
@@ -228,6 +240,6 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_pieces: int = SH
     columns = "doc_id long, version int, start int, anchor long, ways long, shard long, piece binary"
     pieces = map_batches(placed.join(suspects, ROW_KEY), _cut, columns)
     found = _repeated_places(pieces, min_bytes, shard_pieces).groupBy(*ROW_KEY)
-    found = found.agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
+    found = found.agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
     columns = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>, kept binary"
     return map_batches(placed.join(found, ROW_KEY, "left"), _remove, columns)
