@@ -127,13 +127,13 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) ->
 
     ``settings`` are those of ``benchmark_matches``. Ties go to the largest item id, and a clean document
     has a null item and similarity 0. Null and empty texts are clean, as is everything if the benchmark
-    is empty. Rows that repeat an id share one verdict. Rows without an id are left out, other columns
+    is empty. Rows that repeat an id share one result. Rows without an id are left out, other columns
     are ignored, and an empty table gives no rows.
     """
     matches = benchmark_matches(docs, benchmark, **settings).groupBy("doc_id")
-    verdicts = matches.agg(F.count("*").alias("n_items"), F.max(F.struct("similarity", "item_id")).alias("best"))
-    judged = keyed_texts(docs).select("doc_id").join(verdicts, "doc_id", "left")
-    return judged.select(
+    findings = matches.agg(F.count("*").alias("n_items"), F.max(F.struct("similarity", "item_id")).alias("best"))
+    flagged = keyed_texts(docs).select("doc_id").join(findings, "doc_id", "left")
+    return flagged.select(
         "doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),

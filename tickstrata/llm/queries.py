@@ -40,7 +40,7 @@ def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being good, and the verdict at a threshold of 0.7."""
+    """Each document's probability of being good, and the prediction at a threshold of 0.7."""
     docs = read_table(spark, data_dir, "documents")
     predicted = (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted")
     return score_quality(docs, quality_model(docs, data_dir)).select("doc_id", held_out(4), "score", predicted)
