@@ -53,10 +53,10 @@ def ppm_scores(texts: list, training: list, order: int) -> list[float]:
     return [sum(times * math.log10(probability(*step)) for step, times in steps(text).items()) for text in texts]
 
 
-@pytest.mark.parametrize("order, broadcast_keys", [(2, 10**6), (4, 10**6), (4, 0), (6, 10**6)])
-def test_both_ways_of_pricing_match_a_plain_model(spark, order, broadcast_keys):
+@pytest.mark.parametrize("order", [2, 4, 6])
+def test_scores_match_a_plain_model(spark, order):
     texts = [*ODD_TEXTS, *(prose(seed % 25, 3 * seed).title() for seed in range(40)), *ODD_TEXTS]
-    scored = score_documents(corpus(spark, texts), F.col("doc_id") % 3 == 0, order, broadcast_keys)
+    scored = score_documents(corpus(spark, texts), F.col("doc_id") % 3 == 0, order)
     found, training = by_id(scored, "score", *BASE_COLUMNS), [text for number, text in enumerate(texts) if number % 3]
     assert [row[0] for row in found] == pytest.approx(ppm_scores(texts, training, order))
     assert [row[1:] for row in found] == unigram_scores(texts, training)

@@ -2,8 +2,8 @@
 
 One pass over all texts counts their *keys*: byte grams (positive) and hashed words (negative). Keys that
 occur only outside the training texts are listed too, with a count of 0. The context trie is then built
-branch by branch, and each branch prices all its grams, escapes included. A second pass adds up the
-prices in each document.
+branch by branch, and each branch prices all its grams, escapes included. The model is never held in one
+place: each block of documents is joined to the prices that it needs, and adds them up.
 """
 
 import math
@@ -18,15 +18,7 @@ from pyspark.sql import functions as F
 
 from tickstrata.llm.arrays import eight_bytes, stretches, sums, utf8, word_hashes
 from tickstrata.llm.context_trie import Tally, log_probabilities
-from tickstrata.llm.frames import (
-    arrow_schema,
-    corpus_bytes,
-    map_batches,
-    per_worker,
-    small_batches,
-    task_count,
-    whole_texts,
-)
+from tickstrata.llm.frames import arrow_schema, corpus_bytes, map_batches, small_batches, task_count, whole_texts
 from tickstrata.sources.storage import materialize
 
 # Two bytes that UTF-8 never uses: the context before a text, and the symbol that ends it.
@@ -34,8 +26,7 @@ BEGIN, END = 0xFF, 0xFE
 END_TOKEN = -1
 KEYS_AT_ONCE = 1 << 20
 TALLY_KEYS = 1 << 21
-BLOCK_BYTES = 16 << 20
-BROADCAST_KEYS = 8_000_000
+BLOCK_BYTES = 32 << 20
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, score double"
 
 
@@ -120,13 +111,7 @@ def _add_up(batch: pa.RecordBatch, prices: Tally, order: int) -> Sequence:
     return batch["doc_id"], batch["held_out"], tokens, known, log_counts, score
 
 
-def _by_broadcast(texts: DataFrame, prices: DataFrame, order: int) -> DataFrame:
-    table = prices.toArrow().sort_by("key")
-    shipped = per_worker(texts.sparkSession, Tally, table["key"].to_numpy(), table["price"].to_numpy())
-    return map_batches(texts, lambda rows: (_add_up(batch, shipped(), order) for batch in small_batches(rows)), SCORES)
-
-
-def _by_blocks(texts: DataFrame, prices: DataFrame, order: int) -> DataFrame:
+def _document_sums(texts: DataFrame, prices: DataFrame, order: int) -> DataFrame:
     """Deal the texts into blocks, and join each block to just the prices that it uses, once per key."""
     spark = texts.sparkSession
     blocks = max(math.ceil(corpus_bytes(texts) / BLOCK_BYTES), spark.sparkContext.defaultParallelism)
@@ -147,9 +132,7 @@ def _by_blocks(texts: DataFrame, prices: DataFrame, order: int) -> DataFrame:
     return dealt.cogroup(priced.groupBy("asked_by")).applyInArrow(add_up, SCORES)
 
 
-def score_documents(
-    docs: DataFrame, held_out: Column | None = None, order: int = 4, broadcast_keys: int = BROADCAST_KEYS
-) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column | None = None, order: int = 4) -> DataFrame:
     """Learn from every document that is not ``held_out``, then score all, with A-Z lower-cased.
 
     One row per input row, with ``doc_id``, ``held_out`` and:
@@ -158,10 +141,9 @@ def score_documents(
     * ``base_score``: the same for its words and its end under an add-one unigram model, with
       ``n_tokens``, ``n_known`` (seen in training) and ``train_tokens``. Words are told apart by hash.
 
-    Prices are broadcast if there are at most ``broadcast_keys`` (16 bytes each) and joined otherwise,
-    with the same result. A null or empty text is just its end. With nothing to learn from, each symbol
-    has probability 1/256. Repeated rows count each time, and a null ``held_out`` is false. Rows without
-    an id are left out, other columns are ignored, and an empty table gives no rows.
+    A null or empty text is just its end. With nothing to learn from, each symbol has probability 1/256.
+    Repeated rows count each time, and a null ``held_out`` is false. Rows without an id are left out,
+    other columns are ignored, and an empty table gives no rows.
     """
     if not 2 <= order <= 6:
         raise ValueError("The order must be from 2 to 6")
@@ -171,9 +153,8 @@ def score_documents(
     counts = materialize(tallies.groupBy("key").agg(F.sum("count").alias("count")), "key-counts")
     trained = F.when((F.col("key") < 0) & (F.col("count") > 0), F.col("count"))
     n_keys, vocabulary, train_tokens = counts.agg(F.count("*"), F.count(trained), F.zeroifnull(F.sum(trained))).first()
-    add_up = _by_broadcast if n_keys <= broadcast_keys else _by_blocks
     base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(train_tokens + vocabulary + 1)
-    return add_up(texts, _prices(counts, n_keys, order), order).select(
+    return _document_sums(texts, _prices(counts, n_keys, order), order).select(
         "doc_id",
         "held_out",
         "n_tokens",
