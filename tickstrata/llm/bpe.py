@@ -27,9 +27,8 @@ from tickstrata.llm.arrays import binaries, lists, offsets_of, utf8
 from tickstrata.llm.frames import map_batches, map_texts, per_worker
 from tickstrata.llm.vocabulary import BARE_WORDS, SPACED_WORDS, merges_of, token_bytes, word_pattern
 
-CACHED_PAIRS = 1 << 17
-CACHED_SEGMENTS = 1 << 19
-CACHED_LENGTH = 64
+CACHED_PAIRS = 1 << 16
+CACHE_BYTES = 16 << 20
 # A word's last symbol is moved to this private-use plane, where tokens with a word end match it.
 WORD_END = 0xF0000
 # The normalisers that never look across the cuts between segments.
@@ -137,7 +136,7 @@ class Encoder:
         longest_first = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
         self._around_added = re.compile(f"({longest_first or '(?!)'})").split
         self._ends_word = np.isin(np.arange(256), [*map(ord, set(punctuation).difference("'", *self._added))])
-        self._known_segment = lru_cache(CACHED_SEGMENTS)(self._segment)
+        self._known = pa.record_batch([pa.array([], pa.large_binary())] * 2, ["segment", "ids"])
 
     def _segment_offsets(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Cut texts where no word, special token, run of white space or accent can be affected."""
@@ -158,16 +157,28 @@ class Encoder:
                     ids.extend(self._words.encode(word))
         return ids.tobytes()
 
+    def _recall(self, segments: pa.Array) -> pa.Array:
+        """The packed ids of distinct segments. Python encodes only those that the cache lacks.
+
+        A full cache keeps its older half, since the commonest segments are among the first to be seen.
+        """
+        if self._known.nbytes > CACHE_BYTES:
+            self._known = self._known[: len(self._known) // 2]
+        asked = pc.index_in(self._known["segment"], segments).fill_null(-1).to_numpy()
+        places = np.full(len(segments), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = segments.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        ids = pa.array(map(self._segment, new.to_pylist()), pa.large_binary(), size=len(new))
+        self._known = pa.concat_batches([self._known, pa.record_batch([new, ids], schema=self._known.schema)])
+        return self._known["ids"].take(places)
+
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text. Python sees each distinct segment of the batch once."""
+        """The ids of each text."""
         data, offsets = utf8(texts)
         cuts = self._segment_offsets(data, offsets)
         segments = binaries(data, cuts).dictionary_encode()
-        packed = [
-            self._known_segment(segment) if len(segment) <= CACHED_LENGTH else self._segment(segment)
-            for segment in segments.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        ids, id_offsets = utf8(pa.array(packed, pa.large_binary()).take(segments.indices))
+        ids, id_offsets = utf8(self._recall(segments.dictionary).take(segments.indices))
         return lists(ids.view(np.int32), id_offsets[np.searchsorted(cuts, offsets)] // 4)
 
 
