@@ -18,6 +18,7 @@ from tickstrata.sources.storage import materialize
 Built = TypeVar("Built")
 
 BATCH_BYTES = 1 << 20
+ARROW_BATCH_BYTES = 2 << 20
 ROW_BYTES = 64
 BROADCAST_ROWS = 1_000_000
 HOT_KEYS = 100_000
@@ -48,6 +49,17 @@ def arrow_schema(spark: SparkSession, columns: T.StructType | str) -> pa.Schema:
     return to_arrow_schema(columns, prefers_large_types=large)
 
 
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size, unless it has made its own choice.
+
+    At Spark's 64 MB, the copies of a batch of texts in the JVM and in Python take hundreds of megabytes
+    per core. Plans read the setting only when they run, so it stays set.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, ARROW_BATCH_BYTES)
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``size`` bytes of text before its last row."""
     for batch in batches:
@@ -60,6 +72,7 @@ def map_batches(
     rows: DataFrame, produce: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], columns: str
 ) -> DataFrame:
     """``mapInArrow`` for a generator of plain column lists, which are given the types of ``columns``."""
+    use_small_arrow_batches(rows.sparkSession)
     schema = arrow_schema(rows.sparkSession, columns)
     return rows.mapInArrow(
         lambda batches: (pa.record_batch(list(made), schema=schema) for made in produce(batches)), columns

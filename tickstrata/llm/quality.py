@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstrata.llm.arrays import GOLDEN, changes, lists, offsets_of, owners, ranges, sums, utf8, word_hashes
-from tickstrata.llm.frames import map_texts, whole_texts
+from tickstrata.llm.frames import map_texts, use_small_arrow_batches, whole_texts
 
 PASSAGE_BYTES = 256
 PASSAGES_AT_ONCE = 1024
@@ -202,4 +202,5 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     A null or empty text is scored as one empty passage, and repeated rows score alike. Rows without an
     id are left out, other columns are ignored, and an empty table gives no rows.
     """
+    use_small_arrow_batches(docs.sparkSession)
     return whole_texts(docs).select("doc_id", model.score(F.col("text")).alias("score"))

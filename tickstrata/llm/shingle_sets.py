@@ -33,11 +33,11 @@ from tickstrata.llm.arrays import (
     utf8,
     word_hashes,
 )
-from tickstrata.llm.frames import arrow_schema, corpus_bytes, small_batches, task_count
+from tickstrata.llm.frames import arrow_schema, corpus_bytes, small_batches, task_count, use_small_arrow_batches
 from tickstrata.sources.storage import materialize
 
 BATCH_BYTES = 4 << 20
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 4 << 20
 DOCUMENT = "doc_id long, n_shingles long, digest binary, holders array<long>"
 POSTINGS = "batch long, shingles binary, details binary"
 TOKEN = "holder long, token long, frequency long, weight long"
@@ -150,6 +150,7 @@ def shingle_tokens(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     the number of rows that hold a token. The shuffle carries about nine bytes per shingle and no text.
     """
     spark = texts.sparkSession
+    use_small_arrow_batches(spark)
     buckets = max(math.ceil(corpus_bytes(texts) / BUCKET_BYTES), spark.sparkContext.defaultParallelism)
     dealt_columns, stored_columns = f"bucket long, {DOCUMENT}, {POSTINGS}", f"{DOCUMENT}, {TOKEN}"
     dealt_schema, stored_schema = arrow_schema(spark, dealt_columns), arrow_schema(spark, stored_columns)
