@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import corpus, edited, prose, table
 from tests.support import assert_same_rows, rows_of
+from tickstrata.llm import frames, lm_scoring, shingle_sets
 from tickstrata.llm.decontamination import flag_contaminated
-from tickstrata.llm.frames import join_counted
+from tickstrata.llm.frames import grouped_by, join_counted
 from tickstrata.llm.jaccard_join import near_duplicate_groups
 from tickstrata.llm.line_dedup import drop_common_lines
 from tickstrata.llm.lm_scoring import score_documents
@@ -44,6 +45,22 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
     assert sum(sizes) == 60_000 and max(sizes) < 8000
 
 
+def test_millions_of_groups_do_not_become_millions_of_tasks(spark, capsys):
+    grouped_by(spark.range(10).select((F.col("id") % 3).alias("key")), "key", 25_000_000).count().explain()
+    (tasks,) = re.findall(r"hashpartitioning\(key#\w+, (\d+)\)", capsys.readouterr().out)
+    assert int(tasks) == frames.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("operator", [near_duplicate_groups, score_documents])
+def test_groups_that_share_a_task_change_nothing(spark, monkeypatch, operator):
+    docs = corpus(spark, (edited(prose(number % 7, 99), number) for number in range(60)))
+    wanted = rows_of(operator(docs))
+    monkeypatch.setattr(frames, "TASKS_PER_CORE", 1)
+    monkeypatch.setattr(shingle_sets, "BUCKET_BYTES", 500)
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 500)
+    assert_same_rows(operator(docs), wanted)
+
+
 @pytest.mark.parametrize("name", ["lines", "benchmark"])
 def test_native_operators_run_as_compiled_jvm_code(spark, monkeypatch, capsys, name):
     write = Folder.write_parquet

@@ -7,7 +7,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,6 +22,7 @@ ARROW_BATCH_BYTES = 2 << 20
 ROW_BYTES = 64
 BROADCAST_ROWS = 1_000_000
 HOT_KEYS = 100_000
+TASKS_PER_CORE = 64
 ROW_KEY = ["doc_id", "version"]
 
 
@@ -112,6 +113,16 @@ def sorted_by(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), key).sortWithinPartitions(key)
 
 
+def grouped_by(rows: DataFrame, key: str, groups: int) -> GroupedData:
+    """Group rows with a task per group, until the cluster has enough tasks; then they take several in turn.
+
+    Groups of a fixed size run into millions, which is more partitions than a shuffle can keep track of.
+    """
+    spark = rows.sparkSession
+    tasks = min(groups, TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return rows.repartition(max(tasks, task_count(spark)), key).groupBy(key)
+
+
 def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments: object) -> Callable[[], Built]:
     """Broadcast arguments of bounded size; give a getter that builds from them once per Python worker."""
     shared = spark.sparkContext.broadcast({"arguments": arguments})

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickstrata.llm.arrays import eight_bytes, stretches, sums, utf8, word_hashes
 from tickstrata.llm.context_trie import Tally, log_probabilities
-from tickstrata.llm.frames import arrow_schema, corpus_bytes, map_batches, small_batches, task_count, whole_texts
+from tickstrata.llm.frames import arrow_schema, corpus_bytes, grouped_by, map_batches, small_batches, whole_texts
 from tickstrata.sources.storage import materialize
 
 # Two bytes that UTF-8 never uses: the context before a text, and the symbol that ends it.
@@ -115,8 +115,7 @@ def _document_sums(texts: DataFrame, prices: DataFrame, order: int) -> DataFrame
     """Deal the texts into blocks, and join each block to just the prices that it uses, once per key."""
     spark = texts.sparkSession
     blocks = max(math.ceil(corpus_bytes(texts) / BLOCK_BYTES), spark.sparkContext.defaultParallelism)
-    dealt = texts.withColumn("block", F.pmod(F.hash("doc_id"), F.lit(blocks)))
-    dealt = dealt.repartition(max(blocks, task_count(spark)), "block").groupBy("block")
+    dealt = grouped_by(texts.withColumn("block", F.pmod(F.hash("doc_id"), F.lit(blocks))), "block", blocks)
     schema = arrow_schema(spark, SCORES)
 
     def used(block: pa.Table) -> pa.Table:

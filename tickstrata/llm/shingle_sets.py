@@ -33,7 +33,7 @@ from tickstrata.llm.arrays import (
     utf8,
     word_hashes,
 )
-from tickstrata.llm.frames import arrow_schema, corpus_bytes, small_batches, task_count, use_small_arrow_batches
+from tickstrata.llm.frames import arrow_schema, corpus_bytes, grouped_by, small_batches, use_small_arrow_batches
 from tickstrata.sources.storage import materialize
 
 BATCH_BYTES = 4 << 20
@@ -165,8 +165,7 @@ def shingle_tokens(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
 
     # Sorting makes a retried task form the same batches, and so the same holders, as its first attempt.
     dealt = texts.sortWithinPartitions("doc_id", "text").mapInArrow(describe, dealt_columns)
-    dealt = dealt.repartition(max(buckets, task_count(spark)), "bucket")
-    stored = materialize(dealt.groupBy("bucket").applyInArrow(tokens, stored_columns), "shingle-tokens")
+    stored = materialize(grouped_by(dealt, "bucket", buckets).applyInArrow(tokens, stored_columns), "shingle-tokens")
     documents = stored.filter(F.col("doc_id").isNotNull()).select("doc_id", "n_shingles", "digest", "holders")
     held = stored.filter(F.col("holder").isNotNull()).groupBy("holder", "token", "frequency")
     return documents, held.agg(F.sum("weight").alias("weight"))

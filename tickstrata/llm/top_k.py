@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstrata.llm.arrays import changes, owners, ranges, run_offsets
+from tickstrata.llm.frames import TASKS_PER_CORE
 
 LONG = np.iinfo(np.int64)
 EXACT_IN_DOUBLE = 2.0**52
@@ -136,7 +137,7 @@ def top_k_search(
     asked = usable(queries).select("*", one_of(blocks).alias("block"), each_of(shards).alias("shard"))
     stored = usable(vectors).select("*", each_of(blocks).alias("block"), one_of(shards).alias("shard"))
     tile = (F.col("block").cast("long") * shards + F.col("shard")).alias("tile")
-    tasks = min(2 * blocks * shards, 64 * cores)
+    tasks = min(2 * blocks * shards, TASKS_PER_CORE * cores)
     asked, stored = (side.select("vec_id", "weights", tile).repartition(tasks, "tile") for side in (asked, stored))
     found = asked.groupBy("tile").cogroup(stored.groupBy("tile"))
     found = found.applyInArrow(search, "query_id long, vec_id long, score long")
