@@ -25,7 +25,7 @@ from tickstrata.streaming import gold, silver
 from tickstrata.streaming.bronze import LostOffsetsError, load_backlog, offsets_read
 from tickstrata.streaming.medallion import Medallion, drain_and_crash
 from tickstrata.streaming.monitors import VIEWS
-from tickstrata.streaming.runner import StreamOptions
+from tickstrata.streaming.runner import CommitFeed, StreamOptions, start_batches
 from tickstrata.streaming.upgrade import UpgradableLayers
 
 DAY = 1440
@@ -103,6 +103,60 @@ def test_a_file_with_an_old_date_is_not_skipped(folder, broker):
     assert deployment.bronze.read().count() == 2
 
 
+def test_a_feed_takes_whole_commits_in_order_and_no_more_than_its_cap(spark, folder):
+    table, batches = AppendTable(folder / "table", spark.range(0).schema), []
+    # Commits of several files, one whose first file is empty, and one without rows.
+    commits = [spark.range(0, 6, 1, 3), spark.range(0, 9, 1, 3).filter("id >= 6"), spark.range(0), spark.range(9, 12)]
+    for number, rows in enumerate(commits):
+        table.append(rows, Commit("writer", number))
+    spark.range(99, 100).write.parquet((table.folder / "_staging" / "unfinished").path)
+
+    def note(batch, _):
+        batches.append(sorted(value for (value,) in rows_of(batch)))
+
+    start_batches(CommitFeed(table, 2), note, StreamOptions(folder / "checkpoint", drain=True)).awaitTermination()
+    assert batches == [list(range(9)), [9, 10, 11]]
+
+
+def test_a_feed_refuses_files_that_it_would_miss(spark, folder):
+    spark.range(3).write.parquet((folder / "plain").path)
+    for table in (AppendTable(folder / "plain", BRONZE), AppendTable(folder / "dated", BRONZE, by_date("event_time"))):
+        with pytest.raises(ValueError, match="unpartitioned commits"):
+            CommitFeed(table, 1)
+
+
+def test_capped_layers_drain_a_backlog_in_steps_and_survive_a_crash(spark, folder):
+    written = []
+    deployment = Medallion(folder, drain=True, commits_per_trigger=1, gold_bytes_per_trigger=1)
+    # The second commit repeats a tick, and the third brings one that is late.
+    for number, minutes in enumerate([(0, 20), (20, 21), (5, 22)]):
+        rows = [("a", str(minute), 1.0, 1.0, at(minute), at(30 + number)) for minute in minutes]
+        AppendTable(deployment.bronze.folder, BRONZE).append(frame(spark, rows, BRONZE), Commit("bronze", number))
+    with pytest.raises(StreamingQueryException, match="crash before"):
+        replace(deployment, after_write=crash).run(["silver"])
+    deployment.run(["silver"])
+    replace(deployment, after_write=written.append).run(["gold"])
+    assert len(deployment.silver.commits()) == len(written) == 3
+    windows = deployment.gold.read().select("window.start", "total_volume")
+    assert_same_rows(windows, [(at(minute), 1.0) for minute in (0, 20, 21, 22)])
+
+
+def test_caps_that_would_cost_ticks_are_refused(folder):
+    with pytest.raises(ValueError, match="splits commits"):
+        Medallion(folder, gold_bytes_per_trigger=1, gold_mode="closed")
+    with pytest.raises(ValueError, match="order of arrival"):
+        Medallion(folder, commits_per_trigger=1, broker_clock=True)
+
+
+def test_a_feed_continues_the_checkpoint_of_a_plain_stream(spark, folder):
+    table, counts = AppendTable(folder / "table", spark.range(0).schema), []
+    options = StreamOptions(folder / "checkpoint", drain=True)
+    for number, source in enumerate([table.stream, partial(CommitFeed, table, 5)]):
+        table.append(spark.range(10 + number), Commit("writer", number))
+        start_batches(source(), lambda batch, _: counts.append(batch.count()), options).awaitTermination()
+    assert counts == [10, 11]
+
+
 def test_a_hole_between_batches_can_fail_the_job(folder, broker):
     deployment = Medallion(folder, broker.source, drain=True, fail_on_data_loss=True)
     broker.send(message(7), message(8))

@@ -284,10 +284,12 @@ def _stream_options(parser: ArgumentParser) -> None:
     add("--delay", type=duration, help="allowed lateness (default: 10m)")
     add("--finite-only", action="store_true", help="also drop NaN and infinite values")
     add("--keep-late-ticks", action="store_true", help="keep late ticks in a table of their own")
+    add("--commits-per-trigger", type=int, help="watermark per topic: most bronze commits in a batch")
     add = parser.add_argument_group("gold").add_argument
     add("--gold-mode", choices=GOLD_MODES)
     add("--window", type=duration, help="window size (default: 1m)")
     add("--forget-after", type=duration, help="upserts: ignore older ticks, and so bound the state")
+    add("--gold-bytes-per-trigger", type=int, help="without a watermark: about the most silver bytes in a batch")
 
 
 def _sink_options(parser: ArgumentParser) -> None:

@@ -46,10 +46,10 @@ class DeltaTable:
             return no_rows(self.spark, self.columns)
         return self.spark.read.load(self.folder.path, self.format)
 
-    def stream(self) -> DataFrame:
+    def stream(self, **options: object) -> DataFrame:
         """The existing rows and then each append."""
         self.create()
-        return self.spark.readStream.load(self.folder.path, self.format)
+        return self.spark.readStream.load(self.folder.path, self.format, **options)
 
     def _save(self, rows: DataFrame, mode: str, **options: object) -> None:
         rows.select(*self.columns.names).write.save(self.folder.path, self.format, mode, **options)

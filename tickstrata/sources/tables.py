@@ -24,6 +24,9 @@ from tickstrata.sources.storage import Folder, OwnFolder
 
 # Marks a folder that Spark's own streaming file sink writes.
 _SINK_LOG = "_spark_metadata"
+# Spark gives every unpartitioned write exactly one file of this name, even if it has no rows.
+_FIRST_FILE = "part-00000-*-c000.*"
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary, commit string"
 
 
 class Commit(NamedTuple):
@@ -139,12 +142,20 @@ class AppendTable(_ParquetTable):
         wanted = F.col(self.partitioning.name).cast("string").isin(*partitions)
         return self._scan().filter(wanted).select(*self.columns.names)
 
-    def stream(self) -> DataFrame:
-        """The existing rows and then each new commit, always whole."""
+    def stream(self, **options: object) -> DataFrame:
+        """The existing rows and then each new commit, whole unless the reader's ``options`` cap a batch."""
         self.create()
-        reader = file_stream(self.spark).schema(self._stored_columns())
+        reader = file_stream(self.spark).options(**options).schema(self._stored_columns())
         return reader.parquet(self.folder.path).select(*self.columns.names)
 
+    def stream_commits(self, per_trigger: int | None = None) -> DataFrame:
+        """The name of each ``commit`` of an unpartitioned table, oldest first, at most so many in a batch."""
+        self.create()
+        reader = file_stream(self.spark).option("pathGlobFilter", _FIRST_FILE)
+        if per_trigger:
+            reader = reader.option("maxFilesPerTrigger", per_trigger)
+        return reader.load(self.folder.path, "binaryFile", _FILE_COLUMNS).select("commit")
+
     def _scan(self, commits: Collection[Commit] | None = None) -> DataFrame:
         folders = [self.folder] if commits is None else list(map(self.commit_folder, commits))
         if not (folders and self.folder.exists()):

@@ -23,7 +23,7 @@ from tickstrata.sources.messages import FileSource
 from tickstrata.sources.storage import Folder
 from tickstrata.sources.tables import AppendTable, Commit, VersionedTable
 from tickstrata.streaming import bronze, gold, silver
-from tickstrata.streaming.runner import StreamOptions
+from tickstrata.streaming.runner import CommitFeed, StreamOptions
 
 LAYERS = ("bronze", "silver", "gold")
 TABLE_FORMATS = ("parquet", "delta")
@@ -49,11 +49,15 @@ class Medallion:
         watermark: 'topic' gives each topic its own, 'shared' is Spark's built-in one, and 'guarded'
             is a shared one that sends future-dated ticks to ``future_ticks``.
         keep_late_ticks: Keep what a watermark per topic drops in ``late_ticks``.
+        commits_per_trigger: The most bronze commits in one batch of a silver job per topic on Parquet.
+            Commits must follow the order of arrival, which they need not under ``broker_clock``.
         gold_mode: 'snapshot' replaces gold, 'upsert' merges the changed windows, and 'closed'
             appends the finished ones.
         partition_span, topic_buckets: The ``Grid`` of upserted gold and of the live views.
         forget_after: See ``start_gold_upserts``. With it, and in 'closed' mode, gold has a watermark, so
             a silver job per topic sends future-dated ticks to ``future_ticks``.
+        gold_bytes_per_trigger: About the most silver bytes in one batch of gold. It may split a commit,
+            so it needs a gold job without a watermark.
     """
 
     base: Folder
@@ -76,12 +80,14 @@ class Medallion:
     delay: timedelta = ALLOWED_LATENESS
     finite_only: bool = False
     keep_late_ticks: bool = False
+    commits_per_trigger: int | None = None
 
     gold_mode: str = "snapshot"
     window: timedelta = MINUTE
     partition_span: timedelta = Grid().span
     topic_buckets: int = Grid().buckets
     forget_after: timedelta | None = None
+    gold_bytes_per_trigger: int | None = None
 
     def __post_init__(self) -> None:
         _require_choice("table format", self.table_format, TABLE_FORMATS)
@@ -93,6 +99,20 @@ class Medallion:
             raise ValueError("Late ticks and upserts are only supported on Parquet tables")
         if self._judges_offsets_last and not self.drain:
             raise ValueError("Capped message files can only be checked for lost offsets when they are drained")
+        if self.gold_bytes_per_trigger and self._gold_has_watermark:
+            raise ValueError("A cap on gold's bytes splits commits, whose later parts a watermark would drop")
+        if self.commits_per_trigger and not self._silver_reads_commits:
+            raise ValueError("Only a silver job per topic on Parquet tables can cap its commits")
+        if self.commits_per_trigger and self.broker_clock:
+            raise ValueError("Under the broker's clock commits are not in order of arrival, so a cap would lose ticks")
+
+    @property
+    def _silver_reads_commits(self) -> bool:
+        return self.watermark == "topic" and self.table_format == "parquet"
+
+    @property
+    def _gold_has_watermark(self) -> bool:
+        return self.gold_mode == "closed" or self.forget_after is not None
 
     @property
     def _judges_offsets_last(self) -> bool:
@@ -191,7 +211,9 @@ class Medallion:
         )
 
     def _start_silver(self, options: StreamOptions) -> StreamingQuery:
-        job = (self.bronze.stream(), options, self.silver)
+        table = self.bronze
+        ticks = CommitFeed(table, self.commits_per_trigger) if self._silver_reads_commits else table.stream()
+        job = (ticks, options, self.silver)
         rules = {"delay": self.delay, "finite_only": self.finite_only}
         if self.watermark == "shared":
             return silver.start_shared_silver(*job, **rules)
@@ -199,11 +221,12 @@ class Medallion:
             side_tables = {"quarantine": self.future_ticks, "reports": self.silver_runs}
             return silver.start_guarded_silver(*job, **rules, **side_tables)
         late_ticks = self.late_ticks if self.keep_late_ticks else None
-        quarantine = self.future_ticks if self.gold_mode == "closed" or self.forget_after else None
+        quarantine = self.future_ticks if self._gold_has_watermark else None
         return silver.start_silver(*job, **rules, late_ticks=late_ticks, quarantine=quarantine)
 
     def _start_gold(self, options: StreamOptions) -> StreamingQuery:
-        job = (self.silver.stream(), options, self.gold)
+        cap = {"maxBytesPerTrigger": self.gold_bytes_per_trigger} if self.gold_bytes_per_trigger else {}
+        job = (self.silver.stream(**cap), options, self.gold)
         if self.gold_mode == "upsert":
             return gold.start_gold_upserts(*job, size=self.window, forget_after=self.forget_after)
         if self.gold_mode == "closed":

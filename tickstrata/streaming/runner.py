@@ -53,10 +53,34 @@ class StreamOptions:
         return VersionedTable(self.checkpoint / "carried" / name, columns, keep=2)
 
 
+@dataclass(frozen=True)
+class CommitFeed:
+    """A table taken at most ``per_trigger`` commits at a time.
+
+    Spark's own caps count files or bytes, and would cut a commit, whose rows lie in no order, in two.
+    The checkpoint records one file per commit, so a plain stream cannot continue it.
+    """
+
+    table: AppendTable
+    per_trigger: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.table.partitioning or any(name.endswith(".parquet") for name in self.table.folder.names()):
+            raise ValueError(f"{self.table.folder.path} is not made of unpartitioned commits")
+
+    def rows(self, names: DataFrame) -> DataFrame:
+        """The rows of the commits that a micro-batch names, in that batch's session."""
+        table = AppendTable(Folder(names.sparkSession, self.table.folder.path), self.table.columns)
+        return table.read({Commit.parse(name) for (name,) in names.collect()})
+
+
 def start_batches(
-    stream: DataFrame, write: BatchWriter, options: StreamOptions, output_mode: str = "append"
+    stream: DataFrame | CommitFeed, write: BatchWriter, options: StreamOptions, output_mode: str = "append"
 ) -> StreamingQuery:
     """Hand each micro-batch to ``write`` with a commit that stays the same if the batch is redone."""
+    if isinstance(stream, CommitFeed):
+        commits = stream.table.stream_commits(stream.per_trigger)
+        return start_batches(commits, lambda names, commit: write(stream.rows(names), commit), options)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -12,7 +12,7 @@ from tickstrata.operators.shaping import join_lookup, missing_from
 from tickstrata.schemas import LONG, SILVER, STRING, TICK, TIMESTAMP, schema
 from tickstrata.session import cached
 from tickstrata.sources.tables import AppendTable, Commit
-from tickstrata.streaming.runner import StreamOptions, start_appends, start_batches
+from tickstrata.streaming.runner import CommitFeed, StreamOptions, start_appends, start_batches
 
 LATE_TICK = schema(SILVER, watermark_ts=TIMESTAMP, behind_us=LONG)
 RUN_REPORT = schema(
@@ -26,7 +26,7 @@ _BEFORE_ANY_ARRIVAL = -(2**62)
 
 
 def start_silver(
-    bronze: DataFrame,
+    bronze: DataFrame | CommitFeed,
     options: StreamOptions,
     silver: AppendTable,
     *,
@@ -56,6 +56,7 @@ def start_silver(
     def write(batch: DataFrame, commit: Commit) -> None:
         if open_arrivals.has(commit):
             return
+        batch = clean.valid_ticks(batch, finite_only).select(*SILVER.names)
         if quarantine:
             quarantine.append(batch.filter(clean.is_future_dated()), commit)
             batch = batch.filter(~clean.is_future_dated())
@@ -71,8 +72,7 @@ def start_silver(
                 _capture_late(marked.filter(late), silver, late_ticks, commit)
             open_arrivals.replace(_still_open(arrived, watermarks), commit)
 
-    valid = clean.valid_ticks(bronze, finite_only).select(*SILVER.names)
-    return start_batches(valid, write, options)
+    return start_batches(bronze, write, options)
 
 
 def _arrivals(batch: DataFrame, commit: Commit) -> DataFrame:
