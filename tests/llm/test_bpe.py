@@ -1,6 +1,7 @@
 import hashlib
 import json
 import struct
+import weakref
 from functools import cache
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, sample_texts, table
-from tickstrata.llm import queries
+from tickstrata.llm import bpe, queries
 from tickstrata.llm.bpe import BacktrackingEncoder, Encoder, decode_ids, encode_texts, read_tokenizer
 from tickstrata.llm.vocabulary import tokenizer_path
 
@@ -85,3 +86,18 @@ def test_the_report_digests_the_sample_corpus(spark, sample_dir):
 
     found = by_id(queries.token_ids(spark, sample_dir), "n_tokens", "ids_sha256", "decoded_sha256")
     assert found == [digests(text) for text in sample_texts(sample_dir)]
+
+
+def test_pairs_that_share_a_slot_of_the_table_keep_their_own_answers(monkeypatch):
+    monkeypatch.setattr(bpe, "PAIR_SLOTS", 3)
+    text, encoder = prose(1, 2000), Encoder(read_tokenizer(tokenizer_path(FILES[0])))
+    found = encoder.encode(pa.array([text])).to_pylist()
+    assert found == [Tokenizer.from_file(tokenizer_path(FILES[0])).encode(text, add_special_tokens=False).ids]
+
+
+def test_an_encoder_is_freed_without_waiting_for_the_garbage_collector():
+    encoder = BacktrackingEncoder({"a": 0, "b": 1, "ab": 2}, [("a", "b")])
+    assert encoder.encode("aabb") == [0, 2, 1]
+    alive = weakref.ref(encoder)
+    del encoder
+    assert alive() is None

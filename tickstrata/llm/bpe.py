@@ -11,7 +11,6 @@ import math
 import re
 from array import array
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 from pathlib import Path
 from string import ascii_letters, punctuation
 
@@ -27,7 +26,8 @@ from tickstrata.llm.arrays import binaries, lists, offsets_of, utf8
 from tickstrata.llm.frames import map_batches, map_texts, per_worker
 from tickstrata.llm.vocabulary import BARE_WORDS, SPACED_WORDS, merges_of, token_bytes, word_pattern
 
-CACHED_PAIRS = 1 << 16
+# A prime, so that both tokens of a pair decide its slot.
+PAIR_SLOTS = 262_139
 CACHE_BYTES = 16 << 20
 # A word's last symbol is moved to this private-use plane, where tokens with a word end match it.
 WORD_END = 0xF0000
@@ -68,7 +68,7 @@ class BacktrackingEncoder:
         if len(self._parts) < len(merges):
             raise ValueError("Each token must come from one merge only")
         self._rank = {token: self._merge_rank.get(self._parts.get(token), -1) for token in vocabulary.values()}
-        self._compatible = lru_cache(CACHED_PAIRS)(self._stay_apart)
+        self._pair_table = array("q", [-1]) * PAIR_SLOTS
 
         unreachable = set()
         for token, (left, right) in self._parts.items():
@@ -103,6 +103,14 @@ class BacktrackingEncoder:
                 return True
         return False
 
+    def _compatible(self, left: int, right: int) -> bool:
+        """Look a pair up in the table. A slot holds its latest pair, with the answer in the lowest bit."""
+        pair = left << 31 | right
+        slot = pair % PAIR_SLOTS
+        if self._pair_table[slot] >> 1 != pair:
+            self._pair_table[slot] = pair << 1 | self._stay_apart(left, right)
+        return self._pair_table[slot] & 1 == 1
+
     def encode(self, word: str) -> list[int]:
         symbols = self._symbols(word + (self._word_end or ""))
         # Positions count down to -1. A prefix has only one compatible spelling, so a token that was
