@@ -52,6 +52,16 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert [row["ids"] for row in kept[4]] == [tokenizer.encode(row["text"]).ids for row in kept[3]]
 
 
+def test_a_quotation_that_loses_its_middle_line_as_boilerplate_is_still_dropped(spark, tmp_path):
+    lines = [prose(901, 24), prose(902, 18), prose(903, 6)]
+    item = "\n".join(lines)
+    texts = [*(f"{prose(number, 80)} {item} {prose(10 + number, 80)}" for number in range(3)), prose(3, 150)]
+    docs, folder = table(spark, enumerate(texts)), data_dir(spark, tmp_path, benchmark=[(1, item)])
+    docs = materialize(corpus_pipeline.drop_boilerplate(spark, docs, folder), "cleaned")
+    assert [row["doc_id"] for row in docs.collect() if lines[1] in row["text"]] == [2]
+    assert [row["doc_id"] for row in corpus_pipeline.drop_contaminated(spark, docs, folder).collect()] == [3]
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
 def test_null_and_empty_texts_pass_unchanged(spark, tmp_path, stage):
     rows = [(1, None, None, None, None), (2, "", "en", None, 0), (3, "", None, "web", 9)]

@@ -20,17 +20,24 @@ def shingles(words: list[str]) -> Counter:
     return Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
 
 
+def similar_windows(words: list[str], item: list[str]) -> list[tuple]:
+    """Compare an item with every window of its length, or with the whole text if it is shorter than a shingle."""
+    found, theirs = [], shingles(item)
+    for start in range(1 - len(item), len(words) * bool(item)):
+        window = words[max(start, 0) : start + len(item)] if len(item) >= 5 else words
+        both, either = (shingles(window) & theirs).total(), (shingles(window) | theirs).total()
+        if 100 * both >= 80 * either:
+            found.append((both / either, -max(start, 0)))
+    return found
+
+
 def brute_force(texts: list, items: list) -> list[tuple]:
-    """Compare every item with every window of its length, or with the whole text if it is shorter than a shingle."""
+    """Search every text for every item, and failing that for each run of twelve of its words."""
     rows = []
     for doc_id, words in enumerate(map(words_of, texts)):
         for item_id, item in enumerate(map(words_of, items)):
-            found, theirs = [], shingles(item)
-            for start in range(1 - len(item), len(words) * bool(item)):
-                window = words[max(start, 0) : start + len(item)] if len(item) >= 5 else words
-                both, either = (shingles(window) & theirs).total(), (shingles(window) | theirs).total()
-                if 100 * both >= 80 * either:
-                    found.append((both / either, -max(start, 0)))
+            parts = (item[at : at + 12] for at in range(len(item) - 11))
+            found = similar_windows(words, item) or [hit for part in parts for hit in similar_windows(words, part)]
             rows += [(doc_id, item_id, max(found)[0], -max(found)[1])] if found else []
     return rows
 
@@ -44,7 +51,8 @@ def test_matches_equal_a_search_of_all_windows(spark, monkeypatch, broadcast_row
     texts = [f"{prose(100 + n, 20)} {passage} {prose(200 + n, 20)}" for n, passage in enumerate(passages)]
     texts += [*passages, prose(1, 52), items[0].split(" ", 7)[7], f"{items[1]} {items[1]}", *ODD_TEXTS]
     wanted = brute_force(texts, items)
-    assert {(0, 0), (5, 0), (6, 0)} <= {row[:2] for row in wanted} and 7 not in {row[0] for row in wanted}
+    assert {(0, 0), (5, 0), (6, 0), (7, 0), (10, 0)} <= {row[:2] for row in wanted}
+    assert not similar_windows(words_of(texts[7]), words_of(items[0])) and 3 not in {row[0] for row in wanted}
     assert_same_rows(benchmark_matches(corpus(spark, texts), table(spark, enumerate(items), ITEMS)), wanted)
 
 
@@ -75,6 +83,21 @@ def test_a_quotation_of_any_length_is_found_at_any_offset(spark):
     assert by_id(found, "item_id", "first_word") == placed
 
 
+def test_twelve_words_from_anywhere_in_an_item_match_and_eleven_do_not(spark):
+    item = prose(1, 48).split()
+    parts = [item[at : at + length] for length in (38, 24, 12, 11) for at in range(len(item) - length + 1)]
+    texts = [" ".join([prose(2, 20 + n % 9), *part, prose(3, 20)]) for n, part in enumerate(parts)]
+    found = flag_contaminated(corpus(spark, texts), table(spark, [(1, " ".join(item))], ITEMS))
+    assert by_id(found, "contaminated") == [len(part) >= 12 for part in parts]
+
+
+def test_a_whole_line_matches_from_eight_words_on(spark):
+    lines = [prose(length, length) for length in (24, 11, 8, 7)]
+    texts = [f"{prose(-1, 20)} {line} {prose(-2, 20)}" for line in [*lines, prose(11, 10)]]
+    found = flag_contaminated(corpus(spark, texts), table(spark, [(1, "\n".join(lines))], ITEMS))
+    assert by_id(found, "contaminated") == [True, True, True, False, False]
+
+
 def test_an_item_at_the_end_of_a_very_long_text_and_in_many_copies(spark):
     item = prose(1, 20)
     docs = corpus(spark, [prose(2, 300), f"{prose(3, 200_000)} {item}", *[item] * 2000])

@@ -6,6 +6,9 @@ one within the Hamming radius the weighted Jaccard similarity of the shingles de
 
 A class's windows are shorter than its items by at least the stride, and an item is fingerprinted at every
 offset. So wherever an item is quoted, some window lies wholly inside the quotation and is found.
+
+The parts of an item are its runs of ``PART_WORDS`` words and its lines of at least ``LINE_WORDS``. Each is
+searched for and verified like an item, so a quotation is also found when it is cut short or has lost lines.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +21,8 @@ from tickstrata.sources.storage import materialize
 
 # The stride of the windows of each size, both counted in word pairs.
 STRIDES = {4: 1, 7: 2, 11: 3, 15: 4, 22: 6, simhash.MAX_FEATURES: 8}
+# So many consecutive words of an item, or a whole line of so many, are a quotation; fewer are a common phrase.
+PART_WORDS, LINE_WORDS = 12, 8
 ITEM_KEY = ["item_id", "item_version"]
 
 
@@ -53,12 +58,24 @@ def _with_numbered_shingles(rows: DataFrame, width: int, name: str) -> DataFrame
     return computed_once(computed_once(rows, sorted=F.sort_array(_shingles(width))), **{name: numbered}).drop("sorted")
 
 
+def _parts(items: DataFrame, width: int) -> DataFrame:
+    """Replace ``text`` by the ``words`` of each part. None is shorter than a shingle, and runs cover the long lines."""
+    length = max(PART_WORDS, width)
+    runs = F.transform(F.sequence(F.lit(1), F.size("words") - length + 1), lambda at: F.slice("words", at, length))
+    runs = _with_words(items).filter(F.size("words") > length).withColumn("words", F.explode(runs))
+    lines = _with_words(items.withColumn("text", F.explode(F.split("text", "\n"))))
+    return runs.unionByName(lines.filter(F.size("words").between(max(LINE_WORDS, width), length - 1)))
+
+
 def _items(benchmark: DataFrame, width: int) -> DataFrame:
-    """The distinct items with their ``words``, their shingles as ``theirs``, and their ``size_class``."""
-    items = _with_words(benchmark.select("item_id", F.col("text").cast("string")).dropna()).distinct()
+    """The distinct items, ``whole`` and in parts, with ``words``, shingles as ``theirs``, and ``size_class``."""
+    items = benchmark.select("item_id", F.col("text").cast("string")).dropna()
+    parts = _parts(items, width).withColumn("whole", F.lit(False))
+    items = _with_words(items).withColumn("whole", F.lit(True)).unionByName(parts).distinct()
     fitting = (F.when(F.size("words") >= size + stride, size) for size, stride in STRIDES.items())
     items = items.withColumn("size_class", F.greatest(F.lit(min(STRIDES)), *fitting))
-    items = items.withColumns({"item_version": F.hash("words"), "span": F.greatest(F.size("words"), F.lit(width))})
+    span = F.greatest(F.size("words"), F.lit(width))
+    items = items.withColumns({"item_version": F.xxhash64("words", "whole"), "span": span})
     return _with_numbered_shingles(items, width, "theirs")
 
 
@@ -106,18 +123,25 @@ def benchmark_matches(
     by counts, is ``percent`` or more. A quotation that differs only in case, punctuation or layout always
     matches; among equal passages the first wins. An item of fewer than ``width`` words matches only
     a document of just those words, and one without id or words matches nothing.
+
+    Where no passage matches the whole item, the result is the best match of a part of it, with that part's
+    similarity. So ``PART_WORDS`` consecutive words of an item always match, as does a whole line of
+    ``LINE_WORDS``, provided that they fill a shingle.
     """
     if not (width > 0 and 0 < percent <= 100):
         raise ValueError("Shingles need at least one word, and the percentage must be from 1 to 100")
     texts, items = keyed_texts(docs), materialize(_items(benchmark, width), "benchmark-items")
     n_words = items.agg(F.sum("span")).first()[0] or 0
-    candidates = materialize(_candidates(texts, items, n_words, width, radius), "candidates")
-    pairs = _passages(texts, candidates).join(broadcast_if_few(items.select(*ITEM_KEY, "theirs"), n_words), ITEM_KEY)
-    pairs = _with_numbered_shingles(pairs, width, "ours")
+    of_wholes = _candidates(texts, items.filter("whole"), n_words, width, radius)
+    # A verbatim part has the very fingerprints of the item, so its index needs no variants.
+    of_parts = _candidates(texts, items.filter(~F.col("whole")), n_words, width, radius=0)
+    candidates = materialize(of_wholes.unionByName(of_parts), "candidates")
+    shingles = broadcast_if_few(items.select(*ITEM_KEY, "whole", "theirs"), n_words)
+    pairs = _with_numbered_shingles(_passages(texts, candidates).join(shingles, ITEM_KEY), width, "ours")
     pairs = computed_once(pairs, common=F.size(F.array_intersect("ours", "theirs")).cast("long"))
     union = F.size("ours") + F.size("theirs") - F.col("common")
     verified = pairs.filter(100 * F.col("common") >= percent * union).withColumn("similarity", F.col("common") / union)
-    best = F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness")))
+    best = F.max(F.struct("whole", "similarity", (-F.col("first_word")).alias("earliness")))
     matches = verified.groupBy("doc_id", "item_id")
     return matches.agg(best["similarity"].alias("similarity"), (-best["earliness"]).alias("first_word"))
 
