@@ -83,6 +83,13 @@ def test_a_quotation_of_any_length_is_found_at_any_offset(spark):
     assert by_id(found, "item_id", "first_word") == placed
 
 
+def test_an_edited_quotation_with_one_intact_window_is_found_at_any_offset(spark):
+    item = prose(1, 59)
+    texts = [f"{prose(2, offset)} {edited(item, 32)} {prose(3, 20)}" for offset in range(17)]
+    found = benchmark_matches(corpus(spark, texts), table(spark, [(1, item)], ITEMS), radius=0)
+    assert by_id(found, "similarity", "first_word") == [(50 / 60, offset) for offset in range(17)]
+
+
 def test_twelve_words_from_anywhere_in_an_item_match_and_eleven_do_not(spark):
     item = prose(1, 48).split()
     parts = [item[at : at + length] for length in (38, 24, 12, 11) for at in range(len(item) - length + 1)]

@@ -1,11 +1,10 @@
 """Finding benchmark items inside documents, in DataFrame functions alone.
 
-Items are put into a few classes by length, and every document is covered by overlapping windows of each
-class's size. A window's SimHash over its word pairs is looked up among those of the items, and for each
-one within the Hamming radius the weighted Jaccard similarity of the shingles decides.
+Items are put into a few classes by length. In every document that shares a shingle with them, a window of
+each class's size starts at every word. A window's SimHash over its word pairs is looked up among those of
+the items, and for each one within the Hamming radius the weighted Jaccard similarity of the shingles decides.
 
-A class's windows are shorter than its items by at least the stride, and an item is fingerprinted at every
-offset. So wherever an item is quoted, some window lies wholly inside the quotation and is found.
+An item is fingerprinted at every offset too, so each window of a quotation is a chance to find it.
 
 The parts of an item are its runs of ``PART_WORDS`` words and its lines of at least ``LINE_WORDS``. Each is
 searched for and verified like an item, so a quotation is also found when it is cut short or has lost lines.
@@ -19,8 +18,8 @@ from tickstrata.llm.frames import ROW_KEY, broadcast_if_few, keyed_texts
 from tickstrata.operators.shaping import computed_once
 from tickstrata.sources.storage import materialize
 
-# The stride of the windows of each size, both counted in word pairs.
-STRIDES = {4: 1, 7: 2, 11: 3, 15: 4, 22: 6, simhash.MAX_FEATURES: 8}
+# For each window size in word pairs, the words of the shortest item. Words to spare let windows avoid an edit.
+SIZE_CLASSES = {4: 5, 7: 9, 11: 14, 15: 19, 22: 28, simhash.MAX_FEATURES: 39}
 # So many consecutive words of an item, or a whole line of so many, are a quotation; fewer are a common phrase.
 PART_WORDS, LINE_WORDS = 12, 8
 ITEM_KEY = ["item_id", "item_version"]
@@ -32,13 +31,12 @@ def _with_words(rows: DataFrame) -> DataFrame:
     return computed_once(rows, words=words).drop("text").filter(F.size("words") > 0)
 
 
-def _fingerprints(rows: DataFrame, sizes: Column, stride: Column) -> DataFrame:
+def _fingerprints(rows: DataFrame, sizes: Column) -> DataFrame:
     """Replace ``words`` by the ``size``, ``start`` and ``fingerprint`` of each window; the last ends with the text."""
     pairs = F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1)))
     last = F.greatest(F.size("pairs") - 1 - F.col("size"), F.lit(0))
     windows = computed_once(rows, pairs=pairs).drop("words").withColumn("size", F.explode(sizes))
-    windows = windows.withColumn("start", F.explode(F.sequence(F.lit(0), last + stride - 1, stride)))
-    windows = windows.withColumn("start", F.least("start", last))
+    windows = windows.withColumn("start", F.explode(F.sequence(F.lit(0), last)))
     features = F.slice("pairs", F.col("start") + 1, F.col("size"))
     return simhash.with_simhash(windows.withColumn("features", features).drop("pairs"))
 
@@ -72,31 +70,34 @@ def _items(benchmark: DataFrame, width: int) -> DataFrame:
     items = benchmark.select("item_id", F.col("text").cast("string")).dropna()
     parts = _parts(items, width).withColumn("whole", F.lit(False))
     items = _with_words(items).withColumn("whole", F.lit(True)).unionByName(parts).distinct()
-    fitting = (F.when(F.size("words") >= size + stride, size) for size, stride in STRIDES.items())
-    items = items.withColumn("size_class", F.greatest(F.lit(min(STRIDES)), *fitting))
+    fitting = (F.when(F.size("words") >= shortest, size) for size, shortest in SIZE_CLASSES.items())
+    items = items.withColumn("size_class", F.greatest(F.lit(min(SIZE_CLASSES)), *fitting))
     span = F.greatest(F.size("words"), F.lit(width))
     items = items.withColumns({"item_version": F.xxhash64("words", "whole"), "span": span})
     return _with_numbered_shingles(items, width, "theirs")
 
 
+def _shingle_hashes(rows: DataFrame, width: int, *kept: str) -> DataFrame:
+    """The hash of each ``shingle`` of ``words``. This runs over the whole corpus, so it avoids uncompiled lambdas."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))
+    shingle = F.xxhash64(*(F.get("words", F.col("start") + at) for at in range(width)))
+    return rows.withColumn("start", F.explode(starts)).select(*kept, shingle.alias("shingle"))
+
+
 def _sharing_a_shingle(texts: DataFrame, items: DataFrame, n_words: int, width: int) -> DataFrame:
     """The only documents that can reach any similarity above zero."""
-    shingle = F.explode(F.transform(_shingles(width), lambda text: F.xxhash64(text))).alias("shingle")
-    known = broadcast_if_few(items.select(shingle).distinct(), n_words, 10 * simhash.INDEX_ROWS_TO_BROADCAST)
-    sharing = _with_words(texts).select(*ROW_KEY, shingle).join(known, "shingle", "left_semi")
-    return texts.join(sharing.select(*ROW_KEY).distinct(), ROW_KEY, "left_semi")
+    known = broadcast_if_few(_shingle_hashes(items, width).distinct(), n_words, 10 * simhash.INDEX_ROWS_TO_BROADCAST)
+    sharing = _shingle_hashes(_with_words(texts), width, *ROW_KEY).join(known, "shingle", "left_semi")
+    sharing = materialize(sharing.select(*ROW_KEY).distinct(), "suspect-ids")
+    return texts.join(broadcast_if_few(sharing, sharing.count()), ROW_KEY, "left_semi")
 
 
-def _candidates(texts: DataFrame, items: DataFrame, n_words: int, width: int, radius: int) -> DataFrame:
+def _candidates(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     """For each pair of fingerprints within the radius, the word at which the item would begin."""
-    stored = _fingerprints(items.drop("theirs"), F.array("size_class"), F.lit(1))
+    stored = _fingerprints(items.drop("theirs"), F.array("size_class"))
     stored = materialize(stored.withColumnsRenamed({"start": "offset", "fingerprint": "stored_fingerprint"}), "windows")
     n_stored, sizes = stored.agg(F.count("*"), F.collect_set("size")).first()
-    if simhash.index_rows(n_stored, radius) > simhash.INDEX_ROWS_TO_BROADCAST:
-        # The windows will be shuffled to the index, so it pays to leave out those that cannot match.
-        texts = _sharing_a_shingle(texts, items, n_words, width)
-    stride = F.map_from_arrays(F.lit([*STRIDES]), F.lit([*STRIDES.values()]))[F.col("size")]
-    windows = _fingerprints(_with_words(texts), F.lit(sorted(sizes)).cast("array<int>"), stride)
+    windows = _fingerprints(_with_words(texts), F.lit(sorted(sizes)).cast("array<int>"))
     known = ["size", "stored_fingerprint"]
     near = simhash.within_radius(windows, stored.select(*known).distinct(), n_stored, radius)
     placed = near.join(broadcast_if_few(stored, n_stored), known)
@@ -131,12 +132,13 @@ def benchmark_matches(
     if not (width > 0 and 0 < percent <= 100):
         raise ValueError("Shingles need at least one word, and the percentage must be from 1 to 100")
     texts, items = keyed_texts(docs), materialize(_items(benchmark, width), "benchmark-items")
-    n_words = items.agg(F.sum("span")).first()[0] or 0
-    of_wholes = _candidates(texts, items.filter("whole"), n_words, width, radius)
+    n_words = dict(items.groupBy("whole").agg(F.sum("span")).collect())
+    wholes, parts = items.filter("whole"), items.filter(~F.col("whole"))
+    texts = materialize(_sharing_a_shingle(texts, wholes, n_words.get(True, 0), width), "suspects")
     # A verbatim part has the very fingerprints of the item, so its index needs no variants.
-    of_parts = _candidates(texts, items.filter(~F.col("whole")), n_words, width, radius=0)
-    candidates = materialize(of_wholes.unionByName(of_parts), "candidates")
-    shingles = broadcast_if_few(items.select(*ITEM_KEY, "whole", "theirs"), n_words)
+    candidates = _candidates(texts, wholes, radius).unionByName(_candidates(texts, parts, radius=0))
+    candidates = materialize(candidates, "candidates")
+    shingles = broadcast_if_few(items.select(*ITEM_KEY, "whole", "theirs"), sum(n_words.values()))
     pairs = _with_numbered_shingles(_passages(texts, candidates).join(shingles, ITEM_KEY), width, "ours")
     pairs = computed_once(pairs, common=F.size(F.array_intersect("ours", "theirs")).cast("long"))
     union = F.size("ours") + F.size("theirs") - F.col("common")
