@@ -7,7 +7,15 @@ import pytest
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, stored, table
 from tickstrata.llm import queries
 from tickstrata.llm.arrays import utf8
-from tickstrata.llm.quality import PASSAGE_BYTES, QualityModel, fit_quality_model, passage_features, score_quality
+from tickstrata.llm.quality import (
+    N_FEATURES,
+    PASSAGE_BYTES,
+    QualityModel,
+    _training_bags,
+    fit_quality_model,
+    passage_features,
+    score_quality,
+)
 
 LABELS = "doc_id long, quality int"
 
@@ -36,6 +44,27 @@ def test_the_end_of_a_very_long_text_counts(model):
     assert good > 0.7 > bad
 
 
+def test_a_bad_passage_of_a_long_document_is_learned(spark):
+    def text(seed: int, good: bool) -> str:
+        """Made-up prose of 64 passages; in a bad document the second is made-up spam."""
+        clean = prose(seed, 4000)[: 64 * PASSAGE_BYTES]
+        spam = prose(seed, 99).upper().replace(" ", "!! ")[:PASSAGE_BYTES]
+        return clean if good else clean[:PASSAGE_BYTES] + spam + clean[2 * PASSAGE_BYTES :]
+
+    labels = [(number, number % 2) for number in range(20)]
+    docs = corpus(spark, (text(number // 2, good) for number, good in labels))
+    fitted = fit_quality_model(docs, table(spark, labels, LABELS))
+    good, bad = fitted.probabilities(pa.array([text(99, True), text(99, False)]))
+    assert good > 0.7 > bad
+
+
+@pytest.mark.parametrize("total, wanted", [(39, []), (130, [40] * 3), (500, [40] * 5), (800, [*[40] * 5, 600])])
+def test_the_sample_is_filled_with_whole_documents(spark, total, wanted):
+    docs = corpus(spark, ("x" * size * PASSAGE_BYTES for size in [*[40] * 5, 600]))
+    bags = _training_bags(docs, table(spark, [(number, 1) for number in range(6)], LABELS), 6, total)
+    assert [len(bag) / N_FEATURES for bag in bags["features"]] == wanted
+
+
 def test_scores_depend_on_the_text_alone(spark, model):
     scores = by_id(score_quality(corpus(spark, ODD_TEXTS), model), "score")
     assert scores == pytest.approx([model.probabilities(pa.array([text or ""]))[0] for text in ODD_TEXTS])

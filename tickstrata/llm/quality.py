@@ -5,6 +5,7 @@ is a bag of passages. Each is encoded, attention weighs them, and their weighted
 stretch of spam can condemn a document without being averaged away.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -55,6 +56,14 @@ def passage_features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.sqrt(features)
 
 
+def _feature_blocks(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+    """The features of every passage of the texts, ``PASSAGES_AT_ONCE`` at a time."""
+    passages = _passage_offsets(offsets)
+    for first in range(0, len(passages) - 1, PASSAGES_AT_ONCE):
+        edges = passages[first : first + PASSAGES_AT_ONCE + 1]
+        yield passage_features(data[edges[0] : edges[-1]], edges - edges[0])
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
@@ -97,12 +106,15 @@ class QualityModel(NamedTuple):
         hidden = np.tanh(features @ self.encoder + self.encoder_bias)
         return hidden, np.tanh(hidden @ self.content), _sigmoid(hidden @ self.gate)
 
-    def gradients(self, features: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> "QualityModel":
-        """The gradient of the mean cross-entropy of bags of these sizes, weight by weight."""
+    def gradients(
+        self, features: np.ndarray, sizes: np.ndarray, labels: np.ndarray, repeats: np.ndarray | None = None
+    ) -> "QualityModel":
+        """The gradient of the mean cross-entropy of bags of these sizes, each counted once or ``repeats`` times."""
+        repeats = np.ones(len(labels)) if repeats is None else repeats
         hidden, content, gate = self._encode(features)
         shares = _softmax_by_bag((content * gate) @ self.attention, sizes)
         pooled = sums(shares[:, None] * hidden, offsets_of(sizes))
-        errors = (_sigmoid(pooled @ self.head + self.head_bias) - labels) / len(labels)
+        errors = (_sigmoid(pooled @ self.head + self.head_bias) - labels) * repeats / repeats.sum()
         bag = owners(sizes)
         by_value = errors[bag] * shares
         by_logit = by_value * ((hidden - pooled[bag]) @ self.head)
@@ -123,11 +135,10 @@ class QualityModel(NamedTuple):
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """Score whole texts. The head is linear, so it is applied before pooling to save memory."""
         data, offsets = utf8(texts)
-        passages, sizes = _passage_offsets(offsets), _passage_counts(offsets)
-        logits, values = np.empty((2, len(passages) - 1))
-        for first in range(0, len(logits), PASSAGES_AT_ONCE):
-            edges = passages[first : first + PASSAGES_AT_ONCE + 1]
-            hidden, content, gate = self._encode(passage_features(data[edges[0] : edges[-1]], edges - edges[0]))
+        sizes = _passage_counts(offsets)
+        logits, values = np.empty((2, sizes.sum()))
+        for first, features in zip(range(0, len(logits), PASSAGES_AT_ONCE), _feature_blocks(data, offsets)):
+            hidden, content, gate = self._encode(features)
             logits[first : first + PASSAGES_AT_ONCE] = (content * gate) @ self.attention
             values[first : first + PASSAGES_AT_ONCE] = hidden @ self.head
         return _sigmoid(sums(_softmax_by_bag(logits, sizes) * values, offsets_of(sizes)) + self.head_bias)
@@ -142,40 +153,53 @@ class QualityModel(NamedTuple):
         return quality_score(F.coalesce(text.cast("string"), F.lit("")))
 
 
-def _training_bags(docs: DataFrame, labels: DataFrame, max_docs: int, max_passages: int) -> pa.Table:
-    """The labels and passage features of a repeatable sample. No text is shuffled."""
+def _fitting(sizes: np.ndarray, room: int) -> np.ndarray:
+    """Mark, in order, each item that fits in what the marked ones before it leave of ``room``."""
+    taken = np.zeros(len(sizes), bool)
+    for at, size in enumerate(sizes):
+        if size <= room:
+            taken[at], room = True, room - size
+    return taken
+
+
+def _training_bags(docs: DataFrame, labels: DataFrame, max_docs: int, total_passages: int) -> pa.Table:
+    """The labels and passage features of a repeatable sample of whole documents. No text is shuffled."""
 
     def bags(texts: pa.Array) -> list:
         data, offsets = utf8(texts)
-        passages, counts = _passage_offsets(offsets), _passage_counts(offsets)
-        taken = np.minimum(counts, max_passages)
-        text = owners(taken)
-        chosen = offsets_of(counts)[text] + ranges(0, taken) * counts[text] // taken[text]
-        sizes = np.diff(passages)[chosen]
-        features = passage_features(data[ranges(passages[chosen], sizes)], offsets_of(sizes))
-        return [lists(features.ravel(), N_FEATURES * offsets_of(taken))]
+        features = np.concatenate(list(_feature_blocks(data, offsets)))
+        return [lists(features.ravel(), N_FEATURES * offsets_of(_passage_counts(offsets)))]
 
     texts = whole_texts(docs)
     known = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
     sample = known.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
-    sample = F.broadcast(docs.sparkSession.createDataFrame(sample.toArrow(), sample.schema))
+    sized = texts.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "label")
+    sized = sized.agg(F.max(F.octet_length("text")).alias("n_bytes")).orderBy(F.xxhash64("doc_id"), "doc_id").toArrow()
+    taken = sized.filter(_fitting(_passage_counts(offsets_of(sized["n_bytes"].to_numpy())), total_passages))
+    sample = F.broadcast(docs.sparkSession.createDataFrame(taken.select(sample.columns), sample.schema))
     features = map_texts(texts.join(sample, "doc_id", "left_semi"), bags, "features array<float>")
     features = features.groupBy("doc_id").agg(F.min("features").alias("features"))
     return features.join(sample, "doc_id").toArrow().sort_by("doc_id")
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, max_docs: int = 3000, max_passages: int = 32, steps: int = 600, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    max_docs: int = 3000,
+    total_passages: int = 96_000,
+    steps: int = 600,
+    seed: int = 0,
 ) -> QualityModel:
     """Fit the model with AdamW to the documents that ``labels`` (``doc_id``, ``quality`` 0 or 1) covers.
 
-    The fit sees at most ``max_docs`` documents, chosen by a hash of their ids, and ``max_passages``
-    evenly spaced passages of each: 100 MB of features at the defaults. Null labels are ignored, the
+    The fit sees at most ``max_docs`` documents, chosen by a hash of their ids, and every passage of each.
+    Together they hold at most ``total_passages``: 24 MB of text and 100 MB of features at the default.
+    A document that no longer fits is passed over, never shortened. Null labels are ignored, the
     labels of a repeated id are averaged, and without any label the model stays untrained.
     """
     random = np.random.default_rng(seed)
     model = QualityModel.untrained(random)
-    sample = _training_bags(docs, labels, max_docs, max_passages)
+    sample = _training_bags(docs, labels, max_docs, total_passages)
     if not len(sample):
         return model
     bags, targets = sample["features"].combine_chunks(), sample["label"].to_numpy()
@@ -184,9 +208,10 @@ def fit_quality_model(
     starts, centre = offsets_of(sizes), features.mean(axis=0)
     moments = [np.zeros((2, *weights.shape)) for weights in model]
     for step in range(1, steps + 1):
-        batch = random.integers(len(sizes), size=64)
+        # A document drawn twice is encoded once, so no batch is larger than the sample.
+        batch, repeats = np.unique(random.integers(len(sizes), size=64), return_counts=True)
         passages = features[ranges(starts[batch], sizes[batch])] - centre
-        gradients = model.gradients(passages, sizes[batch], targets[batch])
+        gradients = model.gradients(passages, sizes[batch], targets[batch], repeats)
         rate = 0.02 * (1 - step / (steps + 1))
         for weights, gradient, (mean, square) in zip(model, gradients, moments):
             mean += 0.1 * (gradient - mean)
