@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, frame, rows_of, tick
+from tests.support import assert_matches_sql, assert_same_rows, at, frame, rows_of, tick, write_data_dir
 from tickstrata.jobs import compaction
 from tickstrata.jobs.compaction import CompactedTicks, CompactionError, read_ticks
 from tickstrata.jobs.repair import rebuild_silver
 from tickstrata.operators.aggregate import window_stats
 from tickstrata.operators.serve import flatten_window
+from tickstrata.plans.bronze import bronze_compaction
+from tickstrata.plans.bronze_sql import BRONZE_COMPACTION
 from tickstrata.schemas import BRONZE, GOLD, SERIES, TICK
 from tickstrata.sources.datasets import read_gold
 from tickstrata.sources.delta import DeltaTable
@@ -149,6 +151,23 @@ def test_compaction_rewrites_only_the_dates_of_new_commits(spark, folder):
     assert_same_rows(read_ticks(table), map(tick, (1, DAY, DAY + 1)))
 
 
+@pytest.mark.parametrize("days", [1, 100])
+def test_compaction_never_makes_a_writing_task_sort_its_rows(spark, tmp_path, monkeypatch, days):
+    write, sorts = compaction.Folder.write_parquet, {}
+
+    def note_sorting_and_write(target, rows, level, **options):
+        """Spark sorts a task's rows once its folders reach the number of files that may be open."""
+        folders = rows.select(F.spark_partition_id().alias("task"), level).distinct().groupBy("task").count()
+        open_files = int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        sorts[level] = any(count >= open_files for _, count in rows_of(folders))
+        write(target, rows, level, **options)
+
+    monkeypatch.setattr(compaction.Folder, "write_parquet", note_sorting_and_write)
+    data_dir = write_data_dir(tmp_path, bronze_ticks=[tick(n % days * DAY, arrives=n % 24) for n in range(240)])
+    assert_matches_sql(bronze_compaction(spark, data_dir), BRONZE_COMPACTION, data_dir)
+    assert sorts == {"slice": False, "event_date": False}
+
+
 @pytest.mark.parametrize("flat_first", [True, False])
 def test_another_layout_is_refused_before_writing(spark, folder, flat_first):
     flat, dated = AppendTable(folder, BRONZE), AppendTable(folder, BRONZE, by_date("event_time"))

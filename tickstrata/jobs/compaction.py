@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickstrata.functions.times import utc_date
 from tickstrata.session import configured
 from tickstrata.sources.layouts import by_date
-from tickstrata.sources.storage import Folder
+from tickstrata.sources.storage import UNSORTED_WRITES, Folder
 from tickstrata.sources.tables import AppendTable, Commit, VersionedTable
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -66,9 +66,13 @@ class CompactedTicks:
             return
         folders = [*(Folder(self.table.spark, path) for path in paths), *map(self.table.commit_folder, commits)]
         rows_per_file = max(1, target_file_bytes * row_count // sum(folder.size() for folder in folders))
-        # Shuffle blocks take roughly twice the space of the same rows in Parquet.
-        task_size = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": 2 * target_file_bytes}
-        with configured(rows.sparkSession, task_size):
+        task_size = {
+            # Shuffle blocks take roughly twice the space of the same rows in Parquet.
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2 * target_file_bytes,
+            # Dates never share a file, so merged tasks would only gather too many of them to write unsorted.
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        }
+        with configured(rows.sparkSession, task_size | UNSORTED_WRITES):
             observed = rows.observe(originals, *_fingerprint(rows))
             self._copy.replace(observed, partitions=dates, check=verify_and_label, maxRecordsPerFile=rows_per_file)
 

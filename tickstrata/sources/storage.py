@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickstrata.session import configured, on_one_machine
 
+# A task with fewer partition folders than this streams its rows into their files, instead of sorting them in memory.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": 32}
+
 
 def join_path(base: str | os.PathLike, *names: str) -> str:
     """Join a location and names with single slashes, skipping empty names."""

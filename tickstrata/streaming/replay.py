@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickstrata.session import configured
-from tickstrata.sources.storage import Folder, OwnFolder
+from tickstrata.sources.storage import UNSORTED_WRITES, Folder, OwnFolder
 from tickstrata.sources.tables import AppendTable, Commit
 from tickstrata.streaming.runner import StreamOptions
 
@@ -34,7 +34,7 @@ class Replay:
         self._work = work
         self._held = copy / "held"
         # The copy is read once, so it is written without sorting by slice or building dictionaries.
-        with configured(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": 5}):
+        with configured(rows.sparkSession, UNSORTED_WRITES):
             plain = {"parquet.enable.dictionary": False, "parquet.block.size": 16 * 2**20}
             sliced = rows.withColumn("slice", slice_no)
             self._held.write_parquet(sliced, "slice", maxRecordsPerFile=rows_per_file, **plain)
