@@ -67,6 +67,20 @@ def test_the_index_finds_every_fingerprint_within_the_radius_once(spark, radius,
     assert sorted(rows_of(simhash.within_radius(*sides, n_stored, radius).drop("size"))) == sorted(wanted)
 
 
+def test_the_index_of_thousands_of_fingerprints_is_a_small_broadcast(spark, capsys):
+    draw = random.Random(1)
+    known = [draw.getrandbits(64) for _ in range(3000)]
+    probes = [value ^ sum(1 << bit for bit in draw.sample(range(64), n)) for value in known[:200] for n in (11, 12)]
+    wanted = [(a - 2**63, b - 2**63) for a in probes for b in known if (a ^ b).bit_count() <= 11]
+    sides = [(probes, "size int, fingerprint long"), (known, "size int, stored_fingerprint long")]
+    sides = [table(spark, [(7, value - 2**63) for value in values], columns) for values, columns in sides]
+    found = simhash.within_radius(*sides, len(known), 11).drop("size")
+    assert sorted(map(tuple, found.collect())) == sorted(wanted)
+    found.explain("formatted")
+    sizes = regex.findall(r"BroadcastQueryStage.*sizeInBytes=([\d.]+) ([KMG])iB", capsys.readouterr().out)
+    assert 0 < sum(float(size) * 1024 ** "KMG".index(unit) for size, unit in sizes) < 8 * 1024
+
+
 def test_fingerprints_are_the_majority_of_each_bit(spark):
     draw = random.Random(1)
     rows = [[draw.getrandbits(64) - 2**63 for _ in range(count)] for count in range(simhash.MAX_FEATURES + 1)]

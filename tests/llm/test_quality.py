@@ -1,4 +1,5 @@
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,15 @@ def test_the_sample_is_filled_with_whole_documents(spark, total, wanted):
     assert [len(bag) / N_FEATURES for bag in bags["features"]] == wanted
 
 
+def test_the_sample_is_given_back_after_the_fit(spark, monkeypatch):
+    docs, labels = corpus(spark, ["x" * 1000 * PASSAGE_BYTES]), table(spark, [(0, 1)], LABELS)
+    before, held = pa.total_allocated_bytes(), []
+    pool = SimpleNamespace(release_unused=lambda: held.append(pa.total_allocated_bytes() - before))
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    fit_quality_model(docs, labels, steps=1)
+    assert held and held[-1] < 100 * N_FEATURES
+
+
 def test_scores_depend_on_the_text_alone(spark, model):
     scores = by_id(score_quality(corpus(spark, ODD_TEXTS), model), "score")
     assert scores == pytest.approx([model.probabilities(pa.array([text or ""]))[0] for text in ODD_TEXTS])

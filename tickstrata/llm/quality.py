@@ -182,24 +182,9 @@ def _training_bags(docs: DataFrame, labels: DataFrame, max_docs: int, total_pass
     return features.join(sample, "doc_id").toArrow().sort_by("doc_id")
 
 
-def fit_quality_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_docs: int = 3000,
-    total_passages: int = 96_000,
-    steps: int = 600,
-    seed: int = 0,
-) -> QualityModel:
-    """Fit the model with AdamW to the documents that ``labels`` (``doc_id``, ``quality`` 0 or 1) covers.
-
-    The fit sees at most ``max_docs`` documents, chosen by a hash of their ids, and every passage of each.
-    Together they hold at most ``total_passages``: 24 MB of text and 100 MB of features at the default.
-    A document that no longer fits is passed over, never shortened. Null labels are ignored, the
-    labels of a repeated id are averaged, and without any label the model stays untrained.
-    """
+def _fit(sample: pa.Table, steps: int, seed: int) -> QualityModel:
     random = np.random.default_rng(seed)
     model = QualityModel.untrained(random)
-    sample = _training_bags(docs, labels, max_docs, total_passages)
     if not len(sample):
         return model
     bags, targets = sample["features"].combine_chunks(), sample["label"].to_numpy()
@@ -221,6 +206,27 @@ def fit_quality_model(
     return model._replace(encoder_bias=model.encoder_bias - centre @ model.encoder)
 
 
+def fit_quality_model(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_docs: int = 3000,
+    total_passages: int = 96_000,
+    steps: int = 600,
+    seed: int = 0,
+) -> QualityModel:
+    """Fit the model with AdamW to the documents that ``labels`` (``doc_id``, ``quality`` 0 or 1) covers.
+
+    The fit sees at most ``max_docs`` documents, chosen by a hash of their ids, and every passage of each.
+    Together they hold at most ``total_passages``: 24 MB of text and 100 MB of features at the default.
+    A document that no longer fits is passed over, never shortened. Null labels are ignored, the
+    labels of a repeated id are averaged, and without any label the model stays untrained.
+    """
+    model = _fit(_training_bags(docs, labels, max_docs, total_passages), steps, seed)
+    # Arrow's allocator would hold on to the sample's memory through all the steps that follow.
+    pa.default_memory_pool().release_unused()
+    return model
+
+
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Give ``doc_id`` and ``score`` for each input row, from every passage of its text and nothing else.
 

@@ -10,7 +10,8 @@ from tickstrata.llm.frames import broadcast_if_few
 # Counts have this many bits. One more would make the generated Java method too long for the JVM to compile.
 COUNT_BITS = 5
 MAX_FEATURES = 2**COUNT_BITS - 1
-BLOCKS, BLOCK_BITS = 4, 16
+# Few, wide blocks leave the fewest pairs to compare. More, narrower ones need far fewer variants in the index.
+WIDE_BLOCKS, NARROW_BLOCKS = 4, 6
 INDEX_ROWS_TO_BROADCAST = 2_000_000
 
 
@@ -36,39 +37,55 @@ def with_simhash(rows: DataFrame) -> DataFrame:
     return rows.select(*kept, planes[-1][0].alias("fingerprint"))
 
 
-def _flips(radius: int) -> list[int]:
+def _block_bits(blocks: int) -> int:
+    """The width of a block. The last one may be narrower."""
+    return -(-64 // blocks)
+
+
+def _flips(radius: int, blocks: int) -> list[int]:
     """The differences of which a pair within the radius must show one in at least one of its blocks."""
-    bits = [1 << bit for bit in range(BLOCK_BITS)]
-    return [sum(flipped) for count in range(radius // BLOCKS + 1) for flipped in combinations(bits, count)]
+    bits = [1 << bit for bit in range(_block_bits(blocks))]
+    return [sum(flipped) for count in range(radius // blocks + 1) for flipped in combinations(bits, count)]
+
+
+def index_rows(n_stored: int, radius: int, blocks: int) -> int:
+    """The size of the index that ``within_radius`` builds, before the rows of each key are packed."""
+    return n_stored * blocks * len(_flips(radius, blocks))
 
 
-def index_rows(n_stored: int, radius: int) -> int:
-    """The size of the index that ``within_radius`` builds."""
-    return n_stored * BLOCKS * len(_flips(radius))
+def _block_count(n_stored: int, radius: int) -> int:
+    """The cut with the smaller index if that can be broadcast, and otherwise the more selective one."""
+    rows, blocks = min((index_rows(n_stored, radius, blocks), blocks) for blocks in (WIDE_BLOCKS, NARROW_BLOCKS))
+    return blocks if rows <= INDEX_ROWS_TO_BROADCAST else WIDE_BLOCKS
 
 
-def _block(fingerprint: Column, number: Column) -> Column:
-    return F.call_function("shiftrightunsigned", fingerprint, number * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1)
+def _block(fingerprint: Column, number: Column, blocks: int) -> Column:
+    bits = _block_bits(blocks)
+    return F.call_function("shiftrightunsigned", fingerprint, number * bits).bitwiseAND((1 << bits) - 1)
 
 
-def _with_block_keys(rows: DataFrame, fingerprint: str) -> DataFrame:
-    table = (F.col("size") * BLOCKS + F.col("block")).cast("long")
-    key = F.shiftleft(table, BLOCK_BITS).bitwiseOR(_block(F.col(fingerprint), F.col("block")))
-    return rows.withColumn("block", F.explode(F.lit(list(range(BLOCKS))))).withColumn("key", key)
+def _with_block_keys(rows: DataFrame, fingerprint: str, blocks: int) -> DataFrame:
+    table = (F.col("size") * blocks + F.col("block")).cast("long")
+    key = F.shiftleft(table, _block_bits(blocks)).bitwiseOR(_block(F.col(fingerprint), F.col("block"), blocks))
+    return rows.withColumn("block", F.explode(F.lit(list(range(blocks))))).withColumn("key", key)
 
 
 def within_radius(probes: DataFrame, stored: DataFrame, n_stored: int, radius: int) -> DataFrame:
     """Pair each probe's ``fingerprint`` once with every ``stored_fingerprint`` of its ``size`` within the radius.
 
     This is multi-index hashing (Norouzi, Punjani and Fleet, 2012). Such a pair differs in at most
-    ``radius // BLOCKS`` bits of some block, so the stored side is indexed under all those variants of its
-    blocks. A pair is kept at the first block that finds it.
+    ``radius // blocks`` bits of some block, so the stored side is indexed under all those variants of its
+    blocks. A pair is kept at the first block that finds it. The number of blocks does not affect the result.
     """
-    index = _with_block_keys(stored, "stored_fingerprint")
-    index = index.withColumn("flip", F.explode(F.from_json(F.lit(str(_flips(radius))), "array<long>")))
+    blocks = _block_count(n_stored, radius)
+    index = _with_block_keys(stored, "stored_fingerprint", blocks)
+    index = index.withColumn("flip", F.explode(F.from_json(F.lit(str(_flips(radius, blocks))), "array<long>")))
     index = index.select(F.col("key").bitwiseXOR(F.col("flip")).alias("key"), "stored_fingerprint")
-    index = broadcast_if_few(index, index_rows(n_stored, radius), INDEX_ROWS_TO_BROADCAST)
+    # A fingerprint takes eight bytes in an array, and several times that as a row of a hash table.
+    index = index.groupBy("key").agg(F.collect_list("stored_fingerprint").alias("packed"))
+    index = broadcast_if_few(index, index_rows(n_stored, radius, blocks), INDEX_ROWS_TO_BROADCAST)
+    pairs = _with_block_keys(probes, "fingerprint", blocks).join(index, "key")
     difference = F.col("fingerprint").bitwiseXOR(F.col("stored_fingerprint"))
-    finds = (F.when(F.bit_count(_block(difference, F.lit(n))) <= radius // BLOCKS, n) for n in range(BLOCKS))
+    finds = (F.when(F.bit_count(_block(difference, F.lit(n), blocks)) <= radius // blocks, n) for n in range(blocks))
     near = (F.bit_count(difference) <= radius) & (F.col("block") == F.coalesce(*finds))
-    return _with_block_keys(probes, "fingerprint").join(index, "key").filter(near).drop("key", "block")
+    return pairs.withColumn("stored_fingerprint", F.explode("packed")).filter(near).drop("key", "block", "packed")
